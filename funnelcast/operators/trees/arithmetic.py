@@ -1,0 +1,106 @@
+"""What a task computes over its block of cells. Results add up across blocks."""
+
+from __future__ import annotations
+
+import pickle
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The module travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Split = tuple[int, int]
+
+# Arrays cross the JVM as one binary value, which spares it a conversion per element.
+PACKED = "content BINARY"
+
+
+def packed(arrays: Any) -> pa.RecordBatch:
+    """Arrays as one row of the schema ``PACKED``."""
+    return pa.record_batch({"content": [pickle.dumps(arrays)]})
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    """The arrays of each row that ``packed`` made."""
+    return (pickle.loads(content.as_buffer()) for batch in batches for content in batch["content"])
+
+
+class Tree(NamedTuple):
+    """A symmetric tree: level by level, one ``(feature, bin)`` sends all rows with a higher bin to the right."""
+
+    splits: Sequence[Split]
+    values: np.ndarray
+
+
+def leaf_numbers(bins: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
+    """The leaf of every column of ``bins``, which has one row per feature."""
+    leaves = np.zeros(bins.shape[1], np.uint16)
+    for feature, border in splits:
+        leaves += leaves + (bins[feature] > border)
+    return leaves.astype(np.intp)
+
+
+def contribution(bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    """What the trees add to the log-odds of every column of ``bins``."""
+    return sum((tree.values[leaf_numbers(bins, tree.splits)] for tree in trees), np.zeros(bins.shape[1]))
+
+
+class Block(NamedTuple):
+    """Cells with their bins, their ``n`` sessions, the ``positives`` among those and their current log-odds."""
+
+    bins: np.ndarray
+    n: np.ndarray
+    positives: np.ndarray
+    log_odds: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.RecordBatch | pa.Table, start: float) -> Block:
+        """From the bin columns followed by ``n`` and ``positives``."""
+        *bins, n, positives = (np.asarray(column) for column in cells.columns)
+        return cls(np.array(bins, np.uint8), n.astype(float), positives.astype(float), np.full(len(n), start))
+
+    def after(self, trees: Sequence[Tree]) -> Block:
+        return self._replace(log_odds=self.log_odds + contribution(self.bins, trees))
+
+    def stages(self, trees: Sequence[Tree]) -> Iterator[Block]:
+        """The block after each of the trees in turn."""
+        block = self
+        for tree in trees:
+            block = block.after([tree])
+            yield block
+
+    def histograms(self, drafts: Sequence[Sequence[Split]], width: int) -> np.ndarray:
+        """Sums by leaf, feature and bin, for drafts of 0, 1, 2, ... splits whose leaves are listed in turn.
+
+        The real part is the loss's negative gradient and the imaginary part its curvature, so that one pass over
+        the bins adds up both.
+        """
+        features = len(self.bins)
+        p = 1 / (1 + np.exp(-self.log_odds))
+        derivatives = np.tile(self.positives - self.n * p + 1j * (self.n * p * (1 - p)), features)
+        slots = self.bins + np.arange(features)[:, None] * width
+        sums = np.zeros((2 ** len(drafts) - 1, features, width), complex)
+        for draft in drafts:
+            rows = leaf_numbers(self.bins, draft) + (2 ** len(draft) - 1)
+            np.add.at(sums.reshape(-1), (slots + rows * (features * width)).ravel(), derivatives)
+        return sums
+
+    def history(self, start: float, trees: Sequence[Tree]) -> np.ndarray:
+        """Per tree of a whole model: the summed log loss up to it, then the sessions in each of its leaves."""
+        log_odds, lines = np.full(len(self.n), start), []
+        for tree in trees:
+            leaves = leaf_numbers(self.bins, tree.splits)
+            log_odds += tree.values[leaves]
+            loss = (self.n * np.log1p(np.exp(log_odds)) - self.positives * log_odds).sum()
+            lines.append(np.append(loss, np.bincount(leaves, self.n, len(tree.values))))
+        return np.array(lines)
+
+    def score_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct log-odds in rising order, with their positives and negatives."""
+        scores, places = np.unique(self.log_odds, return_inverse=True)
+        return scores, np.bincount(places, self.positives), np.bincount(places, self.n - self.positives)
