@@ -5,21 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from funnelcast.functions.sql import each_quoted, named
 from funnelcast.functions.states import combination_label
 from funnelcast.jobs.reporting import logger, set_aside
 from funnelcast.operators.explain import TOP_FEATURES, Explanation
-from funnelcast.operators.exported_tables import (
-    IS_POSITIVE,
-    STATE_COLUMN,
-    SUM_TOLERANCE,
-    LongTables,
-    audit,
-    matrix_cells,
-    parent_edges,
-)
+from funnelcast.operators.exported_tables import IS_POSITIVE, STATE_COLUMN, LongTables, matrix_cells, parent_edges
 from funnelcast.operators.metrics import USABLE, probability_quality, reliability_bins, rounded, score_histogram
 from funnelcast.plans.actions import run_together
 from funnelcast.plans.joins import lookup
@@ -27,7 +19,6 @@ from funnelcast.plans.storage import materialize
 from funnelcast.schema import KEY, LABEL
 from funnelcast.sources.artifacts import Artifacts
 from funnelcast.sources.files import write_csv, write_document, write_table
-from funnelcast.sources.networks import read_long_table
 from funnelcast.sources.wide_tables import WideTables, wide_lines
 
 
@@ -93,17 +84,6 @@ def run_explainer(tables: LongTables, output: str) -> DataFrame:
     return explanation.top_feature_sensitivity().withColumnsRenamed(renamed)
 
 
-def explain_export(spark: SparkSession, path: str) -> DataFrame:
-    """The effects and mutual information in one long CSV export, which must exist and sum to 1 everywhere."""
-    tables = LongTables(materialize(read_long_table(spark, path).rows).frame)
-    bad_sums, explanation = run_together(
-        spark, lambda: audit(tables).select("bad_sums").first().bad_sums, lambda: Explanation(tables)
-    )
-    if bad_sums:
-        raise ValueError(f"{bad_sums} combinations in {path} do not sum to 1 within {SUM_TOLERANCE}.")
-    return explanation.states().select("feature", "state", "expected_p_intent_1", "delta_vs_overall", "mi_bits")
-
-
 def run_long_to_wide(tables: LongTables, output: str) -> DataFrame:
     """Write every table's matrix as CSV lines, and return the cells of those matrices."""
     cells = matrix_cells(tables)

@@ -6,7 +6,6 @@ told apart by key columns; a model's parents are the columns that it fills anywh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.sql import double, each_quoted, named, string_array, text, text_array
+from funnelcast.functions.sql import double, each_quoted, named, string_array, text_array
 from funnelcast.functions.states import stacked, state_text
 from funnelcast.operators.network import TARGET_STATES, Layout, Network
 from funnelcast.plans.expansion import MAX_FAN_OUT, spread

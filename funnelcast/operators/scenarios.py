@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.probability import comparable, predicted_class
-from funnelcast.functions.sql import double, each_quoted, named, quoted, text, text_array
+from funnelcast.functions.sql import double, each_quoted, named, quoted, text
 from funnelcast.functions.states import feature_states, stacked
 from funnelcast.operators.inference import UNINFORMED_SCORE, evidence_columns, pattern_scores, with_scores
 from funnelcast.operators.network import Network

@@ -15,8 +15,8 @@ from funnelcast.plans.ordering import UP_TO_HERE, running_totals
 from funnelcast.plans.storage import materialize
 from funnelcast.schema import HELD_OUT_SHARE, KEY, LABEL, SEED
 
-# Hashes are first counted by this many leading hex digits, which makes 4,096 buckets per label.
-BUCKET_DIGITS = 3
+# Hashes are first counted by this many leading hex digits, which makes 256 buckets per label.
+BUCKET_DIGITS = 2
 
 
 def hold_out(

@@ -74,7 +74,8 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
     salts = f"IF({is_hot}, {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))}, 1)"
     # The partition number scatters exact copies too, and unlike a random number it is the same in a retry.
-    salt = f"pmod(hash(spark_partition_id(), {listed(rows.columns)}), {salts})"
+    hashable = each_quoted(column.name for column in rows.schema if isinstance(column.dataType, T.AtomicType))
+    salt = f"pmod(hash({', '.join(['spark_partition_id()', *hashable])}), {salts})"
     return (
         rows.selectExpr("*", f"{salt} AS _salt"),
         table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt"),

@@ -4,21 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.jobs.funnel_network import run_funnel_network, train_funnel
-from funnelcast.jobs.table_analysis import (
-    explain_export,
-    inventory,
-    run_analysis,
-    run_explainer,
-    run_long_to_wide,
-    run_wide_to_long,
-)
+from funnelcast.jobs.fit_then_explain import run_explaining_stage, run_fitting_stage
+from funnelcast.jobs.funnel_network import run_funnel_network
+from funnelcast.jobs.table_analysis import inventory, run_analysis, run_explainer, run_long_to_wide, run_wide_to_long
 from funnelcast.operators.explain import TOP_FEATURES, Explanation
 from funnelcast.operators.exported_tables import TableScorer, audit, parent_edges
 from funnelcast.plans.storage import new_folder
-from funnelcast.schema import KEY, LABEL
+from funnelcast.schema import KEY
 from funnelcast.sources.artifacts import MODEL, archived_tables, read_archive, read_export
-from funnelcast.sources.networks import export_long_table, long_table_path
 from funnelcast.sources.tables import read_table
 from funnelcast.sources.wide_tables import WideTables
 
@@ -105,8 +98,8 @@ def cpt_explainer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_then_explain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and export the intent table; then, from the exported file alone, give every state's effect."""
     output = new_folder(spark, "fit-then-explain")
-    export_long_table(train_funnel(read_table(spark, data_dir, "web_sessions")).network, LABEL, output)
-    return explain_export(spark, long_table_path(output, LABEL))
+    run_fitting_stage(read_table(spark, data_dir, "web_sessions"), output)
+    return run_explaining_stage(spark, output)
 
 
 def score_with_saved_cpt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from funnelcast.schema import KEY, LABEL
 from funnelcast.sources.files import CSV_READ_OPTIONS, require
 from funnelcast.sources.networks import long_table_path, read_long_table, wide_table_path
 from funnelcast.sources.tables import read_table, table_path
+from funnelcast.sources.wide_tables import SHEET_COLUMNS
 
 MODEL = ("model_id",)
 ARCHIVE_TABLES = ("past_cpt_long", "past_cpt_wide_lines", "past_predictions")
@@ -49,6 +50,6 @@ def read_export(spark: SparkSession, folder: str) -> Artifacts:
     key = KEY if KEY in predictions.columns else f"NULL AS {KEY}"
     return Artifacts(
         read_long_table(spark, long_path),
-        spark.read.text(wide_path).toDF("line_text"),
+        spark.read.csv(wide_path, "label STRING", escape='"', multiLine=True, maxColumns=SHEET_COLUMNS + 1),
         predictions.selectExpr(key, "try_cast(p_intent AS DOUBLE) AS p_intent", "try_cast(y AS INT) AS y"),
     )

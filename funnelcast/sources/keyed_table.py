@@ -32,10 +32,6 @@ class KeyedTable:
     keep: str = "true"
     steps_per_snapshot: int = STEPS_PER_SNAPSHOT
 
-    def next_step(self) -> int:
-        """One more than the last step that was written completely."""
-        return max(self._folders(), default=-1) + 1
-
     def read(self, before: int | None = None, only: Materialized | None = None) -> DataFrame:
         """The table as it is now or was ``before`` a step, or its rows for the keys that occur in ``only``."""
         folders = self._folders(before)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,5 +44,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | list[tup
             assert found[name].equals(expected[name]), f"{name} differs: {_first_difference(found, expected, name)}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _first_difference(found: pa.Table, expected: pa.Table, name: str) -> tuple[dict, dict]:
     return next(rows for rows in zip(found.to_pylist(), expected.to_pylist()) if rows[0][name] != rows[1][name])
