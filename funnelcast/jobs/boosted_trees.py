@@ -201,7 +201,8 @@ def search_parameters(
     trials = []
     for depth, rate in sorted(product(depths, learning_rates)):
         run = boost(data, replace(settings, depth=depth, learning_rate=rate))
-        trials.append((depth, rate, data.validation_rows, len(run.model.trees), max(run.validation_aurocs, default=None)))
+        auroc = max(run.validation_aurocs, default=None)
+        trials.append((depth, rate, data.validation_rows, len(run.model.trees), auroc))
     best = max(trials, key=lambda trial: trial[-1] or 0)
     return literal_table(
         data.cells.frame.sparkSession,

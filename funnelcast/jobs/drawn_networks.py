@@ -41,8 +41,9 @@ def train_drawn(
         raise ValueError(f"No edge names '{LABEL}', so the network could say nothing about it.")
     left_out = [name for name in sessions.columns if name not in {*nodes, KEY}]
     logger.info("Features left out of the graph: %s", ", ".join(left_out) or "none")
-    counts = count_patterns(hold_out(labelled(sessions), seed=seed), [*sorted(nodes), "held_out"]).frame
-    return DrawnFit(fit_network(counts.where("NOT held_out"), edges, prior_weight), counts.where("held_out"), left_out)
+    counts = count_patterns(hold_out(labelled(sessions), seed=seed), [*sorted(nodes), "held_out"])
+    network = fit_network(counts.where("NOT held_out"), edges, prior_weight)
+    return DrawnFit(network, counts.frame.where("held_out"), left_out)
 
 
 def attribute_table(network: Network) -> DataFrame:
@@ -105,7 +106,7 @@ def run_proposed_graphs(
     left_out = usable(graphs, "left_out").frame.selectExpr("graph_id", "explode(left_out) AS feature")
     networks, *_ = run_together(
         spark,
-        lambda: fit_graphs(counts_per_graph(counts.frame, graphs).frame, graphs, prior_weight=prior_weight),
+        lambda: fit_graphs(counts_per_graph(counts.frame, graphs), graphs, prior_weight=prior_weight),
         lambda: set_aside(refused, "unusable graphs", f"{output}/refused_graphs"),
         lambda: write_csv(left_out, f"{output}/left_out.csv"),
     )

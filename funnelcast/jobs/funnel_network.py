@@ -49,9 +49,9 @@ def train_funnel(
     split = hold_out(labelled(sessions).select(KEY, *features, LABEL), share, seed)
     edges = float_edges(split.where("NOT held_out"), features)
     binned = with_bins(split, edges)
-    counts = count_patterns(binned, [*features, LABEL, "held_out"]).frame
+    counts = count_patterns(binned, [*features, LABEL, "held_out"])
     network = fit_funnel(counts.where("NOT held_out"), features, prior_weight)
-    return FunnelFit(network, edges, binned.where("held_out"), counts.where("held_out"))
+    return FunnelFit(network, edges, binned.where("held_out"), counts.frame.where("held_out"))
 
 
 def run_funnel_network(

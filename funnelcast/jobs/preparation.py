@@ -60,5 +60,6 @@ def merge_source(sessions: DataFrame, origin: str, output: str, own_names: Mappi
 
 def read_merged(spark: SparkSession, output: str) -> DataFrame:
     """The sessions of all merged sources, with their ``origin``."""
-    merged = spark.read.schema(f"{KEY} BIGINT, {SIGNAL_COLUMNS}, {LABEL} INT, origin STRING").parquet(f"{output}/sessions")
+    columns = f"{KEY} BIGINT, {SIGNAL_COLUMNS}, {LABEL} INT, origin STRING"
+    merged = spark.read.schema(columns).parquet(f"{output}/sessions")
     return merged.selectExpr("origin", "* EXCEPT (origin)")

@@ -25,22 +25,18 @@ from funnelcast.sources.wide_tables import WideTables, wide_lines
 def inventory(artifacts: Artifacts) -> DataFrame:
     """Per model: the size of each of its exports, and whether they suffice for ``run_analysis``."""
     keys = artifacts.long_tables.keys
-    sizes = (
-        artifacts.long_tables.rows.groupBy(*keys).agg(*named(long_rows="count(*)", cells=f"count_if({IS_POSITIVE})"))
-        .unionByName(artifacts.wide_lines.groupBy(*keys).agg(*named(wide_lines="count(*)")), allowMissingColumns=True)
-        .unionByName(
-            artifacts.predictions.groupBy(*keys).agg(
-                *named(prediction_rows="count(*)", usable_predictions=f"count_if({USABLE})", sessions=f"count(DISTINCT {KEY})")
-            ),
-            allowMissingColumns=True,
-        )
+    long = artifacts.long_tables.rows.groupBy(*keys).agg(*named(long_rows="count(*)", cells=f"count_if({IS_POSITIVE})"))
+    wide = artifacts.wide_lines.groupBy(*keys).agg(*named(wide_lines="count(*)"))
+    predictions = artifacts.predictions.groupBy(*keys).agg(
+        *named(prediction_rows="count(*)", usable_predictions=f"count_if({USABLE})", sessions=f"count(DISTINCT {KEY})")
     )
-    counts = ("long_rows", "wide_lines", "prediction_rows", "usable_predictions", "sessions")
-    return sizes.groupBy(*keys).agg(
-        *named(
-            **{name: f"coalesce(sum({name}), 0)" for name in counts},
-            analysable="coalesce(sum(usable_predictions) > 0 AND sum(cells) > 0, false)",
-        )
+    sizes = ("long_rows", "wide_lines", "prediction_rows", "usable_predictions", "sessions")
+    totals = {name: f"coalesce(sum({name}), 0)" for name in sizes}
+    return (
+        long.unionByName(wide, allowMissingColumns=True)
+        .unionByName(predictions, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*named(**totals, analysable="coalesce(sum(usable_predictions) > 0 AND sum(cells) > 0, false)"))
     )
 
 
@@ -74,11 +70,12 @@ def run_explainer(tables: LongTables, output: str) -> DataFrame:
     """
     explanation = Explanation(tables)
     renamed = {"delta_vs_overall": "marginal_effect_vs_overall"}
+    effects = explanation.effects().withColumnsRenamed(renamed).orderBy(*tables.keys, "list_no")
     _write_reports(
         output,
         overall=rounded(explanation.overall()),
         feature_ranking=explanation.ranking(),
-        marginal_effects=explanation.effects().withColumnsRenamed(renamed).sortWithinPartitions(*tables.keys, "list_no"),
+        marginal_effects=effects,
         edges=parent_edges(tables),
     )
     return explanation.top_feature_sensitivity().withColumnsRenamed(renamed)

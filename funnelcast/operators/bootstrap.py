@@ -13,8 +13,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from funnelcast.functions.sql import double, each_quoted, named
-from funnelcast.operators.metrics import AUROC, BRIER, ROWS, ranked
+from funnelcast.functions.sql import double, each_quoted, listed, named
+from funnelcast.operators.metrics import AUROC, AUROC_OF_RUNS, BRIER, ROWS, ranked
+from funnelcast.plans.expansion import spread
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.ordering import running_totals
 from funnelcast.plans.storage import materialize
@@ -49,27 +50,21 @@ def metric_intervals(
         )
     )
     large_enough = exact.bounding(exact.frame.where(f"smaller_class >= {SMALLEST_CLASS}").select(*keys))
-    run = f"(point_no - 1) div {scores_per_run}"
-    runs = lookup(scores.frame, large_enough, by, "inner").selectExpr(
-        *keys, f"{run} AS run", f"xxhash64({', '.join([*keys, run, f'{seed}L'])}) AS seed", "score", "positives", "negatives"
+    runs = (
+        lookup(scores.frame, large_enough, by, "inner")
+        .selectExpr(*keys, f"(point_no - 1) div {scores_per_run} AS run", "score", "positives", "negatives")
+        .selectExpr("*", f"xxhash64({listed([*by, 'run'])}, {seed}L) AS seed")
     )
     sums = (
-        runs.repartition(runs.sparkSession.sparkContext.defaultParallelism, *keys, "run")
+        spread(runs, *by, "run")
         .groupBy(*keys, "run")
         .applyInPandas(_resampler([*by, "run"], resamples), f"{runs.select(*keys, 'run').schema.toDDL()}, {_SUMS}")
     )
-    # A negative is also outscored by every positive of the earlier runs.
-    pairs = "sum(ordered_pairs + 1D * negatives * (tp - positives))"
     ends = f"array({double((1 - confidence) / 2)}, {double((1 + confidence) / 2)})"
     intervals = (
         running_totals(materialize(sums), [*by, "resample"], ["run"], tp="positives")
         .groupBy(*keys, "resample")
-        .agg(
-            *named(
-                auroc=f"try_divide({pairs}, 1D * sum(positives) * sum(negatives))",
-                brier=f"try_divide(sum(squared_error), {ROWS})",
-            )
-        )
+        .agg(*named(auroc=AUROC_OF_RUNS, brier=f"try_divide(sum(squared_error), {ROWS})"))
         .groupBy(*keys)
         .agg(*named(auroc_ends=f"percentile(auroc, {ends})", brier_ends=f"percentile(brier, {ends})"))
     )

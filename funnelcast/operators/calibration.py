@@ -25,7 +25,9 @@ SCORE_BUCKETS = 64
 def fit_isotonic(histogram: Materialized, by: Sequence[str] = ()) -> DataFrame:
     """The blocks of each group's fit: all its scores from ``low`` to ``high`` are mapped to ``fitted``."""
     keys = each_quoted(by)
-    blocks = histogram.frame.selectExpr(*keys, "score AS low", "score AS high", "positives + negatives AS n", "positives")
+    blocks = histogram.frame.selectExpr(
+        *keys, "score AS low", "score AS high", "positives + negatives AS n", "positives"
+    )
     pool = _pooler(by)
     if not histogram.small:
         ranges = blocks.repartitionByRange(*keys, "low")

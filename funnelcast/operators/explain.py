@@ -49,7 +49,9 @@ class Explanation:
 
     def ranking(self, top: int | None = None) -> DataFrame:
         """Per model and feature, or its ``top`` ones: ``mi_bits`` shared with intent and ``feature_rank``."""
-        features = self._per_feature.frame.where(f"NOT {_IS_WHOLE}").select(*self._keys, "feature", "mi_bits", "feature_rank")
+        features = self._per_feature.frame.where(f"NOT {_IS_WHOLE}").select(
+            *self._keys, "feature", "mi_bits", "feature_rank"
+        )
         return features if top is None else features.where(f"feature_rank <= {int(top)}")
 
     def summary(self) -> DataFrame:

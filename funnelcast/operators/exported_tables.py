@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from funnelcast.functions.sql import all_present, double, each_quoted, named, quoted, string_array, text, text_array
+from funnelcast.functions.sql import double, each_quoted, named, quoted, string_array, text, text_array
 from funnelcast.functions.states import feature_states, state_text
 from funnelcast.operators.inference import UNINFORMED_SCORE
 from funnelcast.plans.joins import lookup
@@ -89,7 +89,8 @@ def matrix_cells(tables: LongTables) -> DataFrame:
     Combinations are numbered by their states, with the parents in alphabetical order and nulls first. A cell that
     the long table lacks has a null ``prob``.
     """
-    tables = LongTables(tables.rows.select(*tables.keys, STATE_COLUMN, *each_quoted(sorted(tables.features)), "prob"), tables.by)
+    alphabetical = tables.rows.select(*tables.keys, STATE_COLUMN, *each_quoted(sorted(tables.features)), "prob")
+    tables = LongTables(alphabetical, tables.by)
     features = each_quoted(tables.features)
     columns = materialize(
         tables.rows.groupBy(*tables.keys, *features).agg(
@@ -98,17 +99,20 @@ def matrix_cells(tables: LongTables) -> DataFrame:
     )
     numbered = running_totals(columns, tables.by, features or ["size(_probs)"], _column_no="1")
     models = tables.per_model(_lines=f"sort_array(collect_set({STATE_COLUMN}))")
+    parents = f"filter({text_array(tables.features)}, (name, i) -> _is_parent[i]) AS parents"
     return (
-        lookup(numbered, models, tables.by)
+        lookup(numbered, models.bounding(models.frame.selectExpr("*", parents)), tables.by)
+        .selectExpr("*", f"filter({string_array(features)}, (value, i) -> _is_parent[i]) AS parent_states")
+        .selectExpr("*", "posexplode(_lines) AS (state_no, state)")
         .selectExpr(
             *tables.keys,
-            f"filter({text_array(tables.features)}, (name, i) -> _is_parent[i]) AS parents",
-            f"filter({string_array(features)}, (value, i) -> _is_parent[i]) AS parent_states",
+            "parents",
+            "parent_states",
             "_column_no - 1 AS combination_no",
-            "_probs",
-            "posexplode(_lines) AS (state_no, state)",
+            "state_no",
+            "state",
+            "try_element_at(_probs, state) AS prob",
         )
-        .selectExpr("* EXCEPT (_probs)", "try_element_at(_probs, state) AS prob")
     )
 
 
@@ -118,24 +122,23 @@ class TableScorer:
     def __init__(self, tables: LongTables) -> None:
         self._by = list(tables.by)
         self._features = tables.features
-        self._combination = [f"_parent{position}" for position in range(len(self._features))]
         self._models = tables.per_model()
         self._cells = materialize(
             self._with_combination(tables.positive_slice())
-            .where(all_present(self._combination))
-            .groupBy(*tables.keys, *self._combination)
-            .agg(*named(p_intent="avg(p_intent_1)"))
+            .groupBy(*tables.keys, "_combination")
+            .agg(*named(p_intent="IF(_combination IS NULL, NULL, avg(p_intent_1))"))
         )
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_intent``; null for an unknown model, a null or unknown state of a parent, or a missing cell."""
-        scored = lookup(self._with_combination(rows), self._cells, [*self._by, *self._combination])
-        return scored.drop(*self._combination)
+        return lookup(self._with_combination(rows), self._cells, [*self._by, "_combination"]).drop("_combination")
 
     def _with_combination(self, rows: DataFrame) -> DataFrame:
-        """Blank out what the row's model ignores, so that one equi-join serves models with any parents."""
-        states = (
-            f"IF(_is_parent[{position}], {state_text(rows.schema[name])}, '') AS {self._combination[position]}"
-            for position, name in enumerate(self._features)
-        )
-        return lookup(rows, self._models, self._by).selectExpr(*each_quoted(rows.columns), *states)
+        """Spell out the states of the model's own parents, so that one equi-join serves models with any parents.
+
+        Each state follows its length, so no two combinations read the same. A null state makes the whole null.
+        """
+        states = (state_text(rows.schema[name]) for name in self._features)
+        parts = (f"IF(_is_parent[{i}], concat(octet_length({s}), ':', {s}), '')" for i, s in enumerate(states))
+        spelled = f"concat({', '.join([text(''), *parts])}) AS _combination"
+        return lookup(rows, self._models, self._by).selectExpr(*each_quoted(rows.columns), spelled)

@@ -8,6 +8,8 @@ states, not on the number of sessions, which only take part in one final lookup.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,11 +141,11 @@ def completions(layout: Layout, evidence: DataFrame, on_unknown: str = "uniform"
 def joint_probabilities(network: Network, completed: DataFrame) -> DataFrame:
     """Per distinct ``_completion``: its probability together with target 0 (``_p0``) and target 1 (``_p1``)."""
     layout = network.layout
-    assignments = (
-        completed.select(*layout.keys, "_completion")
-        .distinct()
-        .selectExpr("*", f"explode({text_array(TARGET_STATES)}) AS _target")
-        .selectExpr("*", "array_append(_completion, _target) AS _assignment")
+    distinct = completed.select(*layout.keys, "_completion").distinct()
+    if layout.table.measures["rows"] * math.prod(max(width, 1) for width in layout.widths) > MAX_FAN_OUT:
+        distinct = spread(distinct, *layout.by, "_completion")
+    assignments = distinct.selectExpr("*", f"explode({text_array(TARGET_STATES)}) AS _target").selectExpr(
+        "*", "array_append(_completion, _target) AS _assignment"
     )
     factors = lookup(layout.cells_hit(assignments), network.cells, [*layout.by, "node_no", "parent_states", "state"])
     products = (

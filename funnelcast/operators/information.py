@@ -14,7 +14,9 @@ from funnelcast.operators.states import state_totals
 from funnelcast.schema import LABEL
 
 
-def feature_information(sessions: DataFrame, features: Sequence[str], weight: str = "1", label: str = LABEL) -> DataFrame:
+def feature_information(
+    sessions: DataFrame, features: Sequence[str], weight: str = "1", label: str = LABEL
+) -> DataFrame:
     """Per feature, over the labelled sessions that have it: the bits that it shares with the label, and its rank.
 
     ``weight`` is the number of sessions that a row stands for.

@@ -40,6 +40,12 @@ LOG_LOSS = f"try_divide(sum({log_loss('score', 'positives', 'negatives')}), {ROW
 AUROC = "try_divide(sum(negatives * (tp - positives / 2)), 1D * sum(positives) * sum(negatives))"
 AVERAGE_PRECISION = "try_divide(sum(positives * (tp / (tp + fp))), sum(positives))"
 
+# The AUROC of runs of neighbouring scores, highest first, that each come with the ``ordered_pairs`` inside them.
+# A negative is also outscored by every positive of the earlier runs.
+AUROC_OF_RUNS = (
+    "try_divide(sum(ordered_pairs + 1D * negatives * (tp - positives)), 1D * sum(positives) * sum(negatives))"
+)
+
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
     """The predictions labelled 0 or 1 whose score is a probability; NaN is not."""
@@ -74,7 +80,9 @@ def summarize(histogram: DataFrame, by: Sequence[str], **metrics: str) -> DataFr
 
 def probability_quality(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n``, ``positives``, AUROC with ties counting half, step-wise average precision, Brier score."""
-    return summarize(histogram, by, n=ROWS, positives="sum(positives)", auroc=AUROC, aupr=AVERAGE_PRECISION, brier=BRIER)
+    return summarize(
+        histogram, by, n=ROWS, positives="sum(positives)", auroc=AUROC, aupr=AVERAGE_PRECISION, brier=BRIER
+    )
 
 
 def classification_report(
@@ -88,7 +96,12 @@ def classification_report(
     def ratio(part: str, whole: str) -> str:
         return f"coalesce(try_divide({part}, {whole}), 0D)"
 
-    matrix = {"tn": cell("negatives", 0), "fp": cell("negatives", 1), "fn": cell("positives", 0), "tp": cell("positives", 1)}
+    matrix = {
+        "tn": cell("negatives", 0),
+        "fp": cell("negatives", 1),
+        "fn": cell("positives", 0),
+        "tp": cell("positives", 1),
+    }
     of_scores = {"roc_auc": AUROC, "pr_auc": AVERAGE_PRECISION, "log_loss": LOG_LOSS, "brier": BRIER}
     return summarize(histogram, by, **matrix, **of_scores).selectExpr(
         *each_quoted(by),
@@ -161,7 +174,10 @@ def threshold_points(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def segment_quality(
     predictions: DataFrame, sessions: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Ranking quality and calibration per group, ``dimension`` (a column of the sessions) and ``segment`` of it."""
+    """Ranking quality and calibration per group, ``dimension`` (a column of the sessions) and ``segment`` of it.
+
+    Both inputs go into the join as they are read, so adaptive execution can split a session with many predictions.
+    """
     segments = {name: state_text(sessions.schema[name]) for name in dimensions}
     segmented = (
         usable_predictions(predictions)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from funnelcast.functions.probability import bdeu
 from funnelcast.functions.sql import double, each_quoted, named, quoted, string_array, text, text_array
-from funnelcast.functions.states import combination_label, state_text
+from funnelcast.functions.states import combination_label, feature_states, state_text
 from funnelcast.operators.graphs import Edge, funnel_edges, has_cycle, nodes_of, usable
 from funnelcast.operators.sessions import labelled
 from funnelcast.plans.expansion import numbered_copies
@@ -22,6 +22,7 @@ from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import DRAWN_PRIOR_WEIGHT, FUNNEL_PRIOR_WEIGHT, LABEL, SIGNALS
 
 TARGET_STATES = ("0", "1")
+MAX_STATES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ def count_patterns(sessions: DataFrame, columns: Sequence[str] = (*SIGNALS, LABE
 
 
 def fit_network(
-    counts: DataFrame,
+    counts: Materialized,
     edges: Sequence[Edge],
     prior_weight: float = DRAWN_PRIOR_WEIGHT,
     *,
@@ -110,18 +111,18 @@ def fit_network(
     """
     if has_cycle(edges):
         raise ValueError("The edges of a network must not form a cycle.")
-    unknown = nodes_of(edges) - set(counts.columns)
+    unknown = nodes_of(edges) - set(counts.frame.columns)
     if unknown:
         raise ValueError(f"The edges name unknown columns: {', '.join(sorted(unknown))}.")
-    features = [name for name in counts.columns if name in nodes_of(edges) and name != target]
-    training = labelled(counts, target)
+    features = [name for name in counts.frame.columns if name in nodes_of(edges) and name != target]
+    training = _training_counts(counts, features, target, by)
     pairs = f"CAST(array({', '.join(text_array(edge) for edge in edges)}) AS ARRAY<ARRAY<STRING>>) AS edges"
     layout = _layout(_states(training, features, by).selectExpr("*", pairs), features, target, by)
     return estimate(layout, _assignments(training, layout), prior_weight)
 
 
 def fit_funnel(
-    counts: DataFrame,
+    counts: Materialized,
     features: Sequence[str] = SIGNALS,
     prior_weight: float = FUNNEL_PRIOR_WEIGHT,
     *,
@@ -132,14 +133,14 @@ def fit_funnel(
 
 
 def fit_graphs(
-    counts: DataFrame,
+    counts: Materialized,
     graphs: Materialized,
     features: Sequence[str] = SIGNALS,
     prior_weight: float = DRAWN_PRIOR_WEIGHT,
 ) -> Network:
     """Fit every usable graph of ``check_graphs`` to its rows of ``counts_per_graph``, all in one plan."""
     by = ["graph_id"]
-    training = labelled(counts)
+    training = _training_counts(counts, features, LABEL, by)
     layout = _layout(lookup(_states(training, features, by), usable(graphs, "edges"), by), features, LABEL, by)
     return estimate(layout, _assignments(training, layout), prior_weight)
 
@@ -227,6 +228,14 @@ def dense_tables(network: Network, node: str | None = None) -> DataFrame:
     )
 
 
+def seen_cells(network: Network, node: str) -> DataFrame:
+    """One node's cells for the combinations seen in training, which cannot outnumber the sessions."""
+    layout = network.layout
+    position = layout.variables.index(node)
+    parents = f"transform(_parents[{position}], i -> {text_array(layout.variables)}[i]) AS parents"
+    return layout.attach(network.cells.frame.where(f"node_no = {position}"), parents)
+
+
 def readable_tables(network: Network) -> DataFrame:
     """All nodes' cells in flat columns, each combination labelled ``parent=state|parent=state``."""
     label = combination_label("parents", "parent_states")
@@ -242,13 +251,27 @@ def parents_of(layout: Layout, node: str) -> list[str]:
 
 
 def long_form(cells: DataFrame, node: str, parents: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One node's dense cells as tidy rows: the ``keep`` columns, ``<node>_state``, one per parent, ``prob``."""
+    """One node's cells as tidy rows: the ``keep`` columns, ``<node>_state``, one per parent, ``prob``."""
     states = (
         f"try_element_at(map_from_arrays(parents, parent_states), {text(name)}) AS {quoted(name)}" for name in parents
     )
     return cells.selectExpr(*each_quoted(keep), f"state AS {quoted(f'{node}_state')}", *states, "prob")
 
 
+def _training_counts(counts: Materialized, features: Sequence[str], target: str, by: Sequence[str]) -> DataFrame:
+    """The labelled counts, once it is certain that each network's states fit in its one layout row."""
+    training = labelled(counts.frame, target)
+    if features and not counts.small:
+        states = training.selectExpr(*each_quoted(by), feature_states(training.schema, features)).distinct()
+        crowded = states.groupBy(*each_quoted(by), "feature").count().where(f"count > {MAX_STATES}").first()
+        if crowded:
+            raise ValueError(
+                f"'{crowded.feature}' has more than {MAX_STATES} states, too many for a node of a network. "
+                "Bin it, or use an intent table, which takes any number."
+            )
+    return training
+
+
 def _states(training: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     domains = [f"sort_array(collect_set({state_text(training.schema[name])}))" for name in features]
     states = f"array({', '.join([*domains, text_array(TARGET_STATES)])})"

@@ -19,7 +19,9 @@ def session_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return predictions.where(VALID_SCORE).groupBy(*each_quoted(by), KEY).agg(*named(p_intent="max(p_intent)"))
 
 
-def weighted_selection(predictions: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
+def weighted_selection(
+    predictions: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
     """The sessions that score at least ``threshold``, with a ``weight`` in proportion that sums to 1 per group."""
     selected = materialize(session_scores(predictions.where(f"p_intent >= {double(threshold)}"), by))
     totals = selected.frame.groupBy(*each_quoted(by)).agg(*named(_total="sum(p_intent)"))

@@ -11,7 +11,7 @@ from funnelcast.functions.hashing import keyed_hash
 from funnelcast.functions.sql import each_quoted, listed, named, over, quoted
 from funnelcast.plans.expansion import numbered_copies
 from funnelcast.plans.joins import lookup
-from funnelcast.plans.ordering import UP_TO_HERE, running_totals
+from funnelcast.plans.ordering import UP_TO_HERE, WHOLE_GROUP, running_totals
 from funnelcast.plans.storage import materialize
 from funnelcast.schema import HELD_OUT_SHARE, KEY, LABEL, SEED
 
@@ -44,7 +44,7 @@ def hold_out(
     hashed = rows.selectExpr("*", f"{keyed_hash('split', key, seed)} AS _hash").selectExpr(
         "*", f"substr(_hash, 1, {BUCKET_DIGITS}) AS _bucket", f"struct({listed(['_hash', *ties])}) AS _order"
     )
-    last_buckets = materialize(_last_buckets(hashed, by, label, Fraction(str(share))))
+    last_buckets = materialize(_last_buckets(hashed, by, label, Fraction(share).limit_denominator()))
     orders = hashed.selectExpr(*each_quoted(stratum), "_bucket", "_order")
     contenders = (
         lookup(orders, last_buckets, [*stratum, "_bucket"], "inner")
@@ -68,20 +68,20 @@ def hold_out(
 def _last_buckets(hashed: DataFrame, by: Sequence[str], label: str, share: Fraction) -> DataFrame:
     """Per stratum with any places: the bucket that holds the last one, and the ``_places`` left for that bucket."""
     stratum = [*by, label]
-    # Decimals, because the product of two row counts can pass 2^63.
-    places = f"CAST((_all * {share.numerator} + {share.denominator - 1}) div {share.denominator} AS DECIMAL(18))"
-    remainder = f"(({places} * _own) % _all)"
-    extra = f"IF(2 * {remainder} > _all OR (2 * {remainder} = _all AND {quoted(label)} = 0), 1, 0)"
+    places = f"(_all * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    # With two labels, largest remainder is rounding to the nearest, a half going up for 0 and down for 1.
+    # It is done in decimals because the product of two row counts can pass 2^63.
+    quota = f"(CAST(2 * ({places}) AS DECIMAL(17)) * _own + _all - {quoted(label)}) div (2 * _all)"
     return (
         hashed.groupBy(*each_quoted(stratum), "_bucket")
         .agg(*named(_rows="count(*)"))
         .selectExpr(
             "*",
-            f"CAST(sum(_rows) {over(by)} AS DECIMAL(18)) AS _all",
-            f"CAST(sum(_rows) {over(stratum)} AS DECIMAL(18)) AS _own",
+            f"sum(_rows) {over(by)} AS _all",
+            f"sum(_rows) {over(stratum, '_bucket', WHOLE_GROUP)} AS _own",
             f"sum(_rows) {over(stratum, '_bucket', UP_TO_HERE)} - _rows AS _before",
         )
-        .selectExpr("*", f"({places} * _own) div _all + {extra} - _before AS _places")
+        .selectExpr("*", f"{quota} - _before AS _places")
         .where("_places BETWEEN 1 AND _rows")
         .selectExpr(*each_quoted(stratum), "_bucket", "_places")
     )

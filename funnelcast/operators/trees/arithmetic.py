@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Split = tuple[int, int]
 
+SCORE_CELLS = 8192
+SCORE_LIMIT = 16.0
+
 # Arrays cross the JVM as one binary value, which spares it a conversion per element.
 PACKED = "content BINARY"
 
@@ -77,18 +80,20 @@ class Block(NamedTuple):
     def histograms(self, drafts: Sequence[Sequence[Split]], width: int) -> np.ndarray:
         """Sums by leaf, feature and bin, for drafts of 0, 1, 2, ... splits whose leaves are listed in turn.
 
-        The real part is the loss's negative gradient and the imaginary part its curvature, so that one pass over
-        the bins adds up both.
+        The real part is the loss's negative gradient and the imaginary part its curvature, so that one sweep over
+        the bins adds up both. A sweep also serves two drafts, a shallow and a deep one, by crossing their leaves.
         """
         features = len(self.bins)
         p = 1 / (1 + np.exp(-self.log_odds))
-        derivatives = np.tile(self.positives - self.n * p + 1j * (self.n * p * (1 - p)), features)
-        slots = self.bins + np.arange(features)[:, None] * width
-        sums = np.zeros((2 ** len(drafts) - 1, features, width), complex)
-        for draft in drafts:
-            rows = leaf_numbers(self.bins, draft) + (2 ** len(draft) - 1)
-            np.add.at(sums.reshape(-1), (slots + rows * (features * width)).ravel(), derivatives)
-        return sums
+        derivatives = self.positives - self.n * p + 1j * (self.n * p * (1 - p))
+        by_depth = {}
+        for shallow, deep in zip(drafts[: (len(drafts) + 1) // 2], reversed(drafts)):
+            sums = np.zeros((features, 2 ** len(shallow), 2 ** len(deep), width), complex)
+            first_slots = leaf_numbers(self.bins, [*shallow, *deep]) * width
+            for feature_sums, bins in zip(sums.reshape(features, -1), self.bins):
+                np.add.at(feature_sums, first_slots + bins, derivatives)
+            by_depth |= {len(shallow): sums.sum(axis=2), len(deep): sums.sum(axis=1)}
+        return np.concatenate([by_depth[depth] for depth in range(len(drafts))], axis=1).swapaxes(0, 1)
 
     def history(self, start: float, trees: Sequence[Tree]) -> np.ndarray:
         """Per tree of a whole model: the summed log loss up to it, then the sessions in each of its leaves."""
@@ -100,7 +105,27 @@ class Block(NamedTuple):
             lines.append(np.append(loss, np.bincount(leaves, self.n, len(tree.values))))
         return np.array(lines)
 
-    def score_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct log-odds in rising order, with their positives and negatives."""
-        scores, places = np.unique(self.log_odds, return_inverse=True)
-        return scores, np.bincount(places, self.positives), np.bincount(places, self.n - self.positives)
+    def score_counts(self) -> np.ndarray:
+        """Rows of log-odds, positives and negatives, with each log-odds once and in rising order."""
+        return _by_score(np.column_stack([self.log_odds, self.positives, self.n - self.positives]))
+
+    def crowding(self) -> np.ndarray:
+        """How many distinct log-odds fall into each ``score_cell``."""
+        return np.bincount(score_cell(np.unique(self.log_odds)), minlength=SCORE_CELLS + 1)
+
+
+def score_cell(log_odds: np.ndarray) -> np.ndarray:
+    """A coarse grid over all log-odds that keeps their order."""
+    return ((log_odds.clip(-SCORE_LIMIT, SCORE_LIMIT) / SCORE_LIMIT + 1) * (SCORE_CELLS // 2)).astype(np.intp)
+
+
+def ordered_pairs(score_counts: np.ndarray) -> tuple[float, float, float]:
+    """The positives, the negatives, and their pairs in which the positive scores higher; a tie counts half."""
+    _, positives, negatives = _by_score(score_counts).T
+    pairs = (positives * (negatives.cumsum() - negatives / 2)).sum()
+    return float(positives.sum()), float(negatives.sum()), float(pairs)
+
+
+def _by_score(score_counts: np.ndarray) -> np.ndarray:
+    scores, places = np.unique(score_counts[:, 0], return_inverse=True)
+    return np.column_stack([scores, np.bincount(places, score_counts[:, 1]), np.bincount(places, score_counts[:, 2])])

@@ -89,10 +89,11 @@ def fit_binning(counts: DataFrame, features: Sequence[str], overall_rate: float,
         .where("number IS NOT NULL OR category IS NOT NULL")
     )
     sizes = values.frame.groupBy("feature").agg(*named(distinct_values="count(*)", total="sum(n)"))
+    ranked = running_totals(values, ["feature"], ["number", "category"], through="n")
     ends_a_quantile = f"number IS NOT NULL AND through * {bins} div total > (through - n) * {bins} div total"
     # Either condition leaves a feature no more rows than it has bins.
     kept = (
-        lookup(running_totals(values, ["feature"], ["number", "category"], through="n"), values.bounding(sizes), ["feature"])
+        lookup(ranked, values.bounding(sizes), ["feature"])
         .where(f"distinct_values <= {bins} OR ({ends_a_quantile})")
         .select("feature", "number", "category", "n", "positives")
         .collect()
@@ -118,7 +119,8 @@ def _rate_bins(counts: DataFrame, features: Sequence[str], overall_rate: float,
         own = f"IF(_without_fold = {NO_FOLD}, 0, {amount})"
         return f"(max({amount}) OVER (PARTITION BY feature, _category) - {own})"
 
-    rate = f"({elsewhere('positives')} + {double(RATE_PRIOR_SESSIONS * overall_rate)}) / ({elsewhere('n')} + {RATE_PRIOR_SESSIONS})"
+    imagined_positives = double(RATE_PRIOR_SESSIONS * overall_rate)
+    rate = f"({elsewhere('positives')} + {imagined_positives}) / ({elsewhere('n')} + {RATE_PRIOR_SESSIONS})"
     log_odds = f"ln(rate / (1 - rate) * {double((1 - overall_rate) / overall_rate)})"
     steps = f"CAST(round({log_odds} * {double(bins / RATE_LOG_ODDS_SPAN)}) AS INT)"
     return materialize(

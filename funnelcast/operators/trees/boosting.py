@@ -32,7 +32,10 @@ TIE_MARGIN = 1e-6
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``patience`` ends a validated run after that many rounds without a better AUROC; None runs all ``rounds``."""
+    """A validated run ends early once ``patience`` rounds have raised its AUROC by no more than ``tolerance``.
+
+    With a patience of None, or without validation, all ``rounds`` run.
+    """
 
     rounds: int = 1200
     depth: int = 6
@@ -40,11 +43,16 @@ class BoostingSettings:
     l2_penalty: float = 3.0
     seed: int = SEED
     patience: int | None = 50
+    tolerance: float = 1e-4
 
     def __post_init__(self) -> None:
         if self.rounds < 1 or not 1 <= self.depth <= 12 or self.learning_rate <= 0 or self.l2_penalty < 0:
             raise ValueError(f"Need rounds >= 1, a depth from 1 to 12, a positive rate and a penalty >= 0: {self}")
 
+    def has_stalled(self, aurocs: Sequence[float]) -> bool:
+        earlier = aurocs[: -self.patience] if self.patience else []
+        return bool(earlier) and max(aurocs) <= max(earlier) + self.tolerance
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -75,19 +83,22 @@ def training_set(
         raise ValueError("Trees need at least one feature.")
     fold = f"IF({validation}, {NO_FOLD}, CAST(pmod(xxhash64({KEY}, {int(seed)}L), {FOLDS}) AS INT)) AS _fold"
     folded = sessions.selectExpr(*each_quoted(features), LABEL, fold)
-    sides = {"train": f"_fold != {NO_FOLD}", "validation": f"_fold = {NO_FOLD}"}
+    trains = f"_fold != {NO_FOLD}"
     counts = materialize(
         label_counts(folded, [*features, "_fold"]),
-        **{f"{side}_{name}": f"sum(IF({test}, {name}, 0))" for side, test in sides.items() for name in ("n", "positives")},
+        train_n=f"sum(IF({trains}, n, 0))",
+        train_positives=f"sum(IF({trains}, positives, 0))",
+        validation_n=f"sum(IF({trains}, 0, n))",
+        validation_positives=f"sum(IF({trains}, 0, positives))",
     )
     totals = counts.measures
     if not totals["train_n"]:
         raise ValueError("There are no labelled sessions to train on.")
     rate = (totals["train_positives"] + 0.5) / (totals["train_n"] + 1)
-    binning = fit_binning(counts.frame.where(sides["train"]), features, rate, bins)
+    binning = fit_binning(counts.frame.where(trains), features, rate, bins)
     cells = materialize(
         binning.apply(counts.frame, "_fold")
-        .groupBy(*named(_validation=sides["validation"]), *binning.columns)
+        .groupBy(*named(_validation=f"NOT {trains}"), *binning.columns)
         .agg(*named(n="sum(n)", positives="sum(positives)"))
     )
     return TrainingSet(binning, cells, rate, totals["train_n"], totals["validation_n"], totals["validation_positives"])
@@ -106,17 +117,19 @@ def boost(data: TrainingSet, settings: BoostingSettings = BoostingSettings()) ->
 
         training = open_cells("NOT _validation")
         validation = open_cells("_validation") if 0 < data.validation_positives < data.validation_rows else None
-        for newest in batched(islice(_grow(training, data.binning.width, settings), settings.rounds), TREES_PER_VALIDATION):
+        growth = islice(_grow(training, data.binning.width, settings), settings.rounds)
+        for newest in batched(growth, TREES_PER_VALIDATION):
             trees += newest
             if validation:
                 aurocs += validation.aurocs(newest)
-                if settings.patience is not None and len(aurocs) - np.argmax(aurocs) > settings.patience:
+                if settings.has_stalled(aurocs):
                     break
                 validation.add(newest)
         history = training.total(lambda block: block.history(start, trees))
     kept = trees[: np.argmax(aurocs) + 1] if aurocs else trees
     importances = _importances(kept, history[:, 1:], data.binning.features)
-    return BoostingRun(TreeModel(data.binning, start, kept, importances), (history[:, 0] / data.train_rows).tolist(), aurocs)
+    losses = history[:, 0] / data.train_rows
+    return BoostingRun(TreeModel(data.binning, start, kept, importances), losses.tolist(), aurocs)
 
 
 def _grow(cells: FetchedCells | ClusterCells, width: int, settings: BoostingSettings) -> Iterator[Tree]:
@@ -147,15 +160,18 @@ def _grow(cells: FetchedCells | ClusterCells, width: int, settings: BoostingSett
 
 
 def _importances(trees: Sequence[Tree], leaf_sessions: np.ndarray, features: Sequence[str]) -> dict[str, float]:
-    """Each feature's percentage of the variance between the leaves that its splits tell apart.
+    """Each feature's percentage of the variance of the trees' values, over training sessions, that its splits make.
 
     If no split changes any prediction, the features share the 100 evenly.
     """
     change = np.zeros(len(features))
-    for tree, sessions in zip(trees, leaf_sessions):
-        for level, (feature, _) in enumerate(tree.splits):
-            left, right = tree.values.reshape(2**level, 2, -1).swapaxes(0, 1)
-            on_left, on_right = sessions.reshape(2**level, 2, -1).swapaxes(0, 1)
-            change[feature] += (on_left * on_right / np.maximum(on_left + on_right, 1) * (left - right) ** 2).sum()
+    sessions = leaf_sessions[: len(trees)]
+    sums = sessions * np.array([tree.values for tree in trees])
+    for splits in reversed(list(zip(*(tree.splits for tree in trees)))):
+        means = sums / np.maximum(sessions, 1)
+        left, right = sessions[:, ::2], sessions[:, 1::2]
+        between = left * right / np.maximum(left + right, 1) * (means[:, ::2] - means[:, 1::2]) ** 2
+        np.add.at(change, [feature for feature, _ in splits], between.sum(axis=1))
+        sessions, sums = left + right, sums[:, ::2] + sums[:, 1::2]
     shares = change / change.sum() if change.any() else np.full(len(features), 1 / len(features))
     return dict(zip(features, (100 * shares).tolist()))

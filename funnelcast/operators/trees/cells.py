@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from funnelcast.functions.sql import named
-from funnelcast.operators.metrics import AUROC, summarize
-from funnelcast.operators.trees.arithmetic import PACKED, Block, Tree, packed, unpacked
+from funnelcast.functions.sql import named, over
+from funnelcast.operators.metrics import AUROC_OF_RUNS
+from funnelcast.operators.trees.arithmetic import PACKED, Block, Tree, ordered_pairs, packed, score_cell, unpacked
 from funnelcast.plans.expansion import spread
+from funnelcast.plans.ordering import UP_TO_HERE
 
 Measure = Callable[[Block], np.ndarray]
 
@@ -25,6 +26,9 @@ TREES_PER_REFRESH = 25
 # The most partial sums that are fetched from one job. More than that are first added up on the cluster.
 FETCHED_SUMS = 64
 
+# About how many scores one task ranks for an AUROC.
+SCORES_PER_RUN = 1_000_000
+
 
 class FetchedCells:
     """A small cell table, held as one block."""
@@ -34,26 +38,24 @@ class FetchedCells:
         self._block = Block.of(table.sort_by([(name, "ascending") for name in cells.columns]), start)
 
     def add(self, trees: Sequence[Tree]) -> None:
+        """Move the cells' log-odds by further trees."""
         self._block = self._block.after(trees)
 
     def total(self, measure: Measure) -> np.ndarray:
+        """The sum of a measure over all cells."""
         return measure(self._block)
 
     def aurocs(self, trees: Sequence[Tree]) -> list[float]:
-        """The AUROC that the cells would have after each of the further trees."""
-        areas = []
-        for stage in self._block.stages(trees):
-            _, positives, negatives = stage.score_counts()
-            ordered_pairs = (positives * (negatives.cumsum() - negatives / 2)).sum()
-            areas.append(float(ordered_pairs / (positives.sum() * negatives.sum())))
-        return areas
+        """The exact AUROC that the cells would have after each of the further trees."""
+        totals = (ordered_pairs(stage.score_counts()) for stage in self._block.stages(trees))
+        return [pairs / (positives * negatives) for positives, negatives, pairs in totals]
 
     def close(self) -> None:
         """Nothing is cached on the cluster."""
 
 
 class ClusterCells:
-    """A cell table of any size, cached as packed blocks.
+    """A cell table of any size, cached as packed blocks, with the methods of ``FetchedCells``.
 
     The cells are dealt to partitions once and checkpointed there, so a lost block is rebuilt from its own cells
     and the trees.
@@ -79,25 +81,37 @@ class ClusterCells:
     def total(self, measure: Measure) -> np.ndarray:
         sums = self._map(lambda blocks: [packed(sum(map(measure, blocks)))], PACKED)
         if sums.sparkSession.sparkContext.defaultParallelism > FETCHED_SUMS:
-            sums = sums.repartition(FETCHED_SUMS).mapInArrow(lambda parts: iter([packed(sum(unpacked(parts)))]), PACKED)
+            gathered = sums.repartition(FETCHED_SUMS)
+            sums = gathered.mapInArrow(lambda parts: iter([packed(sum(unpacked(parts)))]), PACKED)
         return sum(unpacked(sums.toArrow().to_batches()))
 
     def aurocs(self, trees: Sequence[Tree]) -> list[float]:
-        """The AUROC that the cells would have after each of the further trees."""
+        """A coarse histogram cuts each stage's scores into equally long runs, and every run is ranked by itself."""
+        crowding = self.total(lambda block: np.array([stage.crowding() for stage in block.stages(trees)]))
+        run_numbers = crowding.cumsum(axis=1) // SCORES_PER_RUN
 
-        def scores_by_stage(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+        def deal(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
                 for number, stage in enumerate(block.stages(trees)):
-                    scores, positives, negatives = stage.score_counts()
-                    columns = [np.full(len(scores), number), scores, positives.astype(int), negatives.astype(int)]
-                    yield pa.record_batch(columns, names=["stage", "score", "positives", "negatives"])
-
-        histogram = (
-            self._map(scores_by_stage, "stage BIGINT, score DOUBLE, positives BIGINT, negatives BIGINT")
-            .groupBy("stage", "score")
-            .agg(*named(positives="sum(positives)", negatives="sum(negatives)"))
+                    counts = stage.score_counts()
+                    runs, starts = np.unique(run_numbers[number, score_cell(counts[:, 0])], return_index=True)
+                    pieces = [piece.tobytes() for piece in np.split(counts, starts[1:])]
+                    yield pa.record_batch({"stage": np.full(len(runs), number), "run": runs, "counts": pieces})
+
+        def rank(key: tuple, run: pa.Table) -> pa.Table:
+            totals = ordered_pairs(np.frombuffer(b"".join(run["counts"].to_pylist())).reshape(-1, 3))
+            names = ["stage", "run", "positives", "negatives", "ordered_pairs"]
+            return pa.table([[value] for value in (*key, *totals)], names)
+
+        areas = (
+            spread(self._map(deal, "stage BIGINT, run BIGINT, counts BINARY"), "stage", "run")
+            .groupBy("stage", "run")
+            .applyInArrow(rank, "stage BIGINT, run BIGINT, positives DOUBLE, negatives DOUBLE, ordered_pairs DOUBLE")
+            .selectExpr("*", f"sum(positives) {over(['stage'], 'run DESC', UP_TO_HERE)} AS tp")
+            .groupBy("stage")
+            .agg(*named(auroc=AUROC_OF_RUNS))
         )
-        return [auroc for _, auroc in sorted(summarize(histogram, ["stage"], auroc=AUROC).collect())]
+        return [auroc for _, auroc in sorted(areas.collect())]
 
     def close(self) -> None:
         self._blocks.unpersist()

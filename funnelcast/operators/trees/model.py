@@ -41,10 +41,11 @@ class TreeModel:
             _, first, places = np.unique(bins.view(f"V{len(columns)}").ravel(), return_index=True, return_inverse=True)
             return pd.Series(contribution(np.ascontiguousarray(bins[first].T), trees)[places])
 
+        probability = f"1 / (1 + exp(-{double(self.start)} - _log_odds))"
         return (
             self.binning.apply(rows)
             .withColumn("_log_odds", log_odds(*self.binning.columns))
-            .selectExpr(*each_quoted(rows.columns), f"1 / (1 + exp(-{double(self.start)} - _log_odds)) AS {quoted(name)}")
+            .selectExpr(*each_quoted(rows.columns), f"{probability} AS {quoted(name)}")
         )
 
     def calibrate(self, scored: DataFrame) -> DataFrame:

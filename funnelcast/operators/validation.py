@@ -110,7 +110,7 @@ def backtest_weekly(sessions: DataFrame, parents: Sequence[str] = SIGNALS) -> Da
         .agg(*named(train_rows=f"sum(sum(new_n)) {so_far}", q=_grid_size(parents, f"sum(sum({{}})) {so_far}")))
     )
     history = over(parents, "week_start", UP_TO_HERE)
-    trained = weekly.selectExpr("*", f"sum(new_n) {history} AS train_n", f"sum(new_positives) {history} AS train_positives")
+    trained = weekly.selectExpr("*", *(f"sum(new_{name}) {history} AS train_{name}" for name in ("n", "positives")))
     return (
         lookup(trained, counts.bounding(calendar), ["week_start"])
         .where("train_rows > 0 AND positives + negatives > 0")
@@ -132,10 +132,10 @@ def rank_graphs(
     split: DataFrame, graphs: Materialized, features: Sequence[str] = SIGNALS, prior_weight: float = DRAWN_PRIOR_WEIGHT
 ) -> DataFrame:
     """Per usable graph: its losses on the ``held_out`` sessions after fitting the others, and its rank by log loss."""
-    counts = counts_per_graph(count_patterns(split, [*features, LABEL, "held_out"]).frame, graphs, features).frame
+    counts = counts_per_graph(count_patterns(split, [*features, LABEL, "held_out"]).frame, graphs, features)
     networks = fit_graphs(counts.where("NOT held_out"), graphs, features, prior_weight)
     losses = (
-        score(networks, counts.where("held_out"))
+        score(networks, counts.frame.where("held_out"))
         .selectExpr("graph_id", "p_intent AS score", f"n * {LABEL} AS positives", f"n * (1 - {LABEL}) AS negatives")
         .groupBy("graph_id")
         .agg(*named(sessions=metrics.ROWS, log_loss=metrics.LOG_LOSS, brier=metrics.BRIER))

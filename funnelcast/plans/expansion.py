@@ -11,9 +11,9 @@ from funnelcast.plans.joins import with_single_row
 MAX_FAN_OUT = 10_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly to the cluster's cores, ahead of a step whose work their size understates."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all the cluster's cores, evenly or by key, ahead of a step whose work their size understates."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *each_quoted(keys))
 
 
 def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:

@@ -46,7 +46,9 @@ def matching_rows(rows: DataFrame, table: Materialized, keys: Sequence[str]) ->
         spans = wanted.frame.groupBy(F.expr(f"{first} div {KEY_RANGE_WIDTH}")).agg(F.min(first), F.max(first))
         ranges = spans.limit(MAX_KEY_RANGES + 1).collect()
         if len(ranges) <= MAX_KEY_RANGES:
-            tests = (f"{first} IS NULL" if low is None else f"{first} BETWEEN {low} AND {high}" for _, low, high in ranges)
+            tests = (
+                f"{first} IS NULL" if low is None else f"{first} BETWEEN {low} AND {high}" for _, low, high in ranges
+            )
             rows = rows.where(" OR ".join(["false", *tests]))
     return lookup(rows, wanted, keys, "inner")
 

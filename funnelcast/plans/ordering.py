@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions.sql import each_quoted, named, over
 from funnelcast.plans.joins import lookup
-from funnelcast.plans.storage import Materialized, materialize
+from funnelcast.plans.storage import Materialized, materialize, row_bytes, small_table_bytes
 
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def running_totals(table: Materialized, by: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
@@ -20,11 +21,11 @@ def running_totals(table: Materialized, by: Sequence[str], order: Sequence[str],
 
     ``order`` lists expressions that sort a group ascending, without ties. A total of ``"1"`` numbers the rows.
 
-    A window sorts each group in one task, so only a small table gets one. A large table is cut into ranges of
-    equal size whatever the groups' sizes; every range is summed by itself and starts from the ranges before it.
+    A window sorts each group in one task, so it is used only if every group is small. Otherwise the table is cut
+    into ranges of equal size, and every range is summed by itself and starts from the ranges before it.
     """
     ordering = ", ".join(order)
-    if table.small:
+    if table.small or (by and _all_groups_are_small(table.frame, by)):
         window = over(by, ordering, UP_TO_HERE)
         return table.frame.selectExpr("*", *(f"sum({value}) {window} AS {name}" for name, value in totals.items()))
 
@@ -45,3 +46,8 @@ def running_totals(table: Materialized, by: Sequence[str], order: Sequence[str],
         *each_quoted(table.frame.columns),
         *(f"coalesce(_before_{name}, 0) + sum({value}) {window} AS {name}" for name, value in totals.items()),
     )
+
+
+def _all_groups_are_small(rows: DataFrame, by: Sequence[str]) -> bool:
+    sizes = rows.groupBy(*each_quoted(by)).agg(*named(_bytes=f"sum({row_bytes(rows.schema)})"))
+    return sizes.where(f"_bytes > {small_table_bytes(rows.sparkSession)}").isEmpty()

@@ -43,6 +43,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast or handled by one task."""
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+
+
 @dataclass(frozen=True)
 class Materialized:
     """A table that is cheap to read again, survives the loss of executors and is known to be small or not."""
@@ -51,6 +56,10 @@ class Materialized:
     small: bool
     measures: Mapping[str, Any] = field(default_factory=dict)
 
+    def where(self, condition: str) -> Materialized:
+        """Some of the rows, read from the same checkpoint."""
+        return Materialized(self.frame.where(condition), self.small)
+
     def bounding(self, derived: DataFrame) -> Materialized:
         """Vouch for a table made from this one that has no more rows and about their width.
 
@@ -64,17 +73,17 @@ def materialize(rows: DataFrame, **measures: str) -> Materialized:
     spark = rows.sparkSession
     shared_folder(spark)
     observation = Observation()
-    size = f"coalesce(sum({_row_bytes(rows.schema)}), 0)"
+    size = f"coalesce(sum({row_bytes(rows.schema)}), 0)"
     frame = rows.observe(observation, *named(rows="count(*)", bytes=size, **measures)).checkpoint()
     measured = observation.get
-    small = measured["bytes"] <= int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+    small = measured["bytes"] <= small_table_bytes(spark)
     if small and measured["rows"] <= ONE_PARTITION_ROWS:
         frame = frame.coalesce(1)
     return Materialized(frame, small, measured)
 
 
-def _row_bytes(schema: T.StructType) -> str:
-    """A row's size in memory. Nested values are priced generously, by the length of their text."""
+def row_bytes(schema: T.StructType) -> str:
+    """An expression for a row's size in memory. Nested values are priced generously, by the length of their text."""
     parts = [f"{8 * (len(schema) + 1)}L"]
     for column in schema:
         if isinstance(column.dataType, (T.StringType, T.BinaryType)):

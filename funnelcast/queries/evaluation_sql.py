@@ -23,7 +23,8 @@ _SESSION_SCORES = """(
 PROBABILITY_METRICS = f"SELECT model_id, n, positives, auroc, aupr, brier FROM {_PER_MODEL}"
 
 CLASSIFICATION_SUMMARY = f"""
-SELECT model_id, tn, fp, fn, tp, accuracy, precision_score, recall, f1, auroc AS roc_auc, aupr AS pr_auc, log_loss, brier
+SELECT model_id, tn, fp, fn, tp, accuracy, precision_score, recall, f1,
+    auroc AS roc_auc, aupr AS pr_auc, log_loss, brier
 FROM {_PER_MODEL}
 """
 
@@ -107,7 +108,9 @@ JOIN {all_metrics("(SELECT * REPLACE (round(p_intent, 12) AS p_intent) FROM scor
 """
 
 WEEKLY_BACKTEST = f"""
-WITH dated AS (SELECT *, date_trunc('week', started_at)::DATE AS week_start FROM {COMPLETE} WHERE started_at IS NOT NULL),
+WITH dated AS (
+    SELECT *, date_trunc('week', started_at)::DATE AS week_start FROM {COMPLETE} WHERE started_at IS NOT NULL
+),
 training AS MATERIALIZED (
     SELECT monday AS week_start, {SIGNAL_LIST}, intent FROM (SELECT DISTINCT week_start AS monday FROM dated)
     JOIN dated ON started_at < monday AND loaded_on <= monday

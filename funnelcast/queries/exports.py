@@ -24,7 +24,7 @@ def artifact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same stock-taking for the three CSV exports of a fresh funnel network, read back from its folder."""
+    """The sizes of the three CSV exports of a fresh funnel network, read back from its output folder."""
     output = new_folder(spark, "funnel-network")
     run_funnel_network(read_table(spark, data_dir, "web_sessions"), output)
     return inventory(read_export(spark, output))

@@ -24,7 +24,8 @@ def _explained(positive_rows: str) -> str:
     overall AS (SELECT model_id, count(*) AS cells, avg(prob) AS overall_p FROM positive GROUP BY ALL),
     outcomes AS (SELECT *, unnest([0, 1]) AS outcome, unnest([1 - prob, prob]) AS weight FROM long_states),
     ranking AS (
-        SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY round(mi_bits, 12) DESC, feature)::INT AS feature_rank
+        SELECT *,
+            row_number() OVER (PARTITION BY model_id ORDER BY round(mi_bits, 12) DESC, feature)::INT AS feature_rank
         FROM (
             SELECT model_id, feature, sum(w * bits) / sum(w) AS mi_bits
             FROM {information_terms("outcomes", "model_id, feature", "state", "outcome")} GROUP BY ALL
@@ -36,7 +37,10 @@ def _explained(positive_rows: str) -> str:
             row_number() OVER (
                 PARTITION BY model_id, feature ORDER BY round(expected_p_intent_1, 12) DESC, state
             )::INT AS state_rank
-        FROM (SELECT model_id, feature, state, count(*) AS n, avg(prob) AS expected_p_intent_1 FROM long_states GROUP BY ALL)
+        FROM (
+            SELECT model_id, feature, state, count(*) AS n, avg(prob) AS expected_p_intent_1
+            FROM long_states GROUP BY ALL
+        )
         JOIN overall USING (model_id) JOIN ranking USING (model_id, feature)
     )"""
 
@@ -68,7 +72,9 @@ SELECT model_id, (SELECT count(*) FROM past_cpt_long t WHERE t.model_id = m.mode
     (SELECT count(*) FROM past_predictions t WHERE t.model_id = m.model_id) AS prediction_rows,
     (SELECT count(*) FROM {USABLE_PREDICTIONS} t WHERE t.model_id = m.model_id) AS usable_predictions,
     (SELECT count(DISTINCT session_id) FROM past_predictions t WHERE t.model_id = m.model_id) AS sessions,
-    model_id IN (SELECT model_id FROM {USABLE_PREDICTIONS} INTERSECT SELECT model_id FROM {_POSITIVE_ROWS}) AS analysable
+    model_id IN (
+        SELECT model_id FROM {USABLE_PREDICTIONS} INTERSECT SELECT model_id FROM {_POSITIVE_ROWS}
+    ) AS analysable
 FROM (
     SELECT model_id FROM past_cpt_long UNION SELECT model_id FROM past_cpt_wide_lines
     UNION SELECT model_id FROM past_predictions
@@ -88,16 +94,24 @@ SELECT model_id, {" + ".join(f"(count({name}) > 0)::INT" for name in SIGNALS)} A
     count(*) AS found_combinations, count(*) FILTER (abs(total - 1) > 1e-6) AS bad_sums,
     count(*) FILTER (low = 0.5 AND high = 0.5) AS uninformed,
     found_combinations = expected_combinations AND bad_sums = 0 AS is_valid
-FROM (SELECT model_id, {SIGNAL_LIST}, sum(prob) AS total, min(prob) AS low, max(prob) AS high FROM past_cpt_long GROUP BY ALL)
+FROM (
+    SELECT model_id, {SIGNAL_LIST}, sum(prob) AS total, min(prob) AS low, max(prob) AS high
+    FROM past_cpt_long GROUP BY ALL
+)
 GROUP BY model_id
 """
 
+_LABEL_PARTS = ", ".join(
+    f"if(count({name}) OVER model > 0, concat('{name}=', {name}), NULL)" for name in sorted(SIGNALS)
+)
+
 CPT_LONG_TO_WIDE = f"""
 WITH matrix_columns AS (
     SELECT *,
-        row_number() OVER (model ORDER BY {", ".join(f"{name} NULLS FIRST" for name in sorted(SIGNALS))})::INT AS column_no,
-        concat_ws('|', {", ".join(f"if(count({s}) OVER model > 0, concat('{s}=', {s}), NULL)" for s in sorted(SIGNALS))})
-            AS heading
+        row_number() OVER (
+            model ORDER BY {", ".join(f"{name} NULLS FIRST" for name in sorted(SIGNALS))}
+        )::INT AS column_no,
+        concat_ws('|', {_LABEL_PARTS}) AS heading
     FROM (SELECT DISTINCT model_id, {SIGNAL_LIST} FROM past_cpt_long) WINDOW model AS (PARTITION BY model_id)
 )
 SELECT c.model_id, l.intent_state, column_no, coalesce(nullif(heading, ''), '<no_parents>') AS column_label, prob
@@ -163,7 +177,8 @@ LEFT JOIN (SELECT * FROM ranking WHERE feature_rank = 1) USING (model_id)
 
 CPT_EXPLAINER_JOB = f"""
 WITH {_ARCHIVE}
-SELECT model_id, feature, mi_bits, state, expected_p_intent_1, delta_vs_overall AS marginal_effect_vs_overall, state_rank
+SELECT model_id, feature, mi_bits, state, expected_p_intent_1,
+    delta_vs_overall AS marginal_effect_vs_overall, state_rank
 FROM effects WHERE feature_rank = 1
 """
 

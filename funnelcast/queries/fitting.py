@@ -11,12 +11,19 @@ from funnelcast.operators.exported_tables import STATE_COLUMN
 from funnelcast.operators.graphs import check_graphs, nodes_of, relations_to_target
 from funnelcast.operators.information import feature_information, pairwise_information
 from funnelcast.operators.intent_table import fit_intent_table
-from funnelcast.operators.network import count_patterns, dense_tables, fit_funnel, fit_network, long_form, readable_tables
+from funnelcast.operators.network import (
+    count_patterns,
+    dense_tables,
+    fit_funnel,
+    fit_network,
+    long_form,
+    readable_tables,
+)
 from funnelcast.operators.sessions import complete, labelled
 from funnelcast.operators.structure import learn_graph, select_parents
 from funnelcast.plans.actions import run_together
 from funnelcast.plans.joins import lookup
-from funnelcast.plans.storage import materialize, new_folder
+from funnelcast.plans.storage import Materialized, materialize, new_folder
 from funnelcast.schema import BEHAVIOUR_EDGES, FUNNEL_STEPS, LABEL, SIGNALS
 from funnelcast.sources.files import write_csv
 from funnelcast.sources.literals import literal_table
@@ -36,7 +43,7 @@ def fit_custom_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every table of the hand-drawn behaviour network, in which intent has a child."""
     sessions = labelled(read_table(spark, data_dir, "behaviour_sessions"))
     counts = count_patterns(sessions, sorted(nodes_of(BEHAVIOUR_EDGES)))
-    return readable_tables(fit_network(counts.frame, BEHAVIOUR_EDGES))
+    return readable_tables(fit_network(counts, BEHAVIOUR_EDGES))
 
 
 def fit_supplied_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +55,7 @@ def fit_supplied_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
 def em_fit_missing_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel's tables after ten iterations of expectation-maximization, in which incomplete sessions count."""
     counts = _labelled_counts(spark, data_dir)
-    return readable_tables(refit_with_missing(fit_funnel(counts), counts)).drop("n")
+    return readable_tables(refit_with_missing(fit_funnel(counts), counts.frame)).drop("n")
 
 
 def intent_cpt_dense(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +74,7 @@ def cpt_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpt_no_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported table of intent in a network without edges, which is the smoothed purchase rate."""
     counts = count_patterns(labelled(read_table(spark, data_dir, "web_sessions")), [LABEL])
-    return export_long_table(fit_funnel(counts.frame, features=[]), LABEL, new_folder(spark, "root-table"))
+    return export_long_table(fit_funnel(counts, features=[]), LABEL, new_folder(spark, "root-table"))
 
 
 def intent_cpt_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +115,7 @@ def network_structure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     graphs, information = run_together(
         spark,
         lambda: check_graphs(read_table(spark, data_dir, "network_edges")),
-        lambda: materialize(feature_information(_labelled_counts(spark, data_dir), SIGNALS, weight="n")),
+        lambda: materialize(feature_information(_labelled_counts(spark, data_dir).frame, SIGNALS, weight="n")),
     )
     return lookup(relations_to_target(graphs), information, ["feature"]).selectExpr(
         "graph_id", "feature", "relation", "coalesce(mi_bits, 0D) AS mi_bits"
@@ -123,11 +130,11 @@ def observed_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame
 
 def signal_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly any two signals depend on one another, which tests what a missing edge assumes."""
-    return pairwise_information(_labelled_counts(spark, data_dir), SIGNALS)
+    return pairwise_information(_labelled_counts(spark, data_dir).frame, SIGNALS)
 
 
-def _labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_patterns(labelled(read_table(spark, data_dir, "web_sessions"))).frame
+def _labelled_counts(spark: SparkSession, data_dir: str) -> Materialized:
+    return count_patterns(labelled(read_table(spark, data_dir, "web_sessions")))
 
 
 def _complete_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.jobs.preparation import merge_source, read_merged, run_discretization, run_inspection, run_label_encoding
+from funnelcast.jobs.preparation import (
+    merge_source,
+    read_merged,
+    run_discretization,
+    run_inspection,
+    run_label_encoding,
+)
 from funnelcast.operators.discretize import approximate_quantiles
 from funnelcast.operators.sessions import available_features, daily_sessions, labelled, latest_rows
 from funnelcast.operators.split import hold_out

@@ -1,6 +1,13 @@
 """The results of the preparation queries, stated in DuckDB SQL."""
 
-from funnelcast.queries.shared_sql import DAILY_SESSIONS, LABELLED, SIGNAL_LIST, latest_messages, split_tables, state_rows
+from funnelcast.queries.shared_sql import (
+    DAILY_SESSIONS,
+    LABELLED,
+    SIGNAL_LIST,
+    latest_messages,
+    split_tables,
+    state_rows,
+)
 from funnelcast.schema import SIGNALS, TRACKER_NAMES
 
 

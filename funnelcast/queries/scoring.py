@@ -35,7 +35,7 @@ def funnel_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same question for daily sessions built from the event log."""
+    """How likely each held-out daily session of the event log is to end in a purchase."""
     events, customers = read_table(spark, data_dir, "events"), read_table(spark, data_dir, "customer")
     return run_event_sessions(events, customers, new_folder(spark, "event-sessions"))
 
@@ -76,8 +76,8 @@ def score_missing_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_explicit_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every behaviour session's score and class from the network in which intent causes behaviour."""
     sessions = read_table(spark, data_dir, "behaviour_sessions")
-    counts = count_patterns(sessions, sorted(nodes_of(BEHAVIOUR_EDGES))).frame
-    scored = score(fit_network(counts, BEHAVIOUR_EDGES), sessions, counts).select(KEY, "p_intent").distinct()
+    counts = count_patterns(sessions, sorted(nodes_of(BEHAVIOUR_EDGES)))
+    scored = score(fit_network(counts, BEHAVIOUR_EDGES), sessions, counts.frame).select(KEY, "p_intent").distinct()
     return scored.selectExpr("*", f"{predicted_class(comparable('p_intent'))} AS y_pred")
 
 
@@ -123,5 +123,5 @@ def top_sessions_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
 def _funnel_of_all_sessions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Network]:
     """The web sessions, the patterns of all of them, and the funnel network of the labelled ones."""
     sessions = read_table(spark, data_dir, "web_sessions")
-    counts = count_patterns(sessions).frame
-    return sessions, counts, fit_funnel(counts)
+    counts = count_patterns(sessions)
+    return sessions, counts.frame, fit_funnel(counts)

@@ -51,7 +51,10 @@ SELECT model, tn, fp, fn, tp, round_even(accuracy, 4) AS accuracy, round_even(pr
 FROM {all_metrics("scored", "model")}
 """
 
-SCORE_FULL_EVIDENCE = f"WITH {split_tables(COMPLETE)} SELECT session_id, p_intent, y FROM {table_scores('held', 'train')}"
+SCORE_FULL_EVIDENCE = f"""
+WITH {split_tables(COMPLETE)}
+SELECT session_id, p_intent, y FROM {table_scores("held", "train")}
+"""
 
 SCORE_WITH_BINNED_FLOATS = f"""
 WITH {split_tables(f"(SELECT * FROM {COMPLETE} WHERE isfinite(dwell_seconds) AND isfinite(cart_value))")},

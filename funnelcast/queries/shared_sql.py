@@ -125,7 +125,9 @@ def network_tables(train: str, edges: Sequence[tuple[str, str]], weight: float)
             WINDOW combination AS (PARTITION BY {", ".join(parents) or "true"})
         )""")
         label = " || '|' || ".join(f"'{name}=' || {name}" for name in parents) or "'<no_parents>'"
-        cells.append(f"SELECT '{node}' AS node, {label} AS parent_states, {node}::VARCHAR AS state, n, prob FROM cpt_{node}")
+        cells.append(
+            f"SELECT '{node}' AS node, {label} AS parent_states, {node}::VARCHAR AS state, n, prob FROM cpt_{node}"
+        )
         factors.append(f"JOIN cpt_{node} USING ({family})")
     tables.append(f"cells AS ({' UNION ALL '.join(cells)})")
     tables.append(f"""joint AS MATERIALIZED (

@@ -13,7 +13,8 @@ from funnelcast.queries.shared_sql import (
 
 _LABELS = """(
     SELECT session_id, intent FROM session_outcomes
-    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY reported_at DESC, outcome_id DESC) = 1 AND intent IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY reported_at DESC, outcome_id DESC) = 1
+        AND intent IN (0, 1)
 )"""
 
 STREAM_SCORE_SESSIONS = f"""
@@ -21,7 +22,9 @@ WITH {network_tables(LABELLED, FUNNEL, 1)}
 SELECT DISTINCT message_id, session_id, p_intent FROM {network_scores("session_feed")}
 """
 
-STREAM_LATEST_SCORES = f"SELECT session_id, message_id, sent_at, model_id, p_intent FROM {latest_messages(SCORED_MESSAGES)}"
+STREAM_LATEST_SCORES = f"""
+SELECT session_id, message_id, sent_at, model_id, p_intent FROM {latest_messages(SCORED_MESSAGES)}
+"""
 
 STREAM_HOURLY_INTENT = f"""
 SELECT shop_id, date_trunc('hour', sent_at) AS hour_start, count(*) AS messages, count(p_intent) AS scored,

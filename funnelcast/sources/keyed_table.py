@@ -70,7 +70,8 @@ class KeyedTable:
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
         """The complete folders that make up the table, by step: the last snapshot and the changes after it."""
-        complete = [marker.removesuffix("/_SUCCESS") for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS")]
+        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
+        complete = [marker.removesuffix("/_SUCCESS") for marker in markers]
         needed: dict[int, str] = {}
         for step, folder in sorted((int(folder.rpartition("-")[2]), folder) for folder in complete):
             if before is not None and step >= before:

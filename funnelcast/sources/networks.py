@@ -66,7 +66,8 @@ def export_wide_table(network: Network, node: str, folder: str) -> None:
 
 def export_tables(network: Network, nodes: Sequence[str], folder: str) -> None:
     """Write the tables of any nodes, roots included, in both forms."""
-    exports = (partial(export, network, node, folder) for node in nodes for export in (export_long_table, export_wide_table))
+    forms = (export_long_table, export_wide_table)
+    exports = (partial(export, network, node, folder) for node in nodes for export in forms)
     run_together(network.cells.frame.sparkSession, *exports)
 
 

@@ -101,13 +101,15 @@ def column_types(lines: DataFrame) -> DataFrame:
         .selectExpr("file_id", "posexplode(IF(size(fields) = width, fields, NULL)) AS (position, value)")
         .where("value != ''")
     )
-    inferred_type = f"""CASE
-        WHEN bool_and(value IN ('True', 'False')) THEN 'boolean'
-        WHEN bool_and(value RLIKE {text(INTEGER_PATTERN)}) THEN 'integer'
-        WHEN bool_and(value RLIKE {text(DECIMAL_PATTERN)}) THEN 'double'
-        ELSE 'string'
-    END"""
-    types = values.groupBy("file_id", "position").agg(*named(value_count="count(*)", found=inferred_type))
+    # The bits of the kinds that a column's values have: 1 boolean, 2 integer, 4 other number, 8 anything else.
+    kinds = f"""bit_or(CASE
+        WHEN value IN ('True', 'False') THEN 1
+        WHEN value IN ('0', '1') OR value RLIKE {text(INTEGER_PATTERN)} THEN 2
+        WHEN value RLIKE {text(DECIMAL_PATTERN)} THEN 4
+        ELSE 8
+    END)"""
+    found = f"decode({kinds}, 1, 'boolean', 2, 'integer', 4, 'double', 6, 'double', 'string')"
+    types = values.groupBy("file_id", "position").agg(*named(value_count="count(*)", found=found))
     return (
         headers.frame.selectExpr("file_id", "posexplode(names) AS (position, column_name)")
         .join(types, ["file_id", "position"], "left")

@@ -20,37 +20,35 @@ from funnelcast.plans.storage import materialize
 from funnelcast.schema import LABEL, NO_PARENTS
 
 # A line is a single value, so its length needs a bound. A wider table continues on further sheets.
-SHEET_COLUMNS = 100_000
+SHEET_COLUMNS = 65_536
 
-_CELLS = "posexplode(slice(fields, 2, size(fields))) AS (position, cell)"
+# Lines are read in strips of this many columns, which keeps shuffled rows both few and short.
+STRIP_COLUMNS = 256
 
 
 def wide_lines(cells: DataFrame, node: str, by: Sequence[str] = (), sheet_columns: int = SHEET_COLUMNS) -> DataFrame:
     """Lay out complete matrices as lines, keyed by ``by`` and ``sheet``.
 
     ``cells`` has ``parents``, ``parent_states``, ``combination_no``, ``state``, ``state_no`` and ``prob``; both
-    numbers count from 0.
+    numbers count from 0. The cells of the first state also supply the lines above the states.
     """
-    heading = f"""array_append(
-        transform(parents, (parent, i) -> struct(i + 1L AS line_no, parent AS label, parent_states[i] AS cell)),
-        struct(
-            size(parents) + 1L AS line_no,
-            {text(f'{node}_state')} AS label,
-            IF(size(parents) = 0, {text(NO_PARENTS)}, '') AS cell
-        )
+
+    def line(number: str, label: str, fields: str) -> str:
+        return f"struct({number} AS line_no, concat_ws(',', {as_field(label)}, {fields}) AS line_text)"
+
+    parent_line = line("i + 1L", "parent", f"transform(entries, entry -> {as_field('entry.heading[i]')})")
+    filler = f"array_repeat(IF(size(parents) = 0, {text(NO_PARENTS)}, ''), size(entries))"
+    marker_line = line("size(parents) + 1L", text(f"{node}_state"), filler)
+    state_line = line("size(parents) + 2L + state_no", "state", "entries.cell")
+    above = f"IF(state_no = 0, array_append(transform(parents, (parent, i) -> {parent_line}), {marker_line}), array())"
+    entry = """struct(
+        combination_no, coalesce(CAST(prob AS STRING), '') AS cell, IF(state_no = 0, parent_states, NULL) AS heading
     )"""
-    body = "array(struct(size(parents) + 2L + state_no AS line_no, state AS label, CAST(prob AS STRING) AS cell))"
-    fields = cells.selectExpr(
-        *each_quoted(by),
-        f"combination_no div {sheet_columns} AS sheet",
-        "combination_no",
-        f"inline(IF(state_no = 0, concat({heading}, {body}), {body}))",
-    )
-    in_order = f"sort_array(collect_list(struct(combination_no, {as_field('cell')} AS field))).field"
+    sheet = named(sheet=f"combination_no div {sheet_columns}")
     return (
-        fields.groupBy(*each_quoted(by), "sheet", "line_no", "label")
-        .agg(*named(line_text=f"concat_ws(',', {as_field('label')}, {in_order})"))
-        .drop("label")
+        cells.groupBy(*each_quoted(by), *sheet, "state_no", "state")
+        .agg(*named(parents="first(parents)", entries=f"sort_array(collect_list({entry}))"))
+        .selectExpr(*each_quoted(by), "sheet", f"inline(array_append({above}, {state_line}))")
     )
 
 
@@ -97,24 +95,28 @@ class WideTables:
 
     def cells(self) -> DataFrame:
         """One row per state line and column, with the column's parents and their states in line order."""
-        headings = (
-            self._lines.where("line_no < marker")
-            .selectExpr(*self._keys, "line_no", "label", _CELLS)
-            .groupBy(*self._keys, "position")
-            .agg(*named(heading="sort_array(collect_list(struct(line_no, label, cell)))"))
+        firsts = f"IF(size(fields) > 1, sequence(1, size(fields) - 1, {STRIP_COLUMNS}), array())"
+        cut = f"transform({firsts}, first -> struct(first, slice(fields, first + 1, {STRIP_COLUMNS}) AS cell))"
+        strips = self._lines.selectExpr(*self._keys, "line_no", "marker", "label", f"inline({cut})")
+        transposed = "transform(above[0].cell, (unused, i) -> transform(above, line -> line.cell[i]))"
+        headings = materialize(
+            strips.where("line_no < marker")
+            .groupBy(*self._keys, "first")
+            .agg(*named(above="sort_array(collect_list(struct(line_no, label, cell)))"))
+            .selectExpr(*self._keys, "first", "above.label AS parents", f"{transposed} AS parent_states")
         )
+        columns = "posexplode(arrays_zip(cell, coalesce(parent_states, array()))) AS (offset, pair)"
         return (
-            self._lines.where("line_no > marker")
-            .selectExpr(*self._keys, "line_no", "label", _CELLS)
-            .join(headings.hint("merge"), [*self._by, "position"], "left")
+            lookup(strips.where("line_no > marker"), headings, [*self._by, "first"])
+            .selectExpr("*", columns)
             .selectExpr(
                 *self._keys,
                 "line_no",
-                "position + 1 AS column_no",
+                "first + offset AS column_no",
                 "label AS state",
-                "coalesce(heading.label, array()) AS parents",
-                "coalesce(heading.cell, array()) AS parent_states",
-                f"{decimal_value('cell')} AS prob",
+                "coalesce(parents, array()) AS parents",
+                "coalesce(pair.`1`, array()) AS parent_states",
+                f"{decimal_value('pair.cell')} AS prob",
             )
         )
 
@@ -125,7 +127,7 @@ class WideTables:
         return (
             lookup(states, self._shapes.bounding(chosen), self._by)
             .where("line_no = positive")
-            .selectExpr(*self._keys, "label", _CELLS)
+            .selectExpr(*self._keys, "label", "posexplode(slice(fields, 2, size(fields))) AS (position, cell)")
             .selectExpr(
                 *self._keys,
                 "position + 1 AS column_no",

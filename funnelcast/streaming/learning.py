@@ -47,7 +47,8 @@ class LiveQuality:
         sums = f"sessions BIGINT, positives BIGINT, score_sum {EXACT_SUM}, error_sum {EXACT_SUM}"
         counted = f"{KEY} BIGINT, {day}, p_intent DOUBLE, {LABEL} INT"
         self._output = output
-        self._sessions = KeyedTable(spark, f"{output}/sessions", counted, [KEY], f"p_intent IS NOT NULL AND {HAS_LABEL}")
+        qualifies = f"p_intent IS NOT NULL AND {HAS_LABEL}"
+        self._sessions = KeyedTable(spark, f"{output}/sessions", counted, [KEY], qualifies)
         self._totals = KeyedTable(spark, f"{output}/quality", f"{day}, {sums}", ["model_id", "sent_on"], "sessions > 0")
 
     def start(
@@ -88,7 +89,8 @@ class LiveIntentTable:
         counted = f"{KEY} BIGINT, {SIGNAL_COLUMNS}, {LABEL} INT"
         counts = f"{SIGNAL_COLUMNS}, n BIGINT, positives BIGINT"
         self._output = output
-        self._sessions = KeyedTable(spark, f"{output}/sessions", counted, [KEY], f"{all_present(SIGNALS)} AND {HAS_LABEL}")
+        qualifies = f"{all_present(SIGNALS)} AND {HAS_LABEL}"
+        self._sessions = KeyedTable(spark, f"{output}/sessions", counted, [KEY], qualifies)
         self._totals = KeyedTable(spark, f"{output}/counts", counts, SIGNALS, "n > 0")
 
     def start(self, messages: DataFrame, outcomes: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -26,7 +26,7 @@ class NetworkScores:
     def train_once(self, sessions: DataFrame) -> None:
         """Fit and save the network unless there is one, so that a restart keeps scoring the same way."""
         if not matching_paths(self._spark, network_document(model_path(self._output))):
-            save_network(fit_funnel(count_patterns(labelled(sessions)).frame), model_path(self._output))
+            save_network(fit_funnel(count_patterns(labelled(sessions))), model_path(self._output))
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         network = load_network(self._spark, model_path(self._output))

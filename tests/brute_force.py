@@ -72,7 +72,10 @@ class PlainNetwork:
         options = [states if row[node] is None else [row[node]] for node, states in self.states.items()]
         filled = [dict(zip(self.states, values)) for values in product(*options)]
         joint = [
-            math.prod(self.probability(node, tuple(map(full.get, above)), full[node]) for node, above in self.parents.items())
+            math.prod(
+                self.probability(node, tuple(map(full.get, parents)), full[node])
+                for node, parents in self.parents.items()
+            )
             for full in filled
         ]
         total = sum(joint)
@@ -126,7 +129,8 @@ def family_score(rows: Sequence[dict], node: str, parents: Sequence[str]) -> flo
 
 def mutual_information(pairs: Sequence[tuple]) -> float:
     first, second = Counter(a for a, _ in pairs), Counter(b for _, b in pairs)
-    return sum(n / len(pairs) * math.log2(n * len(pairs) / first[a] / second[b]) for (a, b), n in Counter(pairs).items())
+    total = len(pairs)
+    return sum(n / total * math.log2(n * total / first[a] / second[b]) for (a, b), n in Counter(pairs).items())
 
 
 def auroc(scores: Sequence[float], labels: Sequence[int]) -> float | None:

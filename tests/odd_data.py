@@ -163,7 +163,9 @@ def _messages() -> list[dict]:
         for number in range(400)
     ]
     models = (901, 902, 904, 999, None)
-    others = [{**usual, "message_id": 500 + n, "session_id": 2 + n, "model_id": model} for n, model in enumerate(models)]
+    others = [
+        {**usual, "message_id": 500 + n, "session_id": 2 + n, "model_id": model} for n, model in enumerate(models)
+    ]
     return [*stuck, *others, *others, {**others[0], **dict.fromkeys(SIGNALS), "message_id": 600, "session_id": 9}]
 
 

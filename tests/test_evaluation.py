@@ -53,7 +53,8 @@ def test_scores_on_the_edges_of_reliability_bins(spark):
 
 def test_estimates_keep_their_tolerance_even_where_scores_crowd(spark, data_dir, models):
     estimates = evaluation.approx_ranking_metrics(spark, data_dir).collect()
-    assert {row.model_id for row in estimates} == {key for key, rows in models.items() if scores_and_labels(rows)[1].size}
+    with_labels = {model_id for model_id, rows in models.items() if scores_and_labels(rows)[1].size}
+    assert {row.model_id for row in estimates} == with_labels
     for row in estimates:
         scores, labels = scores_and_labels(models[row.model_id])
         assert (row.n, row.positives) == (len(labels), labels.sum())

@@ -97,7 +97,9 @@ def test_an_export_can_be_analysed_and_explained(export, tmp_path):
     assert len(records_of(tmp_path / "explained" / "edges.csv")) == 3
 
 
-@pytest.mark.parametrize(("source", "missing"), [("--exports", "intent_cpt_wide.csv"), ("--tables", "past_predictions")])
+@pytest.mark.parametrize(
+    ("source", "missing"), [("--exports", "intent_cpt_wide.csv"), ("--tables", "past_predictions")]
+)
 def test_the_analysis_names_its_missing_inputs(spark, tmp_path, source, missing):
     with pytest.raises(FileNotFoundError, match=missing):
         run("analyse", source, tmp_path, "--output", tmp_path / "analysis")
@@ -118,7 +120,8 @@ def test_the_explaining_stage_restarts_from_a_valid_file_alone(spark, tmp_path):
 
 def test_the_explanation_of_the_worked_example(spark):
     cells = [("1", "0", "0", 9 / 34), ("1", "0", "1", 1 / 2), ("1", "1", "0", 1 / 10), ("1", "1", "1", 17 / 26)]
-    explanation = Explanation(LongTables(literal_table(spark, cells, "intent_state STRING, a STRING, b STRING, prob DOUBLE")))
+    table = literal_table(spark, cells, "intent_state STRING, a STRING, b STRING, prob DOUBLE")
+    explanation = Explanation(LongTables(table))
     assert tuple(explanation.summary().first()) == pytest.approx((0.379638, "b", 0.123758), abs=1e-6)
     lifts = {row.state: row.delta_vs_overall for row in explanation.sensitivity("b").collect()}
     assert lifts == pytest.approx({"0": -0.197285, "1": 0.197285}, abs=1e-6)
@@ -154,7 +157,7 @@ def test_a_query_runs_by_name(spark, data_dir, tmp_path):
 
 def test_a_root_exports_a_single_column(spark, tmp_path):
     labels = literal_table(spark, [(label,) for label in (0, 1, 0, 1, 1, 0, 1, 0)], "intent INT")
-    export_tables(fit_funnel(count_patterns(labels, ["intent"]).frame, []), ["intent"], str(tmp_path))
+    export_tables(fit_funnel(count_patterns(labels, ["intent"]), []), ["intent"], str(tmp_path))
     assert text_of(tmp_path / "intent_cpt_wide.csv") == "intent_state,<no_parents>\n0,0.5\n1,0.5\n"
     assert records_of(tmp_path / "intent_cpt_long.csv") == [{"intent_state": state, "prob": "0.5"} for state in "01"]
 
@@ -197,7 +200,8 @@ def test_every_uploaded_line_is_accepted_or_quarantined(spark, data_dir, tmp_pat
     for _ in range(2):
         accepted = run_ingestion(read_table(spark, data_dir, "session_csv_lines"), str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
-    assert accepted.count() + len(quarantine) == sum(row["line_no"] > 1 for row in read_rows(data_dir, "session_csv_lines"))
+    data_lines = sum(row["line_no"] > 1 for row in read_rows(data_dir, "session_csv_lines"))
+    assert accepted.count() + len(quarantine) == data_lines
     problems = {(row.file_id, row.line_no): row.problem for row in quarantine}
     assert [problems[904, line] for line in (3, 4, 11)] == [
         "the line is empty",

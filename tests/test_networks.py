@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 from itertools import permutations
 
@@ -40,7 +41,7 @@ TRIANGLE_SCORES = [
 
 @pytest.fixture(scope="module")
 def triangle_counts(spark):
-    return count_patterns(literal_table(spark, TRIANGLE_ROWS, "a INT, b INT, intent INT"), ["a", "b", "intent"]).frame
+    return count_patterns(literal_table(spark, TRIANGLE_ROWS, "a INT, b INT, intent INT"), ["a", "b", "intent"])
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def complete_sessions(sessions):
 @pytest.fixture(scope="module")
 def usable_graphs(data_dir):
     graphs = {}
-    for graph_id, rows in brute_force.grouped(read_rows(data_dir, "network_edges"), lambda row: row["graph_id"]).items():
+    proposals = brute_force.grouped(read_rows(data_dir, "network_edges"), lambda row: row["graph_id"])
+    for graph_id, rows in proposals.items():
         edges = {(row["parent_node"], row["child_node"]) for row in rows}
         nodes = {name for edge in edges for name in edge}
         if {"intent"} <= nodes <= {"intent", *SIGNALS} and brute_force.is_acyclic(edges):
@@ -119,13 +121,20 @@ def test_a_bad_edge_list_is_refused(triangle_counts, edges, message):
         fit_network(triangle_counts, edges)
 
 
+def test_a_node_with_too_many_states_is_refused(triangle_counts, monkeypatch):
+    monkeypatch.setattr("funnelcast.operators.network.MAX_STATES", 1)
+    with pytest.raises(ValueError, match="more than 1 states"):
+        fit_network(replace(triangle_counts, small=False), TRIANGLE)
+
+
 def test_a_random_graph_agrees_with_enumeration(spark):
     draw = random.Random(11)
     domains = {"odd name": ["x", "", "x|y"], "flag": [True, False], "intent": [0, 1], "pages": [2, 10, 3], "z": [5]}
     edges = [(a, b) for i, a in enumerate(domains) for b in list(domains)[i + 1 :] if draw.random() < 0.8]
     rows = [{name: draw.choice([*states, None]) for name, states in domains.items()} for _ in range(150)]
-    table = literal_table(spark, map(dict.values, rows), "`odd name` STRING, flag BOOLEAN, intent INT, pages INT, z INT")
-    network = fit_network(count_patterns(table, table.columns).frame, edges, prior_weight=2.5)
+    columns = "`odd name` STRING, flag BOOLEAN, intent INT, pages INT, z INT"
+    table = literal_table(spark, map(dict.values, rows), columns)
+    network = fit_network(count_patterns(table, table.columns), edges, prior_weight=2.5)
     plain = PlainNetwork(brute_force.labelled(rows), edges, 2.5)
     assert_same_rows(score(network, table.repartition(3)), [(*row.values(), plain.score(row)) for row in rows])
 
@@ -196,7 +205,9 @@ def test_expectation_maximization_agrees_with_enumeration(spark, data_dir, sessi
     network = PlainNetwork(sessions, funnel_edges(), 1)
     patterns = Counter(tuple((name, row[name]) for name in network.states) for row in sessions)
     for _ in range(10):
-        network.count((full, n * p) for pattern, n in patterns.items() for full, p in network.completions(dict(pattern)))
+        network.count(
+            (full, n * p) for pattern, n in patterns.items() for full, p in network.completions(dict(pattern))
+        )
     expected = [(*cell[:3], cell[4]) for cell in network.cells()]
     assert_same_rows(fitting.em_fit_missing_signals(spark, data_dir), expected)
 

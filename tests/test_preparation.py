@@ -99,7 +99,8 @@ def test_mixed_columns_become_states_and_later_rows_get_the_same_bins(spark, tmp
     rows = [(0, True, 0.1, 0), (1, False, 0.2, 1), (1, True, 0.9, 0), (0, False, 0.4, 1), (1, None, 0.6, 0)]
     sessions = literal_table(spark, rows, "pages BIGINT, known BOOLEAN, dwell DOUBLE, intent INT")
     discrete = run_discretization(sessions, ["pages", "known", "dwell"], str(tmp_path))
-    assert_same_rows(discrete, [("0", "1", 0, 0), ("1", "0", 0, 1), ("1", "1", 3, 0), ("0", "0", 1, 1), ("1", None, 2, 0)])
+    expected = [("0", "1", 0, 0), ("1", "0", 0, 1), ("1", "1", 3, 0), ("0", "0", 1, 1), ("1", None, 2, 0)]
+    assert_same_rows(discrete, expected)
     later = literal_table(spark, enumerate([-9.0, 0.41, 9.0, math.nan, math.inf, None]), "id INT, dwell DOUBLE")
     edges = read_document(spark, str(tmp_path / "edges.json"))
     assert_same_rows(with_bins(later, edges), list(enumerate([0, 2, 3, None, None, None])))

@@ -120,6 +120,7 @@ def test_a_category_of_its_own_does_not_reveal_a_label(spark):
 def test_the_cluster_grows_the_same_trees(data, nothing_is_small, monkeypatch):
     monkeypatch.setattr(cells, "TREES_PER_REFRESH", 3)
     monkeypatch.setattr(cells, "FETCHED_SUMS", 2)
+    monkeypatch.setattr(cells, "SCORES_PER_RUN", 40)
     settings = BoostingSettings(rounds=7, depth=3)
     fetched = boost(data, settings)
     spread = boost(replace(data, cells=replace(data.cells, small=False)), settings)
