@@ -11,24 +11,31 @@ from funnelcast.operators.split import hold_out
 from funnelcast.plans.actions import run_together
 from funnelcast.schema import HELD_OUT_SHARE, LABEL, SEED, SIGNALS
 from funnelcast.sources.files import write_table
-from funnelcast.sources.uploads import accepted_sessions, parse_lines, quarantined_lines, refused_files
+from funnelcast.sources.uploads import KNOWN_COLUMNS, parse_lines, refused_files
 
 FILE = ("file_id",)
 
 
 def run_ingestion(lines: DataFrame, output: str) -> DataFrame:
-    """Write and return the good lines as the typed table ``sessions``.
+    """Parse every line once into the typed table ``lines``, and return its partition of accepted sessions.
 
-    No upload stops the others: ``refused_files`` and ``quarantine`` list what was left out and why.
+    No upload stops the others. The partition ``verdict=quarantined`` and the table ``refused_files`` list what was
+    left out, and why.
     """
-    parsed = parse_lines(lines)
-    sessions, *_ = run_together(
+    verdicts = parse_lines(lines).selectExpr(
+        *FILE,
+        "line_no",
+        *KNOWN_COLUMNS,
+        "IF(problem IS NULL, NULL, line_text) AS line_text",
+        "problem",
+        "IF(problem IS NULL, 'accepted', 'quarantined') AS verdict",
+    )
+    stored, _ = run_together(
         lines.sparkSession,
-        lambda: write_table(accepted_sessions(parsed), f"{output}/sessions"),
-        lambda: set_aside(quarantined_lines(parsed), "malformed or unlabelled lines", f"{output}/quarantine"),
+        lambda: write_table(verdicts, f"{output}/lines", partition_by=["verdict"]),
         lambda: set_aside(refused_files(lines), f"files without a column named '{LABEL}'", f"{output}/refused_files"),
     )
-    return sessions
+    return stored.where("verdict = 'accepted'").select(*FILE, "line_no", *KNOWN_COLUMNS)
 
 
 def run_upload_networks(lines: DataFrame, output: str, seed: int = SEED, share: float = HELD_OUT_SHARE) -> DataFrame:

@@ -61,10 +61,10 @@ def score_histogram(predictions: DataFrame, by: Sequence[str] = (), score: str =
     )
 
 
-def histogram_of_counts(counts: DataFrame, by: Sequence[str] = (), score: str = comparable("p_intent")) -> DataFrame:
-    """The histogram of scored groups of sessions, each with ``n`` sessions and their ``positives``."""
-    return counts.groupBy(*each_quoted(by), *named(score=score)).agg(
-        *named(positives="sum(positives)", negatives="sum(n - positives)")
+def histogram_of_counts(counts: DataFrame, by: Sequence[str] = (), **more: str) -> DataFrame:
+    """The histogram of freshly scored groups of ``n`` sessions with their ``positives``, and any further aggregates."""
+    return counts.groupBy(*each_quoted(by), *named(score=comparable("p_intent"))).agg(
+        *named(positives="sum(positives)", negatives="sum(n - positives)", **more)
     )
 
 

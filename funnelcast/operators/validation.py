@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.hashing import FOLDS, fold_number
-from funnelcast.functions.probability import bdeu, combination_count, comparable
+from funnelcast.functions.probability import bdeu, combination_count, comparable, log_loss, squared_error
 from funnelcast.functions.sql import double, each_quoted, named, over, text
 from funnelcast.functions.states import feature_states
 from funnelcast.operators import metrics
@@ -70,12 +70,17 @@ def cross_validate(
     scored = lookup(counts.frame.selectExpr("*", *elsewhere), counts.bounding(grids), ["fold"]).selectExpr(
         "*", f"{bdeu('train_positives', 'train_n', 'q')} AS p_intent"
     )
+    # Scores are rounded for ranking only. The losses come from the exact ones, which can be very close to 0.
+    exact = ("p_intent", "positives", "n - positives")
+    histogram = metrics.histogram_of_counts(
+        scored, ["fold"], loss=f"sum({log_loss(*exact)})", error=f"sum({squared_error(*exact)})"
+    )
     return metrics.summarize(
-        metrics.histogram_of_counts(scored, ["fold"]),
+        histogram,
         ["fold"],
         sessions=metrics.ROWS,
-        log_loss=metrics.LOG_LOSS,
-        brier=metrics.BRIER,
+        log_loss=f"sum(loss) / {metrics.ROWS}",
+        brier=f"sum(error) / {metrics.ROWS}",
         auroc=metrics.AUROC,
     )
 

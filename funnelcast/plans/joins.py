@@ -24,12 +24,15 @@ def lookup(
     """Add the other columns of ``table`` to ``rows`` if ``keys`` agree and ``where`` holds. Null keys agree.
 
     A small table is broadcast, so ``rows`` stay where they are. A large one is joined by a shuffle in which hot
-    keys are salted. Without keys the table must have at most one row, which is added to all ``rows``.
+    keys are salted, except for a stream, which cannot be examined ahead and whose batches are bounded anyway.
+    Without keys the table must have at most one row, which is added to all ``rows``.
     """
     if not keys:
         return with_single_row(rows, table.frame)
     if table.small:
         return _join(rows, F.broadcast(table.frame), keys, how, where)
+    if rows.isStreaming:
+        return _join(rows, table.frame.hint("merge"), keys, how, where)
     salted_rows, salted_table = _salt_hot_keys(rows, table.frame, keys)
     return _join(salted_rows, salted_table.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
@@ -75,10 +78,8 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
     is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
     salts = f"IF({is_hot}, {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))}, 1)"
-    # The partition number scatters exact copies too, and unlike a random number it is the same in a retry.
-    hashable = each_quoted(column.name for column in rows.schema if isinstance(column.dataType, T.AtomicType))
-    salt = f"pmod(hash({', '.join(['spark_partition_id()', *hashable])}), {salts})"
+    # A row's partition number scatters exact copies too, and unlike a random number it is the same in a retry.
     return (
-        rows.selectExpr("*", f"{salt} AS _salt"),
+        rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt"),
         table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt"),
     )

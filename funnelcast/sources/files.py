@@ -45,9 +45,9 @@ def first_data_file(spark: SparkSession, pattern: str) -> str:
     return ""
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

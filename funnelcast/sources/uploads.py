@@ -51,16 +51,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_sessions(parsed: DataFrame) -> DataFrame:
-    """The good lines of ``parse_lines``, as a typed table."""
-    return parsed.where("problem IS NULL").select("file_id", "line_no", *KNOWN_COLUMNS)
-
-
-def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines of ``parse_lines``, as uploaded and with the reason."""
-    return parsed.where("problem IS NOT NULL").select("file_id", "line_no", "line_text", "problem")
-
-
 def refused_files(lines: DataFrame) -> DataFrame:
     """The files that cannot give a single session, with the reason."""
     return (

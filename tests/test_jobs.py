@@ -199,7 +199,7 @@ def test_unreadable_wide_tables_are_listed_with_the_reason(spark, data_dir, tmp_
 def test_every_uploaded_line_is_accepted_or_quarantined(spark, data_dir, tmp_path):
     for _ in range(2):
         accepted = run_ingestion(read_table(spark, data_dir, "session_csv_lines"), str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    quarantine = spark.read.parquet(str(tmp_path / "lines" / "verdict=quarantined")).collect()
     data_lines = sum(row["line_no"] > 1 for row in read_rows(data_dir, "session_csv_lines"))
     assert accepted.count() + len(quarantine) == data_lines
     problems = {(row.file_id, row.line_no): row.problem for row in quarantine}

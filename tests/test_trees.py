@@ -2,6 +2,7 @@
 
 import math
 import random
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -130,6 +131,20 @@ def test_the_cluster_grows_the_same_trees(data, nothing_is_small, monkeypatch):
     assert spread.model.importances == pytest.approx(fetched.model.importances, rel=1e-6)
 
 
+def test_cached_cells_that_are_lost_are_rebuilt(spark, data, monkeypatch):
+    monkeypatch.setattr(cells, "TREES_PER_REFRESH", 2)
+    model = boost(data, BoostingSettings(rounds=5)).model
+    table = data.cells.frame.drop("_validation")
+    fetched = cells.FetchedCells(table, model.start)
+    with closing(cells.ClusterCells(table, model.start)) as cached:
+        for tree in model.trees * 2:
+            fetched.add([tree])
+            cached.add([tree])
+        spark.catalog.clearCache()
+        found, expected = (each.total(lambda block: block.n @ block.log_odds) for each in (cached, fetched))
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_saved_model_scores_exactly_like_the_trained_one(spark, made_up, data, tmp_path):
     plain = boost(data, BoostingSettings(rounds=20)).model
     unseen = literal_table(spark, [(-1, "new", None, -math.inf, "new", 9, 0), (-2, *[None] * 6)], COLUMNS)
