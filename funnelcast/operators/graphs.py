@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.sql import each_quoted, named, quoted, text, text_array
-from funnelcast.plans.expansion import per_column_set
+from funnelcast.plans.expansion import per_column_set, spread
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import FUNNEL_STEPS, LABEL, SIGNALS
@@ -89,7 +89,8 @@ def counts_per_graph(counts: DataFrame, graphs: Materialized, features: Sequence
         .groupBy("nodes", *named(**{name: visible.get(name, quoted(name)) for name in columns}))
         .agg(*named(n="sum(n)"))
     )
-    return materialize(lookup(reduced, node_sets, ["nodes"], "inner").select("graph_id", *each_quoted(counts.columns)))
+    per_graph = lookup(spread(reduced), node_sets, ["nodes"], "inner")
+    return materialize(per_graph.select("graph_id", *each_quoted(counts.columns)))
 
 
 def relations_to_target(graphs: Materialized, features: Sequence[str] = SIGNALS, target: str = LABEL) -> DataFrame:

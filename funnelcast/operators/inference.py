@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.sql import double, each_quoted, named, string_array, text_array
+from funnelcast.functions.sql import double, each_quoted, named, string_array, text, text_array
 from funnelcast.functions.states import stacked, state_text
 from funnelcast.operators.network import TARGET_STATES, Layout, Network
 from funnelcast.plans.expansion import MAX_FAN_OUT, spread
@@ -22,11 +22,14 @@ from funnelcast.plans.storage import Materialized, materialize
 
 UNINFORMED_SCORE = 1 / len(TARGET_STATES)
 
+# A single pattern with more completions than this would never finish, so it fails the job at once instead.
+MAX_COMPLETIONS = 10**11
+
 # What a value that training never saw does: give the uninformed score, count as unobserved, or fail the job.
 # Each policy is the expression for the states that such a value may stand for.
 UNKNOWN_POLICIES = {
     "uniform": "array()",
-    "missing": "states",
+    "missing": "_states[i]",
     "error": "raise_error(concat('A session has the unknown state ', value))",
 }
 
@@ -47,7 +50,8 @@ def score(
 def pattern_scores(network: Network, evidence: DataFrame, on_unknown: str = "uniform") -> Materialized:
     """``p_intent`` for each distinct pattern of evidence that the network can explain."""
     columns = each_quoted(evidence_columns(network.layout, evidence))
-    weighted = weighted_completions(network, evidence.select(*columns).distinct(), on_unknown)
+    completed = completions(network.layout, evidence.select(*columns).distinct(), on_unknown, for_target_only=True)
+    weighted = weighted_completions(network, completed)
     return materialize(weighted.groupBy(*columns).agg(*named(p_intent="sum(_p1) / (sum(_p0) + sum(_p1))")))
 
 
@@ -73,7 +77,7 @@ def missing_feature_posteriors(network: Network, sessions: DataFrame, patterns:
     }
     question = [*each_quoted(columns), "feature"]
     posteriors = (
-        weighted_completions(network, evidence)
+        weighted_completions(network, completions(layout, evidence))
         .selectExpr(*each_quoted(columns), stacked(guesses, "feature", "state"), "_p0 + _p1 AS _weight")
         .where("state IS NOT NULL")
         .groupBy(*question, "state")
@@ -102,31 +106,25 @@ def evidence_columns(layout: Layout, rows: DataFrame) -> list[str]:
     return [*layout.by, *(name for name in layout.features if name in rows.columns)]
 
 
-def weighted_completions(network: Network, evidence: DataFrame, on_unknown: str = "uniform") -> DataFrame:
-    """The ``completions`` of distinct evidence, with their ``joint_probabilities``.
+def weighted_completions(network: Network, completed: DataFrame) -> DataFrame:
+    """The ``completions`` of distinct evidence with their ``joint_probabilities``.
 
     With k features a completion belongs to at most 2^k patterns, so the join has no hot key.
     """
-    completed = completions(network.layout, evidence, on_unknown)
     joint = joint_probabilities(network, completed)
     return completed.join(joint.hint("merge"), [*network.layout.by, "_completion"])
 
 
-def completions(layout: Layout, evidence: DataFrame, on_unknown: str = "uniform") -> DataFrame:
-    """Repeat each row for every way to fill in its unobserved features; ``_completion`` has all their states."""
-    if on_unknown not in UNKNOWN_POLICIES:
-        raise ValueError(f"on_unknown must be one of {', '.join(UNKNOWN_POLICIES)}, not '{on_unknown}'.")
-    values = string_array(
-        state_text(evidence.schema[name]) if name in evidence.columns else "NULL" for name in layout.features
-    )
-    options = f"""zip_with({values}, _states, (value, states) -> CASE
-        WHEN size(states) = 0 THEN array(CAST(NULL AS STRING))
-        WHEN value IS NULL THEN states
-        WHEN array_contains(states, value) THEN array(value)
-        ELSE {UNKNOWN_POLICIES[on_unknown]}
-    END)"""
+def completions(
+    layout: Layout, evidence: DataFrame, on_unknown: str = "uniform", for_target_only: bool = False
+) -> DataFrame:
+    """Repeat each row for every way to fill in its unobserved features; ``_completion`` has all their states.
+
+    A feature with neither the target nor any evidence below it sums to 1 whatever the rest is. With
+    ``for_target_only`` it stays null, so a graph of many effects of the target costs no more than a small one.
+    """
     positions = range(len(layout.features))
-    rows = layout.attach(evidence, "_states").selectExpr(*each_quoted(evidence.columns), f"{options} AS _options")
+    rows = _with_options(layout, evidence, on_unknown, for_target_only)
     fan_out = 1
     for position, width in zip(positions, layout.widths):
         if fan_out * width > MAX_FAN_OUT:
@@ -153,3 +151,31 @@ def joint_probabilities(network: Network, completed: DataFrame) -> DataFrame:
         for state in TARGET_STATES
     )
     return factors.groupBy(*layout.keys, "_completion").agg(*products)
+
+
+def _with_options(layout: Layout, evidence: DataFrame, on_unknown: str, for_target_only: bool) -> DataFrame:
+    """Add ``_options``: for each feature, the states that it can take in the row's completions."""
+    if on_unknown not in UNKNOWN_POLICIES:
+        raise ValueError(f"on_unknown must be one of {', '.join(UNKNOWN_POLICIES)}, not '{on_unknown}'.")
+    target = len(layout.features)
+    values = string_array(
+        state_text(evidence.schema[name]) if name in evidence.columns else "NULL" for name in layout.features
+    )
+    ancestors = f"""aggregate(sequence(0, {target}), _parents, (known, via) ->
+        transform(known, above -> IF(array_contains(above, via), array_union(above, known[via]), above))
+    ) AS _ancestors"""
+    relevant = f"flatten(filter(_ancestors, (above, i) -> i = {target} OR get(_values, i) IS NOT NULL))"
+    is_needed = f"array_contains({relevant}, i)" if for_target_only else "true"
+    options = f"""transform(_values, (value, i) -> CASE
+        WHEN coalesce(size(_states[i]), 0) = 0 OR (value IS NULL AND NOT {is_needed}) THEN array(string(NULL))
+        WHEN value IS NULL THEN _states[i]
+        WHEN array_contains(_states[i], value) THEN array(value)
+        ELSE {UNKNOWN_POLICIES[on_unknown]}
+    END)"""
+    feasible = f"aggregate(_all, 1D, (ways, states) -> ways * size(states)) <= {MAX_COMPLETIONS}"
+    refusal = text(f"A session lacks so much that it has over {MAX_COMPLETIONS} completions; use fewer parents.")
+    return (
+        layout.attach(evidence.selectExpr("*", f"{values} AS _values"), "_states", ancestors)
+        .selectExpr("*", f"{options} AS _all")
+        .selectExpr(*each_quoted(evidence.columns), f"IF({feasible}, _all, raise_error({refusal})) AS _options")
+    )

@@ -64,7 +64,8 @@ class Layout:
     def cells_hit(self, rows: DataFrame) -> DataFrame:
         """For rows with an ``_assignment`` array of all variables' states, the cell hit in every node's table.
 
-        Adds ``node_no``, ``parent_states``, ``state`` and the node's number of states, ``_width``.
+        Adds ``node_no``, ``parent_states``, ``state`` and the node's number of states, ``_width``. A node whose own
+        state is null hits nothing.
         """
         cells = """transform(_parents, (parents, i) -> struct(
             i AS node_no,
@@ -73,7 +74,7 @@ class Layout:
             _widths[i] AS _width
         ))"""
         attached = self.attach(rows, "_parents", "transform(_states, states -> size(states)) AS _widths")
-        return attached.selectExpr(*each_quoted(rows.columns), f"inline({cells})").where("_width > 0")
+        return attached.selectExpr(*each_quoted(rows.columns), f"inline({cells})").where("state IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,7 @@ def estimate(layout: Layout, assignments: DataFrame, prior_weight: float) -> Net
     combination = [*layout.keys, "node_no", "parent_states"]
     seen = (
         layout.cells_hit(assignments)
-        .where("state IS NOT NULL AND forall(parent_states, value -> value IS NOT NULL)")
+        .where("forall(parent_states, value -> value IS NOT NULL)")
         .groupBy(*combination, "state")
         .agg(*named(n="sum(n)"))
         .groupBy(*combination)

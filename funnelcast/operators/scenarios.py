@@ -14,7 +14,7 @@ from funnelcast.functions.sql import double, each_quoted, named, quoted, text
 from funnelcast.functions.states import feature_states, stacked
 from funnelcast.operators.inference import UNINFORMED_SCORE, evidence_columns, pattern_scores, with_scores
 from funnelcast.operators.network import Network
-from funnelcast.plans.expansion import per_column_set
+from funnelcast.plans.expansion import per_column_set, spread
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import materialize
 from funnelcast.schema import FLAGS, SIGNALS
@@ -30,7 +30,7 @@ def what_if(network: Network, counts: DataFrame, scenarios: DataFrame) -> DataFr
     overrides = materialize(
         scenarios.selectExpr("scenario_id", f"array_compact(array({flagged})) AS _forced", "struct(*) AS _values")
     )
-    reached = lookup(per_column_set(counts, overrides.frame, "_forced"), overrides, ["_forced"], "inner")
+    reached = lookup(per_column_set(spread(counts), overrides.frame, "_forced"), overrides, ["_forced"], "inner")
     changed = [f"coalesce(_values.{name}, {name}) AS {name}" for name in each_quoted(features)]
     scores = pattern_scores(network, counts.select(*each_quoted(features)).union(reached.selectExpr(*changed)))
     before = with_scores(reached, scores).selectExpr("scenario_id", "n", "p_intent AS p_before", *changed)

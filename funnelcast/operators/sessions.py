@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelcast.functions.csv_text import flag_value
-from funnelcast.functions.sql import all_present, each_quoted, listed, named, quoted, text
+from funnelcast.functions.sql import all_present, named, quoted, text
 from funnelcast.plans.ordering import BEFORE_HERE
 from funnelcast.schema import KEY, LABEL, SIGNALS
 
@@ -44,13 +44,6 @@ def in_common_vocabulary(sessions: DataFrame, own_names: Mapping[str, str]) -> D
     return sessions.selectExpr(KEY, *(f"{quoted(own_names.get(name, name))} AS {name}" for name in SIGNALS), LABEL)
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``order`` columns. An aggregate, so a hot key shrinks before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = named(_latest=f"max_by(struct({listed(others)}), struct({listed(order)}))")
-    return rows.groupBy(*each_quoted(keys)).agg(*latest).selectExpr(*each_quoted(keys), "_latest.*")
-
-
 def daily_sessions(events: DataFrame, customers: DataFrame) -> DataFrame:
     """One labelled session per user and calendar day, with what happened in it and who the customer is."""
     flags = {**EVENT_FLAGS, LABEL: PURCHASE_EVENT}

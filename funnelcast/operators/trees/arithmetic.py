@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Split = tuple[int, int]
 
+LEAVES_AT_A_TIME = 65_536
 SCORE_CELLS = 8192
 SCORE_LIMIT = 16.0
 
@@ -49,8 +51,15 @@ def leaf_numbers(bins: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
 
 
 def contribution(bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
-    """What the trees add to the log-odds of every column of ``bins``."""
-    return sum((tree.values[leaf_numbers(bins, tree.splits)] for tree in trees), np.zeros(bins.shape[1]))
+    """What the trees add to the log-odds of every column of ``bins``. Few columns take many trees at a time."""
+    total = np.zeros(bins.shape[1])
+    for group in batched(trees, 1 + LEAVES_AT_A_TIME // (1 + bins.shape[1])):
+        values = np.array([tree.values for tree in group])
+        leaves = np.zeros((len(group), bins.shape[1]), np.uint16)
+        for features, borders in np.array([tree.splits for tree in group]).transpose(1, 2, 0):
+            leaves += leaves + (bins[features] > borders.astype(np.uint8)[:, None])
+        total += values.take(leaves + np.arange(0, values.size, values.shape[1])[:, None]).sum(axis=0)
+    return total
 
 
 class Block(NamedTuple):

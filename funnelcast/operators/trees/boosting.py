@@ -16,7 +16,7 @@ from funnelcast.functions.sql import each_quoted, named
 from funnelcast.operators.intent_table import label_counts
 from funnelcast.operators.trees.arithmetic import Split, Tree
 from funnelcast.operators.trees.binning import BINS, NO_FOLD, Binning, fit_binning
-from funnelcast.operators.trees.cells import ClusterCells, FetchedCells
+from funnelcast.operators.trees.cells import FETCHED_CELLS, ClusterCells, FetchedCells
 from funnelcast.operators.trees.model import TreeModel
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import KEY, LABEL, SEED
@@ -109,10 +109,10 @@ def boost(data: TrainingSet, settings: BoostingSettings = BoostingSettings()) ->
     start = math.log(data.purchase_rate / (1 - data.purchase_rate))
     trees: list[Tree] = []
     aurocs: list[float] = []
+    holder = FetchedCells if data.cells.small and data.cells.measures["rows"] <= FETCHED_CELLS else ClusterCells
     with ExitStack() as cached:
 
         def open_cells(side: str) -> FetchedCells | ClusterCells:
-            holder = FetchedCells if data.cells.small else ClusterCells
             return cached.enter_context(closing(holder(data.cells.frame.where(side).drop("_validation"), start)))
 
         training = open_cells("NOT _validation")

@@ -1,7 +1,7 @@
 """Sums over weighted cells, wherever the cells are.
 
 Discrete signals merge into a few thousand cells however many sessions there are, and a job per tree would be all
-overhead. So a cell table that was measured to be small is fetched once; any other stays on the cluster.
+overhead. So a table of few cells and bytes is fetched once; any other stays on the cluster.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from funnelcast.plans.ordering import UP_TO_HERE
 
 Measure = Callable[[Block], np.ndarray]
 
+# The most cells that are fetched. It covers the full grid of a handful of discrete signals.
+FETCHED_CELLS = 100_000
+
 # Tasks apply new trees on the fly; after this many, the cached log-odds are brought up to date.
 TREES_PER_REFRESH = 25
 

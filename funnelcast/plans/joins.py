@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelcast.functions.sql import each_quoted, listed, quoted
+from funnelcast.functions.sql import each_quoted, listed, named, quoted
 from funnelcast.plans.storage import Materialized
 
 # A key is hot if it holds this share of the rows, so at most 200 keys can be.
@@ -40,20 +40,11 @@ def lookup(
 def matching_rows(rows: DataFrame, table: Materialized, keys: Sequence[str]) -> DataFrame:
     """The stored ``rows`` whose keys occur in ``table``.
 
-    If the first key is an integer and its wanted values lie in a few narrow ranges, as the ids of live sessions
-    do, those ranges are pushed into the scan, which then skips most of a long history.
+    If the first key is an integer or a time whose wanted values lie in a few narrow ranges, as those of live
+    sessions do, the ranges are pushed into the scan, which then skips most of a long history.
     """
     wanted = table.bounding(table.frame.select(*each_quoted(keys)).distinct())
-    if isinstance(rows.schema[keys[0]].dataType, T.IntegralType):
-        first = quoted(keys[0])
-        spans = wanted.frame.groupBy(F.expr(f"{first} div {KEY_RANGE_WIDTH}")).agg(F.min(first), F.max(first))
-        ranges = spans.limit(MAX_KEY_RANGES + 1).collect()
-        if len(ranges) <= MAX_KEY_RANGES:
-            tests = (
-                f"{first} IS NULL" if low is None else f"{first} BETWEEN {low} AND {high}" for _, low, high in ranges
-            )
-            rows = rows.where(" OR ".join(["false", *tests]))
-    return lookup(rows, wanted, keys, "inner")
+    return lookup(rows.where(_covering_ranges(wanted.frame, rows.schema[keys[0]])), wanted, keys, "inner")
 
 
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
@@ -62,6 +53,23 @@ def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     return attached.selectExpr(*each_quoted(rows.columns), "_single.*")
 
 
+def _covering_ranges(wanted: DataFrame, key: T.StructField) -> str:
+    """A condition on the key that all wanted values meet and that a scan can test against its statistics."""
+    name, data_type = quoted(key.name), key.dataType.simpleString()
+    if isinstance(key.dataType, T.IntegralType):
+        stretch = f"{name} div {KEY_RANGE_WIDTH}"
+    elif isinstance(key.dataType, (T.DateType, T.TimestampNTZType)):
+        stretch = f"CAST({name} AS DATE)"
+    else:
+        return "true"
+    ends = wanted.groupBy(F.expr(stretch)).agg(*named(low=f"string(min({name}))", high=f"string(max({name}))"))
+    ranges = ends.limit(MAX_KEY_RANGES + 1).collect()
+    if len(ranges) > MAX_KEY_RANGES:
+        return "true"
+    tests = [f"{name} BETWEEN '{low}'::{data_type} AND '{high}'::{data_type}" for _, low, high in ranges if low]
+    return " OR ".join([f"{name} IS NULL", *tests])
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
     aliases = {key: f"_key{position}" for position, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())

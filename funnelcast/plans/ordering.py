@@ -1,4 +1,4 @@
-"""Running totals and row numbers in groups of any size."""
+"""Running totals, row numbers and latest rows in groups of any size."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.sql import each_quoted, named, over
+from funnelcast.functions.sql import each_quoted, listed, named, over, quoted
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import Materialized, materialize, row_bytes, small_table_bytes
 
@@ -48,6 +48,14 @@ def running_totals(table: Materialized, by: Sequence[str], order: Sequence[str],
     )
 
 
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``order`` columns. An aggregate, so a hot key shrinks before the shuffle."""
+    others = [name for name in rows.columns if name not in keys]
+    latest = named(_latest=f"max_by(struct({listed(others)}), struct({listed(order)}))")
+    columns = (quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns)
+    return rows.groupBy(*each_quoted(keys)).agg(*latest).selectExpr(*columns)
+
+
 def _all_groups_are_small(rows: DataFrame, by: Sequence[str]) -> bool:
     sizes = rows.groupBy(*each_quoted(by)).agg(*named(_bytes=f"sum({row_bytes(rows.schema)})"))
     return sizes.where(f"_bytes > {small_table_bytes(rows.sparkSession)}").isEmpty()

@@ -12,10 +12,11 @@ from funnelcast.jobs.preparation import (
     run_label_encoding,
 )
 from funnelcast.operators.discretize import approximate_quantiles
-from funnelcast.operators.sessions import available_features, daily_sessions, labelled, latest_rows
+from funnelcast.operators.sessions import available_features, daily_sessions, labelled
 from funnelcast.operators.split import hold_out
 from funnelcast.operators.states import estimate_state_counts, ordered_states, state_drift
 from funnelcast.plans.actions import run_together
+from funnelcast.plans.ordering import latest_rows
 from funnelcast.plans.storage import new_folder
 from funnelcast.schema import KEY, LABEL, SIGNALS, TEXT_SIGNALS, TRACKER_NAMES
 from funnelcast.sources.sessions import read_sessions

@@ -1,59 +1,70 @@
-"""A Parquet table that takes upserts in numbered steps, for loads and micro-batches.
+"""A Parquet table that takes upserts in steps numbered 0, 1, 2, ..., for loads and micro-batches.
 
-Each step writes one new folder and never touches an earlier one, so repeating a step after a failure is harmless
-and readers never see half of it. Most folders hold only the step's changed rows; at intervals one holds the whole
-table, after which all earlier folders are unused and may be removed.
+Each step writes one folder, ``steps-<first>-<last>``, and never touches an earlier one. So repeating a step after a
+failure is harmless, and readers never see half of it. Most folders hold one step's changed rows. Every 16th step
+takes along the changes of the last 16, every 256th those of the last 256, and so on, which keeps both the folders to
+read and the rewrites of a row logarithmic in the number of steps. A folder covered by a later one may be removed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.functions.sql import each_quoted, named
-from funnelcast.operators.sessions import latest_rows
 from funnelcast.plans.joins import matching_rows
+from funnelcast.plans.ordering import latest_rows
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.sources.files import matching_paths
 
-STEPS_PER_SNAPSHOT = 16
+STEPS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per value of ``keys``. A row that fails the condition ``keep`` deletes its key."""
+    """One row per value of ``keys``. A row that fails the condition ``keep`` deletes its key.
+
+    Lookups skip old data best if the first key rises over time.
+    """
 
     spark: SparkSession
     path: str
     columns: str
     keys: Sequence[str]
     keep: str = "true"
-    steps_per_snapshot: int = STEPS_PER_SNAPSHOT
+    steps_per_merge: int = STEPS_PER_MERGE
 
     def read(self, before: int | None = None, only: Materialized | None = None) -> DataFrame:
-        """The table as it is now or was ``before`` a step, or its rows for the keys that occur in ``only``."""
+        """The table as it is now or was ``before`` a step, or its rows that match the key columns of ``only``."""
         folders = self._folders(before)
         if not folders:
             return self.spark.createDataFrame([], self.columns).limit(0)
-        rows = self.spark.read.schema(f"{self.columns}, _step BIGINT").parquet(*folders.values())
+        rows = self._scan(folders)
         if only is not None:
-            rows = matching_rows(rows, only, self.keys)
+            rows = matching_rows(rows, only, [key for key in self.keys if key in only.frame.columns])
         if len(folders) > 1:
-            rows = latest_rows(rows, self.keys, ["_step"]).select(*each_quoted(rows.columns))
+            rows = latest_rows(rows, self.keys, ["_step"])
         return rows.where(self.keep).drop("_step")
 
     def upsert(self, changes: DataFrame, step: int) -> None:
         """Replace or add rows, at most one per key."""
-        earlier = self._folders(step)
-        kind, rows = "changes", changes.selectExpr("*", f"{step}L AS _step")
-        if len(earlier) >= self.steps_per_snapshot:
-            merged = self.read(before=step).selectExpr("*", f"{step - 1}L AS _step").unionByName(rows)
-            kind, rows = "snapshot", latest_rows(merged, self.keys, ["_step"]).where(self.keep)
-        # Sorted files let a later lookup skip most row groups.
-        writer = rows.sortWithinPartitions(*each_quoted(self.keys)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{kind}-{step}")
+        span = 1
+        while (step + 1) % (span * self.steps_per_merge) == 0:
+            span *= self.steps_per_merge
+        first = step + 1 - span
+        rows = changes.selectExpr("*", f"{step}L AS _step")
+        if first < step:
+            rows = latest_rows(self._scan(self._folders(step, first)).unionByName(rows), self.keys, ["_step"])
+        if first == 0:
+            rows = rows.where(self.keep)
+        (
+            rows.sortWithinPartitions(*each_quoted(self.keys))
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{self.path}/steps-{first}-{step}", mode="overwrite")
+        )
 
     def add(self, amounts: DataFrame, step: int, **merges: str) -> None:
         """Merge rows into those of their keys: by sum, or by the aggregate that a keyword gives for a column."""
@@ -63,20 +74,24 @@ class KeyedTable:
             return rows.groupBy(*each_quoted(self.keys)).agg(*named(**values))
 
         changes = merged(amounts)
-        if self._folders(step):
+        if step > 0:
             touched = materialize(changes)
             changes = merged(self.read(before=step, only=touched).unionByName(touched.frame))
         self.upsert(changes, step)
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The complete folders that make up the table, by step: the last snapshot and the changes after it."""
-        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
-        complete = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        needed: dict[int, str] = {}
-        for step, folder in sorted((int(folder.rpartition("-")[2]), folder) for folder in complete):
-            if before is not None and step >= before:
-                break
-            if folder.endswith(f"/snapshot-{step}"):
-                needed.clear()
-            needed[step] = folder
-        return needed
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.columns}, _step BIGINT").parquet(*folders)
+
+    def _folders(self, before: int | None, since: int = 0) -> list[str]:
+        """The complete folders that cover these steps once; without ``before``, up to the last complete step."""
+        markers = matching_paths(self.spark, f"{self.path}/steps-*/_SUCCESS")
+        spans = (re.search(r"steps-(\d+)-(\d+)/_SUCCESS$", marker).groups() for marker in markers)
+        first_of = {int(last): int(first) for first, last in spans}
+        last = max(first_of, default=-1) if before is None else before - 1
+        folders = []
+        while last >= since:
+            if last not in first_of:
+                raise FileNotFoundError(f"Step {last} of the table {self.path} is missing.")
+            folders.append(f"{self.path}/steps-{first_of[last]}-{last}")
+            last = first_of[last] - 1
+        return folders

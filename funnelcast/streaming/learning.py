@@ -49,7 +49,7 @@ class LiveQuality:
         self._output = output
         qualifies = f"p_intent IS NOT NULL AND {HAS_LABEL}"
         self._sessions = KeyedTable(spark, f"{output}/sessions", counted, [KEY], qualifies)
-        self._totals = KeyedTable(spark, f"{output}/quality", f"{day}, {sums}", ["model_id", "sent_on"], "sessions > 0")
+        self._totals = KeyedTable(spark, f"{output}/quality", f"{day}, {sums}", ["sent_on", "model_id"], "sessions > 0")
 
     def start(
         self, messages: DataFrame, outcomes: DataFrame, models: LongTables, interval: str | None = None

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelcast.functions.probability import EXACT_SUM, predicted_class
 from funnelcast.functions.sql import named
 from funnelcast.operators.exported_tables import LongTables, TableScorer
-from funnelcast.operators.sessions import latest_rows
-from funnelcast.plans.joins import lookup, matching_rows
+from funnelcast.plans.joins import lookup
+from funnelcast.plans.ordering import latest_rows
 from funnelcast.plans.storage import materialize
 from funnelcast.schema import KEY, SIGNALS
 from funnelcast.sources.keyed_table import KeyedTable
@@ -52,7 +52,7 @@ class HourlyIntent:
             f"score_sum {EXACT_SUM}"
         )
         self._output = output
-        self._table = KeyedTable(spark, f"{output}/hourly_intent", columns, ["shop_id", "hour_start"])
+        self._table = KeyedTable(spark, f"{output}/hourly_intent", columns, ["hour_start", "shop_id"])
 
     def start(self, messages: DataFrame, models: LongTables, interval: str | None = None) -> StreamingQuery:
         scorer = TableScorer(models)
@@ -84,22 +84,21 @@ class HighIntentMoments:
     touches from their part of the log. That takes aggregates only; no session's history is gathered in one place.
     """
 
-    _COLUMNS = "session_id BIGINT, message_id BIGINT, sent_at TIMESTAMP_NTZ, shop_id BIGINT, p_intent DOUBLE"
-
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._spark, self._output = spark, output
-        self._log = f"{output}/scored_messages"
-        self._table = KeyedTable(spark, f"{output}/high_intent", f"{self._COLUMNS}, messages_before BIGINT", [KEY])
+        columns = "session_id BIGINT, message_id BIGINT, sent_at TIMESTAMP_NTZ, shop_id BIGINT, p_intent DOUBLE"
+        self._output = output
+        self._log = KeyedTable(spark, f"{output}/scored_messages", columns, [KEY, "message_id"])
+        self._table = KeyedTable(spark, f"{output}/high_intent", f"{columns}, messages_before BIGINT", [KEY])
 
     def start(self, messages: DataFrame, models: LongTables, interval: str | None = None) -> StreamingQuery:
         scorer = TableScorer(models)
 
         def store(batch: DataFrame, number: int) -> None:
             fresh = materialize(batch)
-            scored = scorer.score(fresh.frame).drop("model_id", *SIGNALS).sortWithinPartitions(KEY)
-            scored.write.parquet(f"{self._log}/batch={number}", mode="overwrite")
-            log = self._spark.read.schema(self._COLUMNS).parquet(self._log)
-            self._table.upsert(first_high_messages(matching_rows(log, fresh, [KEY]) if number else log), number)
+            self._log.upsert(scorer.score(fresh.frame).drop("model_id", *SIGNALS), number)
+            touched = fresh.bounding(fresh.frame.select(KEY)) if number else None
+            histories = self._log.read(before=number + 1, only=touched)
+            self._table.upsert(first_high_messages(histories), number)
 
         needed = messages.select(KEY, "message_id", "sent_at", "shop_id", "model_id", *SIGNALS)
         return start_batches(first_deliveries(needed), store, self._output, interval)

@@ -1,7 +1,7 @@
 """Starting streams.
 
-No stream has a watermark: a message counts however late it is, and is recognised however late it comes again.
-State therefore grows with the messages, and is kept on disk by RocksDB unless the session names another store.
+A message counts however late it is. By default it is also recognised however late it comes again, so state grows
+with the messages; RocksDB keeps it on disk unless the session names another store.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# If the feed never repeats a message after some time, such as "3 days", naming it here bounds the ids to remember.
+REDELIVERY_SETTING = "spark.funnelcast.redeliveryWindow"
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE_DEFAULTS = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -44,4 +47,9 @@ def start_batches(
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each message once, however often it is delivered."""
-    return messages.dropDuplicates(["message_id"])
+    window = messages.sparkSession.conf.get(REDELIVERY_SETTING, None)
+    if not window:
+        return messages.dropDuplicates(["message_id"])
+    # The watermark follows the time of processing, by which no message is ever late. It only expires old ids.
+    stamped = messages.selectExpr("*", "current_timestamp() AS _seen_at").withWatermark("_seen_at", window)
+    return stamped.dropDuplicatesWithinWatermark(["message_id"]).drop("_seen_at")

@@ -139,6 +139,23 @@ def test_a_random_graph_agrees_with_enumeration(spark):
     assert_same_rows(score(network, table.repartition(3)), [(*row.values(), plain.score(row)) for row in rows])
 
 
+def test_many_missing_effects_are_cheap_but_many_missing_causes_are_refused(spark):
+    draw = random.Random(5)
+    flags = [f"flag{number}" for number in range(40)]
+    rows = [{name: draw.choice([0, 1, None]) for name in ("intent", *flags)} for _ in range(30)]
+    rows.append(dict.fromkeys(rows[0]))
+    table = literal_table(spark, map(dict.values, rows), ", ".join(f"{name} INT" for name in rows[0]))
+    counts = count_patterns(table, table.columns)
+    expected = []
+    for row in rows:
+        observed = [("intent", name) for name in flags if row[name] is not None]
+        expected.append((PlainNetwork(brute_force.labelled(rows), observed, 10).score(row),))
+    scored = score(fit_network(counts, [("intent", name) for name in flags]), table)
+    assert_same_rows(scored.select("p_intent"), expected)
+    with pytest.raises(Exception, match="use fewer parents"):
+        score(fit_network(counts, [(name, "intent") for name in flags]), table)
+
+
 def test_scoring_reads_only_the_signals_and_never_shuffles_sessions(spark, data_dir):
     plan = physical_plan(scoring.score_missing_evidence(spark, data_dir))
     assert "BroadcastHashJoin" in plan and "Exchange hash" not in plan and "landing_path" not in plan

@@ -14,23 +14,27 @@ from tests.odd_data import read_rows
 STOCK = "item STRING, amount BIGINT"
 
 
-def test_amounts_add_up_across_snapshots_and_repeated_steps(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), STOCK, ["item"], keep="amount > 0", steps_per_snapshot=2)
+def test_amounts_add_up_across_merges_and_repeated_steps(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), STOCK, ["item"], keep="amount > 0", steps_per_merge=2)
     assert_same_rows(table.read(), [])
     steps = [[("a", 1), ("a", 1), (None, 5), ("b", 1)], [("a", -2), ("c", 1)], [(None, 1)], [("a", 7), ("b", -1)]]
-    for step in (0, 1, 2, 2, 3):
+    steps += [[("c", -1)], [], [("d", 2)]]
+    for step in (0, 1, 2, 2, 3, 3, 4, 5, 6):
         table.add(literal_table(spark, steps[step], STOCK), step)
     assert_same_rows(table.read(before=2), [(None, 5), ("b", 1), ("c", 1)])
-    assert_same_rows(table.read(), [(None, 6), ("a", 7), ("c", 1)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-2", "changes-3"}
+    assert_same_rows(table.read(before=4), [(None, 6), ("a", 7), ("c", 1)])
+    assert_same_rows(table.read(), [(None, 6), ("a", 7), ("d", 2)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"steps-0-3", "steps-4-5", "steps-6-6"}
 
 
 def test_a_half_written_step_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), STOCK, ["item"])
     for step in (0, 1):
         table.upsert(literal_table(spark, [("a", step)], STOCK), step)
-    (tmp_path / "changes-1" / "_SUCCESS").unlink()
+    (tmp_path / "steps-1-1" / "_SUCCESS").unlink()
     assert_same_rows(table.read(), [("a", 0)])
+    with pytest.raises(FileNotFoundError, match="Step 1"):
+        table.read(before=2)
 
 
 def test_loads_resume_after_a_stop_and_count_once(spark, data_dir, tmp_path, monkeypatch):

@@ -12,7 +12,7 @@ from funnelcast.sources.artifacts import archived_tables
 from funnelcast.sources.tables import read_table, stream_table, table_path
 from funnelcast.streaming.learning import LiveIntentTable, LiveQuality
 from funnelcast.streaming.monitoring import HighIntentMoments, HourlyIntent, LatestScores
-from funnelcast.streaming.runner import STATE_STORE_SETTING
+from funnelcast.streaming.runner import REDELIVERY_SETTING, STATE_STORE_SETTING
 from funnelcast.streaming.scoring import NetworkScores, TreeScores
 from tests.comparing import assert_same_rows, run_sql
 
@@ -81,6 +81,23 @@ def test_counts_are_taken_back_and_emptied_combinations_vanish(spark, data_dir,
     assert_same_rows(LiveIntentTable(spark, output).read(), run_sql(streams_sql.STREAM_CPT_REFRESH, data_dir))
 
 
+def test_a_redelivery_window_drops_repeats_but_no_late_message(spark, data_dir, output, tmp_path):
+    feed = pq.read_table(table_path(data_dir, "session_feed")).sort_by([("received_at", "descending")])
+    folder = Path(table_path(str(tmp_path), "session_feed"))
+    folder.mkdir()
+    view = HourlyIntent(spark, output)
+    spark.conf.set(REDELIVERY_SETTING, "1 hour")
+    try:
+        for number, delivery in enumerate([feed.slice(0, 100), feed]):
+            pq.write_table(delivery, folder / f"part-{number}.parquet")
+            query = view.start(stream_table(spark, str(tmp_path), "session_feed"), archived_tables(spark, data_dir))
+            query.awaitTermination()
+    finally:
+        spark.conf.unset(REDELIVERY_SETTING)
+    assert query.lastProgress.stateOperators[0].operatorName == "dedupeWithinWatermark"
+    assert_same_rows(view.read(), run_sql(streams_sql.STREAM_HOURLY_INTENT, data_dir))
+
+
 def test_the_network_scores_each_message_once(spark, data_dir, output, replay):
     scores, sessions = NetworkScores(spark, output), read_table(spark, data_dir, "web_sessions")
     scores.train_once(sessions)
