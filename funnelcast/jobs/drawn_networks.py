@@ -17,7 +17,7 @@ from funnelcast.operators.sessions import labelled
 from funnelcast.operators.split import hold_out
 from funnelcast.plans.actions import run_together
 from funnelcast.schema import BEHAVIOUR_EDGES, DRAWN_PRIOR_WEIGHT, KEY, LABEL, SEED
-from funnelcast.sources.files import write_csv
+from funnelcast.sources.files import write_csv, write_document
 
 MODEL_NAME = "BayesNet"
 ATTRIBUTE_DECIMALS = 2
@@ -40,7 +40,6 @@ def train_drawn(
     if LABEL not in nodes:
         raise ValueError(f"No edge names '{LABEL}', so the network could say nothing about it.")
     left_out = [name for name in sessions.columns if name not in {*nodes, KEY}]
-    logger.info("Features left out of the graph: %s", ", ".join(left_out) or "none")
     counts = count_patterns(hold_out(labelled(sessions), seed=seed), [*sorted(nodes), "held_out"])
     network = fit_network(counts.where("NOT held_out"), edges, prior_weight)
     return DrawnFit(network, counts.frame.where("held_out"), left_out)
@@ -64,11 +63,12 @@ def run_attribute_table(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the graph, write its tables, and write and return its ``attribute_table``."""
-    network = train_drawn(sessions, edges, prior_weight, seed).network
+    fit = train_drawn(sessions, edges, prior_weight, seed)
+    _report_left_out(fit, output)
     attributes, _ = run_together(
         sessions.sparkSession,
-        lambda: write_csv(attribute_table(network), f"{output}/attributes.csv"),
-        lambda: write_csv(readable_tables(network), f"{output}/tables.csv"),
+        lambda: write_csv(attribute_table(fit.network), f"{output}/attributes.csv"),
+        lambda: write_csv(readable_tables(fit.network), f"{output}/tables.csv"),
     )
     return attributes
 
@@ -82,6 +82,7 @@ def run_network_report(
 ) -> DataFrame:
     """Fit the graph, write its ``attribute_table``, and write and return its metrics on the held-out sessions."""
     fit = train_drawn(sessions, edges, prior_weight, seed)
+    _report_left_out(fit, output)
 
     def evaluate() -> DataFrame:
         scored = score(fit.network, fit.held_out_counts).selectExpr("p_intent", "n", f"n * {LABEL} AS positives")
@@ -111,3 +112,8 @@ def run_proposed_graphs(
         lambda: write_csv(left_out, f"{output}/left_out.csv"),
     )
     return networks
+
+
+def _report_left_out(fit: DrawnFit, output: str) -> None:
+    logger.info("Features left out of the graph: %s", ", ".join(fit.left_out) or "none")
+    write_document(fit.held_out_counts.sparkSession, fit.left_out, f"{output}/left_out.json")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelcast.jobs.reporting import logger, set_aside_unlabelled
 from funnelcast.operators.discretize import float_edges, with_bins, with_text_states
 from funnelcast.operators.sessions import in_common_vocabulary, labelled
+from funnelcast.operators.split import hold_out
 from funnelcast.operators.states import ordered_states, profile, with_codes
 from funnelcast.plans.actions import run_together
-from funnelcast.schema import KEY, LABEL
+from funnelcast.schema import HELD_OUT_SHARE, KEY, LABEL, SEED
 from funnelcast.sources.files import write_document, write_table
 from funnelcast.sources.tables import SIGNAL_COLUMNS
 
@@ -43,6 +44,16 @@ def run_label_encoding(sessions: DataFrame, features: Sequence[str], output: str
     return with_codes(sessions, states.bounding(stored), features)
 
 
+def run_split(sessions: DataFrame, output: str, share: float = HELD_OUT_SHARE, seed: int = SEED) -> DataFrame:
+    """The labelled sessions with their ``subset``, 'train' or 'validation'. The others are set aside."""
+    split, _ = run_together(
+        sessions.sparkSession,
+        lambda: hold_out(labelled(sessions), share, seed),
+        lambda: set_aside_unlabelled(sessions, output),
+    )
+    return split.selectExpr("* EXCEPT (held_out)", "IF(held_out, 'validation', 'train') AS subset")
+
+
 def merge_source(sessions: DataFrame, origin: str, output: str, own_names: Mapping[str, str] | None = None) -> None:
     """Put one tracker's labelled sessions into the merged table under the usual signal names.
 

@@ -8,15 +8,14 @@ states, not on the number of sessions, which only take part in one final lookup.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.sql import double, each_quoted, named, string_array, text, text_array
 from funnelcast.functions.states import stacked, state_text
-from funnelcast.operators.network import TARGET_STATES, Layout, Network
-from funnelcast.plans.expansion import MAX_FAN_OUT, spread
+from funnelcast.operators.layout import TARGET_STATES, Layout, grid_size
+from funnelcast.operators.network import CELL_KEYS, Network
+from funnelcast.plans.expansion import spread
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import Materialized, materialize
 
@@ -26,12 +25,7 @@ UNINFORMED_SCORE = 1 / len(TARGET_STATES)
 MAX_COMPLETIONS = 10**11
 
 # What a value that training never saw does: give the uninformed score, count as unobserved, or fail the job.
-# Each policy is the expression for the states that such a value may stand for.
-UNKNOWN_POLICIES = {
-    "uniform": "array()",
-    "missing": "_states[i]",
-    "error": "raise_error(concat('A session has the unknown state ', value))",
-}
+UNKNOWN_POLICIES = ("uniform", "missing", "error")
 
 
 def score(
@@ -123,29 +117,37 @@ def completions(
     A feature with neither the target nor any evidence below it sums to 1 whatever the rest is. With
     ``for_target_only`` it stays null, so a graph of many effects of the target costs no more than a small one.
     """
-    positions = range(len(layout.features))
-    rows = _with_options(layout, evidence, on_unknown, for_target_only)
-    fan_out = 1
-    for position, width in zip(positions, layout.widths):
-        if fan_out * width > MAX_FAN_OUT:
-            still_open = F.expr(f"transform(_options, (states, i) -> IF(i < {position}, NULL, states))")
-            rows, fan_out = spread(rows.withColumn("_options", still_open)), 1
-        rows = rows.selectExpr("*", f"explode(_options[{position}]) AS _state{position}")
-        fan_out *= max(width, 1)
-    completion = string_array(f"_state{position}" for position in positions)
-    return rows.selectExpr(*each_quoted(evidence.columns), f"{completion} AS _completion")
+    if on_unknown not in UNKNOWN_POLICIES:
+        raise ValueError(f"on_unknown must be one of {', '.join(UNKNOWN_POLICIES)}, not '{on_unknown}'.")
+    target = len(layout.features)
+    ancestors = f"""aggregate(sequence(0, {target}), _parents, (known, via) ->
+        transform(known, above -> IF(array_contains(above, via), array_union(above, known[via]), above))
+    ) AS _ancestors"""
+    patterns = layout.attach(spread(evidence) if layout.is_large else evidence, "_states", "_widths", ancestors)
+    above_evidence = f"flatten(filter(_ancestors, (above, i) -> i = {target} OR get(_fixed, i) IS NOT NULL))"
+    candidates = f"array_distinct({above_evidence})" if for_target_only else f"sequence(0, {target})"
+    unobserved = f"filter({candidates}, i -> i < {target} AND _widths[i] > 0 AND get(_fixed, i) IS NULL)"
+    refusal = text(f"A session lacks so much that it has over {MAX_COMPLETIONS} completions; use fewer parents.")
+    guarded = f"IF({grid_size('_unobserved')} > {MAX_COMPLETIONS}, raise_error({refusal}), _unobserved)"
+    columns = each_quoted(evidence.columns)
+    open_patterns = (
+        _with_known_states(layout, patterns, on_unknown)
+        .selectExpr("*", f"{unobserved} AS _unobserved")
+        .selectExpr(*columns, "_widths", "_fixed", f"{guarded} AS _open")
+    )
+    return layout.fill_in(open_patterns).selectExpr(*columns, f"slice(_assignment, 1, {target}) AS _completion")
 
 
 def joint_probabilities(network: Network, completed: DataFrame) -> DataFrame:
     """Per distinct ``_completion``: its probability together with target 0 (``_p0``) and target 1 (``_p1``)."""
     layout = network.layout
     distinct = completed.select(*layout.keys, "_completion").distinct()
-    if layout.table.measures["rows"] * math.prod(max(width, 1) for width in layout.widths) > MAX_FAN_OUT:
-        distinct = spread(distinct, *layout.by, "_completion")
-    assignments = distinct.selectExpr("*", f"explode({text_array(TARGET_STATES)}) AS _target").selectExpr(
-        "*", "array_append(_completion, _target) AS _assignment"
+    assignments = (
+        (spread(distinct, *layout.by, "_completion") if layout.is_large else distinct)
+        .selectExpr("*", f"explode({text_array(TARGET_STATES)}) AS _target")
+        .selectExpr("*", "array_append(_completion, _target) AS _assignment")
     )
-    factors = lookup(layout.cells_hit(assignments), network.cells, [*layout.by, "node_no", "parent_states", "state"])
+    factors = lookup(layout.cells_hit(assignments), network.cells, [*layout.by, *CELL_KEYS])
     products = (
         F.product(F.expr(f"IF(_target = '{state}', coalesce(prob, 1D / _width), NULL)")).alias(f"_p{state}")
         for state in TARGET_STATES
@@ -153,29 +155,20 @@ def joint_probabilities(network: Network, completed: DataFrame) -> DataFrame:
     return factors.groupBy(*layout.keys, "_completion").agg(*products)
 
 
-def _with_options(layout: Layout, evidence: DataFrame, on_unknown: str, for_target_only: bool) -> DataFrame:
-    """Add ``_options``: for each feature, the states that it can take in the row's completions."""
-    if on_unknown not in UNKNOWN_POLICIES:
-        raise ValueError(f"on_unknown must be one of {', '.join(UNKNOWN_POLICIES)}, not '{on_unknown}'.")
-    target = len(layout.features)
+def _with_known_states(layout: Layout, patterns: DataFrame, on_unknown: str) -> DataFrame:
+    """Add ``_fixed``, each feature's value if it is a state and else null, and apply the policy to the others."""
     values = string_array(
-        state_text(evidence.schema[name]) if name in evidence.columns else "NULL" for name in layout.features
+        state_text(patterns.schema[name]) if name in patterns.columns else "NULL" for name in layout.features
     )
-    ancestors = f"""aggregate(sequence(0, {target}), _parents, (known, via) ->
-        transform(known, above -> IF(array_contains(above, via), array_union(above, known[via]), above))
-    ) AS _ancestors"""
-    relevant = f"flatten(filter(_ancestors, (above, i) -> i = {target} OR get(_values, i) IS NOT NULL))"
-    is_needed = f"array_contains({relevant}, i)" if for_target_only else "true"
-    options = f"""transform(_values, (value, i) -> CASE
-        WHEN coalesce(size(_states[i]), 0) = 0 OR (value IS NULL AND NOT {is_needed}) THEN array(string(NULL))
-        WHEN value IS NULL THEN _states[i]
-        WHEN array_contains(_states[i], value) THEN array(value)
-        ELSE {UNKNOWN_POLICIES[on_unknown]}
-    END)"""
-    feasible = f"aggregate(_all, 1D, (ways, states) -> ways * size(states)) <= {MAX_COMPLETIONS}"
-    refusal = text(f"A session lacks so much that it has over {MAX_COMPLETIONS} completions; use fewer parents.")
-    return (
-        layout.attach(evidence.selectExpr("*", f"{values} AS _values"), "_states", ancestors)
-        .selectExpr("*", f"{options} AS _all")
-        .selectExpr(*each_quoted(evidence.columns), f"IF({feasible}, _all, raise_error({refusal})) AS _options")
+    known = f"transform({values}, (value, i) -> IF(array_contains(_states[i], value), value, NULL))"
+    unknown = f"get(filter({values}, (value, i) -> value IS NOT NULL AND _widths[i] > 0 AND _known[i] IS NULL), 0)"
+    otherwise = {
+        "uniform": "array()",
+        "missing": "array(_known)",
+        "error": f"raise_error('A session has the unknown state ' || {unknown})",
+    }
+    # A generator drops the rows, because a filter would be pushed below the shuffle that spreads this work.
+    kept = f"CASE WHEN _widths IS NULL THEN array() WHEN {unknown} IS NULL THEN array(_known)"
+    return patterns.selectExpr("*", f"{known} AS _known").selectExpr(
+        "*", f"explode({kept} ELSE {otherwise[on_unknown]} END) AS _fixed"
     )

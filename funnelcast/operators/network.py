@@ -13,73 +13,20 @@ from pyspark.sql import DataFrame
 
 from funnelcast.functions.probability import bdeu
 from funnelcast.functions.sql import double, each_quoted, named, quoted, string_array, text, text_array
-from funnelcast.functions.states import combination_label, feature_states, state_text
+from funnelcast.functions.states import combination_label, state_text
 from funnelcast.operators.graphs import Edge, funnel_edges, has_cycle, nodes_of, usable
+from funnelcast.operators.layout import Layout, grid_size, network_states
 from funnelcast.operators.sessions import labelled
-from funnelcast.plans.expansion import numbered_copies
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import DRAWN_PRIOR_WEIGHT, FUNNEL_PRIOR_WEIGHT, LABEL, SIGNALS
 
-TARGET_STATES = ("0", "1")
-MAX_STATES = 1_000_000
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The variables, states and parents of one network per ``by`` group.
-
-    ``table`` has a row per network with two arrays that follow the order of ``variables``: ``_states`` has each
-    variable's sorted states and ``_parents`` the positions of its parents, in the order of their names. A
-    feature without states is not part of that network.
-    """
-
-    features: tuple[str, ...]
-    target: str
-    by: tuple[str, ...]
-    table: Materialized
-
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str]) -> Layout:
-        """Materialize layout rows, noting the most states that each feature has in any network."""
-        widths = ", ".join(f"coalesce(max(size(_states[{i}])), 0)" for i in range(len(features) + 1))
-        return cls(tuple(features), target, tuple(by), materialize(rows, widths=f"concat_ws(',', {widths})"))
-
-    @property
-    def variables(self) -> tuple[str, ...]:
-        return (*self.features, self.target)
-
-    @property
-    def keys(self) -> list[str]:
-        return each_quoted(self.by)
-
-    @property
-    def widths(self) -> list[int]:
-        return [int(width) for width in self.table.measures["widths"].split(",")]
-
-    def attach(self, rows: DataFrame, *expressions: str) -> DataFrame:
-        """Add expressions over the layout of each row's network; null for a row that has none."""
-        return lookup(rows, self.table.bounding(self.table.frame.selectExpr(*self.keys, *expressions)), self.by)
-
-    def cells_hit(self, rows: DataFrame) -> DataFrame:
-        """For rows with an ``_assignment`` array of all variables' states, the cell hit in every node's table.
-
-        Adds ``node_no``, ``parent_states``, ``state`` and the node's number of states, ``_width``. A node whose own
-        state is null hits nothing.
-        """
-        cells = """transform(_parents, (parents, i) -> struct(
-            i AS node_no,
-            transform(parents, parent -> _assignment[parent]) AS parent_states,
-            _assignment[i] AS state,
-            _widths[i] AS _width
-        ))"""
-        attached = self.attach(rows, "_parents", "transform(_states, states -> size(states)) AS _widths")
-        return attached.selectExpr(*each_quoted(rows.columns), f"inline({cells})").where("state IS NOT NULL")
+CELL_KEYS = ("node_no", "parent_states", "state")
 
 
 @dataclass(frozen=True)
 class Network:
-    """Fitted networks. ``cells`` has ``node_no``, ``parent_states``, ``state``, ``n`` and ``prob``.
+    """Fitted networks. ``cells`` has the layout's keys, the ``CELL_KEYS``, the training count ``n`` and ``prob``.
 
     Only parent combinations seen in training are stored. In all others every state is equally likely.
     """
@@ -116,10 +63,10 @@ def fit_network(
     if unknown:
         raise ValueError(f"The edges name unknown columns: {', '.join(sorted(unknown))}.")
     features = [name for name in counts.frame.columns if name in nodes_of(edges) and name != target]
-    training = _training_counts(counts, features, target, by)
+    training = Materialized(labelled(counts.frame, target), counts.small)
     pairs = f"CAST(array({', '.join(text_array(edge) for edge in edges)}) AS ARRAY<ARRAY<STRING>>) AS edges"
-    layout = _layout(_states(training, features, by).selectExpr("*", pairs), features, target, by)
-    return estimate(layout, _assignments(training, layout), prior_weight)
+    networks = network_states(training, features, by).selectExpr("*", pairs)
+    return _fit(Layout.from_edges(networks, features, target, by), training.frame, prior_weight)
 
 
 def fit_funnel(
@@ -139,11 +86,10 @@ def fit_graphs(
     features: Sequence[str] = SIGNALS,
     prior_weight: float = DRAWN_PRIOR_WEIGHT,
 ) -> Network:
-    """Fit every usable graph of ``check_graphs`` to its rows of ``counts_per_graph``, all in one plan."""
+    """Fit every usable graph of ``check_graphs`` to its rows of labelled ``counts_per_graph``, all in one plan."""
     by = ["graph_id"]
-    training = _training_counts(counts, features, LABEL, by)
-    layout = _layout(lookup(_states(training, features, by), usable(graphs, "edges"), by), features, LABEL, by)
-    return estimate(layout, _assignments(training, layout), prior_weight)
+    networks = lookup(network_states(counts, features, by), usable(graphs, "edges"), by)
+    return _fit(Layout.from_edges(networks, features, LABEL, by), counts.frame, prior_weight)
 
 
 def estimate(layout: Layout, assignments: DataFrame, prior_weight: float) -> Network:
@@ -159,80 +105,55 @@ def estimate(layout: Layout, assignments: DataFrame, prior_weight: float) -> Net
         .groupBy(*combination)
         .agg(*named(total="sum(n)", counts="map_from_entries(collect_list(struct(state, n)))"))
     )
-    grid_sizes = "transform(_parents, parents -> aggregate(parents, 1D, (q, parent) -> q * size(_states[parent])))"
-    states = "_states[node_no]"
-    every_state = f"map_zip_with(map_from_arrays({states}, {states}), counts, (key, unused, n) -> coalesce(n, 0))"
+    every_state = "map_zip_with(map_from_arrays(states, states), counts, (key, unused, n) -> coalesce(n, 0))"
     cells = (
-        layout.attach(seen, "_states", f"{grid_sizes} AS _grid_sizes")
-        .selectExpr(
-            *combination,
-            "total",
-            "_grid_sizes[node_no] AS q",
-            f"size({states}) AS r",
-            f"explode({every_state}) AS (state, n)",
-        )
+        layout.attach(seen, "_states", f"transform(_parents, parents -> {grid_size('parents')}) AS _grid_sizes")
+        .selectExpr("*", "_states[node_no] AS states", "_grid_sizes[node_no] AS q", "size(_states[node_no]) AS r")
+        .selectExpr("*", f"explode({every_state}) AS (state, n)")
         .selectExpr(*combination, "state", "n", f"{bdeu('n', 'total', 'q', double(prior_weight), 'r')} AS prob")
     )
     return Network(layout, prior_weight, materialize(cells))
 
 
-def parent_grid(layout: Layout, node: str | None = None) -> DataFrame:
-    """Every combination of parent states of one node or of all, seen in training or not.
+def dense_tables(network: Network, node: str | None = None) -> DataFrame:
+    """Every cell of one node's table or of all, whether training saw its combination or not.
 
     ``combination_no`` counts from 0 with ``parents`` in alphabetical order, their states in code point order and
-    the last parent varying fastest. The grid is generated from these numbers, evenly across the cluster.
+    the last parent varying fastest; ``state_no`` counts the node's own states.
     """
-    if node is not None and node not in layout.variables:
-        raise ValueError(f"The network has no node named '{node}'.")
+    layout = network.layout
     names = text_array(layout.variables)
-
-    def grid_size(axes: str) -> str:
-        return f"aggregate({axes}, 1L, (cells, axis) -> cells * size(axis))"
-
     nodes = (
-        layout.table.frame.selectExpr(*layout.keys, "_states", "posexplode(_parents) AS (node_no, positions)")
-        .selectExpr(
-            *layout.keys,
-            "node_no",
-            f"{names}[node_no] AS node",
-            "_states[node_no] AS states",
-            f"transform(positions, i -> {names}[i]) AS parents",
-            "transform(positions, i -> _states[i]) AS axes",
-        )
-        .where("size(states) > 0" + (f" AND node = {text(node)}" if node else ""))
+        layout.table.frame.selectExpr(*layout.keys, "_widths", "posexplode(_parents) AS (node_no, positions)")
+        .where("_widths[node_no] > 0" + (f" AND node_no = {_position(layout, node)}" if node else ""))
         .selectExpr(
             "*",
-            f"{grid_size('axes')} AS q",
-            f"transform(axes, (unused, i) -> {grid_size('slice(axes, i + 2, size(axes))')}) AS strides",
+            "array_prepend(positions, node_no) AS _open",
+            f"{string_array([])} AS _fixed",
+            f"{grid_size('positions', '1L')} AS q",
+            f"transform(positions, i -> {names}[i]) AS parents",
         )
     )
-    digits = "transform(axes, (axis, i) -> axis[CAST((combination_no div strides[i]) % size(axis) AS INT)])"
-    return numbered_copies(nodes, "q", "combination_no").selectExpr(
-        *layout.keys, "node_no", "node", "states", "parents", "combination_no", f"{digits} AS parent_states"
+    grid = layout.fill_in(nodes).selectExpr(
+        "*", "transform(positions, i -> _assignment[i]) AS parent_states", "_assignment[node_no] AS state"
     )
-
-
-def dense_tables(network: Network, node: str | None = None) -> DataFrame:
-    """Every cell of one node's table or of all: the ``parent_grid`` with ``state_no``, ``state``, ``n``, ``prob``."""
-    layout = network.layout
-    grid = parent_grid(layout, node).selectExpr("*", "size(states) AS r", "posexplode(states) AS (state_no, state)")
-    return lookup(grid.drop("states"), network.cells, [*layout.by, "node_no", "parent_states", "state"]).selectExpr(
+    return lookup(grid, network.cells, [*layout.by, *CELL_KEYS]).selectExpr(
         *layout.keys,
-        "node",
+        f"{names}[node_no] AS node",
         "parents",
-        "combination_no",
+        "_number % q AS combination_no",
         "parent_states",
-        "state_no",
+        "_number div q AS state_no",
         "state",
         "coalesce(n, 0) AS n",
-        "coalesce(prob, 1D / r) AS prob",
+        "coalesce(prob, 1D / _widths[node_no]) AS prob",
     )
 
 
 def seen_cells(network: Network, node: str) -> DataFrame:
     """One node's cells for the combinations seen in training, which cannot outnumber the sessions."""
     layout = network.layout
-    position = layout.variables.index(node)
+    position = _position(layout, node)
     parents = f"transform(_parents[{position}], i -> {text_array(layout.variables)}[i]) AS parents"
     return layout.attach(network.cells.frame.where(f"node_no = {position}"), parents)
 
@@ -247,48 +168,24 @@ def readable_tables(network: Network) -> DataFrame:
 
 def parents_of(layout: Layout, node: str) -> list[str]:
     """The variables that are parents of ``node`` in any of the networks."""
-    positions = layout.table.frame.selectExpr(f"explode(_parents[{layout.variables.index(node)}])").distinct()
+    positions = layout.table.frame.selectExpr(f"explode(_parents[{_position(layout, node)}])").distinct()
     return [layout.variables[position] for (position,) in sorted(positions.collect())]
 
 
 def long_form(cells: DataFrame, node: str, parents: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One node's cells as tidy rows: the ``keep`` columns, ``<node>_state``, one per parent, ``prob``."""
     states = (
-        f"try_element_at(map_from_arrays(parents, parent_states), {text(name)}) AS {quoted(name)}" for name in parents
+        f"get(parent_states, int(array_position(parents, {text(name)})) - 1) AS {quoted(name)}" for name in parents
     )
     return cells.selectExpr(*each_quoted(keep), f"state AS {quoted(f'{node}_state')}", *states, "prob")
 
 
-def _training_counts(counts: Materialized, features: Sequence[str], target: str, by: Sequence[str]) -> DataFrame:
-    """The labelled counts, once it is certain that each network's states fit in its one layout row."""
-    training = labelled(counts.frame, target)
-    if features and not counts.small:
-        states = training.selectExpr(*each_quoted(by), feature_states(training.schema, features)).distinct()
-        crowded = states.groupBy(*each_quoted(by), "feature").count().where(f"count > {MAX_STATES}").first()
-        if crowded:
-            raise ValueError(
-                f"'{crowded.feature}' has more than {MAX_STATES} states, too many for a node of a network. "
-                "Bin it, or use an intent table, which takes any number."
-            )
-    return training
-
-
-def _states(training: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    domains = [f"sort_array(collect_set({state_text(training.schema[name])}))" for name in features]
-    states = f"array({', '.join([*domains, text_array(TARGET_STATES)])})"
-    return training.groupBy(*each_quoted(by)).agg(*named(_states=states))
-
-
-def _layout(networks: DataFrame, features: Sequence[str], target: str, by: Sequence[str]) -> Layout:
-    """The layout of networks given as rows with ``_states`` and ``edges``."""
-    variables = [*features, target]
-    names = text_array(variables)
-    alphabetical = f"array({', '.join(str(variables.index(name)) for name in sorted(variables))})"
-    is_parent = f"size(_states[i]) > 0 AND array_contains(edges, array({names}[i], node))"
-    parents = f"transform({names}, node -> filter({alphabetical}, i -> {is_parent})) AS _parents"
-    return Layout.of(networks.selectExpr(*each_quoted(by), "_states", parents), features, target, by)
+def _fit(layout: Layout, training: DataFrame, prior_weight: float) -> Network:
+    states = string_array(state_text(training.schema[name]) for name in layout.variables)
+    return estimate(layout, training.selectExpr(*layout.keys, f"{states} AS _assignment", "n"), prior_weight)
 
 
-def _assignments(training: DataFrame, layout: Layout) -> DataFrame:
-    states = string_array(state_text(training.schema[name]) for name in layout.variables)
-    return training.selectExpr(*layout.keys, f"{states} AS _assignment", "n")
+def _position(layout: Layout, node: str) -> int:
+    if node not in layout.variables:
+        raise ValueError(f"The network has no node named '{node}'.")
+    return layout.variables.index(node)

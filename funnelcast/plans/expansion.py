@@ -16,8 +16,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *each_quoted(keys))
 
 
-def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:
-    """Repeat each row ``count`` times, at least once, numbering the copies from 0 in column ``name``."""
+def numbered_copies(rows: DataFrame, count: str, name: str, few: bool = False) -> DataFrame:
+    """Repeat each row ``count`` times, at least once, numbering the copies from 0 in column ``name``.
+
+    Runs of numbers are dealt to all cores first, unless the caller knows that the copies are ``few``.
+    """
+    if few:
+        return rows.selectExpr("*", f"explode(sequence(0L, {count} - 1)) AS {quoted(name)}")
     runs = spread(rows.selectExpr("*", f"explode(sequence(0L, {count} - 1, {MAX_FAN_OUT}L)) AS _first"))
     numbers = f"sequence(_first, least(_first + {MAX_FAN_OUT}, {count}) - 1)"
     return runs.selectExpr(*each_quoted(rows.columns), f"explode({numbers}) AS {quoted(name)}")

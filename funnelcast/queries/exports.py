@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.jobs.fit_then_explain import run_explaining_stage, run_fitting_stage
-from funnelcast.jobs.funnel_network import run_funnel_network
 from funnelcast.jobs.table_analysis import inventory, run_analysis, run_explainer, run_long_to_wide, run_wide_to_long
 from funnelcast.operators.explain import TOP_FEATURES, Explanation
 from funnelcast.operators.exported_tables import TableScorer, audit, parent_edges
 from funnelcast.plans.storage import new_folder
 from funnelcast.schema import KEY
-from funnelcast.sources.artifacts import MODEL, archived_tables, read_archive, read_export
+from funnelcast.sources.artifacts import MODEL, archived_tables, read_archive
 from funnelcast.sources.tables import read_table
 from funnelcast.sources.wide_tables import WideTables
 
@@ -23,13 +22,6 @@ def artifact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(read_archive(spark, data_dir))
 
 
-def scan_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the three CSV exports of a fresh funnel network, read back from its output folder."""
-    output = new_folder(spark, "funnel-network")
-    run_funnel_network(read_table(spark, data_dir, "web_sessions"), output)
-    return inventory(read_export(spark, output))
-
-
 def cpt_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: whether its table is complete and sums to 1, and how much of it carries no information."""
     return audit(archived_tables(spark, data_dir))

@@ -7,7 +7,6 @@ from funnelcast.queries.shared_sql import (
     SIGNAL_LIST,
     USABLE_PREDICTIONS,
     all_metrics,
-    grid_size,
     information_terms,
     network_tables,
     same_evidence,
@@ -81,13 +80,6 @@ FROM (
 ) m
 """
 
-SCAN_ARTIFACTS = f"""
-WITH {split_tables(LABELLED)}
-SELECT (SELECT 2 * {grid_size(SIGNALS)} FROM train)::BIGINT AS long_rows, {len(SIGNALS) + 3}::BIGINT AS wide_lines,
-    count(*) AS prediction_rows, count(*) AS usable_predictions, count(*) AS sessions, true AS analysable
-FROM held
-"""
-
 CPT_EXPORT_AUDIT = f"""
 SELECT model_id, {" + ".join(f"(count({name}) > 0)::INT" for name in SIGNALS)} AS parent_count,
     {" * ".join(f"greatest(count(DISTINCT {name}), 1)" for name in SIGNALS)} AS expected_combinations,

@@ -10,15 +10,15 @@ from funnelcast.jobs.preparation import (
     run_discretization,
     run_inspection,
     run_label_encoding,
+    run_split,
 )
 from funnelcast.operators.discretize import approximate_quantiles
 from funnelcast.operators.sessions import available_features, daily_sessions, labelled
-from funnelcast.operators.split import hold_out
 from funnelcast.operators.states import estimate_state_counts, ordered_states, state_drift
 from funnelcast.plans.actions import run_together
 from funnelcast.plans.ordering import latest_rows
 from funnelcast.plans.storage import new_folder
-from funnelcast.schema import KEY, LABEL, SIGNALS, TEXT_SIGNALS, TRACKER_NAMES
+from funnelcast.schema import HELD_OUT_SHARE, KEY, LABEL, SEED, SIGNALS, TEXT_SIGNALS, TRACKER_NAMES
 from funnelcast.sources.sessions import read_sessions
 from funnelcast.sources.tables import read_table, table_path
 
@@ -95,7 +95,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_label_encoding(sessions, features, new_folder(spark, "label-encoding")).drop(*features)
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled session's side of a reproducible 80/20 split with exact class shares."""
-    split = hold_out(labelled(read_table(spark, data_dir, "web_sessions")).select(KEY, LABEL))
-    return split.selectExpr(KEY, LABEL, "IF(held_out, 'validation', 'train') AS subset")
+def stratified_split(spark: SparkSession, data_dir: str, share: float = HELD_OUT_SHARE, seed: int = SEED) -> DataFrame:
+    """Each labelled session's side of a reproducible split with exact class shares, by default 80/20."""
+    sessions = read_table(spark, data_dir, "web_sessions").select(KEY, LABEL)
+    return run_split(sessions, new_folder(spark, "split"), share, seed)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.functions.sql import quoted
 from funnelcast.operators.exported_tables import STATE_COLUMN, LongTables
-from funnelcast.operators.network import Layout, Network, dense_tables, long_form, parents_of
+from funnelcast.operators.layout import Layout
+from funnelcast.operators.network import Network, dense_tables, long_form, parents_of
 from funnelcast.plans.actions import run_together
 from funnelcast.plans.storage import materialize
 from funnelcast.sources.files import read_csv, read_document, require, write_csv, write_document, write_table

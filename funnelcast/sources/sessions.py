@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from funnelcast.functions.states import is_continuous
 from funnelcast.plans.storage import materialize
-from funnelcast.schema import KEY, LABEL
+from funnelcast.schema import FLAGS, KEY, LABEL
 from funnelcast.sources.files import CSV_READ_OPTIONS, first_data_file, require
 
 FORMATS = ("parquet", "csv", "table")
@@ -17,25 +18,37 @@ def read_sessions(
 ) -> DataFrame:
     """Read sessions and make sure that they have a label column and a key.
 
-    Without ``source_format``, files with ``.csv`` in their names are CSV and all others Parquet. CSV headers
-    are checked against ``schema``; without one, an extra pass infers the types. Sessions that come without a
-    ``session_id`` are numbered, and checkpointed so that the numbers hold for every later step.
+    Without ``source_format``, files with ``.csv`` in their names are CSV and all others Parquet. CSV headers are
+    checked against ``schema``; without one, an extra pass infers the types. Sessions without a ``session_id`` are
+    numbered. Jobs read their input several times, so parsed CSV rows and new numbers are checkpointed.
     """
     if source_format not in (None, *FORMATS):
         raise ValueError(f"Unknown format '{source_format}'; choose one of {', '.join(FORMATS)}.")
-    sessions = spark.table(source) if source_format == "table" else _read_files(spark, source, source_format, schema)
+    if source_format != "table":
+        require(spark, source)
+        source_format = source_format or ("csv" if ".csv" in first_data_file(spark, source).lower() else "parquet")
+    sessions = _read(spark, source, source_format, schema)
     if LABEL not in sessions.columns:
         raise ValueError(f"{source} must contain a binary column named '{LABEL}'.")
+    if source_format == "csv" and schema is None:
+        sessions = _with_integer_flags(sessions)
     if KEY not in sessions.columns:
         return materialize(sessions.selectExpr(f"monotonically_increasing_id() AS {KEY}", "*")).frame
-    return sessions
+    return materialize(sessions).frame if source_format == "csv" else sessions
 
 
-def _read_files(
-    spark: SparkSession, path: str, source_format: str | None, schema: StructType | str | None
-) -> DataFrame:
-    require(spark, path)
-    reader = spark.read.schema(schema) if schema else spark.read
-    if source_format == "csv" or (source_format is None and ".csv" in first_data_file(spark, path).lower()):
-        return reader.options(**CSV_READ_OPTIONS).csv(path, inferSchema=not schema, mode="FAILFAST")
-    return reader.parquet(path)
+def _read(spark: SparkSession, source: str, source_format: str, schema: StructType | str | None) -> DataFrame:
+    if source_format == "table":
+        return spark.table(source)
+    if source_format == "csv":
+        return spark.read.options(**CSV_READ_OPTIONS).csv(source, schema, inferSchema=schema is None, mode="FAILFAST")
+    return spark.read.load(source, source_format, schema)
+
+
+def _with_integer_flags(sessions: DataFrame) -> DataFrame:
+    """Flags with gaps are often exported as 0.0 and 1.0. Taken for floats, both values would share one bin."""
+    floats = [column.name for column in sessions.schema if column.name in FLAGS and is_continuous(column)]
+    if not floats:
+        return sessions
+    binary = sessions.selectExpr(*(f"bool_and({name} IN (0, 1)) AS {name}" for name in floats)).first()
+    return sessions.withColumns({name: sessions[name].cast("int") for name in floats if binary[name]})

@@ -10,10 +10,11 @@ from itertools import permutations
 import pytest
 
 from funnelcast.functions.probability import log_gamma
-from funnelcast.operators import inference, structure
+from funnelcast.operators import layout, structure
 from funnelcast.operators.graphs import check_graphs, funnel_edges
 from funnelcast.operators.inference import score
 from funnelcast.operators.network import count_patterns, fit_network, readable_tables
+from funnelcast.plans import expansion
 from funnelcast.queries import evaluation, fitting, scoring, uploads, uploads_sql
 from funnelcast.schema import SIGNALS
 from funnelcast.sources.literals import literal_table
@@ -98,7 +99,8 @@ def test_an_absent_column_is_summed_out(spark, triangle):
 
 
 def test_spreading_completions_over_tasks_changes_nothing(spark, triangle, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_FAN_OUT", 1)
+    monkeypatch.setattr(layout, "MAX_FAN_OUT", 1)
+    monkeypatch.setattr(expansion, "MAX_FAN_OUT", 3)
     assert_same_rows(score(triangle, evidence(spark, TRIANGLE_SCORES)), TRIANGLE_SCORES)
 
 
@@ -122,7 +124,7 @@ def test_a_bad_edge_list_is_refused(triangle_counts, edges, message):
 
 
 def test_a_node_with_too_many_states_is_refused(triangle_counts, monkeypatch):
-    monkeypatch.setattr("funnelcast.operators.network.MAX_STATES", 1)
+    monkeypatch.setattr(layout, "MAX_STATES", 1)
     with pytest.raises(ValueError, match="more than 1 states"):
         fit_network(replace(triangle_counts, small=False), TRIANGLE)
 

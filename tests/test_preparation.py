@@ -41,6 +41,12 @@ def test_csv_sessions_get_types_keys_and_labels(spark, tmp_path):
     assert_same_rows(unlabelled(sessions).drop("session_id"), [("z", 0, None, "?")])
 
 
+def test_flags_spelled_as_floats_stay_flags(spark, tmp_path):
+    (tmp_path / "sessions.csv").write_text("session_id,used_search,added_to_cart,intent\n1,1.0,0.5,1\n2,,1.0,0\n")
+    types = dict(read_sessions(spark, str(tmp_path)).dtypes)
+    assert (types["used_search"], types["added_to_cart"]) == ("int", "double")
+
+
 def test_a_csv_header_must_fit_the_given_schema(spark, tmp_path):
     (tmp_path / "sessions.csv").write_text("session_id,used_search,intent\n1,0,1\n")
     fitting = read_sessions(spark, str(tmp_path), schema="session_id BIGINT, used_search INT, intent INT")
