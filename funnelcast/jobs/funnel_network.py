@@ -1,4 +1,4 @@
-"""Train the funnel network, judge it on held-out sessions and export it for analysis."""
+"""Train the funnel network, evaluate it on held-out sessions and export it for analysis."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from funnelcast.functions.sql import named, quoted
 from funnelcast.operators.inference import completions, joint_probabilities
 from funnelcast.operators.network import Network, estimate
 from funnelcast.operators.sessions import labelled
+from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import materialize
 
 ITERATIONS = 10
@@ -30,9 +31,9 @@ def refit_with_missing(network: Network, counts: DataFrame, iterations: int = IT
     distinct = materialize(completed.frame.select(*layout.keys, "_completion").distinct())
     likelihood = "IF(_label = '1', _p1, _p0)"
     for _ in range(iterations):
-        joint = joint_probabilities(network, distinct.frame)
+        joint = distinct.bounding(joint_probabilities(network, distinct.frame))
         expected = (
-            completed.frame.join(joint.hint("broadcast" if distinct.small else "merge"), [*layout.by, "_completion"])
+            lookup(completed.frame, joint, [*layout.by, "_completion"])
             .selectExpr("*", f"n * {likelihood} / sum({likelihood}) OVER (PARTITION BY _pattern) AS _share")
             .groupBy(*layout.keys, "_completion", "_label")
             .agg(*named(_assignment="array_append(_completion, _label)", n="sum(_share)"))

@@ -16,7 +16,7 @@ from funnelcast.functions.states import stacked, state_text
 from funnelcast.operators.layout import TARGET_STATES, Layout, grid_size
 from funnelcast.operators.network import CELL_KEYS, Network
 from funnelcast.plans.expansion import spread
-from funnelcast.plans.joins import lookup
+from funnelcast.plans.joins import lookup, shuffle_join
 from funnelcast.plans.storage import Materialized, materialize
 
 UNINFORMED_SCORE = 1 / len(TARGET_STATES)
@@ -105,8 +105,7 @@ def weighted_completions(network: Network, completed: DataFrame) -> DataFrame:
 
     With k features a completion belongs to at most 2^k patterns, so the join has no hot key.
     """
-    joint = joint_probabilities(network, completed)
-    return completed.join(joint.hint("merge"), [*network.layout.by, "_completion"])
+    return shuffle_join(completed, joint_probabilities(network, completed), [*network.layout.by, "_completion"])
 
 
 def completions(
@@ -117,25 +116,11 @@ def completions(
     A feature with neither the target nor any evidence below it sums to 1 whatever the rest is. With
     ``for_target_only`` it stays null, so a graph of many effects of the target costs no more than a small one.
     """
-    if on_unknown not in UNKNOWN_POLICIES:
-        raise ValueError(f"on_unknown must be one of {', '.join(UNKNOWN_POLICIES)}, not '{on_unknown}'.")
-    target = len(layout.features)
-    ancestors = f"""aggregate(sequence(0, {target}), _parents, (known, via) ->
-        transform(known, above -> IF(array_contains(above, via), array_union(above, known[via]), above))
-    ) AS _ancestors"""
-    patterns = layout.attach(spread(evidence) if layout.is_large else evidence, "_states", "_widths", ancestors)
-    above_evidence = f"flatten(filter(_ancestors, (above, i) -> i = {target} OR get(_fixed, i) IS NOT NULL))"
-    candidates = f"array_distinct({above_evidence})" if for_target_only else f"sequence(0, {target})"
-    unobserved = f"filter({candidates}, i -> i < {target} AND _widths[i] > 0 AND get(_fixed, i) IS NULL)"
-    refusal = text(f"A session lacks so much that it has over {MAX_COMPLETIONS} completions; use fewer parents.")
-    guarded = f"IF({grid_size('_unobserved')} > {MAX_COMPLETIONS}, raise_error({refusal}), _unobserved)"
     columns = each_quoted(evidence.columns)
-    open_patterns = (
-        _with_known_states(layout, patterns, on_unknown)
-        .selectExpr("*", f"{unobserved} AS _unobserved")
-        .selectExpr(*columns, "_widths", "_fixed", f"{guarded} AS _open")
-    )
-    return layout.fill_in(open_patterns).selectExpr(*columns, f"slice(_assignment, 1, {target}) AS _completion")
+    patterns = layout.attach(spread(evidence) if layout.is_large else evidence, "_states", "_widths", "_ancestors")
+    prepared = _with_open_positions(layout, _with_known_states(layout, patterns, on_unknown), for_target_only)
+    filled = layout.fill_in(prepared.select(*columns, "_widths", "_fixed", "_open"))
+    return filled.selectExpr(*columns, f"slice(_assignment, 1, {len(layout.features)}) AS _completion")
 
 
 def joint_probabilities(network: Network, completed: DataFrame) -> DataFrame:
@@ -157,6 +142,8 @@ def joint_probabilities(network: Network, completed: DataFrame) -> DataFrame:
 
 def _with_known_states(layout: Layout, patterns: DataFrame, on_unknown: str) -> DataFrame:
     """Add ``_fixed``, each feature's value if it is a state and else null, and apply the policy to the others."""
+    if on_unknown not in UNKNOWN_POLICIES:
+        raise ValueError(f"on_unknown must be one of {', '.join(UNKNOWN_POLICIES)}, not '{on_unknown}'.")
     values = string_array(
         state_text(patterns.schema[name]) if name in patterns.columns else "NULL" for name in layout.features
     )
@@ -172,3 +159,15 @@ def _with_known_states(layout: Layout, patterns: DataFrame, on_unknown: str) ->
     return patterns.selectExpr("*", f"{known} AS _known").selectExpr(
         "*", f"explode({kept} ELSE {otherwise[on_unknown]} END) AS _fixed"
     )
+
+
+def _with_open_positions(layout: Layout, patterns: DataFrame, for_target_only: bool) -> DataFrame:
+    """Add ``_open``, the positions of the features that have to be filled in."""
+    target = len(layout.features)
+    above_evidence = f"flatten(filter(_ancestors, (above, i) -> i = {target} OR get(_fixed, i) IS NOT NULL))"
+    candidates = f"array_distinct({above_evidence})" if for_target_only else f"sequence(0, {target})"
+    unobserved = f"filter({candidates}, i -> i < {target} AND _widths[i] > 0 AND get(_fixed, i) IS NULL)"
+    refusal = text(f"A session lacks so much that it has over {MAX_COMPLETIONS} completions; use fewer parents.")
+    return patterns.selectExpr("*", f"{unobserved} AS _unobserved").selectExpr(
+        "*", f"IF({grid_size('_unobserved')} > {MAX_COMPLETIONS}, raise_error({refusal}), _unobserved) AS _open"
+    )

@@ -23,9 +23,15 @@ MAX_STATES = 1_000_000
 class Layout:
     """The variables, states and parents of one network per ``by`` group.
 
-    ``table`` has a row per network with three arrays that follow the order of ``variables``: each variable's sorted
-    ``_states``, their number in ``_widths``, and in ``_parents`` the positions of its parents, ordered by name. A
-    feature without states is not part of that network.
+    ``table`` has a row per network with four arrays that follow the order of ``variables``. For the graph
+    ``device -> used_search -> intent`` they are::
+
+        _states     [[desktop, mobile], [0, 1], [0, 1]]    sorted
+        _widths     [2, 2, 2]                              the numbers of states
+        _parents    [[], [0], [1]]                         positions, in the order of the parents' names
+        _ancestors  [[], [0], [1, 0]]
+
+    A feature without states is not part of that network.
     """
 
     features: tuple[str, ...]
@@ -46,13 +52,16 @@ class Layout:
         names = text_array(variables)
         alphabetical = f"array({', '.join(str(variables.index(name)) for name in sorted(variables))})"
         is_parent = f"size(_states[i]) > 0 AND array_contains(edges, array({names}[i], node))"
+        ancestors = f"""aggregate({alphabetical}, _parents, (known, via) ->
+            transform(known, above -> IF(array_contains(above, via), array_union(above, known[via]), above))
+        )"""
         rows = networks.selectExpr(
             *each_quoted(by),
             "_states",
             "transform(_states, states -> size(states)) AS _widths",
             f"transform({names}, node -> filter({alphabetical}, i -> {is_parent})) AS _parents",
         )
-        return cls.of(rows, features, target, by)
+        return cls.of(rows.selectExpr("*", f"{ancestors} AS _ancestors"), features, target, by)
 
     @property
     def variables(self) -> tuple[str, ...]:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from funnelcast.functions.probability import comparable, log_loss, predicted_class, squared_error
 from funnelcast.functions.sql import double, each_quoted, named, over, quoted
 from funnelcast.functions.states import stacked, state_text
-from funnelcast.plans.joins import lookup
+from funnelcast.plans.joins import lookup, salted_join
 from funnelcast.plans.ordering import UP_TO_HERE, running_totals
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import DECISION_THRESHOLD, KEY
@@ -174,14 +174,10 @@ def threshold_points(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def segment_quality(
     predictions: DataFrame, sessions: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Ranking quality and calibration per group, ``dimension`` (a column of the sessions) and ``segment`` of it.
-
-    Both inputs go into the join as they are read, so adaptive execution can split a session with many predictions.
-    """
+    """Ranking quality and calibration per group, ``dimension`` (a column of the sessions) and ``segment`` of it."""
     segments = {name: state_text(sessions.schema[name]) for name in dimensions}
     segmented = (
-        usable_predictions(predictions)
-        .join(sessions.select(KEY, *each_quoted(dimensions)), KEY)
+        salted_join(usable_predictions(predictions), sessions.select(KEY, *each_quoted(dimensions)), [KEY])
         .selectExpr(*each_quoted(by), "p_intent", "y", stacked(segments, "dimension", "segment"))
         .where("segment IS NOT NULL")
     )

@@ -26,6 +26,10 @@ TREES_PER_VALIDATION = 20
 # Leaf values are multiples of this, so their sums are exact and equal features score equally in any order of adding.
 LEAF_UNIT = 2.0**-36
 
+# Where purchases are rare the curvature is tiny, and with very many sessions the penalty no longer tames the Newton
+# step. No tree may move the log-odds further than this.
+LEAF_LIMIT = 1.0
+
 # Splits whose gains differ by less than this share count as tied, and the seed chooses among them.
 TIE_MARGIN = 1e-6
 
@@ -137,13 +141,14 @@ def _grow(cells: FetchedCells | ClusterCells, width: int, settings: BoostingSett
 
     A pass over the cells can settle only one level of a tree. So as many drafts as there are levels are in the
     works at a time, each one split ahead of the next, and every pass adds a split to all of them. The oldest is
-    then complete, and takes its leaf values from that same pass: an exact Newton step from the current model.
+    then complete, and takes its leaf values from that same pass: a Newton step from the current model.
     """
     generator = np.random.default_rng(settings.seed)
     penalty = max(settings.l2_penalty, 1e-9)
     drafts: list[tuple[Split, ...]] = []
     while True:
         drafts = [(), *drafts]
+        # Sums by the leaves of all drafts, the side of a further split, and that split's feature and border.
         left = cells.total(lambda block: block.histograms(drafts, width)).cumsum(axis=2)
         children = np.stack([left, left[:, :, -1:] - left], axis=1)
         steps = children.real / (children.imag + penalty)
@@ -154,7 +159,7 @@ def _grow(cells: FetchedCells | ClusterCells, width: int, settings: BoostingSett
             splits = drafts.pop()
             feature, border = splits[-1]
             values = settings.learning_rate * steps[2 ** (settings.depth - 1) - 1 :, :, feature, border].ravel()
-            tree = Tree(splits, np.round(values / LEAF_UNIT) * LEAF_UNIT)
+            tree = Tree(splits, np.round(values.clip(-LEAF_LIMIT, LEAF_LIMIT) / LEAF_UNIT) * LEAF_UNIT)
             cells.add([tree])
             yield tree
 

@@ -1,4 +1,4 @@
-"""Joining many rows to a table of measured size."""
+"""Equi-joins that hold for tables of any size and keys of any skew. In all of them null keys match each other."""
 
 from __future__ import annotations
 
@@ -14,27 +14,51 @@ from funnelcast.plans.storage import Materialized
 # A key is hot if it holds this share of the rows, so at most 200 keys can be.
 HOT_KEY_SHARE = 0.005
 
-KEY_RANGE_WIDTH = 1 << 24
+# Wanted keys are described to a scan by at most this many ranges, each within one day or one stretch of integers.
 MAX_KEY_RANGES = 64
+KEY_RANGE_WIDTH = 1 << 24
 
 
 def lookup(
     rows: DataFrame, table: Materialized, keys: Sequence[str], how: str = "left", where: str = "true"
 ) -> DataFrame:
-    """Add the other columns of ``table`` to ``rows`` if ``keys`` agree and ``where`` holds. Null keys agree.
+    """Add the other columns of ``table`` to ``rows`` if ``keys`` agree and ``where`` holds.
 
-    A small table is broadcast, so ``rows`` stay where they are. A large one is joined by a shuffle in which hot
-    keys are salted, except for a stream, which cannot be examined ahead and whose batches are bounded anyway.
-    Without keys the table must have at most one row, which is added to all ``rows``.
+    A small table is broadcast, so ``rows`` stay where they are; a large one takes a ``salted_join``. Without keys
+    the table must have at most one row, which is added to all ``rows``.
     """
     if not keys:
         return with_single_row(rows, table.frame)
     if table.small:
         return _join(rows, F.broadcast(table.frame), keys, how, where)
+    return salted_join(rows, table.frame, keys, how, where)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
+    """A shuffle join that scatters the ``rows`` of hot keys over many salts, repeating only those keys of ``table``.
+
+    One pass of a frequent-items sketch finds every hot key; it may name a few others, which is harmless. A stream
+    cannot be examined ahead and is joined as it is, in batches of bounded size.
+    """
     if rows.isStreaming:
-        return _join(rows, table.frame.hint("merge"), keys, how, where)
-    salted_rows, salted_table = _salt_hot_keys(rows, table.frame, keys)
-    return _join(salted_rows, salted_table.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
+        return shuffle_join(rows, table, keys, how, where)
+    digest = f"xxhash64({listed(keys)})"
+    hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
+    is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    salts = f"IF({is_hot}, {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))}, 1)"
+    # A row's partition number scatters exact copies too, and unlike a random number it is the same in a retry.
+    salted_rows = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    salted_table = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return shuffle_join(salted_rows, salted_table, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def shuffle_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
+    """A sort-merge join for keys that cannot be hot. Spark underestimates generated rows and might broadcast them."""
+    return _join(rows, table.hint("merge"), keys, how, where)
 
 
 def matching_rows(rows: DataFrame, table: Materialized, keys: Sequence[str]) -> DataFrame:
@@ -53,6 +77,13 @@ def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     return attached.selectExpr(*each_quoted(rows.columns), "_single.*")
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
+    aliases = {key: f"_key{position}" for position, key in enumerate(keys)}
+    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    renamed = table.toDF(*(aliases.get(name, name) for name in table.columns))
+    return rows.join(renamed, F.expr(f"{condition} AND ({where})"), how).drop(*aliases.values())
+
+
 def _covering_ranges(wanted: DataFrame, key: T.StructField) -> str:
     """A condition on the key that all wanted values meet and that a scan can test against its statistics."""
     name, data_type = quoted(key.name), key.dataType.simpleString()
@@ -68,26 +99,3 @@ def _covering_ranges(wanted: DataFrame, key: T.StructField) -> str:
         return "true"
     tests = [f"{name} BETWEEN '{low}'::{data_type} AND '{high}'::{data_type}" for _, low, high in ranges if low]
     return " OR ".join([f"{name} IS NULL", *tests])
-
-
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
-    aliases = {key: f"_key{position}" for position, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    renamed = table.toDF(*(aliases.get(name, name) for name in table.columns))
-    return rows.join(renamed, F.expr(f"{condition} AND ({where})"), how).drop(*aliases.values())
-
-
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Scatter the rows of hot keys over many salts, and repeat only those keys' table rows for each salt.
-
-    One pass of a frequent-items sketch finds every hot key. It may name a few others, which is harmless.
-    """
-    digest = f"xxhash64({listed(keys)})"
-    hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-    salts = f"IF({is_hot}, {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))}, 1)"
-    # A row's partition number scatters exact copies too, and unlike a random number it is the same in a retry.
-    return (
-        rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt"),
-        table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt"),
-    )

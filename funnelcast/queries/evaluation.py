@@ -1,4 +1,4 @@
-"""Judging, calibrating and using saved predictions, and validating models on held-out sessions."""
+"""Measuring, calibrating and using saved predictions, and validating models on held-out sessions."""
 
 from __future__ import annotations
 

@@ -29,7 +29,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Sample tables that are large enough to judge what a model has learned."""
+    """Sample tables that are large enough to tell what a model has learned."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

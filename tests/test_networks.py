@@ -98,6 +98,14 @@ def test_an_absent_column_is_summed_out(spark, triangle):
     assert_same_rows(score(triangle, literal_table(spark, [(1, 0)], "b INT, intent INT")), [(1, 0, 9 / 14)])
 
 
+def test_each_group_is_scored_by_its_own_network_even_the_null_one(spark):
+    rows = [(None, *row) for row in TRIANGLE_ROWS] + [(1, a, b, 1 - intent) for a, b, intent in TRIANGLE_ROWS]
+    sessions = literal_table(spark, rows, "shop INT, a INT, b INT, intent INT")
+    networks = fit_network(count_patterns(sessions, sessions.columns), TRIANGLE, 1, by=["shop"])
+    expected = [(None, 1, 9 / 14), (1, 1, 5 / 14), (2, 1, 1 / 2)]
+    assert_same_rows(score(networks, literal_table(spark, [row[:2] for row in expected], "shop INT, b INT")), expected)
+
+
 def test_spreading_completions_over_tasks_changes_nothing(spark, triangle, monkeypatch):
     monkeypatch.setattr(layout, "MAX_FAN_OUT", 1)
     monkeypatch.setattr(expansion, "MAX_FAN_OUT", 3)

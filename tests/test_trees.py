@@ -9,7 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from funnelcast.operators.trees import BoostingSettings, TreeModel, boost, cells, training_set
+from funnelcast.operators.trees import BoostingSettings, TrainingSet, TreeModel, boost, cells, training_set
+from funnelcast.operators.trees.binning import Binning
+from funnelcast.plans.storage import materialize
 from funnelcast.queries import streams, trees
 from funnelcast.schema import SIGNALS
 from funnelcast.sources.literals import literal_table
@@ -83,6 +85,15 @@ def test_a_stump_takes_one_penalized_newton_step(spark):
     assert model.trees[0].values.tolist() == pytest.approx(steps)
 
 
+def test_rare_purchases_in_very_many_sessions_do_not_make_boosting_diverge(spark):
+    counts = [(False, 1, 10**12, 10**7), (False, 2, 10**8, 5 * 10**7)]
+    table = materialize(literal_table(spark, counts, "_validation BOOLEAN, _bin0 INT, n BIGINT, positives BIGINT"))
+    binning = Binning(["flag"], 32, {"flag": [0.0]}, {}, None)
+    model = boost(TrainingSet(binning, table, 6e-5, 10**12 + 10**8, 0, 0), BoostingSettings(rounds=300)).model
+    scores = model.score_raw(spark.range(2).toDF("flag")).collect()
+    assert dict(scores) == pytest.approx({0: 1e-5, 1: 0.5}, rel=1e-3)
+
+
 def test_column_types_decide_how_features_are_binned(data):
     assert set(data.binning.borders) == {"dwell", "idle"}
     assert {name: set(found) for name, found in data.binning.categories.items()} == {
