@@ -22,7 +22,9 @@ PREVIEW_ROWS = 5
 
 def run_inspection(sessions: DataFrame) -> DataFrame:
     """Log the sessions with the smallest ids, and return the table's profile."""
-    for session in sessions.orderBy(KEY).limit(PREVIEW_ROWS).collect():
+    # Finding the ids first lets the scan of all columns skip nearly every row group.
+    first_ids = [key for (key,) in sessions.select(KEY).orderBy(KEY).limit(PREVIEW_ROWS).collect()]
+    for session in sessions.where(sessions[KEY].isin(first_ids)).orderBy(KEY).limit(PREVIEW_ROWS).collect():
         logger.info("%s", session.asDict())
     return profile(sessions)
 
@@ -41,7 +43,7 @@ def run_label_encoding(sessions: DataFrame, features: Sequence[str], output: str
     """The sessions with a dense ``<feature>_code`` in sorted order; the mappings go to the table ``codes``."""
     states = ordered_states(sessions, features)
     stored = write_table(states.frame, f"{output}/codes")
-    return with_codes(sessions, states.bounding(stored), features)
+    return with_codes(sessions, states.view(stored), features)
 
 
 def run_split(sessions: DataFrame, output: str, share: float = HELD_OUT_SHARE, seed: int = SEED) -> DataFrame:

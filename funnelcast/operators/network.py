@@ -63,7 +63,7 @@ def fit_network(
     if unknown:
         raise ValueError(f"The edges name unknown columns: {', '.join(sorted(unknown))}.")
     features = [name for name in counts.frame.columns if name in nodes_of(edges) and name != target]
-    training = Materialized(labelled(counts.frame, target), counts.small)
+    training = counts.view(labelled(counts.frame, target))
     pairs = f"CAST(array({', '.join(text_array(edge) for edge in edges)}) AS ARRAY<ARRAY<STRING>>) AS edges"
     networks = network_states(training, features, by).selectExpr("*", pairs)
     return _fit(Layout.from_edges(networks, features, target, by), training.frame, prior_weight)

@@ -11,12 +11,12 @@ from funnelcast.functions.hashing import keyed_hash
 from funnelcast.functions.sql import each_quoted, listed, named, over, quoted
 from funnelcast.plans.expansion import numbered_copies
 from funnelcast.plans.joins import lookup
-from funnelcast.plans.ordering import UP_TO_HERE, WHOLE_GROUP, running_totals
-from funnelcast.plans.storage import materialize
+from funnelcast.plans.ordering import running_totals
+from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import HELD_OUT_SHARE, KEY, LABEL, SEED
 
-# Hashes are first counted by this many leading hex digits, which makes 256 buckets per label.
-BUCKET_DIGITS = 2
+# Hashes are counted in buckets by their first two hex digits.
+BUCKETS = 256
 
 
 def hold_out(
@@ -35,28 +35,22 @@ def hold_out(
     goes to label 0) and give theirs to the rows with the smallest seeded hash of ``key``, then smallest ``ties``.
     Repeated rows all count, so the copies of one row may end up on both sides.
 
-    The rows are neither sorted nor shuffled. A histogram of the hashes finds the bucket in which each label's
-    last place falls, only that bucket is ranked, and every row then compares itself with the last one in.
+    The rows are neither sorted nor shuffled; each compares itself with the last one in. Hashes are uniform, so that
+    one is expected ``share`` of the way through them: one pass ranks the hashes near there and only counts the rest.
+    If the last place falls elsewhere, as with few rows or many copies, a second pass ranks the bucket it fell into.
     """
     if not 0 < share < 1:
         raise ValueError(f"The held-out share must lie between 0 and 1, not {share}.")
     stratum = [*by, label]
     hashed = rows.selectExpr("*", f"{keyed_hash('split', key, seed)} AS _hash").selectExpr(
-        "*", f"substr(_hash, 1, {BUCKET_DIGITS}) AS _bucket", f"struct({listed(['_hash', *ties])}) AS _order"
-    )
-    last_buckets = materialize(_last_buckets(hashed, by, label, Fraction(share).limit_denominator()))
-    orders = hashed.selectExpr(*each_quoted(stratum), "_bucket", "_order")
-    contenders = (
-        lookup(orders, last_buckets, [*stratum, "_bucket"], "inner")
-        .groupBy(*each_quoted(stratum), "_places", "_order")
-        .agg(*named(_copies="count(*)"))
-    )
-    cuts = materialize(
-        running_totals(materialize(contenders), stratum, ["_order"], _through="_copies")
-        .where("_places > _through - _copies AND _places <= _through")
-        .selectExpr(*each_quoted(stratum), "_order AS _cut", "_through - _places AS _surplus"),
-        surplus="max(_surplus)",
+        "*", "substr(_hash, 1, 2) AS _bucket", f"struct({listed(['_hash', *ties])}) AS _order"
     )
+    expected = ", ".join(f"'{int(share * BUCKETS) + step:02x}'" for step in (-1, 0, 1))
+    cuts = _last_places(hashed, by, label, share, zone="_bucket", ranked=f"_bucket IN ({expected})")
+    if cuts.measures["unranked"]:
+        located = lookup(hashed, cuts.bounding(cuts.frame.select(*each_quoted(stratum), "_zone")), stratum)
+        side = "CASE WHEN _bucket < _zone THEN -1 WHEN _bucket = _zone THEN 0 ELSE 1 END"
+        cuts = _last_places(located, by, label, share, zone=side, ranked="_bucket = _zone")
     compared = lookup(hashed, cuts, stratum)
     result = [*each_quoted(rows.columns), "coalesce(_order <= _cut, false) AS held_out"]
     if not cuts.measures["surplus"]:
@@ -65,26 +59,39 @@ def hold_out(
     return compared.where("NOT (_order <=> _cut)").selectExpr(*result).unionByName(on_the_cut)
 
 
-def _last_buckets(hashed: DataFrame, by: Sequence[str], label: str, share: Fraction) -> DataFrame:
-    """Per stratum with any places: the bucket that holds the last one, and the ``_places`` left for that bucket."""
+def _last_places(
+    hashed: DataFrame, by: Sequence[str], label: str, share: float, zone: str, ranked: str
+) -> Materialized:
+    """Per stratum with any places: the ``_zone`` of hashes that holds the last one.
+
+    If that zone is ``ranked``, ``_cut`` is the order of the last row in and ``_surplus`` its copies without a place.
+    """
     stratum = [*by, label]
+    keys = each_quoted(stratum)
+    runs = materialize(
+        hashed.selectExpr(*keys, f"{zone} AS _zone", f"IF({ranked}, _order, NULL) AS _cut")
+        .groupBy(*keys, "_zone", "_cut")
+        .agg(*named(_copies="count(*)"))
+    )
+    quotas = runs.bounding(_quotas(runs.frame, by, label, Fraction(share).limit_denominator()))
+    return materialize(
+        lookup(running_totals(runs, stratum, ["_zone", "_cut"], _through="_copies"), quotas, stratum)
+        .where("_places > _through - _copies AND _places <= _through")
+        .selectExpr(*keys, "_zone", "_cut", "_through - _places AS _surplus"),
+        unranked="count_if(_cut IS NULL)",
+        surplus="max(_surplus)",
+    )
+
+
+def _quotas(runs: DataFrame, by: Sequence[str], label: str, share: Fraction) -> DataFrame:
+    """The ``_places`` of every stratum."""
+    keys = each_quoted([*by, label])
     places = f"(_all * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
     # With two labels, largest remainder is rounding to the nearest, a half going up for 0 and down for 1.
     # It is done in decimals because the product of two row counts can pass 2^63.
     quota = f"(CAST(2 * ({places}) AS DECIMAL(17)) * _own + _all - {quoted(label)}) div (2 * _all)"
-    return (
-        hashed.groupBy(*each_quoted(stratum), "_bucket")
-        .agg(*named(_rows="count(*)"))
-        .selectExpr(
-            "*",
-            f"sum(_rows) {over(by)} AS _all",
-            f"sum(_rows) {over(stratum, '_bucket', WHOLE_GROUP)} AS _own",
-            f"sum(_rows) {over(stratum, '_bucket', UP_TO_HERE)} - _rows AS _before",
-        )
-        .selectExpr("*", f"{quota} - _before AS _places")
-        .where("_places BETWEEN 1 AND _rows")
-        .selectExpr(*each_quoted(stratum), "_bucket", "_places")
-    )
+    sizes = runs.groupBy(*keys).agg(*named(_own="sum(_copies)", _all=f"sum(sum(_copies)) {over(by)}"))
+    return sizes.selectExpr(*keys, f"{quota} AS _places")
 
 
 def _divide_copies(tied: DataFrame, columns: Sequence[str], stratum: Sequence[str]) -> DataFrame:

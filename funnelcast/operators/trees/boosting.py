@@ -113,7 +113,7 @@ def boost(data: TrainingSet, settings: BoostingSettings = BoostingSettings()) ->
     start = math.log(data.purchase_rate / (1 - data.purchase_rate))
     trees: list[Tree] = []
     aurocs: list[float] = []
-    holder = FetchedCells if data.cells.small and data.cells.measures["rows"] <= FETCHED_CELLS else ClusterCells
+    holder = FetchedCells if data.cells.small and data.cells.rows <= FETCHED_CELLS else ClusterCells
     with ExitStack() as cached:
 
         def open_cells(side: str) -> FetchedCells | ClusterCells:

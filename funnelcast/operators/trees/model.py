@@ -61,7 +61,7 @@ class TreeModel:
     def calibrated_on(self, scored: DataFrame) -> TreeModel:
         """This model with an isotonic calibration, fitted to labelled rows that have their ``p_raw``."""
         histogram = materialize(score_histogram(scored.selectExpr("p_raw AS p_intent", f"{LABEL} AS y")))
-        if not histogram.measures["rows"]:
+        if not histogram.rows:
             raise ValueError("There are no labelled sessions to calibrate on.")
         return replace(self, calibration=calibration_map(fit_isotonic(histogram)))
 

@@ -11,9 +11,11 @@ from funnelcast.functions.sql import each_quoted, listed, named, over, quoted
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import Materialized, materialize, row_bytes, small_table_bytes
 
+# The most rows of one group that a single task is given to sort.
+WINDOW_ROWS = 150_000
+
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def running_totals(table: Materialized, by: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
@@ -25,7 +27,7 @@ def running_totals(table: Materialized, by: Sequence[str], order: Sequence[str],
     into ranges of equal size, and every range is summed by itself and starts from the ranges before it.
     """
     ordering = ", ".join(order)
-    if table.small or (by and _all_groups_are_small(table.frame, by)):
+    if (table.small and table.rows <= WINDOW_ROWS) or (by and _all_groups_are_small(table.frame, by)):
         window = over(by, ordering, UP_TO_HERE)
         return table.frame.selectExpr("*", *(f"sum({value}) {window} AS {name}" for name, value in totals.items()))
 
@@ -57,5 +59,5 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _all_groups_are_small(rows: DataFrame, by: Sequence[str]) -> bool:
-    sizes = rows.groupBy(*each_quoted(by)).agg(*named(_bytes=f"sum({row_bytes(rows.schema)})"))
-    return sizes.where(f"_bytes > {small_table_bytes(rows.sparkSession)}").isEmpty()
+    sizes = rows.groupBy(*each_quoted(by)).agg(*named(_rows="count(*)", _bytes=f"sum({row_bytes(rows.schema)})"))
+    return sizes.where(f"_rows > {WINDOW_ROWS} OR _bytes > {small_table_bytes(rows.sparkSession)}").isEmpty()

@@ -50,26 +50,34 @@ def small_table_bytes(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Materialized:
-    """A table that is cheap to read again, survives the loss of executors and is known to be small or not."""
+    """A table that is cheap to read again and survives the loss of executors.
+
+    It has at most ``rows`` rows, and is ``small`` if its bytes are within the session's limit.
+    """
 
     frame: DataFrame
+    rows: int
     small: bool
     measures: Mapping[str, Any] = field(default_factory=dict)
 
+    def view(self, narrowed: DataFrame) -> Materialized:
+        """Some of the table's rows or columns, read from the same checkpoint."""
+        return Materialized(narrowed, self.rows, self.small)
+
     def where(self, condition: str) -> Materialized:
-        """Some of the rows, read from the same checkpoint."""
-        return Materialized(self.frame.where(condition), self.small)
+        """The ``view`` of the rows that meet a condition."""
+        return self.view(self.frame.where(condition))
 
     def bounding(self, derived: DataFrame) -> Materialized:
-        """Vouch for a table made from this one that has no more rows and about their width.
+        """Vouch for a table made from this one that has about as many rows or fewer, of about their width.
 
         If this table is small then so is the derived one, and no job has to run to find that out.
         """
-        return Materialized(derived, small=True) if self.small else materialize(derived)
+        return self.view(derived) if self.small else materialize(derived)
 
 
 def materialize(rows: DataFrame, **measures: str) -> Materialized:
-    """Checkpoint ``rows``, measuring their number (``rows``), size and any other aggregates on the way."""
+    """Checkpoint ``rows``, measuring their number, their size and any further aggregates in the same job."""
     spark = rows.sparkSession
     shared_folder(spark)
     observation = Observation()
@@ -79,7 +87,7 @@ def materialize(rows: DataFrame, **measures: str) -> Materialized:
     small = measured["bytes"] <= small_table_bytes(spark)
     if small and measured["rows"] <= ONE_PARTITION_ROWS:
         frame = frame.coalesce(1)
-    return Materialized(frame, small, measured)
+    return Materialized(frame, measured["rows"], small, measured)
 
 
 def row_bytes(schema: T.StructType) -> str:

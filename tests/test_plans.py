@@ -32,7 +32,7 @@ def test_size_is_measured_in_bytes_and_not_in_rows(spark):
     assert materialize(spark.range(1000)).small
     for wide in ("repeat('x', {})", "array(repeat('x', {}))"):
         table = materialize(spark.range(4).selectExpr(wide.format(f"int(id) + {SMALL_TABLE_BYTES // 4}") + " AS text"))
-        assert table.measures["rows"] == 4 and not table.small
+        assert table.rows == 4 and not table.small
 
 
 def test_checkpoints_and_outputs_go_to_the_shared_folder(spark):

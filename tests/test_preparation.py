@@ -2,11 +2,13 @@
 
 import math
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from funnelcast.jobs.preparation import merge_source, read_merged, run_discretization, run_label_encoding
+from funnelcast.operators import split
 from funnelcast.operators.discretize import SKETCH_ACCURACY, quantile_edges, with_bins, with_text_states
 from funnelcast.operators.sessions import available_features, labelled, unlabelled
 from funnelcast.operators.split import hold_out
@@ -89,6 +91,15 @@ def test_every_group_is_split_as_if_it_were_alone(spark, either_size):
     assert_same_rows(hold_out(table.repartition(5), share=0.25, seed=123, by=["team"]), expected)
 
 
+def test_many_distinct_keys_are_split_after_one_pass(spark, monkeypatch):
+    passes = Mock(wraps=split._last_places)
+    monkeypatch.setattr(split, "_last_places", passes)
+    sessions = spark.range(200_001).selectExpr("id AS session_id", "int(id % 3 = 0) AS intent")
+    _, held = brute_force.split(sessions.toArrow().to_pylist())
+    assert_same_rows(hold_out(sessions).where("held_out"), [(*row.values(), True) for row in held])
+    assert passes.call_count == 1
+
+
 def test_the_split_neither_sorts_nor_shuffles_the_sessions(spark, data_dir):
     plan = physical_plan(preparation.stratified_split(spark, data_dir))
     assert not [step for step in ("Window", "Sort", "Exchange hash", "Exchange range") if step in plan]

@@ -8,13 +8,18 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 
+from funnelcast.operators.sessions import labelled
 from funnelcast.operators.trees import BoostingSettings, TrainingSet, TreeModel, boost, cells, training_set
 from funnelcast.operators.trees.binning import Binning
 from funnelcast.plans.storage import materialize
 from funnelcast.queries import streams, trees
-from funnelcast.schema import SIGNALS
+from funnelcast.schema import FLAGS, SIGNALS
 from funnelcast.sources.literals import literal_table
+from funnelcast.sources.tables import read_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.odd_data import AWKWARD_TEXTS, read_rows
@@ -123,6 +128,16 @@ def test_the_training_loss_is_that_of_the_scores(made_up):
     assert -np.log(1 - (scored.p_raw - scored.intent).abs()).mean() == pytest.approx(run.train_losses[-1])
 
 
+def test_held_out_ranking_is_as_good_as_that_of_mllib(spark, sample_dir):
+    sessions = labelled(read_table(spark, sample_dir, "web_sessions")).fillna(-1, list(FLAGS))
+    ours = boost(training_set(sessions, FLAGS, HELD_OUT), BoostingSettings(rounds=10))
+    vectors = VectorAssembler(inputCols=FLAGS, outputCol="features").transform(sessions)
+    theirs = GBTClassifier(labelCol="intent", maxIter=10, maxDepth=6, stepSize=0.08, seed=42)
+    scored = theirs.fit(vectors.where(f"NOT {HELD_OUT}")).transform(vectors.where(HELD_OUT))
+    their_auroc = BinaryClassificationEvaluator(labelCol="intent", numBins=0).evaluate(scored)
+    assert ours.validation_aurocs[-1] >= their_auroc - 0.005
+
+
 def test_a_category_of_its_own_does_not_reveal_a_label(spark):
     sessions = spark.range(500).selectExpr("id AS session_id", "string(id) AS coupon", "int(id % 2) AS intent")
     run = boost(training_set(sessions, ["coupon"]), BoostingSettings(rounds=20))
