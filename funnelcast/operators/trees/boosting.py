@@ -117,7 +117,8 @@ def boost(data: TrainingSet, settings: BoostingSettings = BoostingSettings()) ->
     with ExitStack() as cached:
 
         def open_cells(side: str) -> FetchedCells | ClusterCells:
-            return cached.enter_context(closing(holder(data.cells.frame.where(side).drop("_validation"), start)))
+            cells = data.cells.view(data.cells.frame.where(side).drop("_validation"))
+            return cached.enter_context(closing(holder(cells, start)))
 
         training = open_cells("NOT _validation")
         validation = open_cells("_validation") if 0 < data.validation_positives < data.validation_rows else None

@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame
 from funnelcast.functions.sql import named, over
 from funnelcast.operators.metrics import AUROC_OF_RUNS
 from funnelcast.operators.trees.arithmetic import PACKED, Block, Tree, ordered_pairs, packed, score_cell, unpacked
-from funnelcast.plans.expansion import spread
+from funnelcast.plans.expansion import cores, spread
 from funnelcast.plans.ordering import UP_TO_HERE
+from funnelcast.plans.storage import Materialized
 
 Measure = Callable[[Block], np.ndarray]
 
 # The most cells that are fetched. It covers the full grid of a handful of discrete signals.
 FETCHED_CELLS = 100_000
 
+# Every task returns a whole histogram, which is not worth it for fewer cells than this.
+FEWEST_CELLS_PER_TASK = 30_000
+
 # Tasks apply new trees on the fly; after this many, the cached log-odds are brought up to date.
 TREES_PER_REFRESH = 25
 
@@ -36,9 +40,9 @@ SCORES_PER_RUN = 1_000_000
 class FetchedCells:
     """A small cell table, held as one block."""
 
-    def __init__(self, cells: DataFrame, start: float) -> None:
-        table = cells.toArrow()
-        self._block = Block.of(table.sort_by([(name, "ascending") for name in cells.columns]), start)
+    def __init__(self, cells: Materialized, start: float) -> None:
+        table = cells.frame.toArrow()
+        self._block = Block.of(table.sort_by([(name, "ascending") for name in table.column_names]), start)
 
     def add(self, trees: Sequence[Tree]) -> None:
         """Move the cells' log-odds by further trees."""
@@ -64,10 +68,11 @@ class ClusterCells:
     and the trees.
     """
 
-    def __init__(self, cells: DataFrame, start: float) -> None:
+    def __init__(self, cells: Materialized, start: float) -> None:
         self._pending: list[Tree] = []
+        self._tasks = min(cores(cells.frame.sparkSession), 1 + cells.rows // FEWEST_CELLS_PER_TASK)
         self._blocks = (
-            spread(cells)
+            cells.frame.repartition(self._tasks)
             .checkpoint()
             .mapInArrow(lambda batches: (packed(tuple(Block.of(batch, start))) for batch in batches), PACKED)
             .persist()
@@ -83,7 +88,7 @@ class ClusterCells:
 
     def total(self, measure: Measure) -> np.ndarray:
         sums = self._map(lambda blocks: [packed(sum(map(measure, blocks)))], PACKED)
-        if sums.sparkSession.sparkContext.defaultParallelism > FETCHED_SUMS:
+        if self._tasks > FETCHED_SUMS:
             gathered = sums.repartition(FETCHED_SUMS)
             sums = gathered.mapInArrow(lambda parts: iter([packed(sum(unpacked(parts)))]), PACKED)
         return sum(unpacked(sums.toArrow().to_batches()))

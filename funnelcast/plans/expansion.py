@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.functions.sql import each_quoted, quoted
 from funnelcast.plans.joins import with_single_row
@@ -11,9 +11,17 @@ from funnelcast.plans.joins import with_single_row
 MAX_FAN_OUT = 10_000
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. One that grows on demand is taken at its shuffle partitions."""
+    present = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(present, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return present
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows to all the cluster's cores, evenly or by key, ahead of a step whose work their size understates."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *each_quoted(keys))
+    return rows.repartition(cores(rows.sparkSession), *each_quoted(keys))
 
 
 def numbered_copies(rows: DataFrame, count: str, name: str, few: bool = False) -> DataFrame:

@@ -148,6 +148,7 @@ def test_the_cluster_grows_the_same_trees(data, nothing_is_small, monkeypatch):
     monkeypatch.setattr(cells, "TREES_PER_REFRESH", 3)
     monkeypatch.setattr(cells, "FETCHED_SUMS", 2)
     monkeypatch.setattr(cells, "SCORES_PER_RUN", 40)
+    monkeypatch.setattr(cells, "FEWEST_CELLS_PER_TASK", 1)
     settings = BoostingSettings(rounds=7, depth=3)
     fetched = boost(data, settings)
     spread = boost(replace(data, cells=replace(data.cells, small=False)), settings)
@@ -160,7 +161,7 @@ def test_the_cluster_grows_the_same_trees(data, nothing_is_small, monkeypatch):
 def test_cached_cells_that_are_lost_are_rebuilt(spark, data, monkeypatch):
     monkeypatch.setattr(cells, "TREES_PER_REFRESH", 2)
     model = boost(data, BoostingSettings(rounds=5)).model
-    table = data.cells.frame.drop("_validation")
+    table = data.cells.view(data.cells.frame.drop("_validation"))
     fetched = cells.FetchedCells(table, model.start)
     with closing(cells.ClusterCells(table, model.start)) as cached:
         for tree in model.trees * 2:
