@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.jobs.batch_scoring import run_batch_scoring
 from funnelcast.jobs.boosted_trees import SHORT_RUN, TRACKER_FEATURES, run_boosted_trees, run_encoded_trees
 from funnelcast.jobs.drawn_networks import run_attribute_table, run_network_report
 from funnelcast.jobs.event_sessions import run_event_sessions
@@ -25,7 +26,8 @@ from funnelcast.schema import BEHAVIOUR_EDGES, DRAWN_PRIOR_WEIGHT, FUNNEL_PRIOR_
 from funnelcast.session import build_session
 from funnelcast.sources.artifacts import archived_tables, read_archive, read_export
 from funnelcast.sources.files import write_csv, write_table
-from funnelcast.sources.networks import long_table_path, read_long_table
+from funnelcast.sources.networks import read_long_table
+from funnelcast.sources.outputs import long_table_path
 from funnelcast.sources.sessions import FORMATS, read_sessions
 from funnelcast.sources.tables import read_table, stream_table
 from funnelcast.streaming.learning import LiveIntentTable, LiveQuality
@@ -73,6 +75,7 @@ def build_parser() -> ArgumentParser:
     command(attribute_table, _session_options, _graph_options)
     command(network_report, _session_options, _graph_options)
     command(fit_then_explain, lambda added: _session_options(added, required=False))
+    command(score, _input_options).add_argument("--trained", required=True, help="output folder of a training job")
     command(analyse, _export_options)
     command(explain, _export_options)
     command(upload_networks, _table_options, _seed_option)
@@ -119,6 +122,12 @@ def fit_then_explain(spark: SparkSession, options: Namespace) -> None:
     run_explaining_stage(spark, options.output)
 
 
+def score(spark: SparkSession, options: Namespace) -> None:
+    """Score sessions with the model that funnel-network or boosted-trees saved."""
+    sessions = read_sessions(spark, options.data, options.format, options.schema, needs_label=False)
+    run_batch_scoring(sessions, options.trained, options.output)
+
+
 def analyse(spark: SparkSession, options: Namespace) -> None:
     """Rank features, compute effects and check the predictions of exported models."""
     artifacts = read_export(spark, options.exports) if options.exports else read_archive(spark, options.tables)
@@ -178,10 +187,14 @@ def _seed_option(parser: ArgumentParser) -> None:
     parser.add_argument("--seed", type=int, default=SEED, help="seed of splits, folds and trees")
 
 
-def _session_options(parser: ArgumentParser, required: bool = True) -> None:
-    parser.add_argument("--data", required=required, help=f"sessions with a column '{LABEL}': a path or a table name")
+def _input_options(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--data", required=required, help="the sessions: a path or the name of a table")
     parser.add_argument("--format", choices=FORMATS, help="by default CSV or Parquet, going by the file names")
     parser.add_argument("--schema", help="columns in DDL, which saves inferring the types of CSV files")
+
+
+def _session_options(parser: ArgumentParser, required: bool = True) -> None:
+    _input_options(parser, required)
     _seed_option(parser)
 
 
@@ -206,7 +219,7 @@ def _tree_options(parser: ArgumentParser, defaults: BoostingSettings) -> None:
     parser.add_argument("--depth", type=int, default=defaults.depth, help="levels per tree")
     parser.add_argument("--rate", type=float, default=defaults.learning_rate, help="learning rate")
     parser.add_argument("--penalty", type=float, default=defaults.l2_penalty, help="L2 penalty on leaf values")
-    parser.add_argument("--patience", type=int, default=defaults.patience, help="stop after this many idle rounds")
+    parser.add_argument("--patience", type=int, default=defaults.patience, help="idle rounds to stop at; 0 runs all")
 
 
 def _edge(argument: str) -> Edge:

@@ -24,9 +24,9 @@ from funnelcast.operators.trees import BoostingRun, BoostingSettings, TrainingSe
 from funnelcast.plans.actions import run_together
 from funnelcast.plans.storage import materialize
 from funnelcast.schema import KEY, LABEL, SEED, SIGNALS, TEXT_SIGNALS, TRACKER_NAMES
-from funnelcast.sources.artifacts import predictions_path
 from funnelcast.sources.files import write_csv, write_document, write_table
 from funnelcast.sources.literals import literal_table
+from funnelcast.sources.outputs import model_path, predictions_path
 
 # The shorter, faster schedule for quick classifiers and learning curves, which runs all its rounds.
 SHORT_RUN = BoostingSettings(rounds=500, learning_rate=0.1, patience=None)
@@ -228,8 +228,3 @@ def learning_curve(data: TrainingSet, run: BoostingRun) -> DataFrame:
 def write_importances(spark: SparkSession, model: TreeModel, output: str) -> DataFrame:
     """Write and return the model's feature importances, highest first."""
     return write_csv(model.importance_table(spark), f"{output}/feature_importances.csv")
-
-
-def model_path(output: str) -> str:
-    """Where a job saves its model."""
-    return f"{output}/model"

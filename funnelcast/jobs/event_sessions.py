@@ -10,8 +10,8 @@ from funnelcast.operators.sessions import EVENT_FLAGS, daily_sessions
 from funnelcast.operators.split import hold_out
 from funnelcast.plans.storage import materialize
 from funnelcast.schema import KEY, LABEL, SEED
-from funnelcast.sources.artifacts import predictions_path
 from funnelcast.sources.files import write_csv
+from funnelcast.sources.outputs import predictions_path
 
 PARENTS = (*EVENT_FLAGS, "prior_purchaser", "segment")
 USER_DAY = ("user_id", "session_date")

@@ -10,7 +10,8 @@ from funnelcast.operators.exported_tables import SUM_TOLERANCE, audit
 from funnelcast.plans.actions import run_together
 from funnelcast.schema import LABEL, SEED
 from funnelcast.sources.files import write_csv
-from funnelcast.sources.networks import export_long_table, long_table_path, read_long_table
+from funnelcast.sources.networks import export_long_table, read_long_table
+from funnelcast.sources.outputs import long_table_path
 
 
 def run_fitting_stage(sessions: DataFrame, output: str, seed: int = SEED) -> None:

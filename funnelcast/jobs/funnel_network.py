@@ -15,9 +15,9 @@ from funnelcast.operators.sessions import available_features, labelled
 from funnelcast.operators.split import hold_out
 from funnelcast.plans.actions import run_together
 from funnelcast.schema import FUNNEL_PRIOR_WEIGHT, HELD_OUT_SHARE, KEY, LABEL, SEED
-from funnelcast.sources.artifacts import predictions_path
 from funnelcast.sources.files import write_csv, write_document
-from funnelcast.sources.networks import export_tables
+from funnelcast.sources.networks import export_tables, save_network
+from funnelcast.sources.outputs import edges_path, model_path, predictions_path
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,10 @@ def run_funnel_network(
     share: float = HELD_OUT_SHARE,
     prior_weight: float = FUNNEL_PRIOR_WEIGHT,
 ) -> FunnelResult:
-    """Train, score and evaluate, replacing these outputs: the held-out predictions and their metrics, the intent
-    table as long and wide CSV, the edges of binned features, and the sessions without a usable label.
+    """Train, score and evaluate.
+
+    Replaces these outputs: the held-out predictions and their metrics, the intent table as long and wide CSV, the
+    network with the edges of its binned features, and the list of sessions without a usable label.
     """
     spark = sessions.sparkSession
     fit = train_funnel(sessions, seed, share, prior_weight)
@@ -75,7 +77,8 @@ def run_funnel_network(
         spark,
         evaluate,
         lambda: export_tables(fit.network, [LABEL], output),
-        lambda: write_document(spark, fit.edges, f"{output}/edges.json"),
+        lambda: save_network(fit.network, model_path(output)),
+        lambda: write_document(spark, fit.edges, edges_path(output)),
         lambda: set_aside_unlabelled(sessions, output),
     )
     return result

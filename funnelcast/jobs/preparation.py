@@ -15,6 +15,7 @@ from funnelcast.operators.states import ordered_states, profile, with_codes
 from funnelcast.plans.actions import run_together
 from funnelcast.schema import HELD_OUT_SHARE, KEY, LABEL, SEED
 from funnelcast.sources.files import write_document, write_table
+from funnelcast.sources.outputs import edges_path
 from funnelcast.sources.tables import SIGNAL_COLUMNS
 
 PREVIEW_ROWS = 5
@@ -35,7 +36,7 @@ def run_discretization(sessions: DataFrame, features: Sequence[str], output: str
     The edges go to ``edges.json``; ``with_bins`` applies that document to later sessions.
     """
     edges = float_edges(labelled(sessions), features)
-    write_document(sessions.sparkSession, edges, f"{output}/edges.json")
+    write_document(sessions.sparkSession, edges, edges_path(output))
     return with_text_states(with_bins(sessions, edges), [name for name in features if name not in edges])
 
 

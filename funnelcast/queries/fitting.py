@@ -27,7 +27,8 @@ from funnelcast.plans.storage import Materialized, materialize, new_folder
 from funnelcast.schema import BEHAVIOUR_EDGES, FUNNEL_STEPS, LABEL, SIGNALS
 from funnelcast.sources.files import write_csv
 from funnelcast.sources.literals import literal_table
-from funnelcast.sources.networks import export_long_table, export_tables, long_table_path
+from funnelcast.sources.networks import export_long_table, export_tables
+from funnelcast.sources.outputs import long_table_path
 from funnelcast.sources.tables import read_table
 from funnelcast.sources.wide_tables import wide_lines
 

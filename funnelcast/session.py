@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Measured sizes arrive as listener events, which a burst of finishing tasks must not crowd out.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Jobs run many short plans that share generated code, and record no Python call sites.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelcast.operators.exported_tables import LongTables
 from funnelcast.schema import KEY, LABEL
 from funnelcast.sources.files import CSV_READ_OPTIONS, require
-from funnelcast.sources.networks import long_table_path, read_long_table, wide_table_path
+from funnelcast.sources.networks import read_long_table
+from funnelcast.sources.outputs import long_table_path, predictions_path, wide_table_path
 from funnelcast.sources.tables import read_table, table_path
 from funnelcast.sources.wide_tables import SHEET_COLUMNS
 
@@ -26,10 +27,6 @@ class Artifacts:
     predictions: DataFrame
 
 
-def predictions_path(folder: str) -> str:
-    return f"{folder}/val_predictions.csv"
-
-
 def archived_tables(spark: SparkSession, data_dir: str) -> LongTables:
     """The long intent tables of all archived models."""
     return LongTables(read_table(spark, data_dir, "past_cpt_long"), MODEL)

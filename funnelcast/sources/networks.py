@@ -14,6 +14,7 @@ from funnelcast.operators.network import Network, dense_tables, long_form, paren
 from funnelcast.plans.actions import run_together
 from funnelcast.plans.storage import materialize
 from funnelcast.sources.files import read_csv, read_document, require, write_csv, write_document, write_table
+from funnelcast.sources.outputs import long_table_path, wide_table_path
 from funnelcast.sources.wide_tables import wide_lines, write_wide_csv
 
 
@@ -44,14 +45,6 @@ def load_network(spark: SparkSession, path: str) -> Network:
     return Network(layout, document["prior_weight"], materialize(tables["cells"]))
 
 
-def long_table_path(folder: str, node: str) -> str:
-    return f"{folder}/{node}_cpt_long.csv"
-
-
-def wide_table_path(folder: str, node: str) -> str:
-    return f"{folder}/{node}_cpt_wide.csv"
-
-
 def export_long_table(network: Network, node: str, folder: str) -> DataFrame:
     """Write one node's full table as tidy CSV rows, and return them as stored."""
     rows = long_form(dense_tables(network, node), node, parents_of(network.layout, node), network.layout.by)

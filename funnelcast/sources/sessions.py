@@ -1,4 +1,4 @@
-"""Labelled sessions from Parquet, from headed CSV files or from a catalog table."""
+"""Sessions from Parquet, from headed CSV files or from a catalog table."""
 
 from __future__ import annotations
 
@@ -14,9 +14,13 @@ FORMATS = ("parquet", "csv", "table")
 
 
 def read_sessions(
-    spark: SparkSession, source: str, source_format: str | None = None, schema: StructType | str | None = None
+    spark: SparkSession,
+    source: str,
+    source_format: str | None = None,
+    schema: StructType | str | None = None,
+    needs_label: bool = True,
 ) -> DataFrame:
-    """Read sessions and make sure that they have a label column and a key.
+    """Read sessions and make sure that they have a key and, unless they are only to be scored, a label column.
 
     Without ``source_format``, files with ``.csv`` in their names are CSV and all others Parquet. CSV headers are
     checked against ``schema``; without one, an extra pass infers the types. Sessions without a ``session_id`` are
@@ -28,7 +32,7 @@ def read_sessions(
         require(spark, source)
         source_format = source_format or ("csv" if ".csv" in first_data_file(spark, source).lower() else "parquet")
     sessions = _read(spark, source, source_format, schema)
-    if LABEL not in sessions.columns:
+    if needs_label and LABEL not in sessions.columns:
         raise ValueError(f"{source} must contain a binary column named '{LABEL}'.")
     if source_format == "csv" and schema is None:
         sessions = _with_integer_flags(sessions)

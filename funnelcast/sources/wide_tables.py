@@ -95,28 +95,29 @@ class WideTables:
 
     def cells(self) -> DataFrame:
         """One row per state line and column, with the column's parents and their states in line order."""
-        firsts = f"IF(size(fields) > 1, sequence(1, size(fields) - 1, {STRIP_COLUMNS}), array())"
-        cut = f"transform({firsts}, first -> struct(first, slice(fields, first + 1, {STRIP_COLUMNS}) AS cell))"
+        starts = f"IF(size(fields) > 1, sequence(1, size(fields) - 1, {STRIP_COLUMNS}), array())"
+        cut = f"transform({starts}, start -> struct(start, slice(fields, start + 1, {STRIP_COLUMNS}) AS strip))"
         strips = self._lines.selectExpr(*self._keys, "line_no", "marker", "label", f"inline({cut})")
-        transposed = "transform(above[0].cell, (unused, i) -> transform(above, line -> line.cell[i]))"
+        # The parent lines' strips are transposed into one list of parent states per column.
+        transposed = "transform(above[0].strip, (unused, i) -> transform(above, line -> line.strip[i]))"
         headings = materialize(
             strips.where("line_no < marker")
-            .groupBy(*self._keys, "first")
-            .agg(*named(above="sort_array(collect_list(struct(line_no, label, cell)))"))
-            .selectExpr(*self._keys, "first", "above.label AS parents", f"{transposed} AS parent_states")
+            .groupBy(*self._keys, "start")
+            .agg(*named(above="sort_array(collect_list(struct(line_no, label, strip)))"))
+            .selectExpr(*self._keys, "start", "above.label AS parents", f"{transposed} AS headings")
         )
-        columns = "posexplode(arrays_zip(cell, coalesce(parent_states, array()))) AS (offset, pair)"
         return (
-            lookup(strips.where("line_no > marker"), headings, [*self._by, "first"])
-            .selectExpr("*", columns)
+            lookup(strips.where("line_no > marker"), headings, [*self._by, "start"])
+            .selectExpr("*", "coalesce(headings, array()) AS heading")
+            .selectExpr("*", "posexplode(arrays_zip(strip, heading)) AS (position, cell)")
             .selectExpr(
                 *self._keys,
                 "line_no",
-                "first + offset AS column_no",
+                "start + position AS column_no",
                 "label AS state",
                 "coalesce(parents, array()) AS parents",
-                "coalesce(pair.`1`, array()) AS parent_states",
-                f"{decimal_value('pair.cell')} AS prob",
+                "coalesce(cell.heading, array()) AS parent_states",
+                f"{decimal_value('cell.strip')} AS prob",
             )
         )
 

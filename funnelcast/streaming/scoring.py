@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelcast.jobs.boosted_trees import model_path, train_calibrated
+from funnelcast.jobs.boosted_trees import train_calibrated
 from funnelcast.operators.inference import score
 from funnelcast.operators.network import count_patterns, fit_funnel
 from funnelcast.operators.sessions import labelled
@@ -14,6 +14,7 @@ from funnelcast.plans.storage import materialize
 from funnelcast.schema import SIGNALS
 from funnelcast.sources.files import matching_paths
 from funnelcast.sources.networks import load_network, network_document, save_network
+from funnelcast.sources.outputs import model_path
 from funnelcast.streaming.runner import first_deliveries, start, start_batches
 
 

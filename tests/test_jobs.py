@@ -4,10 +4,12 @@ import csv
 import json
 import logging
 import random
+import re
+from pathlib import Path
 
 import pytest
 
-from funnelcast.cli import main
+from funnelcast.cli import QUERIES, main
 from funnelcast.jobs.table_analysis import run_long_to_wide, run_wide_to_long
 from funnelcast.jobs.uploads import run_ingestion
 from funnelcast.operators.explain import Explanation
@@ -23,6 +25,8 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_data import read_rows
 
+PROFILES = ("profile_before.csv", "profile_after.csv")
+
 
 def text_of(folder):
     return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
@@ -80,6 +84,14 @@ def test_both_exports_label_the_same_cells_by_their_real_parents(export):
     assert [float(a) + float(b) for a, b in zip(negative[1:], positive[1:])] == pytest.approx([1] * 16)
 
 
+def test_the_saved_network_scores_sessions_as_the_job_did(spark, sessions_csv, export, tmp_path):
+    run("score", "--data", sessions_csv, "--trained", export, "--output", tmp_path)
+    scored = {row.session_id: row for row in spark.read.parquet(str(tmp_path / "scores")).collect()}
+    assert len(scored) == 302 and scored[301].added_to_cart == 0.5
+    for row in records_of(export / "val_predictions.csv"):
+        assert scored[int(row["session_id"])].p_intent == pytest.approx(float(row["p_intent"]))
+
+
 def test_an_export_can_be_analysed_and_explained(export, tmp_path):
     run("analyse", "--exports", export, "--output", tmp_path / "analysis")
     (summary,) = records_of(tmp_path / "analysis" / "summary.csv")
@@ -132,7 +144,7 @@ def test_sensitivity_to_an_unknown_feature_is_refused(spark, data_dir):
         exports.sensitivity_table(spark, data_dir, "weather")
 
 
-def test_the_tree_job_follows_its_settings(sessions_csv, tmp_path):
+def test_the_tree_job_follows_its_settings(spark, sessions_csv, tmp_path):
     settings = ["--rounds", 9, "--depth", 2, "--rate", 0.3, "--penalty", 1, "--no-calibration"]
     run("boosted-trees", "--data", sessions_csv, "--output", tmp_path / "new", *settings)
     model = json.loads((tmp_path / "new" / "model" / "trees.json").read_text())
@@ -140,6 +152,11 @@ def test_the_tree_job_follows_its_settings(sessions_csv, tmp_path):
     assert all(row["p_raw"] == row["p_intent"] for row in records_of(tmp_path / "new" / "val_predictions.csv"))
     assert records_of(tmp_path / "new" / "feature_importances.csv")[0]["feature"] == "reached_checkout"
 
+    (tmp_path / "live.csv").write_text("reached_checkout,device,added_to_cart\n0,tv,0.5\n1,,0.5\n")
+    run("score", "--data", tmp_path / "live.csv", "--trained", tmp_path / "new", "--output", tmp_path)
+    browsing, buying = spark.read.parquet(str(tmp_path / "scores")).orderBy("reached_checkout").collect()
+    assert browsing.p_intent < buying.p_intent
+
 
 def test_a_drawn_graph_reports_what_it_leaves_out(sessions_csv, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "funnelcast"):
@@ -150,9 +167,32 @@ def test_a_drawn_graph_reports_what_it_leaves_out(sessions_csv, tmp_path, caplog
     assert len(records_of(tmp_path / "tables.csv")) == 6
 
 
-def test_a_query_runs_by_name(spark, data_dir, tmp_path):
-    run("query", "direct_parents", "--tables", data_dir, "--output", tmp_path)
-    assert spark.read.parquet(str(tmp_path / "direct_parents")).count() > 0
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("query direct_parents --tables {}", ["direct_parents"]),
+        ("event-sessions --tables {}", ["val_predictions.csv", "metrics.json"]),
+        ("upload-networks --tables {}", ["lines", "refused_files", "predictions", "metrics", "intent_tables"]),
+        ("merge-loads --tables {}", ["counts", "ledger"]),
+        ("stream latest-scores --tables {}", ["latest_scores", "progress"]),
+        (
+            "network-report --data {}/behaviour_sessions.parquet",
+            ["summary.csv", "metrics.json", "attributes.csv", "left_out.json"],
+        ),
+        (
+            "encoded-trees --rounds 5 --data {}/behaviour_sessions.parquet",
+            ["val_predictions.csv", "metrics.json", "codes", "training_loss.csv", *PROFILES],
+        ),
+    ],
+)
+def test_a_command_writes_its_outputs(spark, data_dir, tmp_path, command, written):
+    run(*(word.format(data_dir) for word in command.split()), "--output", tmp_path)
+    assert {path.name for path in tmp_path.glob("[!.]*")} == set(written)
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(QUERIES)
 
 
 def test_a_root_exports_a_single_column(spark, tmp_path):

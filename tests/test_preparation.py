@@ -63,7 +63,8 @@ def test_sessions_come_from_a_catalog_table(spark):
 
 
 def test_csv_exports_keep_text_nulls_and_doubles_exactly(spark, tmp_path):
-    rows = [(text, 0.1 + 0.2) for text in (*AWKWARD_TEXTS, "a\r\nb", "#hash", '"', "\\", None)] + [("x", None)]
+    texts = (*AWKWARD_TEXTS, "a\r\nb", "\r", "\t", "a\0", "\ufeffa", "#hash", '"', '""', "\\", "state", None)
+    rows = [*((text, 0.1 + 0.2) for text in texts), ("x", None)]
     write_csv(literal_table(spark, rows, "state STRING, prob DOUBLE"), str(tmp_path))
     assert [tuple(row) for row in read_csv(spark, str(tmp_path), "state STRING, prob DOUBLE").collect()] == rows
 
