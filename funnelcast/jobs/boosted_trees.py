@@ -39,6 +39,8 @@ CALIBRATION_FOLD, TEST_FOLD = 0, 1
 
 @dataclass(frozen=True)
 class TreesResult:
+    """The trained model, its predictions for the sessions that it did not train on, and the reported figures."""
+
     model: TreeModel
     predictions: DataFrame
     metrics: dict[str, Any]

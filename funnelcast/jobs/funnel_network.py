@@ -30,12 +30,15 @@ class FunnelFit:
     held_out_patterns: DataFrame
 
     def predictions(self) -> DataFrame:
+        """The held-out sessions' keys, scores and labels."""
         scored = score(self.network, self.held_out, self.held_out_patterns)
         return scored.selectExpr(KEY, "p_intent", f"{LABEL} AS y")
 
 
 @dataclass(frozen=True)
 class FunnelResult:
+    """The fitted network, the held-out predictions as written, and their metrics."""
+
     network: Network
     predictions: DataFrame
     metrics: dict[str, Any]

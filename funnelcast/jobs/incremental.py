@@ -33,6 +33,7 @@ class IncrementalIntentTable:
         self._counts = KeyedTable(spark, f"{path}/counts", columns, SIGNALS)
 
     def merged_days(self) -> set[date]:
+        """The days in all complete loads."""
         loads = self._complete_loads()
         return set(map(date.fromisoformat, read_document(self._spark, self._entry(loads - 1)))) if loads else set()
 

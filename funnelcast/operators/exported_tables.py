@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from funnelcast.functions.sql import double, each_quoted, named, quoted, string_array, text, text_array
 from funnelcast.functions.states import feature_states, state_text
 from funnelcast.operators.inference import UNINFORMED_SCORE
-from funnelcast.plans.joins import lookup
+from funnelcast.plans.joins import lookup, part_needed
 from funnelcast.plans.ordering import running_totals
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import LABEL, POSITIVE_STATES
@@ -117,23 +117,31 @@ def matrix_cells(tables: LongTables) -> DataFrame:
 
 
 class TableScorer:
-    """Scores rows with their own model's table. Prepared once, it serves any number of batches or a stream."""
+    """Scores rows with their own model's table. Prepared once, it serves any number of batches."""
 
     def __init__(self, tables: LongTables) -> None:
         self._by = list(tables.by)
+        self._cell_keys = [*tables.by, "_combination"]
         self._features = tables.features
         self._models = tables.per_model()
         self._cells = materialize(
-            self._with_combination(tables.positive_slice())
+            self._with_combination(tables.positive_slice(), self._models)
             .groupBy(*tables.keys, "_combination")
             .agg(*named(p_intent="IF(_combination IS NULL, NULL, avg(p_intent_1))"))
         )
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_intent``; null for an unknown model, a null or unknown state of a parent, or a missing cell."""
-        return lookup(self._with_combination(rows), self._cells, [*self._by, "_combination"]).drop("_combination")
+        keyed = self._with_combination(rows, self._models)
+        return lookup(keyed, self._cells, self._cell_keys).drop("_combination")
 
-    def _with_combination(self, rows: DataFrame) -> DataFrame:
+    def score_batch(self, batch: Materialized) -> DataFrame:
+        """The same for a micro-batch, which must not shuffle the tables of all models to score a few rows."""
+        keyed = self._with_combination(batch.frame, part_needed(self._models, batch, self._by))
+        cells = part_needed(self._cells, batch.view(keyed), self._cell_keys)
+        return lookup(keyed, cells, self._cell_keys).drop("_combination")
+
+    def _with_combination(self, rows: DataFrame, models: Materialized) -> DataFrame:
         """Spell out the states of the model's own parents, so that one equi-join serves models with any parents.
 
         Each state follows its length, so no two combinations read the same. A null state makes the whole null.
@@ -141,4 +149,4 @@ class TableScorer:
         states = (state_text(rows.schema[name]) for name in self._features)
         parts = (f"IF(_is_parent[{i}], concat(octet_length({s}), ':', {s}), '')" for i, s in enumerate(states))
         spelled = f"concat({', '.join([text(''), *parts])}) AS _combination"
-        return lookup(rows, self._models, self._by).selectExpr(*each_quoted(rows.columns), spelled)
+        return lookup(rows, models, self._by).selectExpr(*each_quoted(rows.columns), spelled)

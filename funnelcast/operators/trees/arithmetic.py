@@ -77,6 +77,7 @@ class Block(NamedTuple):
         return cls(np.array(bins, np.uint8), n.astype(float), positives.astype(float), np.full(len(n), start))
 
     def after(self, trees: Sequence[Tree]) -> Block:
+        """The block with its log-odds moved by further trees."""
         return self._replace(log_odds=self.log_odds + contribution(self.bins, trees))
 
     def stages(self, trees: Sequence[Tree]) -> Iterator[Block]:

@@ -54,6 +54,7 @@ class BoostingSettings:
             raise ValueError(f"Need rounds >= 1, a depth from 1 to 12, a positive rate and a penalty >= 0: {self}")
 
     def has_stalled(self, aurocs: Sequence[float]) -> bool:
+        """Whether a run with these validation AUROCs so far should end."""
         earlier = aurocs[: -self.patience] if self.patience else []
         return bool(earlier) and max(aurocs) <= max(earlier) + self.tolerance
 

@@ -88,6 +88,7 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
+        """A model from the files that ``save`` wrote."""
         document = read_document(spark, cls.document_path(path))
         tables = {name: materialize(spark.read.parquet(f"{path}/{name}")) for name in document["tables"]}
         trees = [Tree([tuple(split) for split in splits], np.array(values)) for splits, values in document["trees"]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelcast.functions.sql import each_quoted, listed, named, quoted
-from funnelcast.plans.storage import Materialized
+from funnelcast.plans.storage import Materialized, materialize
 
 # A key is hot if it holds this share of the rows, so at most 200 keys can be.
 HOT_KEY_SHARE = 0.005
@@ -71,6 +71,14 @@ def matching_rows(rows: DataFrame, table: Materialized, keys: Sequence[str]) ->
     return lookup(rows.where(_covering_ranges(wanted.frame, rows.schema[keys[0]])), wanted, keys, "inner")
 
 
+def part_needed(table: Materialized, batch: Materialized, keys: Sequence[str]) -> Materialized:
+    """What a small batch can match in a large table. Picking it out takes a scan, where a join takes a shuffle."""
+    if table.small or not batch.small:
+        return table
+    wanted = batch.view(batch.frame.select(*each_quoted(keys)).distinct())
+    return materialize(lookup(table.frame, wanted, keys, "inner"))
+
+
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a one-row table, such as a grand total, to every row, as a scalar subquery."""
     attached = rows.withColumn("_single", single.selectExpr("struct(*)").scalar())

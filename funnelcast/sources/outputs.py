@@ -2,20 +2,25 @@
 
 
 def predictions_path(folder: str) -> str:
+    """The held-out predictions."""
     return f"{folder}/val_predictions.csv"
 
 
 def long_table_path(folder: str, node: str) -> str:
+    """A node's table with one row per cell."""
     return f"{folder}/{node}_cpt_long.csv"
 
 
 def wide_table_path(folder: str, node: str) -> str:
+    """A node's table with one column per parent combination."""
     return f"{folder}/{node}_cpt_wide.csv"
 
 
 def edges_path(folder: str) -> str:
+    """The quantile edges of binned features."""
     return f"{folder}/edges.json"
 
 
 def model_path(folder: str) -> str:
+    """The saved network or trees."""
     return f"{folder}/model"

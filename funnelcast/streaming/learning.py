@@ -54,6 +54,7 @@ class LiveQuality:
     def start(
         self, messages: DataFrame, outcomes: DataFrame, models: LongTables, interval: str | None = None
     ) -> StreamingQuery:
+        """Start or resume the stream; without an ``interval`` it stops once it has caught up."""
         scorer = TableScorer(models)
         share = {
             "sessions": "1L",
@@ -64,7 +65,7 @@ class LiveQuality:
 
         def store(batch: DataFrame, number: int) -> None:
             changed = materialize(batch)
-            scored = scorer.score(changed.frame).selectExpr(
+            scored = scorer.score_batch(changed).selectExpr(
                 KEY, "model_id", "CAST(sent_at AS DATE) AS sent_on", "p_intent", LABEL
             )
             _revise(self._sessions, self._totals, changed.bounding(scored), share, number)
@@ -72,6 +73,7 @@ class LiveQuality:
         return start_batches(current_sessions(messages, outcomes), store, self._output, interval)
 
     def read(self) -> DataFrame:
+        """The stored table: one row per model and day."""
         return self._totals.read().selectExpr(
             "model_id",
             "sent_on",
@@ -94,6 +96,7 @@ class LiveIntentTable:
         self._totals = KeyedTable(spark, f"{output}/counts", counts, SIGNALS, "n > 0")
 
     def start(self, messages: DataFrame, outcomes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream; without an ``interval`` it stops once it has caught up."""
         share = {"n": "1L", "positives": f"CAST({LABEL} AS BIGINT)"}
 
         def store(batch: DataFrame, number: int) -> None:
@@ -102,6 +105,7 @@ class LiveIntentTable:
         return start_batches(current_sessions(messages, outcomes), store, self._output, interval)
 
     def read(self) -> DataFrame:
+        """The stored counts with their smoothed probabilities: one row per combination that has sessions."""
         return smoothed(materialize(self._totals.read())).drop("q")
 
 

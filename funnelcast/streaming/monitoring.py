@@ -31,15 +31,17 @@ class LatestScores:
         self._table = KeyedTable(spark, f"{output}/latest_scores", columns, [KEY])
 
     def start(self, messages: DataFrame, models: LongTables, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream; without an ``interval`` it stops once it has caught up."""
         scorer = TableScorer(models)
 
         def store(latest: DataFrame, number: int) -> None:
-            self._table.upsert(scorer.score(materialize(latest).frame).drop(*SIGNALS), number)
+            self._table.upsert(scorer.score_batch(materialize(latest)).drop(*SIGNALS), number)
 
         needed = messages.select(KEY, "message_id", "sent_at", "model_id", *SIGNALS)
         return start_batches(latest_rows(needed, [KEY], ["sent_at", "message_id"]), store, self._output, interval)
 
     def read(self) -> DataFrame:
+        """The stored table: one row per session."""
         return self._table.read()
 
 
@@ -55,12 +57,13 @@ class HourlyIntent:
         self._table = KeyedTable(spark, f"{output}/hourly_intent", columns, ["hour_start", "shop_id"])
 
     def start(self, messages: DataFrame, models: LongTables, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream; without an ``interval`` it stops once it has caught up."""
         scorer = TableScorer(models)
 
         def store(batch: DataFrame, number: int) -> None:
             # date_trunc would pass through the session's time zone and its daylight saving gaps.
             hour = "make_timestamp_ntz(year(sent_at), month(sent_at), day(sent_at), hour(sent_at), 0, 0)"
-            amounts = scorer.score(materialize(batch).frame).selectExpr(
+            amounts = scorer.score_batch(materialize(batch)).selectExpr(
                 "shop_id",
                 f"{hour} AS hour_start",
                 "1L AS messages",
@@ -74,6 +77,7 @@ class HourlyIntent:
         return start_batches(first_deliveries(needed), store, self._output, interval)
 
     def read(self) -> DataFrame:
+        """The stored table: one row per shop and hour."""
         return self._table.read().selectExpr("* EXCEPT (score_sum)", "try_divide(double(score_sum), scored) AS mean_p")
 
 
@@ -91,12 +95,13 @@ class HighIntentMoments:
         self._table = KeyedTable(spark, f"{output}/high_intent", f"{columns}, messages_before BIGINT", [KEY])
 
     def start(self, messages: DataFrame, models: LongTables, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream; without an ``interval`` it stops once it has caught up."""
         scorer = TableScorer(models)
 
         def store(batch: DataFrame, number: int) -> None:
             fresh = materialize(batch)
-            self._log.upsert(scorer.score(fresh.frame).drop("model_id", *SIGNALS), number)
-            touched = fresh.bounding(fresh.frame.select(KEY)) if number else None
+            self._log.upsert(scorer.score_batch(fresh).drop("model_id", *SIGNALS), number)
+            touched = fresh.view(fresh.frame.select(KEY)) if number else None
             histories = self._log.read(before=number + 1, only=touched)
             self._table.upsert(first_high_messages(histories), number)
 
@@ -104,6 +109,7 @@ class HighIntentMoments:
         return start_batches(first_deliveries(needed), store, self._output, interval)
 
     def read(self) -> DataFrame:
+        """The stored table: one row per session that has shown high intent."""
         return self._table.read()
 
 

@@ -30,6 +30,7 @@ class NetworkScores:
             save_network(fit_funnel(count_patterns(labelled(sessions))), model_path(self._output))
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream; without an ``interval`` it stops once it has caught up."""
         network = load_network(self._spark, model_path(self._output))
 
         def store(batch: DataFrame, number: int) -> None:
@@ -40,6 +41,7 @@ class NetworkScores:
         return start_batches(fresh, store, self._output, interval)
 
     def read(self) -> DataFrame:
+        """The scores so far: one row per message."""
         reader = self._spark.read.schema("message_id BIGINT, session_id BIGINT, p_intent DOUBLE")
         return reader.parquet(f"{self._output}/scores").drop("batch")
 
@@ -56,6 +58,7 @@ class TreeScores:
             train_calibrated(sessions, settings).save(self._spark, model_path(self._output))
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream; without an ``interval`` it stops once it has caught up."""
         model = TreeModel.load(self._spark, model_path(self._output))
         fresh = first_deliveries(messages.select("message_id", "session_id", *model.binning.features))
         scored = model.score(fresh).select("message_id", "session_id", "p_raw", "p_intent")
@@ -63,5 +66,6 @@ class TreeScores:
         return start(self._spark, writer, self._output, interval)
 
     def read(self) -> DataFrame:
+        """The scores so far: one row per message."""
         reader = self._spark.read.schema("message_id BIGINT, session_id BIGINT, p_raw DOUBLE, p_intent DOUBLE")
         return reader.parquet(f"{self._output}/scores")

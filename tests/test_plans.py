@@ -43,6 +43,13 @@ def test_checkpoints_and_outputs_go_to_the_shared_folder(spark):
     assert new_folder(spark, "a").startswith(shared_folder(spark)) and new_folder(spark, "a") != new_folder(spark, "a")
 
 
+def test_a_materialized_table_needs_neither_its_input_nor_any_cache(spark, tmp_path):
+    table = materialize(write_table(spark.range(5), str(tmp_path)))
+    write_table(spark.range(0), str(tmp_path))
+    spark.catalog.clearCache()
+    assert_same_rows(table.frame, [(number,) for number in range(5)])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -6,15 +6,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from funnelcast.operators.exported_tables import TableScorer
 from funnelcast.operators.trees import BoostingSettings, TreeModel
-from funnelcast.queries import streams_sql
+from funnelcast.plans.storage import SMALL_TABLE_SETTING, materialize
+from funnelcast.queries import exports_sql, streams_sql
 from funnelcast.sources.artifacts import archived_tables
 from funnelcast.sources.tables import read_table, stream_table, table_path
 from funnelcast.streaming.learning import LiveIntentTable, LiveQuality
 from funnelcast.streaming.monitoring import HighIntentMoments, HourlyIntent, LatestScores
 from funnelcast.streaming.runner import REDELIVERY_SETTING, STATE_STORE_SETTING
 from funnelcast.streaming.scoring import NetworkScores, TreeScores
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, physical_plan, run_sql
 
 
 @pytest.fixture
@@ -98,6 +100,15 @@ def test_a_redelivery_window_drops_repeats_but_no_late_message(spark, data_dir,
     assert_same_rows(view.read(), run_sql(streams_sql.STREAM_HOURLY_INTENT, data_dir))
 
 
+def test_a_small_batch_does_not_shuffle_a_large_archive_of_models(spark, data_dir, nothing_is_small):
+    scorer = TableScorer(archived_tables(spark, data_dir))
+    spark.conf.unset(SMALL_TABLE_SETTING)
+    scored = scorer.score_batch(materialize(read_table(spark, data_dir, "session_feed").distinct()))
+    assert "Exchange hash" not in physical_plan(scored)
+    expected = run_sql(exports_sql.SCORE_WITH_SAVED_CPT, data_dir)
+    assert_same_rows(scored.select(expected.column_names), expected)
+
+
 def test_the_network_scores_each_message_once(spark, data_dir, output, replay):
     scores, sessions = NetworkScores(spark, output), read_table(spark, data_dir, "web_sessions")
     scores.train_once(sessions)
