@@ -8,14 +8,18 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from funnelcast.llm.text import or_empty
 
 # Texts are handed over in runs of about this many bytes. A longer text is never cut.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
+
+# An odd 64-bit multiplier with well-spread bits, for hashing in bulk: 2^64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def map_texts(rows: DataFrame, compute: Callable[[list[bytes]], Iterable[Sequence[Any]]], columns: str) -> DataFrame:
@@ -36,6 +40,17 @@ def map_texts(rows: DataFrame, compute: Callable[[list[bytes]], Iterable[Sequenc
     return with_text_as_bytes(rows).mapInArrow(task, StructType([*rows.drop("text").schema, *added]))
 
 
+def text_function(compute: Callable[[list[bytes]], Sequence[Any]], data_type: str) -> Callable[[str], Column]:
+    """A function of a text column, from one that maps a run of UTF-8 texts to a value each. Null is empty text."""
+    arrow_type = to_arrow_type(DataType.fromDDL(data_type))
+
+    def task(texts: pa.Array) -> pa.Array:
+        runs = text_runs([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([pa.array(compute(run["text"].to_pylist()), arrow_type) for run in runs])
+
+    return lambda column: F.arrow_udf(task, data_type)(or_empty(column).cast("binary"))
+
+
 def with_text_as_bytes(rows: DataFrame) -> DataFrame:
     """Python splits and lower-cases bytes by the ASCII rules alone, and no malformed text can fail to decode."""
     return rows.withColumn("text", or_empty("text").cast("binary"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from funnelcast.llm.batches import map_texts
+from funnelcast.llm.batches import MIXER, map_texts
 from funnelcast.llm.components import connected_components
 from funnelcast.llm.divide_skip import merge_classes
 from funnelcast.llm.frames import attach, document_key, join_side, stored, without
@@ -34,9 +34,6 @@ from funnelcast.plans.storage import Materialized, materialize
 # The screen reads enough shingles to clear a document if this share of them is its own.
 CLEARED_SHARE = 0.6
 
-# An odd 64-bit multiplier with well-spread bits: 2^64 divided by the golden ratio.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class JaccardJoin:

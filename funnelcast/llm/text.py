@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space means just those characters.
+SPACED_WORD = r"\S+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -17,8 +18,9 @@ def or_empty(text: Column | str) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """The text with A to Z in lower case and every other character as it is. Pure ASCII takes a much faster way."""
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_table)
 
 
 def matches(text: Column | str, pattern: str, group: int = 0) -> Column:
