@@ -7,36 +7,52 @@ its present ones is the probability with which each of its documents is drawn.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.llm.frames import attach, document_key, spare_name
-from funnelcast.llm.text import SPACED_WORD, count_matches, or_empty
+from funnelcast.llm.text import SPACED_WORD, count_matches
 from funnelcast.plans.storage import Materialized, materialize
 
 # Cue words of a few broad topics, for corpora that come without topic labels.
 TOPIC_CUES = {
-    "legal": ("License", "license", "Copyright", "copyright", "rights reserved"),
-    "technical": ("password", "token", "api_key", "http://", "https://"),
-    "correspondence": ("@", "Dear ", "Regards"),
+    "legal": ("License", "Copyright", "rights reserved"),
+    "technical": ("password", "api_key", "http"),
+    "correspondence": ("@", "Dear "),
 }
 GENERAL_TOPIC = "general"
 
 
+def cued_topic(cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
+    """The first topic with a cue in ``text``; a text without any, or a null one, is general.
+
+    Each cue is a pattern of its own, because Java skips through a text only in search of a plain string.
+    """
+    cued = (F.when(F.col("text").rlike(re.escape(cue)), topic) for topic, words in cues.items() for cue in words)
+    return F.coalesce(*cued, F.lit(GENERAL_TOPIC))
+
+
 @dataclass(frozen=True)
 class Marginal:
-    """The wanted shares of a column's values.
+    """The wanted shares of a dimension's values. The dimension is the column ``name``, or what ``derive`` returns.
 
     With ``weights`` they are in proportion to these, among the values that occur; other values, and null, get nothing.
     Without, they are in proportion to the values' tokens to the power ``exponent``: 1 keeps them, 0 makes them equal.
     """
 
-    column: str
+    name: str
     weights: Mapping[str, float] | None = None
     exponent: float = 1.0
+    derive: Callable[[], Column] | None = None
+
+    @property
+    def value(self) -> Column:
+        """A row's value in this dimension."""
+        return self.derive() if self.derive else F.col(self.name)
 
 
 @dataclass(frozen=True)
@@ -46,10 +62,14 @@ class Mixture:
     Raking ends when every marginal is within ``tolerance`` of its target, relatively, or after ``max_sweeps``.
     """
 
-    marginals: Sequence[Marginal] = (Marginal("source", exponent=0.5), Marginal("lang", exponent=0.7), Marginal("topic"))
+    marginals: Sequence[Marginal] = (
+        Marginal("source", exponent=0.5),
+        Marginal("lang", exponent=0.7),
+        Marginal("topic", exponent=0.9, derive=cued_topic),
+    )
     token_share: float = 0.5
-    tolerance: float = 1e-4
-    max_sweeps: int = 50
+    tolerance: float = 1e-3
+    max_sweeps: int = 30
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -60,7 +80,12 @@ class Mixture:
     @property
     def cell(self) -> Column:
         """A row's values in all dimensions."""
-        return F.struct(*(marginal.column for marginal in self.marginals))
+        return F.struct(*(marginal.value.alias(marginal.name) for marginal in self.marginals))
+
+    @property
+    def draw(self) -> Column:
+        """A row's number from 0 up to 1. It is a hash of seed, id and text, and so the same in every retry."""
+        return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), document_key()), 11) / float(1 << 53)
 
 
 @dataclass(frozen=True)
@@ -72,42 +97,39 @@ class Calibration:
     miss: float
 
 
-def topic_of(text: Column | str, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
-    """The first topic with a cue in the text; a text without any, or a null one, is general."""
-    cued = (F.when(F.contains(text, F.lit(cue)), topic) for topic, words in cues.items() for cue in words)
-    return F.coalesce(*cued, F.lit(GENERAL_TOPIC))
-
-
 def mix(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """Every row with its ``n_tokens`` (words), its calibrated ``probability`` and whether it is ``sampled``.
+    """For every row: ``doc_id``, its dimensions, ``n_tokens`` (words), its ``probability`` and if it is ``sampled``.
 
     No document is repeated, so a probability never exceeds 1: a value with too few tokens for its target is taken
-    whole, and a cell that is used up leaves its part to the others. The draw is a hash of seed, id and text, and so
-    is the same under any partitioning or retry.
+    whole, and a cell that is used up leaves its part to the others.
 
     Null is a value of a dimension like any other. A null text or one without words has no tokens and is never drawn.
-    Ids may be null or repeated; every row counts, and rows equal in id and text are drawn together. Texts of any
-    length are counted whole, an empty table gives an empty result, and input columns named like the added ones are
-    replaced.
+    Ids may be null or repeated; every row counts, and rows equal in id and text get the same draw. Texts of any
+    length are counted whole, an empty table gives an empty result, and other input columns are ignored.
     """
-    name = spare_name(documents, "cell")
-    results = {"n_tokens": count_matches("text", SPACED_WORD), "probability": _has_words(), "sampled": _draw(mixture)}
-    rows = attach(documents.withColumns(results), mixture.cell, calibrate(documents, mixture).cells, name)
-    probability = F.when(F.col("probability"), F.col(name)["probability"]).otherwise(0.0)
-    return rows.withColumns({"probability": probability, "sampled": F.col("sampled") < probability}).drop(name)
+    sized = stored(token_counts(documents, mixture))
+    rows = attach(sized, F.col("cell"), calibrate(sized, mixture).cells, "fitted")
+    probability = F.when(F.col("n_tokens") > 0, F.col("fitted.probability")).otherwise(0.0)
+    sampled = F.col("draw") < probability
+    return rows.select("doc_id", "cell.*", "n_tokens", probability.alias("probability"), sampled.alias("sampled"))
+
+
+def sample_mixture(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """The rows, unchanged, that ``mix`` samples. Its rules for odd input hold here too."""
+    name = spare_name(documents, "fitted")
+    rows = attach(documents, mixture.cell, calibrate(token_counts(documents, mixture), mixture).cells, name)
+    return rows.where(F.col("text").rlike(SPACED_WORD) & (mixture.draw < F.col(name)["probability"])).drop(name)
 
 
-def sample_mixture(documents: DataFrame, mixture: Mixture = Mixture(), **derived: Column) -> DataFrame:
-    """The rows, unchanged, that ``mix`` samples. Keywords define dimensions that are not columns of the table."""
-    dimensions = (derived.get(marginal.column, F.col(marginal.column)).alias(marginal.column) for marginal in mixture.marginals)
-    name = spare_name(documents, "row")
-    rows = documents.select("doc_id", "text", *dimensions, F.struct("*").alias(name))
-    return mix(rows, mixture).where("sampled").select(f"{name}.*")
+def token_counts(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """Each row's ``doc_id``, ``cell``, ``n_tokens`` and ``draw``."""
+    n_tokens = count_matches("text", SPACED_WORD).alias("n_tokens")
+    return documents.select("doc_id", mixture.cell.alias("cell"), n_tokens, mixture.draw.alias("draw"))
 
 
-def calibrate(documents: DataFrame, mixture: Mixture = Mixture()) -> Calibration:
-    """Rake the corpus's cells to the mixture. The documents are read once, and each sweep reads only the cells."""
-    totals = documents.groupBy(mixture.cell.alias("cell")).agg(F.sum(count_matches("text", SPACED_WORD)).alias("tokens"))
+def calibrate(counts: DataFrame, mixture: Mixture = Mixture()) -> Calibration:
+    """Rake rows of ``cell`` and ``n_tokens`` to the mixture. They are read once; a sweep reads only the cells."""
+    totals = counts.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
     cells = materialize(totals.where("tokens > 0").withColumn("rate", F.lit(float(mixture.token_share))))
     for number, marginal in enumerate(mixture.marginals):
         cells = materialize(_with_target(cells, marginal, mixture.token_share, f"target{number}"))
@@ -123,14 +145,6 @@ def calibrate(documents: DataFrame, mixture: Mixture = Mixture()) -> Calibration
     return Calibration(cells.view(fitted), sweep, cells.measures["miss"])
 
 
-def _has_words() -> Column:
-    return or_empty("text").rlike(SPACED_WORD)
-
-
-def _draw(mixture: Mixture) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), document_key()), 11) / float(1 << 53)
-
-
 def _with_sums(cells: Materialized, value: Column, **amounts: Column) -> DataFrame:
     """Add the struct ``sums``: each amount added up over the cells that agree in ``value``.
 
@@ -145,25 +159,39 @@ def _with_sums(cells: Materialized, value: Column, **amounts: Column) -> DataFra
 
 def _with_target(cells: Materialized, marginal: Marginal, token_share: float, name: str) -> DataFrame:
     """Add the tokens wanted of each cell's value in one dimension, which are at most all that the value has."""
-    value = F.col("cell")[marginal.column]
+    value = F.col("cell")[marginal.name]
     if marginal.weights is None:
         weight = F.pow("tokens", F.lit(marginal.exponent))
     else:
         listed = (F.when(F.col("value") == key, float(share)) for key, share in marginal.weights.items())
         weight = F.coalesce(*listed, F.lit(0.0))
     values = cells.frame.groupBy(value.alias("value")).agg(F.sum("tokens").alias("tokens")).withColumn("weight", weight)
-    values = materialize(values, all_tokens="coalesce(sum(tokens), 0)", all_weight="coalesce(sum(weight), 0)")
-    per_weight = token_share * values.measures["all_tokens"] / (values.measures["all_weight"] or 1)
-    target = F.least(F.col("own.weight") * per_weight, "own.tokens")
+    values = materialize(values, tokens="coalesce(sum(tokens), 0)", weight="coalesce(sum(weight), 0)")
+    target = F.least(F.col("own.weight") * _tokens_per_weight(values, token_share), "own.tokens")
     return attach(cells.frame, value, values, "own").withColumn(name, target).drop("own")
 
 
+def _tokens_per_weight(values: Materialized, token_share: float) -> float:
+    """What a unit of weight gets once the values that run out have left their rest to the others.
+
+    So every dimension's targets add up to the same budget, without which raking could not meet them all.
+    """
+    budget = token_share * values.measures["tokens"]
+    level = budget / (values.measures["weight"] or 1)
+    while True:
+        used_up = F.col("weight") * level >= F.col("tokens")
+        taken, weight = values.frame.agg(F.sum(F.when(used_up, F.col("tokens"))), F.sum(F.when(~used_up, F.col("weight")))).first()
+        if not taken or not weight or (budget - taken) / weight <= level * (1 + 1e-12):
+            return level
+        level = (budget - taken) / weight
+
+
 def _rake(cells: Materialized, marginal: Marginal, target: Column) -> DataFrame:
     """Scale the rates of each value's cells towards its target. A cell at rate 1 or more has nothing to add."""
     rate, tokens = F.col("rate"), F.col("tokens")
     summed = _with_sums(
         cells,
-        F.col("cell")[marginal.column],
+        F.col("cell")[marginal.name],
         drawn=tokens * F.least(rate, F.lit(1.0)),
         growing=F.when(rate < 1, tokens * rate).otherwise(0.0),
     )
