@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.llm.decontamination import find_contamination
+from funnelcast.llm.extraction import extract_main_text
 from funnelcast.llm.jaccard import JaccardJoin, near_duplicate_groups
 from funnelcast.llm.line_dedup import drop_repeated_lines
-from funnelcast.llm.mixing import mix, topic_of
+from funnelcast.llm.mixing import mix
 from funnelcast.llm.quality import judge_quality
 from funnelcast.llm.secret_scan import BASE_RULES, Ledger, scan_history
 from funnelcast.llm.tables import read_corpus_table
 from funnelcast.llm.text import or_empty
+from funnelcast.llm.toxicity import score_toxicity, train_toxicity
 from funnelcast.plans.storage import new_folder
 
 
@@ -69,8 +71,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixture_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability and draw for half of the tokens, with flatter shares of sources and languages."""
-    documents = read_corpus_table(spark, sf_dir, "documents").withColumn("topic", topic_of("text"))
-    return mix(documents).select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    return mix(read_corpus_table(spark, sf_dir, "documents"))
 
 
 def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,3 +83,16 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses to documents with smaller ids, and a digest of the text that is left."""
     cut = drop_repeated_lines(read_corpus_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts, comments and markup around it."""
+    return extract_main_text(read_corpus_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity by a model that has not seen the labels of the ``held_out`` quarter."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train_toxicity(documents, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
