@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from funnelcast.llm.decontamination import drop_contaminated
 from funnelcast.llm.jaccard import drop_near_duplicates
 from funnelcast.llm.line_dedup import drop_repeated_lines
-from funnelcast.llm.mixing import sample_mixture, topic_of
+from funnelcast.llm.mixing import sample_mixture
 from funnelcast.llm.quality import keep_good
 from funnelcast.llm.tables import read_corpus_table
 from funnelcast.plans.storage import new_folder
@@ -47,7 +47,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, raked to the target shares of sources, languages and topics. Empty texts go."""
-    return sample_mixture(docs, topic=topic_of("text"))
+    return sample_mixture(docs)
 
 
 # Every stage returns the columns that it gets, whatever their names, and no rows for none. Its operator says what
