@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.llm.frames import attach, document_key, join_side, keyed_texts, spare_name, stored, without
+from funnelcast.llm.frames import attach, document_key, join_side, keyed_texts, likely_among, spare_name, stored, without
 from funnelcast.llm.text import ascii_lower, count_matches, matches, or_empty, positions
 from funnelcast.plans.storage import Materialized, materialize
 
@@ -87,7 +87,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     }
     items = _items(benchmark, window_words)
     windows = _item_windows(items.frame)
-    overlaps = materialize(_summarise(stored(_occurrences(documents, items, windows, window_words)), windows))
+    overlaps = stored(_summarise(stored(_occurrences(documents, items, windows, window_words)), windows))
     return attach(counted, document_key(), overlaps, name).withColumns(results).drop(name)
 
 
@@ -95,7 +95,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
     """The rows, unchanged, that ``find_contamination`` finds clean. Its rules for odd input hold here too."""
     items = _items(benchmark, window_words)
     occurrences = _occurrences(documents, items, _item_windows(items.frame), window_words)
-    return without(documents, document_key(), materialize(occurrences.select("document").distinct()))
+    return without(documents, document_key(), stored(occurrences.select("document").distinct()))
 
 
 def _words() -> Column:
@@ -149,7 +149,7 @@ def _occurrences(documents: DataFrame, items: Materialized, windows: Materialize
         for scheme, lengths in _schemes(list(items.measures["lengths"]), window_words).items()
     )
     places = F.collect_set(F.struct("start", "length")).alias("places")
-    suspects = materialize(reduce(DataFrame.unionByName, hits).groupBy("document").agg(places))
+    suspects = stored(reduce(DataFrame.unionByName, hits).groupBy("document").agg(places))
     extended = F.transform(
         F.filter("places", lambda place: place["start"] + place["length"] <= F.size("words")),
         lambda place: F.struct(
@@ -158,7 +158,8 @@ def _occurrences(documents: DataFrame, items: Materialized, windows: Materialize
             _passage(place["start"], place["length"]).alias("passage"),
         ),
     )
-    candidates = texts.join(join_side(suspects), "document").select("document", "places", _words())
+    candidates = likely_among(texts, F.col("document"), suspects).join(join_side(suspects), "document")
+    candidates = candidates.select("document", "places", _words())
     passages = join_side(windows.view(windows.frame.select("passage")))
     return candidates.select("document", F.inline(extended)).join(passages, "passage", "left_semi")
 

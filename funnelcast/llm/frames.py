@@ -2,6 +2,9 @@
 
 An operator works on a narrow table of its own, keyed by ``document_key``, and adds its results to the caller's rows
 at the very end. So wide rows move at most once, and no input column can clash with a working column.
+
+Tables that grow with the corpus are ``stored`` and always joined by a shuffle, so a small run has the plan of a large
+one. Side tables such as benchmarks and thresholds are ``Materialized``, and broadcast if they were measured small.
 """
 
 from __future__ import annotations
@@ -12,11 +15,24 @@ from pyspark.sql import functions as F
 from funnelcast.llm.text import or_empty
 from funnelcast.plans.storage import Materialized, shared_folder
 
+# Has Spark free a query's shuffle files when it ends, and not at some later garbage collection.
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A key filter has at most 2^19 words of 64 bits, however many keys there are.
+FILTER_WORD_BITS = 19
+
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The rows checkpointed in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """The rows checkpointed in the shared folder, where they outlive any executor and the shuffles that made them."""
+    spark = rows.sparkSession
+    shared_folder(spark)
+    usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        last_use = rows.select("*")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
+    return last_use.checkpoint()
 
 
 def document_key() -> Column:
@@ -38,27 +54,51 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def join_side(table: Materialized) -> DataFrame:
+def join_side(table: DataFrame | Materialized) -> DataFrame:
     """The table as the right side of a join: broadcast if it was measured small, and shuffled otherwise.
 
-    Being stored, it reaches a shuffle join through a plain exchange, so adaptive execution can split hot keys.
+    A stored table reaches a shuffle join through a plain exchange, so adaptive execution can split hot keys.
     """
+    if isinstance(table, DataFrame):
+        return table.hint("merge")
     return F.broadcast(table.frame) if table.small else table.frame.hint("merge")
 
 
-def attach(rows: DataFrame, key: Column, table: Materialized, name: str) -> DataFrame:
+def attach(rows: DataFrame, key: Column, table: DataFrame | Materialized, name: str) -> DataFrame:
     """Add as struct ``name`` the row of ``table`` whose first column, which must be unique, equals ``key``.
 
     The struct is null where there is no such row. Null keys match each other.
     """
-    own_key = spare_name(rows, f"{name}_key")
-    packed = join_side(table.view(table.frame.select(F.struct("*").alias(name))))
-    agree = F.col(own_key).eqNullSafe(F.col(name)[table.frame.columns[0]])
-    return rows.withColumn(own_key, key).join(packed, agree, "left").drop(own_key)
+    own_key, side = spare_name(rows, f"{name}_key"), join_side(table)
+    agree = F.col(own_key).eqNullSafe(F.col(name)[side.columns[0]])
+    return rows.withColumn(own_key, key).join(side.select(F.struct("*").alias(name)), agree, "left").drop(own_key)
+
+
+def likely_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """All rows whose ``key`` is in the first column of ``keys``, and some others. It spares the rest a shuffle.
+
+    The keys are broadcast as a Bloom filter of fixed size. With very many of them it lets every row through.
+    """
+    return rows.join(*_key_filter(rows, key, keys), "left_semi")
+
+
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the stored column ``unwanted``. Only those ``likely_among`` it are shuffled."""
+    name, key_filter = spare_name(rows, "unwanted"), _key_filter(rows, key, unwanted)
+    doubtful = rows.join(*key_filter, "left_semi")
+    cleared = doubtful.join(join_side(unwanted.toDF(name)), key.eqNullSafe(F.col(name)), "left_anti")
+    return rows.join(*key_filter, "left_anti").union(cleared)
+
+
+def _key_filter(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter's words as a table to broadcast, and the condition under which a row's key passes it."""
+
+    def word(value: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 64 - FILTER_WORD_BITS)
 
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(value).bitwiseAND(63).cast("int"))
 
-def without(rows: DataFrame, key: Column, unwanted: Materialized) -> DataFrame:
-    """The rows whose ``key`` is not in the first column of ``unwanted``."""
-    name = spare_name(rows, "unwanted")
-    keys = unwanted.view(unwanted.frame.select(unwanted.frame[0].alias(name)))
-    return rows.join(join_side(keys), key.eqNullSafe(F.col(name)), "left_anti")
+    number, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+    words = keys.groupBy(word(keys[0]).alias(number)).agg(F.bit_or(bit(keys[0])).alias(bits))
+    return F.broadcast(words), (word(key) == F.col(number)) & (bit(key).bitwiseAND(F.col(bits)) != 0)

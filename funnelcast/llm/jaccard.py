@@ -27,9 +27,9 @@ from xxhash import xxh3_64_intdigest
 from funnelcast.llm.batches import MIXER, map_texts
 from funnelcast.llm.components import connected_components
 from funnelcast.llm.divide_skip import merge_classes
-from funnelcast.llm.frames import attach, document_key, join_side, stored, without
+from funnelcast.llm.frames import attach, document_key, join_side, likely_among, stored, without
 from funnelcast.llm.text import positions
-from funnelcast.plans.storage import Materialized, materialize
+from funnelcast.plans.storage import Materialized
 
 # The screen reads enough shingles to clear a document if this share of them is its own.
 CLEARED_SHARE = 0.6
@@ -92,20 +92,22 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     """
     later = _components(documents, stored(_sampled_shingles(documents, join)), join).frame.select("member")
     repeated = stored(documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
-    single = without(documents, F.col("doc_id"), materialize(later.union(repeated)))
-    staying = materialize(repeated.subtract(later))
-    if not staying.rows:
+    single = without(documents, F.col("doc_id"), later.union(repeated))
+    if repeated.isEmpty():
         return single
-    rows = documents.select("doc_id", document_key().alias("document"), F.struct("*").alias("row"))
+    staying = stored(repeated.subtract(later))
+    rows = likely_among(documents, F.col("doc_id"), staying)
+    rows = rows.select("doc_id", document_key().alias("document"), F.struct("*").alias("row"))
     one_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
     return single.union(rows.join(join_side(staying), "doc_id").groupBy("document").agg(one_row).select("row.*"))
 
 
 def _components(documents: DataFrame, samples: DataFrame, join: JaccardJoin) -> Materialized:
     """Each ``member`` id that is linked to a smaller one, with the ``root`` of its group."""
-    suspects = documents.select("doc_id", "text").join(join_side(_screen(samples, join)), "doc_id", "left_semi")
+    suspects = stored(_screen(samples, join))
+    texts = likely_among(documents.select("doc_id", "text"), F.col("doc_id"), suspects).join(join_side(suspects), "doc_id")
     sets = map_texts(
-        suspects, lambda run: [[shingle_set(text, join.shingle_words) for text in run]], "shingles ARRAY<BIGINT>"
+        texts, lambda run: [[shingle_set(text, join.shingle_words) for text in run]], "shingles ARRAY<BIGINT>"
     )
     sets = stored(sets.withColumn("digest", F.struct(F.xxhash64("shingles"), F.xxhash64(F.reverse("shingles")))))
     distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("label"), F.first("shingles").alias("shingles"))
@@ -113,9 +115,10 @@ def _components(documents: DataFrame, samples: DataFrame, join: JaccardJoin) ->
     copies = sets.select("digest", "doc_id").join(nodes.select("digest", "label").hint("merge"), "digest")
 
     prefixes = stored(_prefixes(nodes, join))
-    contents = nodes.drop("digest").hint("merge")
-    homes = stored(_search(_home_cells(prefixes, join).join(contents, "node"), join))
-    visits = _search(_visit_cells(prefixes, homes, join).join(contents.drop("label"), "node"), join)
+    homes = stored(_search(_home_cells(prefixes, join).join(join_side(nodes.drop("digest")), "node"), join))
+    visiting = stored(_visit_cells(prefixes, homes, join))
+    involved = likely_among(nodes.select("node", "shingles"), F.col("node"), visiting.select("node"))
+    visits = _search(visiting.join(join_side(involved), "node"), join)
     links = homes.select("label", "merged").union(visits.select("label", "merged"))
     return connected_components(links.union(copies.select("doc_id", "label")))
 
@@ -132,7 +135,7 @@ def _sampled_shingles(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     return map_texts(documents.select("doc_id", "text"), sample, "n_shingles BIGINT, sample ARRAY<BIGINT>")
 
 
-def _screen(samples: DataFrame, join: JaccardJoin) -> Materialized:
+def _screen(samples: DataFrame, join: JaccardJoin) -> DataFrame:
     """The ids that may have a link.
 
     A sampled shingle is seen wherever it occurs, so one that is seen once certainly adds to no overlap. A document
@@ -145,7 +148,7 @@ def _screen(samples: DataFrame, join: JaccardJoin) -> Materialized:
     totals = own.unionByName(named.selectExpr("doc_id", "n_shingles AS size", "1 AS texts", "0 AS own"))
     totals = totals.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("size", "texts", "own")))
     possible = join.ratio.denominator * (F.col("size") - F.col("own")) >= join.ratio.numerator * F.col("size")
-    return materialize(totals.where(possible | (F.col("texts") > 1)).select("doc_id"))
+    return totals.where(possible | (F.col("texts") > 1)).select("doc_id")
 
 
 def _prefixes(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -156,7 +159,7 @@ def _prefixes(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """
     above, below = join.ratio.numerator, join.ratio.denominator
     postings = nodes.select("node", F.explode("shingles").alias("shingle"))
-    shared = materialize(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    shared = stored(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
     node = Window.partitionBy("node")
     ranked = postings.join(join_side(shared), "shingle", "left").fillna({"holders": 1}).withColumns(
         {
@@ -181,12 +184,12 @@ def _salt(salts: str) -> Column:
 
 def _home_cells(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every node in one cell of its anchor's block, and every anchor in all cells of that block."""
-    typical = materialize(prefixes.groupBy("shingle").agg(F.min(F.struct("oddity", "node")).alias("typical")))
+    typical = stored(prefixes.groupBy("shingle").agg(F.min(F.struct("oddity", "node")).alias("typical")))
     anchored = stored(
         prefixes.join(join_side(typical), "shingle").groupBy("node", "size").agg(F.min("typical")["node"].alias("anchor"))
     )
     leads = F.col("node") == F.col("anchor")
-    blocks = materialize(anchored.groupBy("anchor").agg(_cells_needed(join).alias("salts"), F.max(leads).alias("own")))
+    blocks = stored(anchored.groupBy("anchor").agg(_cells_needed(join).alias("salts"), F.max(leads).alias("own")))
     members = anchored.join(join_side(blocks), "anchor").withColumns({"salt": _salt("salts"), "at_home": F.lit(True)})
     anchors = blocks.frame.withColumn("node", F.col("anchor")).withColumn("salt", F.explode(positions(F.col("salts"))))
     anchors = anchors.where(~F.col("own") | (F.col("salt") != _salt("salts")))
@@ -213,7 +216,7 @@ def _visit_cells(prefixes: DataFrame, homes: DataFrame, join: JaccardJoin) -> Da
     team = (2 * F.col("anchor") + stray.cast("int")).alias("team")
     members = homes.where("at_home").select("node", "size", team, F.col("merged").alias("label"))
     entries = stored(prefixes.drop("oddity").join(members.select("node", "team").hint("merge"), "node"))
-    offers = materialize(
+    offers = stored(
         entries.where("reach >= size")
         .groupBy("shingle", F.col("team").alias("host"))
         .agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
@@ -227,7 +230,7 @@ def _visit_cells(prefixes: DataFrame, homes: DataFrame, join: JaccardJoin) -> Da
     )
     shards = members.groupBy("team").agg(_cells_needed(join).alias("shards"))
     shifts = routes.groupBy("team").agg(_cells_needed(join).alias("shifts"))
-    grids = join_side(materialize(shards.join(shifts.hint("merge"), "team")))
+    grids = join_side(stored(shards.join(shifts.hint("merge"), "team")))
     hosts = members.join(grids, "team").withColumns({"shard": _salt("shards"), "indexed": F.lit(True)})
     guests = routes.join(grids, "team").withColumns({"shift": _salt("shifts"), "indexed": F.lit(False)})
     hosts = hosts.withColumn("shift", F.explode(positions(F.col("shifts"))))

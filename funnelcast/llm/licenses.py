@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm.frames import attach, join_side, spare_name, stored
 from funnelcast.llm.text import ascii_lower, lines_of, matches, or_empty, positions
-from funnelcast.plans.storage import Materialized, materialize
+from funnelcast.plans.storage import materialize
 
 MIN_SIMILARITY = 0.45
 
@@ -46,7 +46,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
 
     digest = F.sha2(F.to_json(passages), 256)
     contents = listing.where(F.size(passages) > 0).select(digest.alias("content"), F.explode(passages).alias("text"))
-    best = materialize(best_templates(contents.distinct(), templates).where(F.col("similarity") >= min_similarity))
+    best = stored(best_templates(contents.distinct(), templates).where(F.col("similarity") >= min_similarity))
     # Most files have no notice, and stay out of a join in which they would all share one key.
     silent = listing.where(F.size(passages) == 0)
     matched = attach(listing.where(F.size(passages) > 0), digest, best, own).unionByName(silent, True).drop(passages)
@@ -130,7 +130,7 @@ def _directory() -> Column:
     return matches("path", "([^/]++)/", 1)
 
 
-def _nearest_licenses(directories: DataFrame, license_files: DataFrame) -> Materialized:
+def _nearest_licenses(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each ``directory``, the ``nearest`` one at or above it that has licence files, with what they say."""
     names = F.array_join(F.sort_array(F.collect_set(F.coalesce("own.license", F.lit(UNKNOWN)))), " AND ")
     declaring = license_files.groupBy(F.col("directory").alias("ancestor")).agg(
@@ -138,9 +138,9 @@ def _nearest_licenses(directories: DataFrame, license_files: DataFrame) -> Mater
     )
     ancestors = F.transform(positions(F.size("directory") + 1), lambda depth: F.slice("directory", 1, depth))
     found = F.struct(F.col("ancestor").alias("directory"), "license", "similarity")
-    return materialize(
+    return stored(
         directories.select("directory", F.explode(ancestors).alias("ancestor"))
-        .join(join_side(materialize(declaring)), "ancestor")
+        .join(join_side(stored(declaring)), "ancestor")
         .groupBy("directory")
         .agg(F.max_by(found, F.size("ancestor")).alias("nearest"))
     )

@@ -117,7 +117,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 def keep_good(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, unchanged, that ``judge_quality`` keeps. Its rules for odd input hold here too."""
     rejected = judge_quality(documents, rules).where("NOT kept").select(F.struct("document", "lang", "source"))
-    return without(documents, F.struct(document_key().alias("document"), "lang", "source"), materialize(rejected))
+    return without(documents, F.struct(document_key().alias("document"), "lang", "source"), stored(rejected))
 
 
 def measure(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

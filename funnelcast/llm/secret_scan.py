@@ -15,9 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelcast.llm.frames import attach, join_side, spare_name, stored
+from funnelcast.llm.frames import attach, join_side, likely_among, spare_name, stored
 from funnelcast.llm.text import matches, or_empty
-from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.sources.files import matching_paths, write_document
 
 
@@ -102,15 +101,16 @@ def scan_history(versions: DataFrame, ledger: Ledger, rules: Sequence[Rule] = RU
         raise ValueError("Give at least one rule, and no rule twice.")
     addressed = versions.withColumn("blob_id", F.unhex(F.sha2(or_empty("text"), 256)))
     paths = stored(addressed.drop("text"))
-    pending = materialize(_unseen_pairs(paths, ledger, rules), pairs="coalesce(sum(size(rule_versions)), 0)")
-    if pending.rows:
+    pending = stored(_unseen_pairs(paths, ledger, rules))
+    pairs = pending.select(F.sum(F.size("rule_versions"))).first()[0] or 0
+    if pairs:
         blobs = _pending_blobs(addressed.select("blob_id", or_empty("text").alias("text")), pending)
         ledger.add(_scan(blobs, rules), rules)
 
     found = spare_name(paths, "found")
-    joined = attach(paths, F.col("blob_id"), materialize(_findings_by_blob(ledger, rules)), found)
+    joined = attach(paths, F.col("blob_id"), stored(_findings_by_blob(ledger, rules)), found)
     results = {"blob_id": F.lower(F.hex("blob_id")), "findings": F.coalesce(F.col(found)["findings"], F.array())}
-    return SecretScan(joined.withColumns(results).drop(found), pending.measures["pairs"])
+    return SecretScan(joined.withColumns(results).drop(found), pairs)
 
 
 def _unseen_pairs(paths: DataFrame, ledger: Ledger, rules: Sequence[Rule]) -> DataFrame:
@@ -121,11 +121,10 @@ def _unseen_pairs(paths: DataFrame, ledger: Ledger, rules: Sequence[Rule]) -> Da
     return blobs.select("blob_id", missing.alias("rule_versions")).where(F.size("rule_versions") > 0)
 
 
-def _pending_blobs(texts: DataFrame, pending: Materialized) -> DataFrame:
+def _pending_blobs(texts: DataFrame, pending: DataFrame) -> DataFrame:
     """One text for each pending blob. Copies merge before the shuffle, and a small update moves only its own texts."""
-    if pending.small:
-        return texts.join(join_side(pending), "blob_id").dropDuplicates(["blob_id"])
-    return texts.dropDuplicates(["blob_id"]).join(join_side(pending), "blob_id")
+    distinct = likely_among(texts, F.col("blob_id"), pending).dropDuplicates(["blob_id"])
+    return distinct.join(join_side(pending), "blob_id")
 
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
