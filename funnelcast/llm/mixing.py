@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.llm.frames import attach, document_key, spare_name
+from funnelcast.llm.frames import attach, document_key, spare_name, stored
 from funnelcast.llm.text import SPACED_WORD, count_matches
 from funnelcast.plans.storage import Materialized, materialize
 
