@@ -143,7 +143,7 @@ def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word's number and the bucket of one of its subwords. All words are hashed in one array."""
     characters = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
     owners = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64) + 2)
-    hashes, whole = characters * MIXER, np.zeros(len(words), np.uint64)
+    hashes, whole = characters * MIXER, np.full(len(words), MIXER)
     found = [(np.arange(len(words)), whole)]
     for size in range(2, GRAM_SIZES.stop):
         hashes = (hashes[:-1] ^ hashes[:-1] >> np.uint64(32) ^ characters[size - 1 :]) * MIXER
