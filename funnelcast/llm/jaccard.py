@@ -191,7 +191,7 @@ def _home_cells(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
     leads = F.col("node") == F.col("anchor")
     blocks = stored(anchored.groupBy("anchor").agg(_cells_needed(join).alias("salts"), F.max(leads).alias("own")))
     members = anchored.join(join_side(blocks), "anchor").withColumns({"salt": _salt("salts"), "at_home": F.lit(True)})
-    anchors = blocks.frame.withColumn("node", F.col("anchor")).withColumn("salt", F.explode(positions(F.col("salts"))))
+    anchors = blocks.withColumn("node", F.col("anchor")).withColumn("salt", F.explode(positions(F.col("salts"))))
     anchors = anchors.where(~F.col("own") | (F.col("salt") != _salt("salts")))
     return members.unionByName(anchors, allowMissingColumns=True).select(
         F.array("anchor", "salt").alias("cell"),
