@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm.frames import attach, document_key, join_side, keyed_texts, spare_name, stored
 from funnelcast.llm.text import WHITE_SPACE, ascii_lower, lines_of, positions
-from funnelcast.plans.storage import materialize
 
 
 def drop_repeated_lines(
@@ -24,7 +23,7 @@ def drop_repeated_lines(
     first, but loses repeated lines like any other. Texts of any length are read whole, an empty table gives an
     empty result, and input columns named like the added ones are replaced.
     """
-    dropped = materialize(_dropped_positions(documents, min_documents, min_chars, keep_first))
+    dropped = stored(_dropped_positions(documents, min_documents, min_chars, keep_first))
     found, lines = spare_name(documents, "dropped"), spare_name(documents, "lines")
     rows = attach(documents, document_key(), dropped, found).withColumn(lines, lines_of("text"))
     gone = F.col(found)["positions"]
@@ -47,7 +46,7 @@ def _dropped_positions(documents: DataFrame, min_documents: int, min_chars: int,
         .select("document", "position", F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash"))
     )
     # A distinct count shuffles by line and document first, which scatters a line that most documents hold.
-    repeated = materialize(
+    repeated = stored(
         lines.groupBy("line_hash")
         .agg(F.count_distinct("document.doc_id").alias("holders"), F.min("document.doc_id").alias("first_holder"))
         .where(F.col("holders") >= min_documents)
