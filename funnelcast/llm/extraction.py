@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,9 +25,15 @@ KERNEL = np.exp(-0.5 * np.arange(-RADIUS, RADIUS + 1) ** 2.0)
 # The weight of lines outside the element that the page's markup or headline points to.
 OUTSIDE_LANDMARK, OUTSIDE_HEADLINE = 0.0, 0.1
 
+# An element with less than this share of the content among its siblings is just one part of a text.
+DOMINANT_SHARE = 2 / 3
+
+PAGE_LEVEL = ("", "html", "body")
+
 # Headings that open readers' comments or further links, which last to the end of their element.
 TRAILING_HEADING = re.compile(
-    r"(\d+ )?(reader )?(comments?|responses|replies)( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)",
+    r"(\d+ )?(reader )?(comments?|responses|replies)( \(\d+\))?:?"
+    r"|leave a (comment|reply)|related (articles|posts|stories)",
     re.IGNORECASE,
 )
 
@@ -36,7 +43,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and readers' comments go. Character
     references are decoded, white space inside a block becomes one space, and blocks are joined by one space in page
-    order. Of two regions with equally much text, the first is the article.
+    order. Of two separate regions with equally much text, the first is the article.
 
     A null or empty page, or one without an article, gives empty text. The other columns play no part, so they may
     be null or repeated. Pages of any length are read whole and nothing is shuffled. An empty table gives an empty
@@ -63,7 +70,7 @@ def main_text(html: bytes) -> str:
     ratios = weighted / np.array([max(line.tags, 1) for line in lines])
     smoothed = np.convolve(ratios, KERNEL / KERNEL.sum())[RADIUS:-RADIUS] * (ratios > 0)
     content = smoothed >= two_means_threshold(smoothed)
-    kept = _grow_region(lines, weighted * content, chars) & readable
+    kept = _grow_region(lines, weighted * content) & readable & ~_in_menus(lines, chars)
 
     first = int(kept.argmax())
     above = [number for number in headlines if number < first and chars[number]]
@@ -83,7 +90,7 @@ def two_means_threshold(values: np.ndarray) -> float:
 def _readable(lines: list[Line], chars: np.ndarray, headlines: list[int], landmarks: list[Element]) -> np.ndarray:
     """Which lines are not furniture. A marked element that wraps ``main``, or a headline and most text, is none."""
     wrappers = {element for landmark in landmarks if landmark.tag == "main" for element in landmark.lineage()}
-    before = np.concatenate([[0], np.cumsum(chars)])
+    before = _running_total(chars)
     for number in headlines[:1] + headlines[-1:]:
         around = lines[number].block.lineage()
         wrappers.update(element for element in around if before[element.end] - before[element.first] > before[-1] / 2)
@@ -92,7 +99,7 @@ def _readable(lines: list[Line], chars: np.ndarray, headlines: list[int], landma
         furniture = line.block.furniture
         if line.block.tag == "h1" and furniture and furniture.header:
             # The header of the whole page names the site; one further in names the article.
-            readable[number] |= furniture.parent.container.tag not in ("", "html", "body")
+            readable[number] |= furniture.parent.container.tag not in PAGE_LEVEL
         elif line.block.tag in HEADINGS and line.block.tag != "h1" and TRAILING_HEADING.fullmatch(line.text):
             readable[number : line.block.container.end] = False
     return readable
@@ -100,7 +107,7 @@ def _readable(lines: list[Line], chars: np.ndarray, headlines: list[int], landma
 
 def _prior(lines: list[Line], chars: np.ndarray, headlines: list[int], landmarks: list[Element]) -> np.ndarray:
     """Each line's weight: full in the element with the headline and text below it, or in a sole article or main."""
-    before, prior = np.concatenate([[0], np.cumsum(chars)]), np.ones(len(lines))
+    before, prior = _running_total(chars), np.ones(len(lines))
 
     def text_in(element: Element) -> float:
         return before[element.end] - before[element.first]
@@ -112,10 +119,12 @@ def _prior(lines: list[Line], chars: np.ndarray, headlines: list[int], landmarks
     titled = [number for number in headlines if chars[number]]
     for tag in ("article", "main"):
         filled = [element for element in landmarks if element.tag == tag and text_in(element)]
-        if len(filled) == 1 and (
-            tag == "main" or any(filled[0].first <= number < filled[0].end for number in titled) or 5 * text_in(filled[0]) > before[-1]
-        ):
-            prefer(filled[0], OUTSIDE_LANDMARK)
+        if len(filled) != 1:
+            continue
+        (sole,) = filled
+        # A short article without the headline may be a teaser.
+        if tag == "main" or any(sole.first <= number < sole.end for number in titled) or 5 * text_in(sole) > before[-1]:
+            prefer(sole, OUTSIDE_LANDMARK)
             break
     for number in titled[-1:]:
         around = (element for element in lines[number].block.lineage() if text_in(element) > 3 * chars[number])
@@ -124,32 +133,46 @@ def _prior(lines: list[Line], chars: np.ndarray, headlines: list[int], landmarks
     return prior
 
 
-def _grow_region(lines: list[Line], content_chars: np.ndarray, chars: np.ndarray) -> np.ndarray:
-    """The lines of the element with most content: of its article, or of it and its like siblings and their headings.
-
-    Groups of lines inside that consist mostly of links are menus, and stay out.
-    """
+def _grow_region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
+    """The lines of the element with most content, or of the article around it, or of it and its fellow parts."""
     content: Counter[Element] = Counter()
-    for number in np.flatnonzero(content_chars):
-        content[lines[number].block.container] += content_chars[number]
+    for line, chars in zip(lines, content_chars.tolist()):
+        content[line.block.container] += chars
     best = max(content, key=content.get)
-    root = next((element for element in best.lineage() if element.tag == "article"), best)
+    article = next((element for element in best.lineage() if element.tag == "article"), None)
+    parts = [article] if article else _fellow_parts(best, content)
     kept = np.zeros(len(lines), bool)
-    kept[root.lines] = True
-    if root.tag in ("div", "section"):
-        containers = {line.block.container for line in lines}
-        siblings = [one for one in containers if (one.parent, one.tag, one.classes) == (root.parent, root.tag, root.classes)]
-        # Plain divs lay out whole pages, so they are parts of one text only where each is a paragraph.
-        if len(siblings) > 1 and (root.classes or root.tag == "section" or root.parent.tag != "body" and root.end - root.first == 1):
-            for sibling in siblings:
-                kept[sibling.lines] = True
-            kept |= [line.block.container is root.parent.container and line.block.container.tag != "body" for line in lines]
-
-    own = np.concatenate([[0], np.cumsum(chars)])
-    linked = np.concatenate([[0], np.cumsum([line.link_chars for line in lines])])
-    for number in np.flatnonzero(kept & (np.diff(linked) > chars)):
+    for part in parts:
+        kept[part.lines] = True
+    if len(parts) > 1 and best.parent.container.tag not in PAGE_LEVEL:
+        kept |= [line.block.container is best.parent.container for line in lines]
+    return kept
+
+
+def _fellow_parts(best: Element, content: Counter[Element]) -> list[Element]:
+    """The siblings over which a text is spread: those marked up alike, or all with content if none stands out."""
+    if best.tag not in ("div", "section"):
+        return [best]
+    siblings = [element for element in content if (element.parent, element.tag) == (best.parent, best.tag)]
+    if content[best] < DOMINANT_SHARE * sum(map(content.get, siblings)):
+        filled = [place for place, element in enumerate(siblings) if content[element]]
+        return siblings[filled[0] : filled[-1] + 1]
+    alike = [element for element in siblings if element.classes == best.classes]
+    return alike if best.classes or best.tag == "section" else [best]
+
+
+def _in_menus(lines: list[Line], chars: np.ndarray) -> np.ndarray:
+    """Which lines are mostly links, and lie in a list or an element that is so too."""
+    own, linked = _running_total(chars), _running_total([line.link_chars for line in lines])
+    menus = np.zeros(len(lines), bool)
+    for number in np.flatnonzero(np.diff(linked) > chars):
         block = lines[number].block
         group = block.parent if block.tag == "li" else block.container
-        if block.tag not in HEADINGS and group is not root:
-            kept[number] = linked[group.end] - linked[group.first] <= 2 * (own[group.end] - own[group.first])
-    return kept
+        mostly_links = linked[group.end] - linked[group.first] > 2 * (own[group.end] - own[group.first])
+        menus[number] = mostly_links and block.tag not in HEADINGS
+    return menus
+
+
+def _running_total(amounts: Sequence[float]) -> np.ndarray:
+    """The sum of the amounts before each line, and after the last."""
+    return np.concatenate([[0], np.cumsum(amounts)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +19,9 @@ BLOCKS = CONTAINERS.union(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not text to read, and those whose end tag may be left out before another of their kind.
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 
 # Tags, and words in class, id or role, by which pages mark what surrounds an article.
@@ -27,13 +30,14 @@ FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist "
     "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr masthead "
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply respond share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
+    "reply respond share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar "
+    "widget".split()
 )
 # A header is furniture too, but may hold the headline.
 HEADER_WORDS = frozenset(("head", "header"))
 # Class names that start like this tell a state or a category, as in has-sidebar.
 QUALIFIERS = frozenset("category has no tag with without".split())
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -115,7 +119,9 @@ class LineParser(HTMLParser):
         )
         self._open[tag] += 1
         words = _name_words(attributes) if attrs and tag not in ("html", "body", "main") else frozenset()
-        marked = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+        # By the HTML standard, an article inside another is a comment on it.
+        is_comment = tag == "article" and self._open[tag] > 1
+        marked = tag in FURNITURE_TAGS or is_comment or not FURNITURE_WORDS.isdisjoint(words)
         if tag in BLOCKS:
             self._blocks.append(element)
             element.header = not marked and (tag == "header" or not HEADER_WORDS.isdisjoint(words))
@@ -175,5 +181,5 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    parts = ([part.lower() for part in NAME_PART.findall(name)] for name in names)
+    parts = ([part.lower().rstrip(string.digits) for part in NAME_PART.findall(name)] for name in names)
     return {word for words in parts if QUALIFIERS.isdisjoint(words) for word in words}
