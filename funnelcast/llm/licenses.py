@@ -44,7 +44,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     whole = F.when(is_license_file, F.array(or_empty("text"))).otherwise(F.array())
     listing = stored(_with_notices(files, passages).withColumn(passages, F.concat(passages, whole)).drop("text"))
 
-    digest = F.sha2(F.to_json(passages), 256)
+    digest = F.unhex(F.sha2(F.to_json(passages), 256))
     contents = listing.where(F.size(passages) > 0).select(digest.alias("content"), F.explode(passages).alias("text"))
     best = stored(best_templates(contents.distinct(), templates).where(F.col("similarity") >= min_similarity))
     # Most files have no notice, and stay out of a join in which they would all share one key.
@@ -71,7 +71,7 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     the rarest. Vectors are rows of (term, weight), and only those that share a term meet in the join.
     """
     known = materialize(templates.select("license", "text").dropna().distinct())
-    counted = _term_weights(known.frame.select(F.struct("license", F.md5("text")).alias("template"), "text"), "template")
+    counted = _term_weights(known.frame.select(_text_key("license").alias("template"), "text"), "template")
 
     def inverse_frequency(holders: Column) -> Column:
         return 1 + F.log((1 + known.rows) / (1 + holders))
@@ -81,13 +81,15 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     def unit_vectors(terms: DataFrame, owner: str) -> DataFrame:
         weight = F.col("weight") * F.coalesce("idf", inverse_frequency(F.lit(1)))
         length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(owner)))
-        return terms.join(join_side(rarity), "term", "left").select(owner, "term", (weight / length).alias(f"in_{owner}"))
+        weighted = terms.join(join_side(rarity), "term", "left")
+        return weighted.select(owner, "term", (weight / length).alias(f"in_{owner}"))
 
     index = materialize(unit_vectors(counted, "template"))
-    terms = _term_weights(passages.select(F.struct("content", F.md5("text")).alias("passage"), "text"), "passage")
+    # Dealing out the passages once keeps all their terms, norms and products in place.
+    dealt = passages.select(_text_key("content").alias("passage"), "text").repartition("passage")
     cosine = F.round(F.sum(F.col("in_passage") * F.col("in_template")), 9)
     return (
-        unit_vectors(terms, "passage")
+        unit_vectors(_term_weights(dealt, "passage"), "passage")
         .join(join_side(index), "term")
         .groupBy("passage", "template")
         .agg((-cosine).alias("distance"))
@@ -101,11 +103,16 @@ def _with_notices(files: DataFrame, name: str) -> DataFrame:
     """Add each file's distinct notices: the stretches of lines from a first cue line to a last one."""
     lines, cues = spare_name(files, "lines"), spare_name(files, "cues")
 
-    def apart(step: int) -> Column:
-        neighbour = lambda index: F.get(cues, index + step)
-        return F.filter(cues, lambda line, index: F.coalesce(F.abs(neighbour(index) - line) > NOTICE_GAP + 1, F.lit(True)))
+    def outermost(step: int) -> Column:
+        """The cue lines with no other one close by, looking backwards or forwards."""
+        distances = F.transform(cues, lambda line, index: F.abs(F.get(cues, index + step) - line))
+        far = F.zip_with(cues, distances, lambda line, apart: F.when(apart <= NOTICE_GAP + 1, None).otherwise(line))
+        return F.array_compact(far)
 
-    notices = F.zip_with(apart(-1), apart(1), lambda first, last: F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"))
+    def stretch(first: Column, last: Column) -> Column:
+        return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+
+    notices = F.zip_with(outermost(-1), outermost(1), stretch)
     return (
         files.withColumn(lines, lines_of("text"))
         .withColumn(cues, F.filter(positions(F.size(lines)), lambda line: F.col(lines)[line].rlike(NOTICE_CUE)))
@@ -114,6 +121,10 @@ def _with_notices(files: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _text_key(owner: str) -> Column:
+    return F.struct(owner, F.xxhash64("text").alias("text_hash"))
+
+
 def _term_weights(texts: DataFrame, owner: str) -> DataFrame:
     words = F.col("words")
     pairs = F.transform(positions(F.size(words) - 1), lambda start: F.concat_ws(" ", words[start], words[start + 1]))
