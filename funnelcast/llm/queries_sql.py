@@ -3,7 +3,9 @@
 SECRET_COUNTS = r"""
 SELECT doc_id,
     len(list_filter(
-        regexp_extract_all(text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2),
+        regexp_extract_all(
+            text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2
+        ),
         lambda found: length(found) >= 12
     )) AS n_assign,
     len(list_filter(regexp_extract_all(text, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 18)) AS n_access,
@@ -21,22 +23,30 @@ def _lower(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
+def _passages(source: str, width: int) -> str:
+    """Each ``place`` among the ``words`` of each row, with the ``passage`` of up to ``width`` words from there."""
+    return f"""(
+        SELECT row_no, place, list(word) OVER (
+            PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+        ) AS passage
+        FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM {source})
+    )"""
+
+
 BENCHMARK_OVERLAP = rf"""
 WITH {NUMBERED_TEXTS},
 split AS (SELECT *, regexp_extract_all({_lower("text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM texts),
-items AS (
-    SELECT item_id, regexp_extract_all({_lower("text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words,
-        least(len(words), 10) AS width
+items AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, item_id,
+        regexp_extract_all({_lower("text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM benchmark
 ),
-windows AS (
-    SELECT item_id, width, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM items WHERE len(words) > 0
+windows AS MATERIALIZED (
+    SELECT item_id, passage, len(passage) AS width FROM items JOIN {_passages("items", 10)} USING (row_no)
+    WHERE len(passage) = 10 OR place = 1
 ),
 places AS (
-    SELECT row_no, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM split, (SELECT DISTINCT width FROM windows)
+    SELECT row_no, place, passage[:width] AS passage FROM {_passages("split", 10)}, (SELECT DISTINCT width FROM windows)
 ),
 hits AS (SELECT row_no, item_id, unnest(range(place, place + width)) AS word FROM places JOIN windows USING (passage)),
 totals AS (
@@ -55,12 +65,7 @@ split AS (
         list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM texts
 ),
-windows AS (
-    SELECT row_no, unnest(range(1, len(words) - 1)) AS place,
-        unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS passage
-    FROM split
-),
-repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1),
+repeated AS (SELECT * FROM {_passages("split", 3)} QUALIFY count(*) OVER (PARTITION BY row_no, passage) > 1),
 covered AS (
     SELECT row_no, count(DISTINCT word) AS n
     FROM (SELECT row_no, unnest(range(place, place + 3)) AS word FROM repeated) GROUP BY row_no
@@ -73,17 +78,17 @@ FROM split LEFT JOIN covered USING (row_no)
 
 JACCARD_GROUPS = rf"""
 WITH RECURSIVE {NUMBERED_TEXTS},
+split AS (SELECT row_no, regexp_extract_all({_lower("text")}, '[^\x20\x09-\x0D]+') AS words FROM texts),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT row_no, passage FROM {_passages("split", 4)} WHERE len(passage) = 4 OR place = 1
+),
 sets AS MATERIALIZED (
-    SELECT row_no, doc_id, regexp_extract_all({_lower("text")}, '[^\x20\x09-\x0D]+') AS words,
-        list_distinct([
-            array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0
-        ]) AS shingles
-    FROM texts
+    SELECT row_no, doc_id, count(passage) AS size FROM texts LEFT JOIN shingles USING (row_no) GROUP BY ALL
 ),
-postings AS (SELECT row_no, doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+postings AS (SELECT * FROM sets JOIN shingles USING (row_no)),
 links AS MATERIALIZED (
     SELECT one.doc_id AS one, other.doc_id AS other
-    FROM postings one JOIN postings other ON one.shingle = other.shingle AND one.doc_id != other.doc_id
+    FROM postings one JOIN postings other ON one.passage = other.passage AND one.doc_id != other.doc_id
     GROUP BY one.row_no, other.row_no, one.doc_id, other.doc_id, one.size, other.size
     HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))
 ),
@@ -91,7 +96,7 @@ reached AS (
     SELECT one AS doc_id, other FROM links
     UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
 )
-SELECT doc_id, len(shingles) AS n_shingles, least(doc_id, smallest) AS component_id
+SELECT doc_id, size AS n_shingles, least(doc_id, smallest) AS component_id
 FROM sets LEFT JOIN (SELECT doc_id, min(other) AS smallest FROM reached GROUP BY doc_id) USING (doc_id)
 """
 
