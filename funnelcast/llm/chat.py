@@ -146,7 +146,8 @@ def read_turns(formatted: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE)
     prefixes = _any_of(role.prefix for role in template.roles.values())
     suffixes = _any_of([*(role.suffix for role in template.roles.values()), closing])
     pattern = f"(?s)({prefixes}|{named})(.*?)(?:{suffixes})"
-    pieces = (matches(formatted, pattern, group).alias(name) for group, name in enumerate(("prefix", "name", "text"), 1))
+    groups = {"prefix": 1, "name": 2, "text": 3}
+    pieces = (matches(formatted, pattern, group).alias(name) for name, group in groups.items())
     role_of = _mapping({role.prefix: name for name, role in template.roles.items()})
     return F.transform(
         F.arrays_zip(*pieces),
@@ -165,7 +166,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
     and ``complete``. SHA-256 cannot be computed in pieces, so here the parts of a split conversation do meet.
     """
     turns = read_turns(F.col("text"), template)
-    learned = F.transform(F.filter("segments", lambda segment: segment["loss"]), lambda segment: unescape(segment["text"]))
+    learned = F.transform(F.filter("segments", lambda segment: segment["loss"])["text"], unescape)
     parts = formatted.select(
         "conv_id",
         "part",
@@ -203,7 +204,8 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     entry = F.struct(
         turn.isNull().alias("late"), turn.alias("turn"), or_empty("role").alias("role"), or_empty("text").alias("text")
     )
-    rows = attach(turns.select("conv_id", entry.alias("entry")), F.col("conv_id"), materialize(sizes.where("parts > 1")), "cut")
+    too_long = materialize(sizes.where("parts > 1"))
+    rows = attach(turns.select("conv_id", entry.alias("entry")), F.col("conv_id"), too_long, "cut")
     first, last, parts = F.col("cut.first").cast("double"), F.col("cut.last"), F.col("cut.parts")
     part = F.floor((F.coalesce("entry.turn", last) - first) * parts / (last - first + 1))
     return rows.select("conv_id", F.coalesce(part, F.lit(0)).alias("part"), parts.isNotNull().alias("split"), "entry")

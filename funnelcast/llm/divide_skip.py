@@ -26,7 +26,7 @@ class InvertedIndex:
         self.ends = np.cumsum(self.lengths)
 
     def similar(self, query: np.ndarray, threshold: Fraction, wanted: list[int]) -> Iterator[int]:
-        """Those of the sorted ``wanted`` sets, no larger than the query, whose Jaccard similarity reaches the threshold.
+        """Those of the sorted ``wanted`` sets, no larger than the query, whose similarity to it reaches the threshold.
 
         The caller may take sets out of ``wanted`` between results; the merge then jumps over them.
         """

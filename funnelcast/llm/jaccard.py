@@ -105,7 +105,8 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 def _components(documents: DataFrame, samples: DataFrame, join: JaccardJoin) -> Materialized:
     """Each ``member`` id that is linked to a smaller one, with the ``root`` of its group."""
     suspects = stored(_screen(samples, join))
-    texts = likely_among(documents.select("doc_id", "text"), F.col("doc_id"), suspects).join(join_side(suspects), "doc_id")
+    texts = likely_among(documents.select("doc_id", "text"), F.col("doc_id"), suspects)
+    texts = texts.join(join_side(suspects), "doc_id")
     sets = map_texts(
         texts, lambda run: [[shingle_set(text, join.shingle_words) for text in run]], "shingles ARRAY<BIGINT>"
     )
@@ -186,7 +187,9 @@ def _home_cells(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every node in one cell of its anchor's block, and every anchor in all cells of that block."""
     typical = stored(prefixes.groupBy("shingle").agg(F.min(F.struct("oddity", "node")).alias("typical")))
     anchored = stored(
-        prefixes.join(join_side(typical), "shingle").groupBy("node", "size").agg(F.min("typical")["node"].alias("anchor"))
+        prefixes.join(join_side(typical), "shingle")
+        .groupBy("node", "size")
+        .agg(F.min("typical")["node"].alias("anchor"))
     )
     leads = F.col("node") == F.col("anchor")
     blocks = stored(anchored.groupBy("anchor").agg(_cells_needed(join).alias("salts"), F.max(leads).alias("own")))

@@ -90,7 +90,7 @@ class Mixture:
 
 @dataclass(frozen=True)
 class Calibration:
-    """Each ``cell`` with its ``tokens`` and ``probability``, and the largest relative miss in the last of the sweeps."""
+    """Each ``cell`` with its ``tokens`` and ``probability``, and the largest relative miss in the last sweep."""
 
     cells: Materialized
     sweeps: int
@@ -153,7 +153,8 @@ def _with_sums(cells: Materialized, value: Column, **amounts: Column) -> DataFra
     if cells.small:
         sums = (F.sum(amount).over(Window.partitionBy(value)).alias(name) for name, amount in amounts.items())
         return cells.frame.withColumn("sums", F.struct(*sums))
-    totals = cells.frame.groupBy(value.alias("value")).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    totals = cells.frame.groupBy(value.alias("value")).agg(*sums)
     return attach(cells.frame, value, materialize(totals), "sums")
 
 
@@ -180,7 +181,8 @@ def _tokens_per_weight(values: Materialized, token_share: float) -> float:
     level = budget / (values.measures["weight"] or 1)
     while True:
         used_up = F.col("weight") * level >= F.col("tokens")
-        taken, weight = values.frame.agg(F.sum(F.when(used_up, F.col("tokens"))), F.sum(F.when(~used_up, F.col("weight")))).first()
+        sums = F.sum(F.when(used_up, F.col("tokens"))), F.sum(F.when(~used_up, F.col("weight")))
+        taken, weight = values.frame.agg(*sums).first()
         if not taken or not weight or (budget - taken) / weight <= level * (1 + 1e-12):
             return level
         level = (budget - taken) / weight

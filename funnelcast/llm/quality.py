@@ -146,7 +146,8 @@ def draw_fences(signal_sketches: DataFrame, rules: QualityRules = QualityRules()
     levels = quartiles("lang", "source", "signal").select("key.*", "quartiles")
     levels = attach(levels, F.struct("lang", "signal"), finest.bounding(quartiles("lang", "signal")), "language")
     levels = attach(levels, F.struct("signal"), finest.bounding(quartiles("signal")), "corpus")
-    large = (F.when(F.col(f"{level}.n") >= rules.min_group, F.col(level)) for level in ("quartiles", "language.quartiles"))
+    finer = F.col("quartiles"), F.col("language.quartiles")
+    large = (F.when(level["n"] >= rules.min_group, level) for level in finer)
     chosen = F.coalesce(*large, "corpus.quartiles")
 
     def fence(signal: Signal) -> Column:

@@ -55,7 +55,8 @@ def train_toxicity(
     def known_subwords(run: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
         bags = bags_of(run, vocabulary)
         cuts = np.searchsorted(bags.texts, np.arange(1, len(run)))
-        return np.split(bags.subwords.astype(np.int32), cuts), np.split(bags.counts.astype(np.int32), cuts), bags.n_words
+        subwords, counts = (np.split(entries.astype(np.int32), cuts) for entries in (bags.subwords, bags.counts))
+        return subwords, counts, bags.n_words
 
     table = map_texts(examples, known_subwords, "subwords ARRAY<INT>, counts ARRAY<INT>, n_words INT").toArrow()
     if not table.num_rows:
@@ -106,7 +107,8 @@ def _salient_subwords(examples: DataFrame, max_subwords: int) -> tuple[np.ndarra
     share, slack = F.col("toxic") / F.col("votes"), STANDARD_ERRORS**2 / F.col("votes")
     low = (share + slack / 2 - F.sqrt(slack * share * (1 - share) + slack * slack / 4)) / (1 + slack)
     odds_ratio = F.try_divide(low * (1 - overall), (1 - low) * overall)
-    salient = votes.where(F.col("toxic") >= MIN_TOXIC_VOTES).withColumn("odds_ratio", odds_ratio).where("odds_ratio > 1")
+    supported = votes.where(F.col("toxic") >= MIN_TOXIC_VOTES)
+    salient = supported.withColumn("odds_ratio", odds_ratio).where("odds_ratio > 1")
     table = salient.orderBy(F.desc("odds_ratio"), "subword").limit(max_subwords).toArrow().sort_by("subword")
     return table["subword"].to_numpy(), np.log(table["odds_ratio"].to_numpy()) ** 2
 
