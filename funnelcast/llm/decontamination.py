@@ -7,20 +7,31 @@ extended to the windows around it, which are compared word for word, so a chance
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelcast.llm.frames import attach, document_key, join_side, keyed_texts, likely_among, spare_name, stored, without
+from funnelcast.llm.frames import (
+    attach,
+    document_key,
+    join_side,
+    keyed_texts,
+    likely_among,
+    spare_name,
+    stored,
+    without,
+)
 from funnelcast.llm.text import ascii_lower, count_matches, matches, or_empty, positions
 from funnelcast.plans.storage import Materialized, materialize
 
 WINDOW_WORDS = 10
 
-# A run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and characters beyond ASCII. Java tests listed characters by one table lookup, and
+# ranges one after another.
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)
@@ -41,26 +52,33 @@ class Winnowing:
 
     def fingerprints(self, rows: DataFrame, key: str) -> DataFrame:
         """Each ``fingerprint`` of the rows' ``words``, with the start of the ``first`` run that chooses it."""
-        words, grams, minima = F.col("words"), F.col("grams"), F.col("minima")
+        hashes = F.col("hashes")
         # The low bits hold the position, which tells equal k-grams of one run apart.
         bits = self.choices.bit_length()
 
-        def gram(start: Column) -> Column:
-            digest = F.xxhash64(*(words[start + offset] for offset in range(self.gram_words)))
-            return F.shiftleft(digest, bits).bitwiseOR(start.bitwiseAND((1 << bits) - 1))
+        def placed(gram: Column, start: Column) -> Column:
+            return F.shiftleft(gram, bits).bitwiseOR(start.bitwiseAND((1 << bits) - 1))
 
-        def smallest(start: Column) -> Column:
-            return F.array_min(F.slice(grams, start + 1, self.choices))
+        def if_new(minimum: Column, previous: Column) -> Column:
+            return F.when(minimum == previous, None).otherwise(F.shiftright(minimum, bits))
 
-        def if_new(minimum: Column, start: Column) -> Column:
-            return F.when(~minimum.eqNullSafe(F.get(minima, start - 1)), F.shiftright(minimum, bits))
+        words = rows.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+        grams = _slide(words, self.gram_words, lambda one, other, width: F.shiftleft(one, width).bitwiseXOR(other))
+        grams = grams.withColumn("hashes", F.transform(hashes, placed))
+        minima = _slide(grams, self.choices, lambda one, other, _: F.when(one < other, one).otherwise(other))
+        chosen = F.zip_with(hashes, F.concat(F.array(F.lit(None).cast("long")), hashes), if_new)
+        return minima.select(key, F.posexplode(chosen).alias("first", "fingerprint")).dropna(subset=["fingerprint"])
 
-        return (
-            rows.select(key, F.transform(positions(F.size(words) - self.gram_words + 1), gram).alias("grams"))
-            .select(key, F.transform(positions(F.size(grams) - self.choices + 1), smallest).alias("minima"))
-            .select(key, F.posexplode(F.transform(minima, if_new)).alias("first", "fingerprint"))
-            .where(F.col("fingerprint").isNotNull())
-        )
+
+def _slide(rows: DataFrame, width: int, combine: Callable[[Column, Column, int], Column]) -> DataFrame:
+    """Combine every ``width`` neighbouring ``hashes``, doubling the stretch at each step. Null marks the overhang."""
+    hashes, covered = F.col("hashes"), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        later = F.slice(hashes, step + 1, F.size(hashes))
+        rows = rows.withColumn("hashes", F.zip_with(hashes, later, lambda one, other: combine(one, other, covered)))
+        covered += step
+    return rows
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -134,7 +152,7 @@ def _schemes(lengths: list[int], window_words: int) -> dict[Winnowing, list[int]
 
 
 def _hits(texts: DataFrame, items: DataFrame, scheme: Winnowing) -> DataFrame:
-    """The ``places`` (start and length) of the document windows that open with a run whose fingerprint an item has."""
+    """The ``start`` and ``length`` of the documents' windows that open with a run whose fingerprint an item has."""
     wanted = materialize(scheme.fingerprints(items, "length").select("fingerprint", "length").distinct())
     shared = scheme.fingerprints(texts.select("document", _words()), "document").join(join_side(wanted), "fingerprint")
     starts = F.explode(F.sequence("first", F.col("first") + scheme.choices - 1))
