@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from funnelcast.jobs.reporting import quality_table, set_aside
 from funnelcast.operators.inference import score
-from funnelcast.operators.network import count_patterns, fit_funnel, long_form, seen_cells
+from funnelcast.operators.network import count_patterns, dense_tables, fit_funnel, long_form
 from funnelcast.operators.split import hold_out
 from funnelcast.plans.actions import run_together
 from funnelcast.schema import HELD_OUT_SHARE, LABEL, SEED, SIGNALS
@@ -42,11 +42,11 @@ def run_upload_networks(lines: DataFrame, output: str, seed: int = SEED, share:
     """Split every file, fit the funnel over the signals that it has, and return its held-out lines' scores.
 
     All files go through one plan, keyed by ``file_id``; so do the written predictions, metrics and intent tables.
-    The tables list the combinations that a file's training lines have; all others score 0.5.
+    A signal without any training value is left out of that file's network.
     """
     split = hold_out(run_ingestion(lines, output), share, seed, key="line_no", by=FILE)
     counts = count_patterns(split, [*FILE, *SIGNALS, LABEL, "held_out"])
-    networks = fit_funnel(counts.where("NOT held_out"), by=FILE)
+    networks = fit_funnel(counts.where("NOT held_out"), by=FILE, drop_unobserved=True)
 
     def evaluate() -> DataFrame:
         scored = score(networks, split.where("held_out"), counts.frame.where("held_out"))
@@ -57,6 +57,6 @@ def run_upload_networks(lines: DataFrame, output: str, seed: int = SEED, share:
     predictions, _ = run_together(
         lines.sparkSession,
         evaluate,
-        lambda: write_table(long_form(seen_cells(networks, LABEL), LABEL, SIGNALS, FILE), f"{output}/intent_tables"),
+        lambda: write_table(long_form(dense_tables(networks, LABEL), LABEL, SIGNALS, FILE), f"{output}/intent_tables"),
     )
     return predictions

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from funnelcast.functions.sql import named, quoted
-from funnelcast.operators.inference import completions, joint_probabilities
-from funnelcast.operators.network import Network, estimate
+from funnelcast.functions.sql import named, over
+from funnelcast.operators.elimination import products
+from funnelcast.operators.network import Network, encoded_counts, estimate
 from funnelcast.operators.sessions import labelled
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import materialize
@@ -22,21 +22,16 @@ def refit_with_missing(network: Network, counts: DataFrame, iterations: int = IT
     and the sessions are not read again; the tables are checkpointed after every iteration.
     """
     layout = network.layout
-    patterns = materialize(labelled(counts, layout.target).selectExpr("*", "monotonically_increasing_id() AS _pattern"))
-    completed = materialize(
-        completions(layout, patterns.frame).selectExpr(
-            *layout.keys, "_pattern", "n", "_completion", f"CAST({quoted(layout.target)} AS STRING) AS _label"
-        )
-    )
-    distinct = materialize(completed.frame.select(*layout.keys, "_completion").distinct())
-    likelihood = "IF(_label = '1', _p1, _p0)"
+    patterns = encoded_counts(layout, labelled(counts, layout.target)).selectExpr("*", "_assignment AS _pattern")
+    unobserved = f"filter(sequence(0, {len(layout.features)}), i -> _assignment[i] IS NULL AND _widths[i] > 0)"
+    completed = materialize(layout.fill_in(layout.attach(patterns, "_widths"), unobserved).drop("_widths", "_number"))
+    distinct = materialize(completed.frame.select(*layout.keys, "_assignment").distinct())
     for _ in range(iterations):
-        joint = distinct.bounding(joint_probabilities(network, distinct.frame))
         expected = (
-            lookup(completed.frame, joint, [*layout.by, "_completion"])
-            .selectExpr("*", f"n * {likelihood} / sum({likelihood}) OVER (PARTITION BY _pattern) AS _share")
-            .groupBy(*layout.keys, "_completion", "_label")
-            .agg(*named(_assignment="array_append(_completion, _label)", n="sum(_share)"))
+            lookup(completed.frame, distinct.bounding(products(network, distinct.frame)), distinct.frame.columns)
+            .selectExpr("*", f"n * _product / sum(_product) {over([*layout.by, '_pattern'])} AS _share")
+            .groupBy(*layout.keys, "_assignment")
+            .agg(*named(n="sum(_share)"))
         )
         network = estimate(layout, expected, network.prior_weight)
     return network

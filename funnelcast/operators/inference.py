@@ -1,29 +1,24 @@
 """Exact inference in fitted networks, by joins and sums.
 
-Sessions with equal evidence have equal posteriors, so only the distinct patterns of evidence are solved. Each
-pattern is completed in every way that its missing features allow, each distinct completion is multiplied out
-once over the tables, and the products are summed per pattern. The work depends on the number of patterns and of
-states, not on the number of sessions, which only take part in one final lookup.
+Sessions with equal evidence have equal posteriors, so only the distinct patterns of evidence are solved. The work
+depends on the number of patterns and of states, not on the number of sessions, which only take part in one final
+lookup.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from funnelcast.functions.sql import double, each_quoted, named, string_array, text, text_array
-from funnelcast.functions.states import stacked, state_text
-from funnelcast.operators.layout import TARGET_STATES, Layout, grid_size
-from funnelcast.operators.network import CELL_KEYS, Network
-from funnelcast.plans.expansion import spread
-from funnelcast.plans.joins import lookup, shuffle_join
+
+from funnelcast.functions.sql import double, each_quoted, listed, named, quoted, string_array, text_array
+from funnelcast.functions.states import state_text
+from funnelcast.operators.elimination import sum_out
+from funnelcast.operators.layout import TARGET_STATES, UNKNOWN_STATE, Layout
+from funnelcast.operators.network import Network
+from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import Materialized, materialize
 
 UNINFORMED_SCORE = 1 / len(TARGET_STATES)
 
-# A single pattern with more completions than this would never finish, so it fails the job at once instead.
-MAX_COMPLETIONS = 10**11
-
 # What a value that training never saw does: give the uninformed score, count as unobserved, or fail the job.
 UNKNOWN_POLICIES = ("uniform", "missing", "error")
 
@@ -44,9 +39,8 @@ def score(
 def pattern_scores(network: Network, evidence: DataFrame, on_unknown: str = "uniform") -> Materialized:
     """``p_intent`` for each distinct pattern of evidence that the network can explain."""
     columns = each_quoted(evidence_columns(network.layout, evidence))
-    completed = completions(network.layout, evidence.select(*columns).distinct(), on_unknown, for_target_only=True)
-    weighted = weighted_completions(network, completed)
-    return materialize(weighted.groupBy(*columns).agg(*named(p_intent="sum(_p1) / (sum(_p0) + sum(_p1))")))
+    questions = evidence.selectExpr(*columns, "CAST(NULL AS INT) AS node_no").distinct()
+    return materialize(marginals(network, questions, on_unknown).selectExpr(*columns, "_p1 / (_p0 + _p1) AS p_intent"))
 
 
 def with_scores(rows: DataFrame, scores: Materialized) -> DataFrame:
@@ -65,18 +59,15 @@ def missing_feature_posteriors(network: Network, sessions: DataFrame, patterns:
     features = [name for name in layout.features if name in columns]
     lacks_any = " OR ".join(f"{name} IS NULL" for name in each_quoted(features))
     evidence = (sessions if patterns is None else patterns).where(lacks_any).select(*each_quoted(columns)).distinct()
-    guesses = {
-        name: f"IF({state_text(sessions.schema[name])} IS NULL, _completion[{layout.features.index(name)}], NULL)"
-        for name in features
-    }
-    question = [*each_quoted(columns), "feature"]
-    posteriors = (
-        weighted_completions(network, completions(layout, evidence))
-        .selectExpr(*each_quoted(columns), stacked(guesses, "feature", "state"), "_p0 + _p1 AS _weight")
-        .where("state IS NOT NULL")
-        .groupBy(*question, "state")
-        .agg(*named(_weight="sum(_weight)"))
-        .selectExpr(*question, "state", f"_weight / sum(_weight) OVER (PARTITION BY {', '.join(question)}) AS prob")
+    lacking = ", ".join(f"IF({quoted(name)} IS NULL, {layout.position(name)}, NULL)" for name in features)
+    questions = evidence.selectExpr("*", f"explode(array_compact(array({lacking}))) AS node_no")
+    joint = materialize(marginals(network, questions))
+    totals = joint.frame.groupBy(*each_quoted(questions.columns)).agg(*named(_total="sum(_p0 + _p1)"))
+    posteriors = layout.decode(lookup(joint.frame, joint.bounding(totals), questions.columns)).selectExpr(
+        *each_quoted(columns),
+        f"{text_array(layout.variables)}[node_no] AS feature",
+        "state",
+        "(_p0 + _p1) / _total AS prob",
     )
     return lookup(sessions.where(lacks_any), materialize(posteriors), columns, "inner")
 
@@ -84,14 +75,12 @@ def missing_feature_posteriors(network: Network, sessions: DataFrame, patterns:
 def single_state_posteriors(network: Network) -> DataFrame:
     """Per ``feature`` and ``state``: its probability ``p_state``, and ``p_intent`` if nothing else is known."""
     layout = network.layout
-    no_evidence = layout.table.frame.select(*layout.keys)
-    states = f"explode(map_from_arrays({text_array(layout.features)}, _completion)) AS (feature, state)"
-    return (
-        joint_probabilities(network, completions(layout, no_evidence))
-        .selectExpr(*layout.keys, states, "_p0", "_p1")
-        .where("state IS NOT NULL")
-        .groupBy(*layout.keys, "feature", "state")
-        .agg(*named(p_state="sum(_p0) + sum(_p1)", p_intent="sum(_p1) / (sum(_p0) + sum(_p1))"))
+    return layout.decode(marginals(network, every_node(layout).where(f"node_no < {len(layout.features)}"))).selectExpr(
+        *layout.keys,
+        f"{text_array(layout.variables)}[node_no] AS feature",
+        "state",
+        "_p0 + _p1 AS p_state",
+        "_p1 / (_p0 + _p1) AS p_intent",
     )
 
 
@@ -100,74 +89,59 @@ def evidence_columns(layout: Layout, rows: DataFrame) -> list[str]:
     return [*layout.by, *(name for name in layout.features if name in rows.columns)]
 
 
-def weighted_completions(network: Network, completed: DataFrame) -> DataFrame:
-    """The ``completions`` of distinct evidence with their ``joint_probabilities``.
+def every_node(layout: Layout) -> DataFrame:
+    """A question without evidence for each variable that has states."""
+    nodes = layout.table.frame.selectExpr(*layout.keys, "posexplode(_widths) AS (node_no, width)")
+    return nodes.where("width > 0").drop("width")
 
-    With k features a completion belongs to at most 2^k patterns, so the join has no hot key.
-    """
-    return shuffle_join(completed, joint_probabilities(network, completed), [*network.layout.by, "_completion"])
 
+def marginals(network: Network, questions: DataFrame, on_unknown: str = "uniform", forced: bool = False) -> DataFrame:
+    """Answer distinct rows of evidence that each ask about the variable ``node_no``, or about none if that is null.
 
-def completions(
-    layout: Layout, evidence: DataFrame, on_unknown: str = "uniform", for_target_only: bool = False
-) -> DataFrame:
-    """Repeat each row for every way to fill in its unobserved features; ``_completion`` has all their states.
+    A question is repeated for each ``state_no`` of its variable, with the probability of that state and the evidence
+    together with target 0 (``_p0``) and target 1 (``_p1``). ``forced`` evidence is imposed and not observed: it holds
+    whatever its parents are, and so says nothing about them.
 
-    A feature with neither the target nor any evidence below it sums to 1 whatever the rest is. With
-    ``for_target_only`` it stays null, so a graph of many effects of the target costs no more than a small one.
+    A feature with neither the target, the asked variable nor any evidence below it sums to 1, and is never filled in.
     """
-    columns = each_quoted(evidence.columns)
-    patterns = layout.attach(spread(evidence) if layout.is_large else evidence, "_states", "_widths", "_ancestors")
-    prepared = _with_open_positions(layout, _with_known_states(layout, patterns, on_unknown), for_target_only)
-    filled = layout.fill_in(prepared.select(*columns, "_widths", "_fixed", "_open"))
-    return filled.selectExpr(*columns, f"slice(_assignment, 1, {len(layout.features)}) AS _completion")
-
-
-def joint_probabilities(network: Network, completed: DataFrame) -> DataFrame:
-    """Per distinct ``_completion``: its probability together with target 0 (``_p0``) and target 1 (``_p1``)."""
-    layout = network.layout
-    distinct = completed.select(*layout.keys, "_completion").distinct()
-    assignments = (
-        (spread(distinct, *layout.by, "_completion") if layout.is_large else distinct)
-        .selectExpr("*", f"explode({text_array(TARGET_STATES)}) AS _target")
-        .selectExpr("*", "array_append(_completion, _target) AS _assignment")
+    layout, target = network.layout, len(network.layout.features)
+    columns = each_quoted(questions.columns)
+    encoded = layout.encode(questions, set(layout.features) & set(questions.columns))
+    known = _with_known_states(layout, layout.attach(encoded, "_widths", "_ancestors", "_heeded"), on_unknown)
+    matters = f"i = {target} OR i <=> node_no OR _evidence[i] IS NOT NULL"
+    needs = f"flatten(transform(_ancestors, (above, i) -> IF({matters}, array_append(above, i), array())))"
+    observed = f"filter(sequence(0, {target}), i -> _evidence[i] IS NOT NULL)"
+    prepared = known.where("node_no IS NULL OR _widths[node_no] > 0").selectExpr(
+        f"struct({listed(questions.columns)}) AS _question",
+        *layout.keys,
+        "node_no AS _asked",
+        "_widths",
+        "_evidence AS _assignment",
+        f"array_distinct({needs}) AS _needs",
+        f"{observed if forced else 'CAST(array() AS ARRAY<INT>)'} AS _forced",
     )
-    factors = lookup(layout.cells_hit(assignments), network.cells, [*layout.by, *CELL_KEYS])
-    products = (
-        F.product(F.expr(f"IF(_target = '{state}', coalesce(prob, 1D / _width), NULL)")).alias(f"_p{state}")
-        for state in TARGET_STATES
+    with_target = {f"_p{state}": f"sum(IF(_assignment[{target}] = {state}, _weight, 0D))" for state in TARGET_STATES}
+    return (
+        sum_out(network, prepared)
+        .groupBy("_question", *named(state_no="get(_assignment, _asked)"))
+        .agg(*named(**with_target))
+        .select(*(f"_question.{name}" for name in columns), "state_no", *with_target)
     )
-    return factors.groupBy(*layout.keys, "_completion").agg(*products)
 
 
 def _with_known_states(layout: Layout, patterns: DataFrame, on_unknown: str) -> DataFrame:
-    """Add ``_fixed``, each feature's value if it is a state and else null, and apply the policy to the others."""
+    """Add ``_evidence``, the ``_assignment`` without values that are no states, and apply the policy to those."""
     if on_unknown not in UNKNOWN_POLICIES:
         raise ValueError(f"on_unknown must be one of {', '.join(UNKNOWN_POLICIES)}, not '{on_unknown}'.")
     values = string_array(
         state_text(patterns.schema[name]) if name in patterns.columns else "NULL" for name in layout.features
     )
-    known = f"transform({values}, (value, i) -> IF(array_contains(_states[i], value), value, NULL))"
-    unknown = f"get(filter({values}, (value, i) -> value IS NOT NULL AND _widths[i] > 0 AND _known[i] IS NULL), 0)"
+    known = f"array(transform(_assignment, number -> IF(number = {UNKNOWN_STATE}, NULL, number)))"
+    unknown = f"get(filter({values}, (value, i) -> _assignment[i] = {UNKNOWN_STATE} AND _heeded[i]), 0)"
     otherwise = {
         "uniform": "array()",
-        "missing": "array(_known)",
+        "missing": known,
         "error": f"raise_error('A session has the unknown state ' || {unknown})",
     }
-    # A generator drops the rows, because a filter would be pushed below the shuffle that spreads this work.
-    kept = f"CASE WHEN _widths IS NULL THEN array() WHEN {unknown} IS NULL THEN array(_known)"
-    return patterns.selectExpr("*", f"{known} AS _known").selectExpr(
-        "*", f"explode({kept} ELSE {otherwise[on_unknown]} END) AS _fixed"
-    )
-
-
-def _with_open_positions(layout: Layout, patterns: DataFrame, for_target_only: bool) -> DataFrame:
-    """Add ``_open``, the positions of the features that have to be filled in."""
-    target = len(layout.features)
-    above_evidence = f"flatten(filter(_ancestors, (above, i) -> i = {target} OR get(_fixed, i) IS NOT NULL))"
-    candidates = f"array_distinct({above_evidence})" if for_target_only else f"sequence(0, {target})"
-    unobserved = f"filter({candidates}, i -> i < {target} AND _widths[i] > 0 AND get(_fixed, i) IS NULL)"
-    refusal = text(f"A session lacks so much that it has over {MAX_COMPLETIONS} completions; use fewer parents.")
-    return patterns.selectExpr("*", f"{unobserved} AS _unobserved").selectExpr(
-        "*", f"IF({grid_size('_unobserved')} > {MAX_COMPLETIONS}, raise_error({refusal}), _unobserved) AS _open"
-    )
+    kept = f"CASE WHEN _widths IS NULL THEN array() WHEN {unknown} IS NULL THEN {known}"
+    return patterns.selectExpr("*", f"explode({kept} ELSE {otherwise[on_unknown]} END) AS _evidence")

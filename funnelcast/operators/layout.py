@@ -1,67 +1,87 @@
-"""The shape of Bayesian networks as a table, so that one plan can work on any number of different graphs."""
+"""The shape of Bayesian networks as tables, so that one plan can work on any number of different graphs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.sql import each_quoted, named, string_array, text_array
-from funnelcast.functions.states import feature_states, state_text
+from funnelcast.functions.states import state_text
 from funnelcast.plans.expansion import MAX_FAN_OUT, numbered_copies
 from funnelcast.plans.joins import lookup
+from funnelcast.plans.ordering import running_totals
 from funnelcast.plans.storage import Materialized, materialize
 
 TARGET_STATES = ("0", "1")
 
-# A network's states share one row, so their number needs a bound.
-MAX_STATES = 1_000_000
+# The number of a value that is not one of its variable's states.
+UNKNOWN_STATE = -1
 
 
 @dataclass(frozen=True)
 class Layout:
     """The variables, states and parents of one network per ``by`` group.
 
-    ``table`` has a row per network with four arrays that follow the order of ``variables``. For the graph
-    ``device -> used_search -> intent`` they are::
+    ``states`` has a row of ``node_no``, ``state`` and ``state_no`` for each state, numbered from 0 in sorted order, so
+    a variable can have any number of them. ``table`` has a row per network with four arrays that follow the order of
+    ``variables``. For the graph ``device -> used_search -> intent`` they are::
 
-        _states     [[desktop, mobile], [0, 1], [0, 1]]    sorted
-        _widths     [2, 2, 2]                              the numbers of states
-        _parents    [[], [0], [1]]                         positions, in the order of the parents' names
+        _widths     [2, 2, 2]             the numbers of states
+        _parents    [[], [0], [1]]        positions, in the order of the parents' names
         _ancestors  [[], [0], [1, 0]]
+        _heeded     [true, true, true]    whether a value of the variable is evidence
 
-    A feature without states is not part of that network.
+    A feature without states has no table and is nobody's parent.
     """
 
     features: tuple[str, ...]
     target: str
     by: tuple[str, ...]
     table: Materialized
+    states: Materialized
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str]) -> Layout:
+    def of(
+        cls, rows: DataFrame, states: Materialized, features: Sequence[str], target: str, by: Sequence[str]
+    ) -> Layout:
         """From the rows of its table."""
-        assignments = "coalesce(sum(aggregate(_widths, 1D, (ways, width) -> ways * greatest(width, 1))), 0)"
-        return cls(tuple(features), target, tuple(by), materialize(rows, assignments=assignments))
+        positions = range(len(features) + 1)
+        table = materialize(
+            rows,
+            assignments="coalesce(sum(aggregate(_widths, 1D, (ways, width) -> ways * greatest(width, 1))), 0)",
+            widths=f"array({', '.join(f'greatest(max(_widths[{i}]), 1)' for i in positions)})",
+            parents=f"array({', '.join(f'array_distinct(flatten(collect_set(_parents[{i}])))' for i in positions)})",
+        )
+        return cls(tuple(features), target, tuple(by), table, states)
 
     @classmethod
-    def from_edges(cls, networks: DataFrame, features: Sequence[str], target: str, by: Sequence[str]) -> Layout:
-        """From rows of ``network_states`` that also have their ``edges``, an array of ``[parent, child]``."""
+    def from_edges(
+        cls,
+        networks: DataFrame,
+        states: Materialized,
+        features: Sequence[str],
+        target: str,
+        by: Sequence[str],
+        drop_unobserved: bool = False,
+    ) -> Layout:
+        """From rows of ``network_widths`` that also have their ``edges``, an array of ``[parent, child]``."""
         variables = [*features, target]
         names = text_array(variables)
         alphabetical = f"array({', '.join(str(variables.index(name)) for name in sorted(variables))})"
-        is_parent = f"size(_states[i]) > 0 AND array_contains(edges, array({names}[i], node))"
+        is_parent = f"_widths[i] > 0 AND array_contains(edges, array({names}[i], node))"
+        is_heeded = "array_contains(flatten(edges), node)" + (" AND _widths[i] > 0" if drop_unobserved else "")
         ancestors = f"""aggregate({alphabetical}, _parents, (known, via) ->
             transform(known, above -> IF(array_contains(above, via), array_union(above, known[via]), above))
         )"""
         rows = networks.selectExpr(
             *each_quoted(by),
-            "_states",
-            "transform(_states, states -> size(states)) AS _widths",
+            "_widths",
             f"transform({names}, node -> filter({alphabetical}, i -> {is_parent})) AS _parents",
+            f"transform({names}, (node, i) -> {is_heeded}) AS _heeded",
         )
-        return cls.of(rows.selectExpr("*", f"{ancestors} AS _ancestors"), features, target, by)
+        return cls.of(rows.selectExpr("*", f"{ancestors} AS _ancestors"), states, features, target, by)
 
     @property
     def variables(self) -> tuple[str, ...]:
@@ -71,48 +91,80 @@ class Layout:
     def keys(self) -> list[str]:
         return each_quoted(self.by)
 
+    @property
+    def widths(self) -> list[int]:
+        """The most states that each variable has in any of the networks, and at least 1."""
+        return self.table.measures["widths"]
+
+    @property
+    def parents(self) -> list[list[int]]:
+        """The positions of each variable's parents in any of the networks."""
+        return self.table.measures["parents"]
+
     @property
     def is_large(self) -> bool:
         """Whether the networks have so many assignments of states that work on them must be spread over tasks."""
         return self.table.measures["assignments"] > MAX_FAN_OUT
 
-    def attach(self, rows: DataFrame, *expressions: str) -> DataFrame:
-        """Add expressions over the layout of each row's network; null for a row that has none."""
-        return lookup(rows, self.table.bounding(self.table.frame.selectExpr(*self.keys, *expressions)), self.by)
+    def position(self, node: str) -> int:
+        """The ``node_no`` of a variable."""
+        if node not in self.variables:
+            raise ValueError(f"The network has no node named '{node}'.")
+        return self.variables.index(node)
+
+    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of the layout of each row's network; null for a row that has none."""
+        return lookup(rows, self.table.view(self.table.frame.select(*self.keys, *columns)), self.by)
+
+    def encode(self, patterns: DataFrame, given: Collection[str]) -> DataFrame:
+        """Add to distinct rows the ``_assignment``: for each variable its state's number, or null if not ``given``."""
+        values = string_array(state_text(patterns.schema[name]) if name in given else "NULL" for name in self.variables)
+        pairs = patterns.selectExpr("struct(*) AS _row", *self.keys, f"posexplode({values}) AS (node_no, state)")
+        entry = f"struct(node_no, IF(state IS NULL, NULL, coalesce(state_no, {UNKNOWN_STATE})) AS number)"
+        return (
+            lookup(pairs, self.states, [*self.by, "node_no", "state"])
+            .groupBy("_row")
+            .agg(*named(_assignment=f"sort_array(collect_list({entry})).number"))
+            .select("_row.*", "_assignment")
+        )
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add the ``state`` that a row's ``node_no`` and ``state_no`` stand for."""
+        return lookup(rows, self.states, [*self.by, "node_no", "state_no"])
 
-    def fill_in(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every combination of states of the variables at the positions ``_open``.
+    def fill_in(self, rows: DataFrame, positions: str) -> DataFrame:
+        """Repeat each row for every combination of states of the variables at ``positions``, an expression.
 
-        The rows bring ``_widths``, and the other variables' states in ``_fixed``. They get all states in
-        ``_assignment`` and a ``_number`` from 0, in which the last open variable varies fastest. Only the numbers
-        are dealt out to tasks; the states are looked up from their digits afterwards.
+        The rows bring ``_widths`` and an ``_assignment``, which gets those states. Combinations are the digits of a
+        running ``_number`` from 0, in which the last position varies fastest, so they can be dealt out evenly.
         """
         later = "slice(_open, int(array_position(_open, i)) + 1, size(_open))"
         strides = f"transform(_widths, (unused, i) -> IF(array_contains(_open, i), {grid_size(later, '1L')}, NULL))"
-        sized = rows.selectExpr("*", f"{strides} AS _strides", f"{grid_size('_open', '1L')} AS _count")
-        numbered = numbered_copies(sized, "_count", "_number", few=not self.is_large)
-        states = string_array(
-            f"coalesce(_states[{i}][int((_number div _strides[{i}]) % greatest(_widths[{i}], 1))], get(_fixed, {i}))"
+        opened = rows.selectExpr("*", f"{positions} AS _open")
+        sized = opened.selectExpr("*", f"{strides} AS _strides", f"{grid_size('_open', '1L')} AS _count")
+        digits = ", ".join(
+            f"coalesce(int((_number div _strides[{i}]) % greatest(_widths[{i}], 1)), _assignment[{i}])"
             for i in range(len(self.variables))
         )
-        return self.attach(numbered, "_states").selectExpr(
-            *each_quoted(rows.columns), "_number", f"{states} AS _assignment"
+        return numbered_copies(sized, "_count", "_number", few=not self.is_large).selectExpr(
+            "* EXCEPT (_open, _strides, _count, _assignment)", f"array({digits}) AS _assignment"
         )
 
-    def cells_hit(self, rows: DataFrame) -> DataFrame:
-        """For rows with an ``_assignment`` array of all variables' states, the cell hit in every node's table.
+    def cells_hit(self, rows: DataFrame, nodes: str | None = None) -> DataFrame:
+        """Repeat rows with an ``_assignment`` for the cell that it hits in the table of each of the ``nodes``, or all.
 
-        Adds ``node_no``, ``parent_states``, ``state`` and the node's number of states, ``_width``. A node whose own
-        state is null hits nothing.
+        Adds ``node_no``, ``parent_numbers`` and ``state_no``, and the table's numbers of states (``_width``) and of
+        parent combinations (``_combinations``). A node whose own state is null hits nothing.
         """
-        cells = """transform(_parents, (parents, i) -> struct(
+        cells = f"""transform({nodes or f"sequence(0, {len(self.features)})"}, i -> struct(
             i AS node_no,
-            transform(parents, parent -> _assignment[parent]) AS parent_states,
-            _assignment[i] AS state,
-            _widths[i] AS _width
+            transform(_parents[i], parent -> _assignment[parent]) AS parent_numbers,
+            _assignment[i] AS state_no,
+            _widths[i] AS _width,
+            {grid_size("_parents[i]")} AS _combinations
         ))"""
         attached = self.attach(rows, "_parents", "_widths")
-        return attached.selectExpr(*each_quoted(rows.columns), f"inline({cells})").where("state IS NOT NULL")
+        return attached.selectExpr(*each_quoted(rows.columns), f"inline({cells})").where("state_no IS NOT NULL")
 
 
 def grid_size(positions: str, one: str = "1D") -> str:
@@ -120,16 +172,19 @@ def grid_size(positions: str, one: str = "1D") -> str:
     return f"aggregate({positions}, {one}, (ways, position) -> ways * _widths[position])"
 
 
-def network_states(training: Materialized, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per ``by`` group of the training rows: the ``_states`` of the features and, last, of the target."""
+def network_states(training: Materialized, features: Sequence[str], by: Sequence[str]) -> Materialized:
+    """The ``states`` of a ``Layout``: per ``by`` group the features' training values and, last, the target's two."""
     rows, keys = training.frame, each_quoted(by)
-    if features and not training.small:
-        states = rows.selectExpr(*keys, feature_states(rows.schema, features)).distinct()
-        crowded = states.groupBy(*keys, "feature").count().where(f"count > {MAX_STATES}").first()
-        if crowded:
-            raise ValueError(
-                f"'{crowded.feature}' has more than {MAX_STATES} states, too many for a node of a network. "
-                "Bin it, or use an intent table, which takes any number."
-            )
-    domains = [f"sort_array(collect_set({state_text(rows.schema[name])}))" for name in features]
-    return rows.groupBy(*keys).agg(*named(_states=f"array({', '.join([*domains, text_array(TARGET_STATES)])})"))
+    values = string_array(state_text(rows.schema[name]) for name in features)
+    seen = rows.selectExpr(*keys, f"posexplode({values}) AS (node_no, state)").where("state IS NOT NULL").distinct()
+    numbered = running_totals(training.bounding(seen), [*by, "node_no"], ["state"], place="1")
+    of_target = rows.groupBy(*keys).count().selectExpr(
+        *keys, f"{len(features)} AS node_no", f"posexplode({text_array(TARGET_STATES)}) AS (state_no, state)"
+    )
+    return materialize(numbered.selectExpr("* EXCEPT (place)", "int(place - 1) AS state_no").unionByName(of_target))
+
+
+def network_widths(states: Materialized, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per network with the ``_widths`` of its variables."""
+    widths = ", ".join(f"int(count_if(node_no = {position}))" for position in range(len(features) + 1))
+    return states.frame.groupBy(*each_quoted(by)).agg(*named(_widths=f"array({widths})"))

@@ -12,23 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.probability import bdeu
-from funnelcast.functions.sql import double, each_quoted, named, quoted, string_array, text, text_array
-from funnelcast.functions.states import combination_label, state_text
+from funnelcast.functions.sql import double, each_quoted, named, quoted, text, text_array
+from funnelcast.functions.states import combination_label
 from funnelcast.operators.graphs import Edge, funnel_edges, has_cycle, nodes_of, usable
-from funnelcast.operators.layout import Layout, grid_size, network_states
+from funnelcast.operators.layout import Layout, grid_size, network_states, network_widths
 from funnelcast.operators.sessions import labelled
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import DRAWN_PRIOR_WEIGHT, FUNNEL_PRIOR_WEIGHT, LABEL, SIGNALS
 
-CELL_KEYS = ("node_no", "parent_states", "state")
+COMBINATION_KEYS = ("node_no", "parent_numbers")
 
 
 @dataclass(frozen=True)
 class Network:
-    """Fitted networks. ``cells`` has the layout's keys, the ``CELL_KEYS``, the training count ``n`` and ``prob``.
+    """Fitted networks. ``cells`` has the layout's keys, the ``COMBINATION_KEYS``, ``state_no`` and a count ``n``.
 
-    Only parent combinations seen in training are stored. In all others every state is equally likely.
+    Only cells seen in training are stored, and under a null ``state_no`` the total of each seen parent combination.
     """
 
     layout: Layout
@@ -51,11 +51,13 @@ def fit_network(
     *,
     target: str = LABEL,
     by: Sequence[str] = (),
+    drop_unobserved: bool = False,
 ) -> Network:
     """Fit one graph to the pattern counts labelled 0 or 1, separately for each ``by`` group.
 
     A node's table is its BDeu estimate from the rows in which it and its parents were observed. A feature that
-    has no value in a group drops out of that group's network together with its edges.
+    has no value in a group has no states there, so any value that it shows later is unknown. With ``drop_unobserved``
+    it leaves that group's network instead, and its values are ignored.
     """
     if has_cycle(edges):
         raise ValueError("The edges of a network must not form a cycle.")
@@ -65,8 +67,10 @@ def fit_network(
     features = [name for name in counts.frame.columns if name in nodes_of(edges) and name != target]
     training = counts.view(labelled(counts.frame, target))
     pairs = f"CAST(array({', '.join(text_array(edge) for edge in edges)}) AS ARRAY<ARRAY<STRING>>) AS edges"
-    networks = network_states(training, features, by).selectExpr("*", pairs)
-    return _fit(Layout.from_edges(networks, features, target, by), training.frame, prior_weight)
+    states = network_states(training, features, by)
+    networks = network_widths(states, features, by).selectExpr("*", pairs)
+    layout = Layout.from_edges(networks, states, features, target, by, drop_unobserved)
+    return estimate(layout, encoded_counts(layout, training.frame), prior_weight)
 
 
 def fit_funnel(
@@ -75,9 +79,10 @@ def fit_funnel(
     prior_weight: float = FUNNEL_PRIOR_WEIGHT,
     *,
     by: Sequence[str] = (),
+    drop_unobserved: bool = False,
 ) -> Network:
     """Fit the funnel graph over the given features."""
-    return fit_network(counts, funnel_edges(features), prior_weight, by=by)
+    return fit_network(counts, funnel_edges(features), prior_weight, by=by, drop_unobserved=drop_unobserved)
 
 
 def fit_graphs(
@@ -88,76 +93,86 @@ def fit_graphs(
 ) -> Network:
     """Fit every usable graph of ``check_graphs`` to its rows of labelled ``counts_per_graph``, all in one plan."""
     by = ["graph_id"]
-    networks = lookup(network_states(counts, features, by), usable(graphs, "edges"), by)
-    return _fit(Layout.from_edges(networks, features, LABEL, by), counts.frame, prior_weight)
+    states = network_states(counts, features, by)
+    networks = lookup(network_widths(states, features, by), usable(graphs, "edges"), by)
+    layout = Layout.from_edges(networks, states, features, LABEL, by)
+    return estimate(layout, encoded_counts(layout, counts.frame), prior_weight)
+
+
+def encoded_counts(layout: Layout, counts: DataFrame) -> DataFrame:
+    """Labelled pattern counts as the networks' keys, a distinct ``_assignment`` of all variables, and its ``n``."""
+    patterns = counts.groupBy(*layout.keys, *each_quoted(layout.variables)).agg(*named(n="sum(n)"))
+    return layout.encode(patterns, layout.variables).select(*layout.keys, "_assignment", "n")
 
 
 def estimate(layout: Layout, assignments: DataFrame, prior_weight: float) -> Network:
-    """BDeu tables from rows of an ``_assignment`` array and its whole or fractional count ``n``."""
+    """The tables of rows of an ``_assignment`` and its whole or fractional count ``n``."""
     if prior_weight <= 0:
         raise ValueError(f"The prior weight must be positive, not {prior_weight}.")
-    combination = [*layout.keys, "node_no", "parent_states"]
-    seen = (
+    cells = (
         layout.cells_hit(assignments)
-        .where("forall(parent_states, value -> value IS NOT NULL)")
-        .groupBy(*combination, "state")
+        .where("forall(parent_numbers, number -> number IS NOT NULL)")
+        .selectExpr(*layout.keys, *COMBINATION_KEYS, "n", "explode(array(state_no, NULL)) AS state_no")
+        .groupBy(*layout.keys, *COMBINATION_KEYS, "state_no")
         .agg(*named(n="sum(n)"))
-        .groupBy(*combination)
-        .agg(*named(total="sum(n)", counts="map_from_entries(collect_list(struct(state, n)))"))
-    )
-    every_state = "map_zip_with(map_from_arrays(states, states), counts, (key, unused, n) -> coalesce(n, 0))"
-    cells = (
-        layout.attach(seen, "_states", f"transform(_parents, parents -> {grid_size('parents')}) AS _grid_sizes")
-        .selectExpr("*", "_states[node_no] AS states", "_grid_sizes[node_no] AS q", "size(_states[node_no]) AS r")
-        .selectExpr("*", f"explode({every_state}) AS (state, n)")
-        .selectExpr(*combination, "state", "n", f"{bdeu('n', 'total', 'q', double(prior_weight), 'r')} AS prob")
     )
     return Network(layout, prior_weight, materialize(cells))
 
 
-def dense_tables(network: Network, node: str | None = None) -> DataFrame:
-    """Every cell of one node's table or of all, whether training saw its combination or not.
+def with_probabilities(network: Network, cells: DataFrame) -> DataFrame:
+    """Add the training count ``n`` and the BDeu estimate ``prob`` to rows with the columns of ``cells_hit``."""
+    stored, combination = network.cells, [*network.layout.by, *COMBINATION_KEYS]
+    totals = stored.frame.where("state_no IS NULL").selectExpr(*each_quoted(combination), "n AS _total")
+    counted = lookup(lookup(cells, stored, [*combination, "state_no"]), stored.view(totals), combination)
+    estimate = bdeu("coalesce(n, 0)", "_total", "_combinations", double(network.prior_weight), "_width")
+    return counted.selectExpr(*each_quoted(cells.columns), "coalesce(n, 0) AS n", f"{estimate} AS prob")
+
+
+def dense_tables(network: Network, *nodes: str) -> DataFrame:
+    """Every cell of the tables of the ``nodes``, by default of all, whether training saw its combination or not.
 
     ``combination_no`` counts from 0 with ``parents`` in alphabetical order, their states in code point order and
     the last parent varying fastest; ``state_no`` counts the node's own states.
     """
     layout = network.layout
-    names = text_array(layout.variables)
-    nodes = (
+    wanted = ", ".join(str(layout.position(node)) for node in nodes or layout.variables)
+    tables = (
         layout.table.frame.selectExpr(*layout.keys, "_widths", "posexplode(_parents) AS (node_no, positions)")
-        .where("_widths[node_no] > 0" + (f" AND node_no = {_position(layout, node)}" if node else ""))
-        .selectExpr(
-            "*",
-            "array_prepend(positions, node_no) AS _open",
-            f"{string_array([])} AS _fixed",
-            f"{grid_size('positions', '1L')} AS q",
-            f"transform(positions, i -> {names}[i]) AS parents",
-        )
+        .where(f"_widths[node_no] > 0 AND node_no IN ({wanted})")
+        .selectExpr("*", "array_repeat(CAST(NULL AS INT), size(_widths)) AS _assignment")
+    )
+    combinations = layout.fill_in(tables, "positions").selectExpr(
+        *layout.keys,
+        "node_no",
+        "positions",
+        "_number AS combination_no",
+        "transform(positions, i -> _assignment[i]) AS parent_numbers",
+        "_widths[node_no] AS _width",
+        f"{grid_size('positions')} AS _combinations",
     )
-    grid = layout.fill_in(nodes).selectExpr(
-        "*", "transform(positions, i -> _assignment[i]) AS parent_states", "_assignment[node_no] AS state"
+    parents = """transform(positions, (i, place) -> struct(
+        place AS place, i AS node_no, parent_numbers[place] AS state_no
+    ))"""
+    spelled = (
+        layout.decode(combinations.selectExpr("struct(*) AS _row", *layout.keys, f"inline_outer({parents})"))
+        .groupBy("_row")
+        .agg(*named(parent_states="array_compact(sort_array(collect_list(struct(place, state))).state)"))
+        .select("_row.*", "parent_states")
     )
-    return lookup(grid, network.cells, [*layout.by, *CELL_KEYS]).selectExpr(
+    names = text_array(layout.variables)
+    return with_probabilities(network, lookup(spelled, layout.states, [*layout.by, "node_no"], "inner")).selectExpr(
         *layout.keys,
         f"{names}[node_no] AS node",
-        "parents",
-        "_number % q AS combination_no",
+        f"transform(positions, i -> {names}[i]) AS parents",
+        "combination_no",
         "parent_states",
-        "_number div q AS state_no",
+        "state_no",
         "state",
-        "coalesce(n, 0) AS n",
-        "coalesce(prob, 1D / _widths[node_no]) AS prob",
+        "n",
+        "prob",
     )
 
 
-def seen_cells(network: Network, node: str) -> DataFrame:
-    """One node's cells for the combinations seen in training, which cannot outnumber the sessions."""
-    layout = network.layout
-    position = _position(layout, node)
-    parents = f"transform(_parents[{position}], i -> {text_array(layout.variables)}[i]) AS parents"
-    return layout.attach(network.cells.frame.where(f"node_no = {position}"), parents)
-
-
 def readable_tables(network: Network) -> DataFrame:
     """All nodes' cells in flat columns, each combination labelled ``parent=state|parent=state``."""
     label = combination_label("parents", "parent_states")
@@ -168,8 +183,7 @@ def readable_tables(network: Network) -> DataFrame:
 
 def parents_of(layout: Layout, node: str) -> list[str]:
     """The variables that are parents of ``node`` in any of the networks."""
-    positions = layout.table.frame.selectExpr(f"explode(_parents[{_position(layout, node)}])").distinct()
-    return [layout.variables[position] for (position,) in sorted(positions.collect())]
+    return [layout.variables[position] for position in sorted(layout.parents[layout.position(node)])]
 
 
 def long_form(cells: DataFrame, node: str, parents: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -178,14 +192,3 @@ def long_form(cells: DataFrame, node: str, parents: Sequence[str], keep: Sequenc
         f"get(parent_states, int(array_position(parents, {text(name)})) - 1) AS {quoted(name)}" for name in parents
     )
     return cells.selectExpr(*each_quoted(keep), f"state AS {quoted(f'{node}_state')}", *states, "prob")
-
-
-def _fit(layout: Layout, training: DataFrame, prior_weight: float) -> Network:
-    states = string_array(state_text(training.schema[name]) for name in layout.variables)
-    return estimate(layout, training.selectExpr(*layout.keys, f"{states} AS _assignment", "n"), prior_weight)
-
-
-def _position(layout: Layout, node: str) -> int:
-    if node not in layout.variables:
-        raise ValueError(f"The network has no node named '{node}'.")
-    return layout.variables.index(node)
