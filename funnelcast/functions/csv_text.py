@@ -10,6 +10,7 @@ from funnelcast.functions.states import finite
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^",]*+'
 LINE_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z"
+RECORD_PATTERN = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from funnelcast.operators.discretize import with_bins
 from funnelcast.operators.inference import score
 from funnelcast.operators.trees import TreeModel
-from funnelcast.sources.files import matching_paths, read_document, write_table
-from funnelcast.sources.networks import load_network
-from funnelcast.sources.outputs import edges_path, model_path
+from funnelcast.sources.files import matching_paths, write_table
+from funnelcast.sources.networks import load_bin_edges, load_network
+from funnelcast.sources.outputs import model_path
 
 
 def run_batch_scoring(sessions: DataFrame, trained: str, output: str) -> DataFrame:
@@ -19,6 +19,6 @@ def run_batch_scoring(sessions: DataFrame, trained: str, output: str) -> DataFra
         scored = TreeModel.load(spark, model).score(sessions)
     else:
         network = load_network(spark, model)
-        binned = with_bins(sessions.selectExpr("*", "struct(*) AS _given"), read_document(spark, edges_path(trained)))
+        binned = with_bins(sessions.selectExpr("*", "struct(*) AS _given"), load_bin_edges(spark, model))
         scored = score(network, binned).select("_given.*", "p_intent")
     return write_table(scored, f"{output}/scores")

@@ -80,7 +80,7 @@ def run_funnel_network(
         spark,
         evaluate,
         lambda: export_tables(fit.network, [LABEL], output),
-        lambda: save_network(fit.network, model_path(output)),
+        lambda: save_network(fit.network, model_path(output), fit.edges),
         lambda: write_document(spark, fit.edges, edges_path(output)),
         lambda: set_aside_unlabelled(sessions, output),
     )

@@ -83,7 +83,7 @@ def run_explainer(tables: LongTables, output: str) -> DataFrame:
 
 def run_long_to_wide(tables: LongTables, output: str) -> DataFrame:
     """Write every table's matrix as CSV lines, and return the cells of those matrices."""
-    cells = matrix_cells(tables)
+    cells = materialize(matrix_cells(tables)).frame
     write_table(wide_lines(cells, LABEL, tables.by), f"{output}/wide_lines")
     return cells.selectExpr(
         *tables.keys,
@@ -94,9 +94,12 @@ def run_long_to_wide(tables: LongTables, output: str) -> DataFrame:
     )
 
 
-def run_wide_to_long(lines: DataFrame, by: Sequence[str], output: str) -> DataFrame:
-    """Write and return wide tables as tidy CSV rows; those that cannot be read are listed with the reason."""
-    tables = WideTables(lines, by)
+def run_wide_to_long(lines: DataFrame, by: Sequence[str], output: str, quoting: bool = False) -> DataFrame:
+    """Write and return wide tables as tidy CSV rows; those that cannot be read are listed with the reason.
+
+    Archived lines are never quoted. Those that ``run_long_to_wide`` writes are read with ``quoting``.
+    """
+    tables = WideTables(lines, by, quoting=quoting)
     tidy = tables.cells().selectExpr(
         *each_quoted(by),
         "line_no",

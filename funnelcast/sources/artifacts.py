@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.functions.csv_text import RECORD_PATTERN
+from funnelcast.functions.sql import text
 from funnelcast.operators.exported_tables import LongTables
 from funnelcast.schema import KEY, LABEL
 from funnelcast.sources.files import CSV_READ_OPTIONS, require
 from funnelcast.sources.networks import read_long_table
 from funnelcast.sources.outputs import long_table_path, predictions_path, wide_table_path
 from funnelcast.sources.tables import read_table, table_path
-from funnelcast.sources.wide_tables import SHEET_COLUMNS
 
 MODEL = ("model_id",)
 ARCHIVE_TABLES = ("past_cpt_long", "past_cpt_wide_lines", "past_predictions")
@@ -45,8 +46,10 @@ def read_export(spark: SparkSession, folder: str) -> Artifacts:
     require(spark, long_path, wide_path, predictions_path(folder))
     predictions = spark.read.options(**CSV_READ_OPTIONS).csv(predictions_path(folder))
     key = KEY if KEY in predictions.columns else f"NULL AS {KEY}"
+    # A quoted field may hold a line break, and a line may have more columns than Spark's CSV reader allows.
+    records = f"explode(regexp_extract_all(concat(value, chr(10)), {text(RECORD_PATTERN)}, 1)) AS line_text"
     return Artifacts(
         read_long_table(spark, long_path),
-        spark.read.csv(wide_path, "label STRING", escape='"', multiLine=True, maxColumns=SHEET_COLUMNS + 1),
+        spark.read.text(wide_path, wholetext=True).selectExpr(records).where("line_text != ''"),
         predictions.selectExpr(key, "try_cast(p_intent AS DOUBLE) AS p_intent", "try_cast(y AS INT) AS y"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,28 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def new_version() -> str:
+    """A name for a folder of tables that no reader looks at until a document names it."""
+    return f"version-{uuid.uuid4().hex}"
+
+
+def write_bundle(spark: SparkSession, content: dict[str, Any], tables: Mapping[str, DataFrame], path: str) -> None:
+    """Replace a document and its tables in one step, so that a stop at any point leaves the earlier bundle whole."""
+    version = new_version()
+    for name, rows in tables.items():
+        rows.write.parquet(f"{path.rpartition('/')[0]}/{version}/{name}")
+    schemas = {name: rows.schema.toDDL() for name, rows in tables.items()}
+    write_document(spark, {**content, "version": version, "tables": schemas}, path)
+
+
+def read_bundle(spark: SparkSession, path: str) -> tuple[dict[str, Any], dict[str, DataFrame]]:
+    """The document and the tables that ``write_bundle`` wrote last."""
+    content = read_document(spark, path)
+    folder = f"{path.rpartition('/')[0]}/{content['version']}"
+    tables = {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in content["tables"].items()}
+    return content, tables
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path. PySpark reaches both only through its JVM gateway."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.functions.sql import quoted
+from funnelcast.functions.csv_text import RECORD_PATTERN, quoted_fields
+from funnelcast.functions.sql import quoted, text
+from funnelcast.operators.discretize import Edges
 from funnelcast.operators.exported_tables import STATE_COLUMN, LongTables
 from funnelcast.operators.layout import Layout
 from funnelcast.operators.network import Network, dense_tables, long_form, parents_of
 from funnelcast.plans.actions import run_together
+from funnelcast.plans.ordering import running_totals
 from funnelcast.plans.storage import materialize
-from funnelcast.sources.files import read_csv, read_document, require, write_csv, write_document, write_table
+from funnelcast.sources.files import read_bundle, read_csv, read_document, require, write_bundle, write_csv
 from funnelcast.sources.outputs import long_table_path, wide_table_path
 from funnelcast.sources.wide_tables import wide_lines, write_wide_csv
 
@@ -23,46 +26,86 @@ def network_document(path: str) -> str:
     return f"{path}/network.json"
 
 
-def save_network(network: Network, path: str) -> None:
-    """Replace the network at ``path``."""
+def save_network(network: Network, path: str, bin_edges: Edges | None = None) -> None:
+    """Replace the network at ``path`` in one step, together with the edges of its binned features."""
     layout, spark = network.layout, network.cells.frame.sparkSession
-    tables = {"layout": layout.table.frame, "cells": network.cells.frame}
-    for name, table in tables.items():
-        write_table(table, f"{path}/{name}")
     document = {
         "variables": {"features": layout.features, "target": layout.target, "by": layout.by},
         "prior_weight": network.prior_weight,
-        "schemas": {name: table.schema.toDDL() for name, table in tables.items()},
+        "bin_edges": bin_edges or {},
     }
-    write_document(spark, document, network_document(path))
+    tables = {"layout": layout.table.frame, "states": layout.states.frame, "cells": network.cells.frame}
+    write_bundle(spark, document, tables, network_document(path))
 
 
 def load_network(spark: SparkSession, path: str) -> Network:
     """Load a saved network. It no longer depends on the files afterwards, so they can be replaced."""
-    document = read_document(spark, network_document(path))
-    tables = {name: spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in document["schemas"].items()}
-    layout = Layout.of(tables["layout"], **document["variables"])
+    document, tables = read_bundle(spark, network_document(path))
+    layout = Layout.of(tables["layout"], materialize(tables["states"]), **document["variables"])
     return Network(layout, document["prior_weight"], materialize(tables["cells"]))
 
 
+def load_bin_edges(spark: SparkSession, path: str) -> Edges:
+    """The edges at which a saved network's float features were binned."""
+    return read_document(spark, network_document(path))["bin_edges"]
+
+
 def export_long_table(network: Network, node: str, folder: str) -> DataFrame:
     """Write one node's full table as tidy CSV rows, and return them as stored."""
     rows = long_form(dense_tables(network, node), node, parents_of(network.layout, node), network.layout.by)
     return write_csv(rows, long_table_path(folder, node))
 
 
-def export_wide_table(network: Network, node: str, folder: str) -> None:
-    """Write one node's full table as a CSV matrix with a line per state and a column per parent combination."""
+def export_tables(network: Network, nodes: Sequence[str], folder: str, alphabetical: bool = False) -> None:
+    """Write the tables of any nodes, roots included, in order: as tidy rows, and as a matrix with a line per state.
+
+    The matrix lists parents by name. The tidy rows do so if ``alphabetical``, and else follow the features.
+    """
     if network.layout.by:
         raise ValueError("A wide CSV file holds the table of a single network.")
-    write_wide_csv(wide_lines(dense_tables(network, node), node), wide_table_path(folder, node))
-
-
-def export_tables(network: Network, nodes: Sequence[str], folder: str) -> None:
-    """Write the tables of any nodes, roots included, in both forms."""
-    forms = (export_long_table, export_wide_table)
-    exports = (partial(export, network, node, folder) for node in nodes for export in forms)
-    run_together(network.cells.frame.sparkSession, *exports)
+    grid = materialize(dense_tables(network, *nodes)).frame
+    writes = []
+    for node in dict.fromkeys(nodes):
+        cells, parents = grid.where(f"node = {text(node)}"), parents_of(network.layout, node)
+        in_order = cells.orderBy("state_no", "combination_no")
+        tidy = long_form(in_order, node, sorted(parents) if alphabetical else parents)
+        writes.append(partial(write_csv, tidy, long_table_path(folder, node)))
+        writes.append(partial(write_wide_csv, wide_lines(cells, node), wide_table_path(folder, node)))
+    run_together(grid.sparkSession, *writes)
+
+
+def read_exported_fields(spark: SparkSession, parent_counts: Mapping[str, int], folder: str) -> DataFrame:
+    """Every field that ``export_tables`` wrote for the nodes, which come with their numbers of parents.
+
+    Rows have ``node``, ``layout``, ``record_no`` and ``field_no`` from 1, and either ``prob`` or ``field_text``.
+    """
+    files = (
+        spark.read.text(path(folder, node), wholetext=True).selectExpr(
+            f"{text(node)} AS node", f"'{layout}' AS layout", f"{parents} AS parents", "_metadata.file_name", "value"
+        )
+        for node, parents in parent_counts.items()
+        for layout, path in (("long", long_table_path), ("wide", wide_table_path))
+    )
+    # Every part file of the long form starts with the header, which counts once.
+    records = materialize(
+        reduce(DataFrame.union, files)
+        .selectExpr("*", f"posexplode(regexp_extract_all(value, {text(RECORD_PATTERN)}, 1)) AS (place, record)")
+        .selectExpr("* EXCEPT (file_name, value)", "IF(layout = 'long' AND place = 0, '', file_name) AS part")
+        .distinct()
+    )
+    is_number = "IF(layout = 'long', record_no > 1 AND i = parents + 1, record_no > parents + 1 AND i > 0)"
+    return (
+        running_totals(records, ["node", "layout"], ["part", "place"], record_no="1")
+        .selectExpr("*", f"posexplode({quoted_fields('record')}) AS (i, field)")
+        .selectExpr(
+            "node",
+            "layout",
+            "record_no",
+            "i + 1L AS field_no",
+            f"IF({is_number}, NULL, field) AS field_text",
+            f"IF({is_number}, double(field), NULL) AS prob",
+        )
+    )
 
 
 def read_long_table(spark: SparkSession, path: str) -> LongTables:

@@ -19,22 +19,20 @@ from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import materialize
 from funnelcast.schema import LABEL, NO_PARENTS
 
-# A line is a single value, so its length needs a bound. A wider table continues on further sheets.
-SHEET_COLUMNS = 65_536
-
-# Lines are read in strips of this many columns, which keeps shuffled rows both few and short.
+# Lines are built and read in strips of this many columns, which keeps shuffled rows both few and short.
 STRIP_COLUMNS = 256
 
 
-def wide_lines(cells: DataFrame, node: str, by: Sequence[str] = (), sheet_columns: int = SHEET_COLUMNS) -> DataFrame:
-    """Lay out complete matrices as lines, keyed by ``by`` and ``sheet``.
+def wide_lines(cells: DataFrame, node: str, by: Sequence[str] = ()) -> DataFrame:
+    """Lay out complete matrices as lines, keyed by ``by`` and ``line_no``, however many columns they have.
 
     ``cells`` has ``parents``, ``parent_states``, ``combination_no``, ``state``, ``state_no`` and ``prob``; both
-    numbers count from 0. The cells of the first state also supply the lines above the states.
+    numbers count from 0. The cells of the first state also supply the lines above the states. A field is quoted only
+    if it holds a comma, a quote or a line break.
     """
 
     def line(number: str, label: str, fields: str) -> str:
-        return f"struct({number} AS line_no, concat_ws(',', {as_field(label)}, {fields}) AS line_text)"
+        return f"struct({number} AS line_no, {as_field(label)} AS label, array_join({fields}, ',') AS piece)"
 
     parent_line = line("i + 1L", "parent", f"transform(entries, entry -> {as_field('entry.heading[i]')})")
     filler = f"array_repeat(IF(size(parents) = 0, {text(NO_PARENTS)}, ''), size(entries))"
@@ -44,18 +42,19 @@ def wide_lines(cells: DataFrame, node: str, by: Sequence[str] = (), sheet_column
     entry = """struct(
         combination_no, coalesce(CAST(prob AS STRING), '') AS cell, IF(state_no = 0, parent_states, NULL) AS heading
     )"""
-    sheet = named(sheet=f"combination_no div {sheet_columns}")
+    keys = each_quoted(by)
     return (
-        cells.groupBy(*each_quoted(by), *sheet, "state_no", "state")
+        cells.groupBy(*keys, *named(strip=f"combination_no div {STRIP_COLUMNS}"), "state_no", "state")
         .agg(*named(parents="first(parents)", entries=f"sort_array(collect_list({entry}))"))
-        .selectExpr(*each_quoted(by), "sheet", f"inline(array_append({above}, {state_line}))")
+        .selectExpr(*keys, "strip", f"inline(array_append({above}, {state_line}))")
+        .groupBy(*keys, "line_no")
+        .agg(*named(line_text="concat_ws(',', first(label), sort_array(collect_list(struct(strip, piece))).piece)"))
     )
 
 
 def write_wide_csv(lines: DataFrame, path: str) -> None:
-    """Write the ``wide_lines`` of one table as text, keeping each sheet together and in order."""
-    sheets = lines.repartition("sheet").sortWithinPartitions("sheet", "line_no")
-    sheets.select("line_text").write.mode("overwrite").text(path)
+    """Write the ``wide_lines`` of one table as text, in order."""
+    lines.orderBy("line_no").select("line_text").write.mode("overwrite").text(path)
 
 
 def positive_position(label: str, position: str) -> str:
