@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from funnelcast.functions.sql import each_quoted, named
 from funnelcast.functions.states import is_continuous
+from funnelcast.plans.expansion import numbered_copies
 from funnelcast.plans.storage import materialize
 from funnelcast.schema import FLAGS, KEY, LABEL
 from funnelcast.sources.files import CSV_READ_OPTIONS, first_data_file, require
@@ -19,12 +23,16 @@ def read_sessions(
     source_format: str | None = None,
     schema: StructType | str | None = None,
     needs_label: bool = True,
+    features: Collection[str] | None = None,
 ) -> DataFrame:
     """Read sessions and make sure that they have a key and, unless they are only to be scored, a label column.
 
     Without ``source_format``, files with ``.csv`` in their names are CSV and all others Parquet. CSV headers are
-    checked against ``schema``; without one, an extra pass infers the types. Sessions without a ``session_id`` are
-    numbered. Jobs read their input several times, so parsed CSV rows and new numbers are checkpointed.
+    checked against ``schema``; without one, an extra pass infers the types. Sessions without a ``session_id`` get
+    one from their content, so the same rows always get the same keys, however they are ordered or partitioned.
+
+    Jobs read their input several times, so parsed CSV rows and new keys are checkpointed. Naming the ``features``
+    drops all other columns but key and label before that.
     """
     if source_format not in (None, *FORMATS):
         raise ValueError(f"Unknown format '{source_format}'; choose one of {', '.join(FORMATS)}.")
@@ -36,9 +44,17 @@ def read_sessions(
         raise ValueError(f"{source} must contain a binary column named '{LABEL}'.")
     if source_format == "csv" and schema is None:
         sessions = _with_integer_flags(sessions)
+    kept = each_quoted(name for name in sessions.columns if features is None or name in (KEY, LABEL, *features))
     if KEY not in sessions.columns:
-        return materialize(sessions.selectExpr(f"monotonically_increasing_id() AS {KEY}", "*")).frame
-    return materialize(sessions).frame if source_format == "csv" else sessions
+        return materialize(_with_keys(sessions, kept)).frame
+    return materialize(sessions.select(*kept)).frame if source_format == "csv" else sessions.select(*kept)
+
+
+def _with_keys(sessions: DataFrame, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns under a key that is a hash of the whole row and of which of its copies this is."""
+    rows = sessions.selectExpr(*kept, "xxhash64(to_json(struct(*))) AS _content")
+    copies = numbered_copies(rows.groupBy(*kept, "_content").agg(*named(_copies="count(*)")), "_copies", "_copy")
+    return copies.selectExpr(f"xxhash64(_content, _copy) AS {KEY}", *kept)
 
 
 def _read(spark: SparkSession, source: str, source_format: str, schema: StructType | str | None) -> DataFrame:
