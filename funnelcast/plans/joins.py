@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelcast.functions.sql import each_quoted, listed, named, quoted
+from funnelcast.functions.sql import all_present, each_quoted, listed, named, quoted
 from funnelcast.plans.storage import Materialized, materialize
 
 # A key is hot if it holds this share of the rows, so at most 200 keys can be.
@@ -40,13 +40,14 @@ def salted_join(
     """A shuffle join that scatters the ``rows`` of hot keys over many salts, repeating only those keys of ``table``.
 
     One pass of a frequent-items sketch finds every hot key; it may name a few others, which is harmless. A stream
-    cannot be examined ahead and is joined as it is, in batches of bounded size.
+    cannot be examined ahead, so there the keys with a null, which stands for all that is missing, count as hot.
     """
     if rows.isStreaming:
-        return shuffle_join(rows, table, keys, how, where)
-    digest = f"xxhash64({listed(keys)})"
-    hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+        is_hot = f"NOT ({all_present(keys)})"
+    else:
+        digest = f"xxhash64({listed(keys)})"
+        hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
+        is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
     salts = f"IF({is_hot}, {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))}, 1)"
     # A row's partition number scatters exact copies too, and unlike a random number it is the same in a retry.
     salted_rows = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
