@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product, zip_longest
 from typing import Any
 
@@ -22,14 +23,15 @@ from funnelcast.operators.split import hold_out
 from funnelcast.operators.states import profile
 from funnelcast.operators.trees import BoostingRun, BoostingSettings, TrainingSet, TreeModel, boost, training_set
 from funnelcast.plans.actions import run_together
+from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import materialize
-from funnelcast.schema import KEY, LABEL, SEED, SIGNALS, TEXT_SIGNALS, TRACKER_NAMES
+from funnelcast.schema import KEY, LABEL, SIGNALS, TEXT_SIGNALS, TRACKER_NAMES
 from funnelcast.sources.files import write_csv, write_document, write_table
 from funnelcast.sources.literals import literal_table
 from funnelcast.sources.outputs import model_path, predictions_path
 
-# The shorter, faster schedule for quick classifiers and learning curves, which runs all its rounds.
-SHORT_RUN = BoostingSettings(rounds=500, learning_rate=0.1, patience=None)
+# The shorter, faster schedule for quick classifiers and learning curves.
+SHORT_RUN = BoostingSettings(rounds=500, learning_rate=0.1)
 
 # The tracker's columns that its classifier uses; search use says nothing that the traffic source does not.
 TRACKER_FEATURES = (*TEXT_SIGNALS, *(name for name in TRACKER_NAMES.values() if name != "search_use"))
@@ -46,10 +48,12 @@ class TreesResult:
     metrics: dict[str, Any]
 
 
-def split_for_trees(sessions: DataFrame, features: Sequence[str], seed: int = SEED) -> tuple[TrainingSet, DataFrame]:
+def split_for_trees(
+    sessions: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
+) -> tuple[TrainingSet, DataFrame]:
     """Split the labelled sessions; returns them as a training set that validates on the held-out ones, and those."""
-    split = hold_out(labelled(sessions).select(KEY, *features, LABEL), seed=seed)
-    return training_set(split, features, "held_out", seed), split.where("held_out")
+    split = hold_out(labelled(sessions).select(KEY, *features, LABEL), seed=settings.seed)
+    return training_set(split, features, "held_out", settings.bins), split.where("held_out")
 
 
 def run_boosted_trees(
@@ -65,7 +69,7 @@ def run_boosted_trees(
     on the bright side. ``run_separate_calibration`` measures on sessions that played no part.
     """
     spark = sessions.sparkSession
-    data, held_out = split_for_trees(sessions, features or available_features(sessions), settings.seed)
+    data, held_out = split_for_trees(sessions, features or available_features(sessions), settings)
     model = boost(data, settings).model
     scored = materialize(model.score_raw(held_out).select(KEY, LABEL, "p_raw")).frame
     if calibrate:
@@ -96,7 +100,7 @@ def run_separate_calibration(
     features = available_features(sessions)
     folded = labelled(sessions).selectExpr(KEY, *features, LABEL, f"{fold_number(seed=settings.seed)} AS fold")
     is_calibration = f"fold = {CALIBRATION_FOLD}"
-    data = training_set(folded.where(f"fold != {TEST_FOLD}"), features, is_calibration, settings.seed)
+    data = training_set(folded.where(f"fold != {TEST_FOLD}"), features, is_calibration, settings.bins)
     model = boost(data, settings).model
     unseen = folded.where(f"fold IN ({CALIBRATION_FOLD}, {TEST_FOLD})")
     scored = materialize(model.score_raw(unseen).drop(*features)).frame
@@ -120,7 +124,7 @@ def train_calibrated(sessions: DataFrame, settings: BoostingSettings = BoostingS
     features = available_features(sessions)
     is_calibration = f"{fold_number(seed=settings.seed)} = {CALIBRATION_FOLD}"
     known = labelled(sessions).select(KEY, *features, LABEL)
-    model = boost(training_set(known.where(f"NOT {is_calibration}"), features, seed=settings.seed), settings).model
+    model = boost(training_set(known.where(f"NOT {is_calibration}"), features, bins=settings.bins), settings).model
     return model.calibrated_on(model.score_raw(known.where(is_calibration)))
 
 
@@ -130,13 +134,21 @@ def run_saved_model_scoring(
     """Train on all labelled sessions, save and reload the model, and write every session's score from both."""
     spark = sessions.sparkSession
     features = available_features(sessions)
-    trained = boost(training_set(labelled(sessions), features, seed=settings.seed), settings).model
+    trained = boost(training_set(labelled(sessions), features, bins=settings.bins), settings).model
     trained.save(spark, model_path(output))
     loaded = TreeModel.load(spark, model_path(output))
     scored = loaded.score_raw(trained.score_raw(sessions.select(KEY, *features), "p_trained"), "p_loaded")
     return write_table(scored.drop(*features), f"{output}/scores")
 
 
+def explain_scores(sessions: DataFrame, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
+    """Train on all labelled sessions, and give every session its score with one contribution per signal."""
+    features = available_features(sessions)
+    model = boost(training_set(labelled(sessions), features, bins=settings.bins), settings).model
+    explained = materialize(model.explain(sessions.select(*features).distinct()))
+    return lookup(sessions.select(KEY, *features), explained, features).drop(*features)
+
+
 def run_encoded_trees(
     sessions: DataFrame, output: str, settings: BoostingSettings = SHORT_RUN, features: Sequence[str] = TRACKER_FEATURES
 ) -> TreesResult:
@@ -151,7 +163,7 @@ def run_encoded_trees(
 
     def classify() -> TreesResult:
         split = hold_out(labelled(encoded).select(KEY, *columns, LABEL), seed=settings.seed)
-        data = training_set(split.where("NOT held_out"), columns, seed=settings.seed)
+        data = training_set(split.where("NOT held_out"), columns, bins=settings.bins)
         run = boost(data, settings)
         write_csv(learning_curve(data, run).select("round_no", "train_loss"), f"{output}/training_loss.csv")
         classified = run.model.score_raw(split.where("held_out")).selectExpr(
@@ -182,7 +194,7 @@ def run_network_versus_trees(
     by_table, run = run_together(
         spark,
         lambda: score_held_out(split),
-        lambda: boost(training_set(split.where("NOT held_out"), SIGNALS, seed=settings.seed), settings),
+        lambda: boost(training_set(split.where("NOT held_out"), SIGNALS, bins=settings.bins), settings),
     )
     both = run.model.score_raw(by_table, "p_trees").selectExpr(KEY, f"{LABEL} AS y", "p_intent AS p_network", "p_trees")
     predictions = write_csv(both, predictions_path(output))
@@ -200,14 +212,15 @@ def search_parameters(
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Per depth and rate: the best number of rounds and its validation AUROC. Ties go to the simpler setting."""
-    trials = []
-    for depth, rate in sorted(product(depths, learning_rates)):
-        run = boost(data, replace(settings, depth=depth, learning_rate=rate))
-        auroc = max(run.validation_aurocs, default=None)
-        trials.append((depth, rate, data.validation_rows, len(run.model.trees), auroc))
+    spark, grid = data.cells.frame.sparkSession, sorted(product(depths, learning_rates))
+    fits = (partial(boost, data, replace(settings, depth=depth, learning_rate=rate)) for depth, rate in grid)
+    trials = [
+        (*setting, data.validation_rows, len(run.model.trees), max(run.validation_aurocs, default=None))
+        for setting, run in zip(grid, run_together(spark, *fits))
+    ]
     best = max(trials, key=lambda trial: trial[-1] or 0)
     return literal_table(
-        data.cells.frame.sparkSession,
+        spark,
         [(*trial, trial is best) for trial in trials],
         "depth INT, learning_rate DOUBLE, validation_rows BIGINT, rounds INT, auroc DOUBLE, is_best BOOLEAN",
     )

@@ -4,7 +4,7 @@ Spark bins the features and merges sessions that share all bins into weighted ce
 (``boosting``) sees only sums over those cells (``cells``), and the result scores batches and streams (``model``).
 
 MLlib's booster is not used because it has no L2 leaf penalty, cannot keep the round with the best AUROC, reports
-impurity instead of changes in predictions, and runs one job per tree level where this runs one per tree.
+impurity instead of changes in predictions, and runs a job per level of every tree, where this runs three for a dozen.
 """
 
 from funnelcast.operators.trees.boosting import BoostingRun, BoostingSettings, TrainingSet, boost, training_set

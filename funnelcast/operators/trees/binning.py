@@ -1,14 +1,13 @@
-"""Mixed feature columns as small ordered bin numbers. Bin 0 always stands for a missing value."""
+"""Mixed feature columns as small ordered bin numbers. Bin 0 stands for a value that is missing or tells nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from funnelcast.functions.sql import double, named, quoted, text
+from funnelcast.functions.sql import double, named, over, quoted, text
 from funnelcast.functions.states import bin_number, finite, is_categorical, stacked, state_text
 from funnelcast.plans.joins import lookup
 from funnelcast.plans.ordering import running_totals
@@ -16,63 +15,41 @@ from funnelcast.plans.storage import Materialized, materialize
 
 BINS = 32
 
-# A feature with more categories than bins is replaced by each category's purchase rate. The rate is pulled
-# towards the overall one by this many imagined sessions, and binned over this range of log-odds around it.
+# A category's purchase rate is pulled towards the overall one by this many imagined sessions, and is telling if it
+# still differs from that by so many standard errors.
 RATE_PRIOR_SESSIONS = 20
-RATE_LOG_ODDS_SPAN = 6.0
-
-# The fold of rows that took no part in training, whose categories may use the labels of all folds.
-NO_FOLD = -1
+TELLING_ERRORS = 2
 
 
 @dataclass(frozen=True)
 class Binning:
-    """How each feature gets its bin, from 1 to ``bins``.
-
-    Numbers are cut at ``borders``. A feature with few ``categories`` numbers them by rising purchase rate and
-    treats unseen ones as missing. Any other is looked up in ``rated``, which can be of any size.
-    """
+    """How each feature gets its bin: numbers are cut at ``borders``, and all else is looked up in ``categories``."""
 
     features: Sequence[str]
-    bins: int
     borders: dict[str, list[float]]
-    categories: dict[str, list[str]]
-    rated: Materialized | None
+    categories: Materialized | None
 
     @property
     def columns(self) -> list[str]:
         return [f"_bin{position}" for position in range(len(self.features))]
 
-    @property
-    def width(self) -> int:
-        """The highest bin number of any feature, plus one."""
-        used = [*(len(cuts) + 1 for cuts in self.borders.values()), *map(len, self.categories.values())]
-        return 1 + (self.bins if self.rated else max(used))
-
-    def apply(self, rows: DataFrame, fold: str = str(NO_FOLD)) -> DataFrame:
-        """Add the bin ``columns``. Training rows give their ``fold``, so that no rate reveals a row's own label."""
-        direct = {}
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the bin ``columns``."""
+        cut = []
         for name, column in zip(self.features, self.columns):
             if name in self.borders:
                 number = f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
-                direct[column] = F.expr(f"coalesce({bin_number(number, self.borders[name])} + 1, 0)")
-            elif name in self.categories:
-                direct[column] = _position(state_text(rows.schema[name]), self.categories[name])
+                cut.append(f"coalesce({bin_number(number, self.borders[name])} + 1, 0) AS {column}")
             else:
-                rows = self._with_rate_bin(rows, name, column, fold)
-        return rows.withColumns(direct)
-
-    def _with_rate_bin(self, rows: DataFrame, name: str, column: str, fold: str) -> DataFrame:
-        rates = self.rated.bounding(self.rated.frame.where(f"feature = {text(name)}").drop("feature"))
-        keyed = rows.selectExpr("*", f"{state_text(rows.schema[name])} AS _category", f"{fold} AS _without_fold")
-        return lookup(keyed, rates, ["_category", "_without_fold"]).selectExpr(
-            "* EXCEPT (_category, _without_fold, _rate_bin)",
-            f"IF(_category IS NULL, 0, coalesce(_rate_bin, {_middle(self.bins)})) AS {column}",
-        )
+                own = self.categories.bounding(self.categories.frame.where(f"feature = {text(name)}").drop("feature"))
+                keyed = rows.selectExpr("*", f"{state_text(rows.schema[name])} AS _category")
+                found = lookup(keyed, own, ["_category"])
+                rows = found.selectExpr("* EXCEPT (_category, _bin)", f"coalesce(_bin, 0) AS {column}")
+        return rows.selectExpr("*", *cut)
 
 
 def fit_binning(counts: DataFrame, features: Sequence[str], overall_rate: float, bins: int = BINS) -> Binning:
-    """Learn the bins from training counts with ``_fold``, ``n`` and ``positives``.
+    """Learn up to ``bins`` bins per feature from training counts with ``n`` and ``positives``.
 
     A column's type decides how it is treated: numbers are numeric and everything else is categorical.
     """
@@ -83,61 +60,50 @@ def fit_binning(counts: DataFrame, features: Sequence[str], overall_rate: float,
     typed = {name: f"CAST(NULL AS DOUBLE), {state_text(counts.schema[name])}" for name in categorical}
     typed |= {name: f"{finite(quoted(name))}, CAST(NULL AS STRING)" for name in numeric}
     values = materialize(
-        counts.selectExpr(stacked(typed, "feature", "number", "category"), "n", "positives")
-        .groupBy("feature", "number", "category")
+        counts.selectExpr(stacked(typed, "feature", "number", "_category"), "n", "positives")
+        .groupBy("feature", "number", "_category")
         .agg(*named(n="sum(n)", positives="sum(positives)"))
-        .where("number IS NOT NULL OR category IS NOT NULL")
     )
+    return Binning(
+        list(features),
+        _borders(values.where("number IS NOT NULL"), numeric, bins) if numeric else {},
+        _category_bins(values.where("_category IS NOT NULL"), overall_rate, bins) if categorical else None,
+    )
+
+
+def _borders(values: Materialized, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """A border after each value while the bins suffice, and else after each value that ends a quantile."""
     sizes = values.frame.groupBy("feature").agg(*named(distinct_values="count(*)", total="sum(n)"))
-    ranked = running_totals(values, ["feature"], ["number", "category"], through="n")
-    ends_a_quantile = f"number IS NOT NULL AND through * {bins} div total > (through - n) * {bins} div total"
     # Either condition leaves a feature no more rows than it has bins.
     kept = (
-        lookup(ranked, values.bounding(sizes), ["feature"])
-        .where(f"distinct_values <= {bins} OR ({ends_a_quantile})")
-        .select("feature", "number", "category", "n", "positives")
+        lookup(running_totals(values, ["feature"], ["number"], through="n"), values.bounding(sizes), ["feature"])
+        .where(f"distinct_values <= {bins} OR through * {bins} div total > (through - n) * {bins} div total")
+        .select("feature", "number")
         .collect()
     )
-    by_rate = sorted(kept, key=lambda value: ((value.positives + overall_rate) / (value.n + 1), value.category or ""))
-    borders = {name: sorted(value.number for value in kept if value.feature == name)[:-1] for name in numeric}
-    listed = {name: [value.category for value in by_rate if value.feature == name] for name in categorical}
-    many = [name for name in categorical if not listed[name]]
-    return Binning(
-        list(features),
-        bins,
-        borders,
-        {name: found for name, found in listed.items() if found},
-        _rate_bins(counts, many, overall_rate, bins) if many else None,
-    )
-
+    return {name: sorted(number for feature, number in kept if feature == name)[:-1] for name in features}
 
-def _rate_bins(counts: DataFrame, features: Sequence[str], overall_rate: float, bins: int) -> Materialized:
-    """Per category: its binned rate over all folds, and over all but each fold that it occurs in."""
-    categories = {name: state_text(counts.schema[name]) for name in features}
 
-    def elsewhere(amount: str) -> str:
-        own = f"IF(_without_fold = {NO_FOLD}, 0, {amount})"
-        return f"(max({amount}) OVER (PARTITION BY feature, _category) - {own})"
+def _category_bins(values: Materialized, overall_rate: float, bins: int) -> Materialized:
+    """The ``_bin`` of each ``_category``, by one rule for any number of them.
 
-    imagined_positives = double(RATE_PRIOR_SESSIONS * overall_rate)
-    rate = f"({elsewhere('positives')} + {imagined_positives}) / ({elsewhere('n')} + {RATE_PRIOR_SESSIONS})"
-    log_odds = f"ln(rate / (1 - rate) * {double((1 - overall_rate) / overall_rate)})"
-    steps = f"CAST(round({log_odds} * {double(bins / RATE_LOG_ODDS_SPAN)}) AS INT)"
+    The most frequent categories that occur more than once each open a bin, in the order of their purchase rates.
+    Any other joins the bin nearest in rate if its own rate is telling. The rest count as missing, as unseen ones do,
+    so a category of a few sessions cannot give their labels away.
+    """
+    weight, overall = f"(n + {RATE_PRIOR_SESSIONS})", double(overall_rate)
+    rated = values.frame.where("n > 1").selectExpr("*", f"{overall} + (positives - n * {overall}) / {weight} AS rate")
+    frequent = (
+        rated.selectExpr("*", f"row_number() {over(['feature'], 'n DESC, _category')} AS place")
+        .where(f"place <= {bins}")
+        .groupBy("feature")
+        .agg(*named(openers="sort_array(collect_list(struct(rate, _category)))"))
+    )
+    is_telling = f"abs(rate - {overall}) > {TELLING_ERRORS} * sqrt({overall} * (1 - {overall}) / {weight})"
+    nearest = "array_min(transform(openers, (opener, i) -> struct(abs(opener.rate - rate) AS gap, i + 1 AS bin))).bin"
+    own = "nullif(int(array_position(openers._category, _category)), 0)"
     return materialize(
-        counts.selectExpr(stacked(categories, "feature", "_category"), "_fold", "n", "positives")
-        .where("_category IS NOT NULL")
-        .selectExpr("*", f"explode(array(_fold, {NO_FOLD})) AS _without_fold")
-        .groupBy("feature", "_category", "_without_fold")
-        .agg(*named(n="sum(n)", positives="sum(positives)"))
-        .selectExpr("feature", "_category", "_without_fold", f"{rate} AS rate")
-        .selectExpr("* EXCEPT (rate)", f"least(greatest({_middle(bins)} + {steps}, 1), {bins}) AS _rate_bin")
+        lookup(rated, values.bounding(frequent), ["feature"])
+        .selectExpr("feature", "_category", f"coalesce({own}, IF({is_telling}, {nearest}, NULL)) AS _bin")
+        .where("_bin IS NOT NULL")
     )
-
-
-def _middle(bins: int) -> int:
-    return (bins + 1) // 2
-
-
-def _position(state: str, categories: Sequence[str]) -> Column:
-    """The state's place among the categories, from 1, or 0. They come from the data, so they stay out of SQL text."""
-    return F.coalesce(F.array_position(F.lit(list(categories)), F.expr(state)), F.lit(0))

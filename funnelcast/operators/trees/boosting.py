@@ -1,44 +1,35 @@
-"""Newton boosting of symmetric trees, with one pass over the cells per tree."""
+"""Newton boosting of symmetric trees, with several trees to each pass over the cells."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, closing
 from dataclasses import dataclass
-from itertools import batched, islice
+from functools import cached_property
+from itertools import cycle, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from funnelcast.functions.hashing import FOLDS
-from funnelcast.functions.sql import each_quoted, named
+from funnelcast.functions.sql import each_quoted, listed, named
 from funnelcast.operators.intent_table import label_counts
-from funnelcast.operators.trees.arithmetic import Split, Tree
-from funnelcast.operators.trees.binning import BINS, NO_FOLD, Binning, fit_binning
-from funnelcast.operators.trees.cells import FETCHED_CELLS, ClusterCells, FetchedCells
+from funnelcast.operators.trees.binning import BINS, Binning, fit_binning
+from funnelcast.operators.trees.cells import Cells
 from funnelcast.operators.trees.model import TreeModel
+from funnelcast.operators.trees.tree import Split, Tree
 from funnelcast.plans.storage import Materialized, materialize
-from funnelcast.schema import KEY, LABEL, SEED
+from funnelcast.schema import LABEL, SEED
 
-TREES_PER_VALIDATION = 20
-
-# Leaf values are multiples of this, so their sums are exact and equal features score equally in any order of adding.
-LEAF_UNIT = 2.0**-36
-
-# Where purchases are rare the curvature is tiny, and with very many sessions the penalty no longer tames the Newton
-# step. No tree may move the log-odds further than this.
-LEAF_LIMIT = 1.0
-
-# Splits whose gains differ by less than this share count as tied, and the seed chooses among them.
-TIE_MARGIN = 1e-6
+# How many trees of a pass share all their splits but the last.
+TREES_PER_DRAFT = 4
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """A validated run ends early once ``patience`` rounds have raised its AUROC by no more than ``tolerance``.
+    """All ``rounds`` run, one tree each, on features of at most ``bins`` bins.
 
-    With a patience of None, or without validation, all ``rounds`` run.
+    ``trees_per_pass`` trees are fitted to the same gradients. By default they are as many as add up to one full step
+    at the learning rate, which is the most for which the loss is sure to fall. With 1, boosting is fully sequential.
     """
 
     rounds: int = 1200
@@ -46,22 +37,19 @@ class BoostingSettings:
     learning_rate: float = 0.08
     l2_penalty: float = 3.0
     seed: int = SEED
-    patience: int | None = 50
-    tolerance: float = 1e-4
+    bins: int = BINS
+    trees_per_pass: int | None = None
 
     def __post_init__(self) -> None:
         if self.rounds < 1 or not 1 <= self.depth <= 12 or self.learning_rate <= 0 or self.l2_penalty < 0:
             raise ValueError(f"Need rounds >= 1, a depth from 1 to 12, a positive rate and a penalty >= 0: {self}")
-
-    def has_stalled(self, aurocs: Sequence[float]) -> bool:
-        """Whether a run with these validation AUROCs so far should end."""
-        earlier = aurocs[: -self.patience] if self.patience else []
-        return bool(earlier) and max(aurocs) <= max(earlier) + self.tolerance
+        if self.trees_per_pass is not None and self.trees_per_pass < 1:
+            raise ValueError(f"A pass needs at least one tree: {self}")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Sessions as weighted cells. It does not depend on the settings, so several runs can share it."""
+    """Sessions as weighted cells, which several runs can share."""
 
     binning: Binning
     cells: Materialized
@@ -73,112 +61,96 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class BoostingRun:
-    """The kept model, and the mean training loss and the validation AUROC, if any, after every round that ran."""
+    """The kept model, all ``trees`` that were grown on the ``training`` cells, and the validation AUROC after each."""
 
     model: TreeModel
-    train_losses: list[float]
+    training: Cells
+    trees: list[Tree]
     validation_aurocs: list[float]
 
+    @cached_property
+    def train_losses(self) -> list[float]:
+        """The mean training loss after each round."""
+        return self.training.losses(self.trees)
+
 
 def training_set(
-    sessions: DataFrame, features: Sequence[str], validation: str = "false", seed: int = SEED, bins: int = BINS
+    sessions: DataFrame, features: Sequence[str], validation: str = "false", bins: int = BINS
 ) -> TrainingSet:
     """Bin and merge labelled sessions, scanning them once. Those that meet ``validation`` shape no bin or tree."""
     if not features:
         raise ValueError("Trees need at least one feature.")
-    fold = f"IF({validation}, {NO_FOLD}, CAST(pmod(xxhash64({KEY}, {int(seed)}L), {FOLDS}) AS INT)) AS _fold"
-    folded = sessions.selectExpr(*each_quoted(features), LABEL, fold)
-    trains = f"_fold != {NO_FOLD}"
+    sided = sessions.selectExpr(*each_quoted(features), LABEL, f"({validation}) IS TRUE AS _validation")
     counts = materialize(
-        label_counts(folded, [*features, "_fold"]),
-        train_n=f"sum(IF({trains}, n, 0))",
-        train_positives=f"sum(IF({trains}, positives, 0))",
-        validation_n=f"sum(IF({trains}, 0, n))",
-        validation_positives=f"sum(IF({trains}, 0, positives))",
+        label_counts(sided, [*features, "_validation"]),
+        train_n="sum(IF(_validation, 0, n))",
+        train_positives="sum(IF(_validation, 0, positives))",
+        validation_n="sum(IF(_validation, n, 0))",
+        validation_positives="sum(IF(_validation, positives, 0))",
     )
     totals = counts.measures
     if not totals["train_n"]:
         raise ValueError("There are no labelled sessions to train on.")
     rate = (totals["train_positives"] + 0.5) / (totals["train_n"] + 1)
-    binning = fit_binning(counts.frame.where(trains), features, rate, bins)
+    binning = fit_binning(counts.frame.where("NOT _validation"), features, rate, bins)
     cells = materialize(
-        binning.apply(counts.frame, "_fold")
-        .groupBy(*named(_validation=f"NOT {trains}"), *binning.columns)
+        binning.apply(counts.frame)
+        .groupBy("_validation", *binning.columns)
         .agg(*named(n="sum(n)", positives="sum(positives)"))
     )
     return TrainingSet(binning, cells, rate, totals["train_n"], totals["validation_n"], totals["validation_positives"])
 
 
 def boost(data: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> BoostingRun:
-    """Train trees. With validation sessions of both classes, keep those up to the earliest best AUROC."""
+    """Train all rounds. With validation sessions of both classes, keep the trees up to the earliest best AUROC."""
     start = math.log(data.purchase_rate / (1 - data.purchase_rate))
-    trees: list[Tree] = []
-    aurocs: list[float] = []
-    holder = FetchedCells if data.cells.small and data.cells.rows <= FETCHED_CELLS else ClusterCells
-    with ExitStack() as cached:
-
-        def open_cells(side: str) -> FetchedCells | ClusterCells:
-            cells = data.cells.view(data.cells.frame.where(side).drop("_validation"))
-            return cached.enter_context(closing(holder(cells, start)))
-
-        training = open_cells("NOT _validation")
-        validation = open_cells("_validation") if 0 < data.validation_positives < data.validation_rows else None
-        growth = islice(_grow(training, data.binning.width, settings), settings.rounds)
-        for newest in batched(growth, TREES_PER_VALIDATION):
-            trees += newest
-            if validation:
-                aurocs += validation.aurocs(newest)
-                if settings.has_stalled(aurocs):
-                    break
-                validation.add(newest)
-        history = training.total(lambda block: block.history(start, trees))
+    bins = f"array({listed(data.binning.columns)}) AS bins"
+    binned = data.cells.frame.selectExpr("_validation", bins, "n", "positives")
+
+    def side(condition: str) -> Cells:
+        return Cells.of(data.cells.view(binned.where(condition).drop("_validation")), start, settings.depth)
+
+    training = side("NOT _validation")
+    trees = list(islice(_grow(training, settings), settings.rounds))
+    aurocs = side("_validation").aurocs(trees) if 0 < data.validation_positives < data.validation_rows else []
     kept = trees[: np.argmax(aurocs) + 1] if aurocs else trees
-    importances = _importances(kept, history[:, 1:], data.binning.features)
-    losses = history[:, 0] / data.train_rows
-    return BoostingRun(TreeModel(data.binning, start, kept, importances), losses.tolist(), aurocs)
+    model = TreeModel(data.binning, start, kept, _importances(kept, data.binning.features))
+    return BoostingRun(model, training, trees, aurocs)
 
 
-def _grow(cells: FetchedCells | ClusterCells, width: int, settings: BoostingSettings) -> Iterator[Tree]:
+def _grow(cells: Cells, settings: BoostingSettings) -> Iterator[Tree]:
     """Yield tree after tree.
 
-    A pass over the cells can settle only one level of a tree. So as many drafts as there are levels are in the
-    works at a time, each one split ahead of the next, and every pass adds a split to all of them. The oldest is
-    then complete, and takes its leaf values from that same pass: a Newton step from the current model.
+    A pass over the cells can settle only one level of a tree. So drafts of every depth are in the works at a time,
+    and each pass adds a split to all of them. The deepest are then complete, and get leaves from the current model.
     """
-    generator = np.random.default_rng(settings.seed)
     penalty = max(settings.l2_penalty, 1e-9)
+    per_pass = settings.trees_per_pass or max(1, math.floor(1 / settings.learning_rate))
+    per_depth = math.ceil(per_pass / TREES_PER_DRAFT)
     drafts: list[tuple[Split, ...]] = []
     while True:
-        drafts = [(), *drafts]
-        # Sums by the leaves of all drafts, the side of a further split, and that split's feature and border.
-        left = cells.total(lambda block: block.histograms(drafts, width)).cumsum(axis=2)
-        children = np.stack([left, left[:, :, -1:] - left], axis=1)
-        steps = children.real / (children.imag + penalty)
-        gains = np.add.reduceat((steps * children.real).sum(axis=1), [2**level - 1 for level in range(len(drafts))])
-        gains *= 1 + TIE_MARGIN * generator.random(gains.shape)
-        drafts = [(*draft, divmod(int(gain.argmax()), width)) for draft, gain in zip(drafts, gains)]
-        if len(drafts) == settings.depth:
-            splits = drafts.pop()
-            feature, border = splits[-1]
-            values = settings.learning_rate * steps[2 ** (settings.depth - 1) - 1 :, :, feature, border].ravel()
-            tree = Tree(splits, np.round(values.clip(-LEAF_LIMIT, LEAF_LIMIT) / LEAF_UNIT) * LEAF_UNIT)
-            cells.add([tree])
-            yield tree
-
-
-def _importances(trees: Sequence[Tree], leaf_sessions: np.ndarray, features: Sequence[str]) -> dict[str, float]:
+        longer: dict[tuple[Split, ...], tuple[Split, ...]] = {}
+        for draft, splits in zip([(), *drafts], cells.best_splits([(), *drafts], penalty, settings.seed)):
+            branches = (1 if draft else per_depth) * (TREES_PER_DRAFT if len(draft) == settings.depth - 1 else 1)
+            # The same splits in another order would make the same tree.
+            fresh = ((*draft, split) for split in splits if tuple(sorted((*draft, split))) not in longer)
+            longer |= {tuple(sorted(shape)): shape for shape in islice(fresh, branches)}
+        drafts = [shape for shape in longer.values() if len(shape) < settings.depth]
+        if complete := [shape for shape in longer.values() if len(shape) == settings.depth]:
+            fitted = cells.fit_leaves(complete[:per_pass], penalty, settings.learning_rate)
+            trees = list(islice(cycle(fitted), per_pass))
+            yield from trees
+            cells = cells.after(trees)
+
+
+def _importances(trees: Sequence[Tree], features: Sequence[str]) -> dict[str, float]:
     """Each feature's percentage of the variance of the trees' values, over training sessions, that its splits make.
 
     If no split changes any prediction, the features share the 100 evenly.
     """
     change = np.zeros(len(features))
-    sessions = leaf_sessions[: len(trees)]
-    sums = sessions * np.array([tree.values for tree in trees])
-    for splits in reversed(list(zip(*(tree.splits for tree in trees)))):
-        means = sums / np.maximum(sessions, 1)
-        left, right = sessions[:, ::2], sessions[:, 1::2]
-        between = left * right / np.maximum(left + right, 1) * (means[:, ::2] - means[:, 1::2]) ** 2
-        np.add.at(change, [feature for feature, _ in splits], between.sum(axis=1))
-        sessions, sums = left + right, sums[:, ::2] + sums[:, 1::2]
+    for tree in trees:
+        between = np.diff(tree.expectations(), axis=0).round(12) ** 2 @ tree.sessions
+        np.add.at(change, [feature for feature, _ in tree.splits], between)
     shares = change / change.sum() if change.any() else np.full(len(features), 1 / len(features))
     return dict(zip(features, (100 * shares).tolist()))

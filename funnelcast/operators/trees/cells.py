@@ -1,131 +1,164 @@
-"""Sums over weighted cells, wherever the cells are.
+"""Everything that boosting learns from the data, as Spark aggregates over weighted cells.
 
-Discrete signals merge into a few thousand cells however many sessions there are, and a job per tree would be all
-overhead. So a table of few cells and bytes is fetched once; any other stays on the cluster.
+A cell has its ``bins``, its ``n`` sessions, the ``positives`` among those and its current ``log_odds``. Cells never
+leave the cluster; only chosen splits, leaves and a figure per round do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from funnelcast.functions.sql import named, over
-from funnelcast.operators.metrics import AUROC_OF_RUNS
-from funnelcast.operators.trees.arithmetic import PACKED, Block, Tree, ordered_pairs, packed, score_cell, unpacked
-from funnelcast.plans.expansion import cores, spread
+from funnelcast.functions.probability import log_loss
+from funnelcast.functions.sql import double, named, over
+from funnelcast.operators.metrics import AUROC, ranked
+from funnelcast.operators.trees.tree import Split, Tree
+from funnelcast.plans.expansion import cores
 from funnelcast.plans.ordering import UP_TO_HERE
 from funnelcast.plans.storage import Materialized
 
-Measure = Callable[[Block], np.ndarray]
+# A task gets at least the first number of cells, to be worth its histogram, and at most the second.
+CELLS_PER_TASK = (5_000, 2_000_000)
 
-# The most cells that are fetched. It covers the full grid of a handful of discrete signals.
-FETCHED_CELLS = 100_000
+# Leaf values are multiples of this, so their sums are exact and equal features score equally in any order of adding.
+LEAF_UNIT = 2.0**-36
 
-# Every task returns a whole histogram, which is not worth it for fewer cells than this.
-FEWEST_CELLS_PER_TASK = 30_000
+# A split that sends every cell to the left. It pads shallow drafts to a common depth.
+NO_SPLIT = (0, 255)
 
-# Tasks apply new trees on the fly; after this many, the cached log-odds are brought up to date.
-TREES_PER_REFRESH = 25
+PROBABILITY = "1 / (1 + exp(-log_odds))"
+DERIVATIVES = {"gradient": "sum(positives - n * p)", "curvature": "sum(n * p * (1 - p))"}
 
-# The most partial sums that are fetched from one job. More than that are first added up on the cluster.
-FETCHED_SUMS = 64
 
-# About how many scores one task ranks for an AUROC.
-SCORES_PER_RUN = 1_000_000
+@dataclass(frozen=True)
+class Cells:
+    """Checkpointed cells in a fixed number of ``tasks``, for trees of one ``depth``."""
 
+    table: Materialized
+    tasks: int
+    depth: int
 
-class FetchedCells:
-    """A small cell table, held as one block."""
+    @classmethod
+    def of(cls, binned: Materialized, start: float, depth: int) -> Cells:
+        """From distinct rows of ``bins``, ``n`` and ``positives``, all at the log-odds ``start``."""
+        fewest, most = (math.ceil(binned.rows / size) for size in reversed(CELLS_PER_TASK))
+        tasks = max(1, fewest, min(most, cores(binned.frame.sparkSession)))
+        dealt = binned.frame.repartition(tasks) if tasks > 1 else binned.frame.coalesce(1)
+        return cls(binned.view(dealt.selectExpr("*", f"{double(start)} AS log_odds").checkpoint()), tasks, depth)
 
-    def __init__(self, cells: Materialized, start: float) -> None:
-        table = cells.frame.toArrow()
-        self._block = Block.of(table.sort_by([(name, "ascending") for name in table.column_names]), start)
+    def after(self, trees: Sequence[Tree]) -> Cells:
+        """The cells moved by further trees and checkpointed anew, so that a lost executor never replays a tree."""
+        moved = f"aggregate(trees, log_odds, (total, tree) -> total + tree.steps[{self._leaf}]) AS log_odds"
+        rows = self._with_trees(self.table.frame, trees).selectExpr("bins", "n", "positives", moved)
+        return Cells(self.table.view(rows.checkpoint()), self.tasks, self.depth)
 
-    def add(self, trees: Sequence[Tree]) -> None:
-        """Move the cells' log-odds by further trees."""
-        self._block = self._block.after(trees)
+    def best_splits(self, drafts: Sequence[Sequence[Split]], penalty: float, seed: int) -> list[list[Split]]:
+        """For each draft of a tree: every feature's best further split, by falling gain. The seed breaks ties.
 
-    def total(self, measure: Measure) -> np.ndarray:
-        """The sum of a measure over all cells."""
-        return measure(self._block)
+        A leaf's gain changes only at the bins that it has, so the changes are summed over leaves and then run up
+        along the bins. No empty bin has to be listed.
+        """
 
-    def aurocs(self, trees: Sequence[Tree]) -> list[float]:
-        """The exact AUROC that the cells would have after each of the further trees."""
-        totals = (ordered_pairs(stage.score_counts()) for stage in self._block.stages(trees))
-        return [pairs / (positives * negatives) for positives, negatives, pairs in totals]
-
-    def close(self) -> None:
-        """Nothing is cached on the cluster."""
-
-
-class ClusterCells:
-    """A cell table of any size, cached as packed blocks, with the methods of ``FetchedCells``.
-
-    The cells are dealt to partitions once and checkpointed there, so a lost block is rebuilt from its own cells
-    and the trees.
-    """
+        def gain(gradient: str, curvature: str) -> str:
+            sides = ((gradient, curvature), (f"all_gradient - ({gradient})", f"all_curvature - ({curvature})"))
+            return " + ".join(f"pow({g}, 2) / (abs({h}) + {double(penalty)})" for g, h in sides)
 
-    def __init__(self, cells: Materialized, start: float) -> None:
-        self._pending: list[Tree] = []
-        self._tasks = min(cores(cells.frame.sparkSession), 1 + cells.rows // FEWEST_CELLS_PER_TASK)
-        self._blocks = (
-            cells.frame.repartition(self._tasks)
-            .checkpoint()
-            .mapInArrow(lambda batches: (packed(tuple(Block.of(batch, start))) for batch in batches), PACKED)
-            .persist()
+        histogram = (
+            self._in_leaves(drafts)
+            .selectExpr("number", "leaf", "n", "positives", "p", "posexplode(bins) AS (feature, bin)")
+            .groupBy("number", "feature", "leaf", "bin")
+            .agg(*named(**DERIVATIVES))
         )
-
-    def add(self, trees: Sequence[Tree]) -> None:
-        self._pending += trees
-        if len(self._pending) >= TREES_PER_REFRESH:
-            refreshed = self._map(lambda blocks: (packed(tuple(block)) for block in blocks), PACKED).persist()
-            refreshed.count()
-            self._blocks.unpersist()
-            self._blocks, self._pending = refreshed, []
-
-    def total(self, measure: Measure) -> np.ndarray:
-        sums = self._map(lambda blocks: [packed(sum(map(measure, blocks)))], PACKED)
-        if self._tasks > FETCHED_SUMS:
-            gathered = sums.repartition(FETCHED_SUMS)
-            sums = gathered.mapInArrow(lambda parts: iter([packed(sum(unpacked(parts)))]), PACKED)
-        return sum(unpacked(sums.toArrow().to_batches()))
+        frames = {"left": UP_TO_HERE, "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"}
+        sums = (
+            f"sum({name}) {over(['number', 'feature', 'leaf'], 'bin', frame)} AS {side}_{name}"
+            for side, frame in frames.items()
+            for name in DERIVATIVES
+        )
+        with_bin = gain("left_gradient", "left_curvature")
+        without = gain("left_gradient - gradient", "left_curvature - curvature")
+        # Rounding keeps the order of a floating-point sum from deciding between equally good splits.
+        total = f"float(round(sum(change) {over(['number', 'feature'], 'bin', UP_TO_HERE)}, 6))"
+        best = (
+            (histogram.repartition("number") if self.tasks > 1 else histogram)
+            .selectExpr("*", *sums)
+            .groupBy("number", "feature", "bin")
+            .agg(*named(change=f"sum({with_bin} - ({without}))"))
+            .selectExpr("*", f"struct({total}, xxhash64({int(seed)}L, feature, bin), feature, bin) AS candidate")
+            .groupBy("number", "feature")
+            .agg(*named(candidate="max(candidate)"))
+        )
+        chosen: list[list[Split]] = [[] for _ in drafts]
+        for number, feature, candidate in sorted(best.collect(), key=lambda row: row.candidate, reverse=True):
+            chosen[number].append((feature, candidate.bin))
+        return chosen
+
+    def fit_leaves(self, shapes: Sequence[Sequence[Split]], penalty: float, rate: float) -> list[Tree]:
+        """A tree for each list of splits. A leaf takes ``rate`` times a damped Newton step under the L2 penalty.
+
+        Damping turns a step s into ln(1 + s), which leaves small steps as they are and, unlike a full step, never
+        raises the log loss, however rare purchases are (Sun and Tran-Dinh, 2019).
+        """
+        newton = f"{DERIVATIVES['gradient']} / ({DERIVATIVES['curvature']} + {double(penalty)})"
+        value = f"rint(sign({newton}) * log1p(abs({newton})) * {double(rate / LEAF_UNIT)}) * {double(LEAF_UNIT)}"
+        leaves = self._in_leaves(shapes).groupBy("number", "leaf").agg(*named(value=value, sessions="sum(n)"))
+        trees = [Tree(splits, np.zeros(2**self.depth), np.zeros(2**self.depth)) for splits in shapes]
+        for number, leaf, step, sessions in leaves.collect():
+            trees[number].values[leaf], trees[number].sessions[leaf] = step, sessions
+        return trees
+
+    def losses(self, trees: Sequence[Tree]) -> list[float]:
+        """The mean log loss that the cells would have after each of the further trees."""
+        loss = f"sum({log_loss(f'({PROBABILITY})', 'positives', 'n - positives')}) / sum(n)"
+        staged = self._staged(trees).withColumn("log_odds", F.expr("log_odds + score"))
+        return [row.loss for row in sorted(staged.groupBy("number").agg(*named(loss=loss)).collect())]
 
     def aurocs(self, trees: Sequence[Tree]) -> list[float]:
-        """A coarse histogram cuts each stage's scores into equally long runs, and every run is ranked by itself."""
-        crowding = self.total(lambda block: np.array([stage.crowding() for stage in block.stages(trees)]))
-        run_numbers = crowding.cumsum(axis=1) // SCORES_PER_RUN
-
-        def deal(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                for number, stage in enumerate(block.stages(trees)):
-                    counts = stage.score_counts()
-                    runs, starts = np.unique(run_numbers[number, score_cell(counts[:, 0])], return_index=True)
-                    pieces = [piece.tobytes() for piece in np.split(counts, starts[1:])]
-                    yield pa.record_batch({"stage": np.full(len(runs), number), "run": runs, "counts": pieces})
-
-        def rank(key: tuple, run: pa.Table) -> pa.Table:
-            totals = ordered_pairs(np.frombuffer(b"".join(run["counts"].to_pylist())).reshape(-1, 3))
-            names = ["stage", "run", "positives", "negatives", "ordered_pairs"]
-            return pa.table([[value] for value in (*key, *totals)], names)
-
-        areas = (
-            spread(self._map(deal, "stage BIGINT, run BIGINT, counts BINARY"), "stage", "run")
-            .groupBy("stage", "run")
-            .applyInArrow(rank, "stage BIGINT, run BIGINT, positives DOUBLE, negatives DOUBLE, ordered_pairs DOUBLE")
-            .selectExpr("*", f"sum(positives) {over(['stage'], 'run DESC', UP_TO_HERE)} AS tp")
-            .groupBy("stage")
-            .agg(*named(auroc=AUROC_OF_RUNS))
+        """The exact AUROC that cells of equal log-odds would have after each of the further trees."""
+        histogram = (
+            self._staged(trees)
+            .groupBy("number", "score")
+            .agg(*named(positives="sum(positives)", negatives="sum(n - positives)"))
+        )
+        # Each round is ranked by itself, and has no more scores than there are cells.
+        areas = ranked(self.table.bounding(histogram), ["number"]).groupBy("number").agg(*named(auroc=AUROC))
+        return [row.auroc for row in sorted(areas.collect())]
+
+    @property
+    def _leaf(self) -> str:
+        """The leaf of ``tree`` that a cell falls into."""
+        turns = (f"bins[tree.splits[{level}][0]] > tree.splits[{level}][1]" for level in range(self.depth))
+        return " + ".join(f"IF({right}, {2 ** (self.depth - 1 - level)}, 0)" for level, right in enumerate(turns))
+
+    def _with_trees(self, rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+        """Add the ``trees`` as one constant. Being data and not code, it lets every pass reuse the compiled plan."""
+        listed = [
+            {"splits": [*[NO_SPLIT] * (self.depth - len(tree.splits)), *tree.splits], "steps": tree.values.tolist()}
+            for tree in trees
+        ]
+        schema = "ARRAY<STRUCT<splits: ARRAY<ARRAY<INT>>, steps: ARRAY<DOUBLE>>>"
+        return rows.withColumn("trees", F.from_json(F.lit(json.dumps(listed)), schema))
+
+    def _in_leaves(self, shapes: Sequence[Sequence[Split]]) -> DataFrame:
+        """Each cell with its probability ``p``, once for the ``number`` of every shape and its ``leaf`` there."""
+        return (
+            self._with_trees(self.table.frame, [Tree(splits, np.empty(0), np.empty(0)) for splits in shapes])
+            .selectExpr("bins", "n", "positives", f"{PROBABILITY} AS p", "posexplode(trees) AS (number, tree)")
+            .selectExpr("*", f"{self._leaf} AS leaf")
         )
-        return [auroc for _, auroc in sorted(areas.collect())]
-
-    def close(self) -> None:
-        self._blocks.unpersist()
 
-    def _map(self, task: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        pending = list(self._pending)
-        return self._blocks.mapInArrow(
-            lambda batches: iter(task(Block(*arrays).after(pending) for arrays in unpacked(batches))), schema
+    def _staged(self, trees: Sequence[Tree]) -> DataFrame:
+        """Each cell once for the ``number`` of every tree, with the ``score`` that the trees up to it add."""
+        rows = self.table.frame.selectExpr("*", "monotonically_increasing_id() AS cell")
+        so_far = over(["cell"], "number", UP_TO_HERE)
+        return (
+            self._with_trees(rows.repartition(max(self.tasks, cores(rows.sparkSession)), "cell"), trees)
+            .selectExpr("* EXCEPT (trees)", "posexplode(trees) AS (number, tree)")
+            .selectExpr("number", "n", "positives", "log_odds", f"sum(tree.steps[{self._leaf}]) {so_far} AS score")
         )

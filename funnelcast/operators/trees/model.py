@@ -7,17 +7,17 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.functions.sql import double, each_quoted, quoted
+from funnelcast.functions.sql import double, each_quoted, quoted, text
 from funnelcast.operators.calibration import calibrated, calibration_map, fit_isotonic
 from funnelcast.operators.metrics import score_histogram
-from funnelcast.operators.trees.arithmetic import Tree, contribution
 from funnelcast.operators.trees.binning import Binning
+from funnelcast.operators.trees.tree import Tree, contribution
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import LABEL
-from funnelcast.sources.files import read_document, write_document, write_table
+from funnelcast.sources.files import read_bundle, write_bundle
 from funnelcast.sources.literals import literal_table
 
 
@@ -33,21 +33,30 @@ class TreeModel:
 
     def score_raw(self, rows: DataFrame, name: str = "p_raw") -> DataFrame:
         """Add the trees' probability of a purchase. Null, NaN and unseen values score too; so do streams."""
-        trees = self.trees
-
-        @F.pandas_udf("double")
-        def log_odds(*columns):
-            bins = np.column_stack(columns).astype(np.uint8, order="C")
-            _, first, places = np.unique(bins.view(f"V{len(columns)}").ravel(), return_index=True, return_inverse=True)
-            return pd.Series(contribution(np.ascontiguousarray(bins[first].T), trees)[places])
-
         probability = f"1 / (1 + exp(-{double(self.start)} - _log_odds))"
         return (
             self.binning.apply(rows)
-            .withColumn("_log_odds", log_odds(*self.binning.columns))
+            .withColumn("_log_odds", self._sum_of(self.trees))
             .selectExpr(*each_quoted(rows.columns), f"{probability} AS {quoted(name)}")
         )
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``p_raw`` and what its log-odds consist of: ``base_log_odds`` and a ``<feature>_part`` per feature.
+
+        The base is the training sessions' mean. Each split credits its feature with how far it moves the expected
+        value of the tree (Saabas, 2014). ``top_feature`` has the largest absolute part; ties go by name.
+        """
+        parts = {name: f"{name}_part" for name in self.binning.features}
+        base = self.start + sum(tree.expectations()[0, 0] for tree in self.trees)
+        sums = {part: self._sum_of([tree.part_of(i) for tree in self.trees]) for i, part in enumerate(parts.values())}
+        sizes = ", ".join(f"struct(-abs({quoted(part)}) AS size, {text(name)} AS name)" for name, part in parts.items())
+        return (
+            self.binning.apply(self.score_raw(rows))
+            .withColumns({"base_log_odds": F.lit(float(base)), **sums})
+            .drop(*self.binning.columns)
+            .selectExpr("*", f"array_min(array({sizes})).name AS top_feature")
+        )
+
     def calibrate(self, scored: DataFrame) -> DataFrame:
         """Add ``p_intent`` to rows with ``p_raw``. Without a calibration the two are equal."""
         if self.calibration is None:
@@ -72,30 +81,38 @@ class TreeModel:
         return literal_table(spark, rows, "feature STRING, importance DOUBLE, feature_rank INT")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at ``path``. The document comes last and says which tables belong to it."""
-        tables = {"rated": self.binning.rated, "calibration": self.calibration}
-        for name, table in tables.items():
-            if table:
-                write_table(table.frame, f"{path}/{name}")
+        """Replace the model at ``path`` in one step."""
         document = {
-            "binning": {name: getattr(self.binning, name) for name in ("features", "bins", "borders", "categories")},
+            "binning": {"features": self.binning.features, "borders": self.binning.borders},
             "start": self.start,
-            "trees": [[tree.splits, tree.values.tolist()] for tree in self.trees],
+            "trees": [[tree.splits, tree.values.tolist(), tree.sessions.tolist()] for tree in self.trees],
             "importances": self.importances,
-            "tables": [name for name, table in tables.items() if table],
         }
-        write_document(spark, document, self.document_path(path))
+        tables = {"categories": self.binning.categories, "calibration": self.calibration}
+        frames = {name: table.frame for name, table in tables.items() if table}
+        write_bundle(spark, document, frames, self.document_path(path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
         """A model from the files that ``save`` wrote."""
-        document = read_document(spark, cls.document_path(path))
-        tables = {name: materialize(spark.read.parquet(f"{path}/{name}")) for name in document["tables"]}
-        trees = [Tree([tuple(split) for split in splits], np.array(values)) for splits, values in document["trees"]]
-        binning = Binning(**document["binning"], rated=tables.get("rated"))
+        document, frames = read_bundle(spark, cls.document_path(path))
+        tables = {name: materialize(rows) for name, rows in frames.items()}
+        trees = [Tree(list(map(tuple, splits)), *map(np.array, leaves)) for splits, *leaves in document["trees"]]
+        binning = Binning(**document["binning"], categories=tables.get("categories"))
         return cls(binning, document["start"], trees, document["importances"], tables.get("calibration"))
 
     @staticmethod
     def document_path(path: str) -> str:
         """The file whose presence shows that a model was saved completely."""
         return f"{path}/trees.json"
+
+    def _sum_of(self, trees: Sequence[Tree]) -> Column:
+        """What the trees add up to for a row with its bin columns. Rows with equal bins are looked up once."""
+
+        @F.pandas_udf("double")
+        def log_odds(*columns):
+            bins = np.column_stack(columns).astype(np.uint8, order="C")
+            _, first, places = np.unique(bins.view(f"V{len(columns)}").ravel(), return_index=True, return_inverse=True)
+            return pd.Series(contribution(np.ascontiguousarray(bins[first].T), trees)[places])
+
+        return log_odds(*self.binning.columns)

@@ -61,6 +61,11 @@ def trees_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_saved_model_scoring(read_table(spark, data_dir, "web_sessions"), new_folder(spark, "saved-trees"))
 
 
+def trees_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's tree score split into one contribution per signal, to set beside the network's reasons."""
+    return jobs.explain_scores(read_table(spark, data_dir, "web_sessions"))
+
+
 def trees_separate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and calibrated scores of the sessions that fitted the calibration and of a test fold that did not."""
     sessions = read_table(spark, data_dir, "web_sessions")
