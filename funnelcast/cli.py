@@ -16,16 +16,27 @@ from funnelcast.jobs.event_sessions import run_event_sessions
 from funnelcast.jobs.fit_then_explain import run_explaining_stage, run_fitting_stage
 from funnelcast.jobs.funnel_network import run_funnel_network
 from funnelcast.jobs.incremental import IncrementalIntentTable
+from funnelcast.jobs.node_export import run_node_export
+from funnelcast.jobs.promotion import run_promotion
 from funnelcast.jobs.reporting import logger
 from funnelcast.jobs.table_analysis import run_analysis, run_explainer
 from funnelcast.jobs.uploads import run_upload_networks
+from funnelcast.operators.exported_tables import LongTables
 from funnelcast.operators.graphs import Edge
 from funnelcast.operators.trees import BoostingSettings
 from funnelcast.queries import evaluation, exports, fitting, preparation, scoring, streams, trees, uploads
-from funnelcast.schema import BEHAVIOUR_EDGES, DRAWN_PRIOR_WEIGHT, FUNNEL_PRIOR_WEIGHT, HELD_OUT_SHARE, LABEL, SEED
+from funnelcast.schema import (
+    BEHAVIOUR_EDGES,
+    DRAWN_PRIOR_WEIGHT,
+    FUNNEL_PRIOR_WEIGHT,
+    HELD_OUT_SHARE,
+    LABEL,
+    SEED,
+    SIGNALS,
+)
 from funnelcast.session import build_session
-from funnelcast.sources.artifacts import archived_tables, read_archive, read_export
-from funnelcast.sources.files import write_csv, write_table
+from funnelcast.sources.artifacts import MODEL, archived_tables, read_archive, read_export
+from funnelcast.sources.files import require, write_csv, write_table
 from funnelcast.sources.networks import read_long_table
 from funnelcast.sources.outputs import long_table_path
 from funnelcast.sources.sessions import FORMATS, read_sessions
@@ -69,6 +80,10 @@ def build_parser() -> ArgumentParser:
     funnel = command(funnel_network, _session_options)
     funnel.add_argument("--share", type=float, default=HELD_OUT_SHARE, help="share of sessions to hold out")
     funnel.add_argument("--prior-weight", type=float, default=FUNNEL_PRIOR_WEIGHT, help="equivalent sample size")
+    command(export_nodes, _input_options).add_argument("--nodes", nargs="+", help="nodes to export; by default all")
+    promotion = command(promote)
+    for name in ("sessions", "feed", "outcomes", "models"):
+        promotion.add_argument(f"--{name}", required=True, help=f"Parquet table of the {name}")
     boosted = command(boosted_trees, _session_options, lambda added: _tree_options(added, BoostingSettings()))
     boosted.add_argument("--no-calibration", action="store_true", help="keep the trees' own probabilities")
     command(encoded_trees, _session_options, lambda added: _tree_options(added, SHORT_RUN))
@@ -90,13 +105,27 @@ def build_parser() -> ArgumentParser:
 
 def funnel_network(spark: SparkSession, options: Namespace) -> None:
     """Fit the funnel network; export held-out predictions, metrics and the intent table."""
-    run_funnel_network(_sessions(spark, options), options.output, options.seed, options.share, options.prior_weight)
+    sessions = _sessions(spark, options, SIGNALS)
+    run_funnel_network(sessions, options.output, options.seed, options.share, options.prior_weight)
+
+
+def export_nodes(spark: SparkSession, options: Namespace) -> None:
+    """Fit the funnel network to all labelled sessions; export any nodes' tables as wide and long CSV."""
+    run_node_export(_sessions(spark, options, SIGNALS), options.output, options.nodes)
+
+
+def promote(spark: SparkSession, options: Namespace) -> None:
+    """Retrain the intent table and publish it for the saved models that it beats on their live sessions."""
+    paths = (options.sessions, options.feed, options.outcomes, options.models)
+    require(spark, *paths)
+    *inputs, models = map(spark.read.parquet, paths)
+    run_promotion(*inputs, LongTables(models, MODEL), options.output)
 
 
 def boosted_trees(spark: SparkSession, options: Namespace) -> None:
     """Train and calibrate boosted trees; export predictions, metrics, importances and the model."""
-    calibrate = not options.no_calibration
-    run_boosted_trees(_sessions(spark, options), options.output, _settings(options), calibrate, options.features)
+    sessions = _sessions(spark, options, options.features or SIGNALS)
+    run_boosted_trees(sessions, options.output, _settings(options), not options.no_calibration, options.features)
 
 
 def encoded_trees(spark: SparkSession, options: Namespace) -> None:
@@ -118,7 +147,7 @@ def network_report(spark: SparkSession, options: Namespace) -> None:
 def fit_then_explain(spark: SparkSession, options: Namespace) -> None:
     """Export the intent table and explain it from that file; without --data, only explain."""
     if options.data:
-        run_fitting_stage(_sessions(spark, options), options.output, options.seed)
+        run_fitting_stage(_sessions(spark, options, SIGNALS), options.output, options.seed)
     run_explaining_stage(spark, options.output)
 
 
@@ -215,11 +244,12 @@ def _graph_options(parser: ArgumentParser) -> None:
 
 def _tree_options(parser: ArgumentParser, defaults: BoostingSettings) -> None:
     parser.add_argument("--features", nargs="+", help="columns to train on, instead of the signals")
-    parser.add_argument("--rounds", type=int, default=defaults.rounds, help="the most trees to train")
+    parser.add_argument("--rounds", type=int, default=defaults.rounds, help="trees to train")
     parser.add_argument("--depth", type=int, default=defaults.depth, help="levels per tree")
     parser.add_argument("--rate", type=float, default=defaults.learning_rate, help="learning rate")
     parser.add_argument("--penalty", type=float, default=defaults.l2_penalty, help="L2 penalty on leaf values")
-    parser.add_argument("--patience", type=int, default=defaults.patience, help="idle rounds to stop at; 0 runs all")
+    parser.add_argument("--bins", type=int, default=defaults.bins, help="the most bins per feature, up to 255")
+    parser.add_argument("--trees-per-pass", type=int, help="trees fitted to the same gradients; by default 1 / rate")
 
 
 def _edge(argument: str) -> Edge:
@@ -229,11 +259,11 @@ def _edge(argument: str) -> Edge:
     return parent, child
 
 
-def _sessions(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_sessions(spark, options.data, options.format, options.schema)
+def _sessions(spark: SparkSession, options: Namespace, features: Sequence[str] | None = None) -> DataFrame:
+    return read_sessions(spark, options.data, options.format, options.schema, features=features)
 
 
 def _settings(options: Namespace) -> BoostingSettings:
     return BoostingSettings(
-        options.rounds, options.depth, options.rate, options.penalty, options.seed, options.patience
+        options.rounds, options.depth, options.rate, options.penalty, options.seed, options.bins, options.trees_per_pass
     )

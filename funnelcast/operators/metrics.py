@@ -148,6 +148,21 @@ def reliability_bins(predictions: DataFrame, by: Sequence[str] = (), bins: int =
     )
 
 
+def weekly_calibration(predictions: DataFrame, sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``week_start``, the Monday before its sessions began: the expected calibration error ``ece``.
+
+    That is the gap between mean score and observed rate, averaged over the ``reliability_bins`` by their sizes.
+    """
+    weeks = sessions.where("started_at IS NOT NULL").selectExpr(KEY, "trunc(date(started_at), 'week') AS week_start")
+    dated = salted_join(usable_predictions(predictions), weeks, [KEY])
+    averaged = {"mean_pred": "mean_pred", "emp_rate": "emp_rate", "ece": "abs(mean_pred - emp_rate)"}
+    return (
+        reliability_bins(dated, [*by, "week_start"])
+        .groupBy(*each_quoted(by), "week_start")
+        .agg(*named(n="sum(n)", **{name: f"sum(n * {value}) / sum(n)" for name, value in averaged.items()}))
+    )
+
+
 def threshold_points(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The full ROC and precision-recall curves. ``is_best`` marks the highest threshold with the best F1."""
     scores = materialize(histogram)

@@ -1,6 +1,7 @@
 """How scores move when evidence is forced, switched or hidden.
 
-All of this conditions on changed evidence. It shows what a model would predict, not what a change would cause.
+Most of this conditions on changed evidence, and shows what a model would predict. Only ``interventions`` passes a
+change down the graph, and shows what it would cause if the edges are causal.
 """
 
 from __future__ import annotations
@@ -10,9 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.probability import comparable, predicted_class
-from funnelcast.functions.sql import double, each_quoted, named, quoted, text
+from funnelcast.functions.sql import double, each_quoted, named, quoted, text, text_array
 from funnelcast.functions.states import feature_states, stacked
-from funnelcast.operators.inference import UNINFORMED_SCORE, evidence_columns, pattern_scores, with_scores
+from funnelcast.operators.inference import (
+    UNINFORMED_SCORE,
+    every_node,
+    evidence_columns,
+    marginals,
+    pattern_scores,
+    with_scores,
+)
 from funnelcast.operators.network import Network
 from funnelcast.plans.expansion import per_column_set, spread
 from funnelcast.plans.joins import lookup
@@ -50,6 +58,33 @@ def what_if(network: Network, counts: DataFrame, scenarios: DataFrame) -> DataFr
     )
 
 
+def interventions(network: Network, scenarios: DataFrame) -> DataFrame:
+    """Per ``scenario_id``, ``node`` and ``state``: its probability before and after the scenario's values are imposed.
+
+    A forced feature takes its value whatever its parents are, and all other tables stay. ``p_after`` is null
+    throughout a scenario that forces a value which is no state.
+    """
+    layout = network.layout
+    asked = [*evidence_columns(layout, scenarios), "node_no"]
+    nodes = scenarios.selectExpr("*", f"explode(sequence(0, {len(layout.features)})) AS node_no")
+    before = layout.decode(marginals(network, every_node(layout)))
+    after = marginals(network, nodes.select(*each_quoted(asked)).distinct(), forced=True)
+    before, after = (
+        materialize(joint.selectExpr("* EXCEPT (_p0, _p1)", f"_p0 + _p1 AS {name}"))
+        for joint, name in ((before, "p_before"), (after, "p_after"))
+    )
+    # The states that a forced feature does not take have no row, and a scenario with an unknown value has none at all.
+    answered = after.view(after.frame.selectExpr(*each_quoted(asked), "0D AS _ruled_out").distinct())
+    states = lookup(nodes, before, [*layout.by, "node_no"], "inner")
+    return lookup(lookup(states, after, [*asked, "state_no"]), answered, asked).selectExpr(
+        "scenario_id",
+        f"{text_array(layout.variables)}[node_no] AS node",
+        "state",
+        "p_before",
+        "coalesce(p_after, _ruled_out) AS p_after",
+    )
+
+
 def flag_toggles(table: DataFrame, flags: Sequence[str] = FLAGS, parents: Sequence[str] = SIGNALS) -> DataFrame:
     """Per flag: the mean score of an intent table's own sessions with the flag on and off, and the difference.
 

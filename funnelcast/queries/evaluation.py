@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.functions.hashing import fold_number
 from funnelcast.functions.probability import predicted_class
+from funnelcast.jobs.promotion import run_promotion
 from funnelcast.jobs.reporting import report_table
 from funnelcast.operators import metrics
 from funnelcast.operators.bootstrap import metric_intervals
 from funnelcast.operators.calibration import calibrated, calibration_map, fit_isotonic
 from funnelcast.operators.comparison import head_to_head
 from funnelcast.operators.graphs import check_graphs
+from funnelcast.operators.replay import quality_over_time
 from funnelcast.operators.selection import session_scores, visitor_scores, weighted_selection
 from funnelcast.operators.sessions import complete, labelled
 from funnelcast.operators.split import hold_out
@@ -19,7 +21,7 @@ from funnelcast.operators.validation import backtest_weekly, cross_validate, ran
 from funnelcast.plans.actions import run_together
 from funnelcast.plans.storage import materialize, new_folder
 from funnelcast.schema import KEY, LABEL, SIGNALS
-from funnelcast.sources.artifacts import MODEL
+from funnelcast.sources.artifacts import MODEL, archived_tables
 from funnelcast.sources.tables import read_table
 
 
@@ -44,6 +46,11 @@ def reliability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.reliability_bins(_predictions(spark, data_dir), MODEL)
 
 
+def calibration_error_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's expected calibration error week by week, which tells when it needs recalibrating."""
+    return metrics.weekly_calibration(_predictions(spark, data_dir), read_table(spark, data_dir, "web_sessions"), MODEL)
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's full ROC and precision-recall curve, with the threshold of the best F1 marked."""
     return metrics.threshold_points(_histogram(spark, data_dir), MODEL)
@@ -123,6 +130,18 @@ def compare_supplied_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_graphs(split, graphs)
 
 
+def decision_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each model's live score is seconds to minutes after landing, and so how early one can act on it."""
+    messages, outcomes = (read_table(spark, data_dir, name) for name in ("session_feed", "session_outcomes"))
+    return quality_over_time(messages, outcomes, archived_tables(spark, data_dir))
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model against a freshly trained intent table on its own live sessions; the better one is published."""
+    inputs = (read_table(spark, data_dir, name) for name in ("web_sessions", "session_feed", "session_outcomes"))
+    return run_promotion(*inputs, archived_tables(spark, data_dir), new_folder(spark, "promotion")).drop("serving")
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "past_predictions")
 

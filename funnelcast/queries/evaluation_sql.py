@@ -2,12 +2,16 @@
 
 from funnelcast.queries.shared_sql import (
     COMPLETE,
+    FINAL_LABELS,
     FOLD,
+    HAS_ALL_SIGNALS,
     LOG_LOSS,
+    SCORED_MESSAGES,
     SIGNAL_LIST,
     USABLE_PREDICTIONS,
     all_metrics,
     grid_size,
+    latest_messages,
     split_tables,
     state_rows,
     table_scores,
@@ -125,3 +129,44 @@ SELECT week_start, train_rows, count(*) AS sessions, count(*) FILTER (n IS NULL)
     avg(intent) AS emp_rate, avg(pow(p - intent, 2)) AS brier
 FROM scored GROUP BY ALL
 """
+
+CALIBRATION_ERROR_BY_WEEK = f"""
+WITH binned AS (
+    SELECT model_id, date_trunc('week', started_at)::DATE AS week_start, p_intent, y,
+        least(len(list_filter(range(11), lambda i: i * 0.1::DOUBLE <= p_intent)) - 1, 9) AS bin_no
+    FROM {USABLE_PREDICTIONS} JOIN web_sessions USING (session_id) WHERE started_at IS NOT NULL
+)
+SELECT model_id, week_start, count(*) AS n, avg(p_intent) AS mean_pred, avg(y) AS emp_rate, avg(abs(gap)) AS ece
+FROM (SELECT *, avg(p_intent - y) OVER (PARTITION BY model_id, week_start, bin_no) AS gap FROM binned) GROUP BY ALL
+"""
+
+DECISION_TIME_REPLAY = f"""
+WITH snapshots AS (
+    SELECT model_id, elapsed_seconds, p_intent, intent AS y
+    FROM (SELECT *, min(sent_at) OVER (PARTITION BY session_id) AS landed_at FROM {SCORED_MESSAGES})
+    JOIN {FINAL_LABELS} USING (session_id)
+    JOIN (SELECT unnest([0, 30, 60, 120, 300, 600]) AS elapsed_seconds)
+        ON sent_at <= landed_at + to_seconds(elapsed_seconds)
+    QUALIFY row_number() OVER (PARTITION BY session_id, elapsed_seconds ORDER BY sent_at DESC, message_id DESC) = 1
+), compared AS (SELECT * REPLACE (round(p_intent, 12) AS p_intent) FROM snapshots WHERE p_intent IS NOT NULL),
+totals AS (
+    SELECT model_id, elapsed_seconds, count(*) AS sessions, count(p_intent) AS scored,
+        avg(pow(p_intent - y, 2)) AS brier
+    FROM snapshots WHERE model_id IS NOT NULL GROUP BY ALL
+)
+SELECT totals.*, auroc
+FROM totals LEFT JOIN {all_metrics("compared", "model_id, elapsed_seconds")} USING (model_id, elapsed_seconds)
+"""
+
+RETRAIN_AND_PROMOTE_JOB = f"""
+WITH live AS (
+    SELECT * EXCLUDE (p_intent), p_intent AS p_saved
+    FROM {latest_messages(SCORED_MESSAGES)} JOIN {FINAL_LABELS} USING (session_id)
+    WHERE {HAS_ALL_SIGNALS} AND p_intent IS NOT NULL
+)
+SELECT model_id, count(y) AS sessions, avg(pow(p_saved - y, 2)) AS brier_saved,
+    avg(pow(p_intent - y, 2)) AS brier_candidate,
+    coalesce(round(brier_candidate, 12) < round(brier_saved, 12), false) AS promoted
+FROM (SELECT DISTINCT model_id FROM past_cpt_long) LEFT JOIN {table_scores("live", COMPLETE)} USING (model_id)
+GROUP BY model_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.jobs.drawn_networks import run_proposed_graphs
 from funnelcast.jobs.incremental import IncrementalIntentTable
+from funnelcast.jobs.node_export import run_node_export
 from funnelcast.operators.expectation_maximization import refit_with_missing
 from funnelcast.operators.exported_tables import STATE_COLUMN
 from funnelcast.operators.graphs import check_graphs, nodes_of, relations_to_target
@@ -40,6 +41,11 @@ def fit_funnel_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable_tables(network)
 
 
+def node_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of every node of the funnel network as wide and long CSV files, read back field by field."""
+    return run_node_export(read_table(spark, data_dir, "web_sessions"), new_folder(spark, "node-tables"))
+
+
 def fit_custom_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every table of the hand-drawn behaviour network, in which intent has a child."""
     sessions = labelled(read_table(spark, data_dir, "behaviour_sessions"))

@@ -14,7 +14,7 @@ from funnelcast.operators.graphs import nodes_of
 from funnelcast.operators.inference import missing_feature_posteriors, score, single_state_posteriors
 from funnelcast.operators.intent_table import fit_intent_table, score_held_out
 from funnelcast.operators.network import Network, count_patterns, fit_funnel, fit_network
-from funnelcast.operators.scenarios import flag_toggles, score_reasons, what_if
+from funnelcast.operators.scenarios import flag_toggles, interventions, score_reasons, what_if
 from funnelcast.operators.selection import top_sessions
 from funnelcast.operators.sessions import complete, labelled
 from funnelcast.operators.split import hold_out
@@ -107,6 +107,12 @@ def what_if_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if(network, counts, read_table(spark, data_dir, "what_if_scenarios"))
 
 
+def intervention_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How forcing each scenario's signals shifts the later funnel stages and, through them, purchases."""
+    _, _, network = _funnel_of_all_sessions(spark, data_dir)
+    return interventions(network, read_table(spark, data_dir, "what_if_scenarios"))
+
+
 def toggle_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean change in the complete sessions' scores when each flag is switched from off to on."""
     return flag_toggles(fit_intent_table(complete(read_table(spark, data_dir, "web_sessions"))))

@@ -36,6 +36,12 @@ DAILY_SESSIONS = """(
     FROM days LEFT JOIN first_purchases USING (user_id) LEFT JOIN customer ON c_custkey = user_id
 )"""
 
+FINAL_LABELS = """(
+    SELECT session_id, intent FROM session_outcomes
+    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY reported_at DESC, outcome_id DESC) = 1
+        AND intent IN (0, 1)
+)"""
+
 SCORED_MESSAGES = f"""(
     WITH cells AS (
         SELECT *, {", ".join(f"count({name}) OVER (PARTITION BY model_id) > 0 AS has_{name}" for name in SIGNALS)}

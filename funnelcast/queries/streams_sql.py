@@ -1,6 +1,7 @@
 """The final tables of the streaming queries, stated in DuckDB SQL over the whole feed."""
 
 from funnelcast.queries.shared_sql import (
+    FINAL_LABELS,
     FUNNEL,
     HAS_ALL_SIGNALS,
     LABELLED,
@@ -11,12 +12,6 @@ from funnelcast.queries.shared_sql import (
     network_tables,
 )
 
-_LABELS = """(
-    SELECT session_id, intent FROM session_outcomes
-    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY reported_at DESC, outcome_id DESC) = 1
-        AND intent IN (0, 1)
-)"""
-
 STREAM_SCORE_SESSIONS = f"""
 WITH {network_tables(LABELLED, FUNNEL, 1)}
 SELECT DISTINCT message_id, session_id, p_intent FROM {network_scores("session_feed")}
@@ -43,10 +38,12 @@ SELECT * FROM (
 STREAM_LIVE_QUALITY = f"""
 SELECT model_id, sent_at::DATE AS sent_on, count(*) AS sessions, avg(p_intent) AS mean_pred, avg(intent) AS emp_rate,
     avg(pow(p_intent - intent, 2)) AS brier
-FROM {latest_messages(SCORED_MESSAGES)} JOIN {_LABELS} USING (session_id) WHERE p_intent IS NOT NULL GROUP BY ALL
+FROM {latest_messages(SCORED_MESSAGES)} JOIN {FINAL_LABELS} USING (session_id) WHERE p_intent IS NOT NULL GROUP BY ALL
 """
 
 STREAM_CPT_REFRESH = f"""
-WITH live AS (SELECT * FROM {latest_messages("session_feed")} JOIN {_LABELS} USING (session_id) WHERE {HAS_ALL_SIGNALS})
+WITH live AS (
+    SELECT * FROM {latest_messages("session_feed")} JOIN {FINAL_LABELS} USING (session_id) WHERE {HAS_ALL_SIGNALS}
+)
 SELECT * EXCLUDE (q) FROM {intent_table("live")}
 """
