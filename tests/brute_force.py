@@ -81,11 +81,21 @@ class PlainNetwork:
         total = sum(joint)
         return [(full, p / total) for full, p in zip(filled, joint)]
 
+    def knows(self, row: dict) -> bool:
+        return all(row[node] in {None, *states} for node, states in self.states.items() if node != "intent")
+
     def score(self, row: dict) -> float:
-        evidence = {**row, "intent": None}
-        if any(evidence[node] not in {None, *states} for node, states in self.states.items()):
+        if not self.knows(row):
             return 0.5
-        return sum(p for full, p in self.completions(evidence) if full["intent"] == 1)
+        return sum(p for full, p in self.completions({**row, "intent": None}) if full["intent"] == 1)
+
+    def missing_posteriors(self, row: dict) -> list[tuple]:
+        """Rows of ``(feature, state, prob)`` for the features that the row lacks."""
+        lacking = [node for node in self.states if node != "intent" and row[node] is None]
+        sums: Counter = Counter()
+        for full, p in self.completions({**row, "intent": None}) if lacking and self.knows(row) else ():
+            sums.update({(node, str(full[node])): p for node in lacking})
+        return [(*key, p) for key, p in sums.items()]
 
     def cells(self) -> list[tuple]:
         """Rows of ``(node, parent_states, state, n, prob)``."""
@@ -103,6 +113,24 @@ class PlainNetwork:
         ]
 
 
+def plain_intent_table(train: Sequence[dict], parents: Sequence[str], weight: float = 1) -> Callable[[dict], float]:
+    """The score of a row by the smoothed purchase rate of its combination."""
+    prior = weight / math.prod(len({row[name] for row in train}) for name in parents)
+    cells = grouped(train, lambda row: tuple(row[name] for name in parents))
+
+    def score(row: dict) -> float:
+        members = cells.get(tuple(row[name] for name in parents), [])
+        return (sum(member["intent"] for member in members) + prior / 2) / (len(members) + prior)
+
+    return score
+
+
+def losses(scores: Sequence[float], labels: Sequence[int]) -> tuple[float, float]:
+    """The mean log loss and the Brier score."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return float(-np.log(np.where(labels, scores, 1 - scores)).mean()), float(((scores - labels) ** 2).mean())
+
+
 def reachable(start: str, edges: Iterable[tuple[str, str]]) -> set[str]:
     """The nodes at the end of any path of one or more edges."""
     edges, found, frontier = list(edges), set(), {start}

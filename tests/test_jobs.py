@@ -5,22 +5,29 @@ import json
 import logging
 import random
 import re
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from funnelcast.cli import QUERIES, main
-from funnelcast.jobs.table_analysis import run_long_to_wide, run_wide_to_long
-from funnelcast.jobs.uploads import run_ingestion
+from funnelcast.jobs import promotion
+from funnelcast.jobs.funnel_network import train_funnel
+from funnelcast.jobs.table_analysis import inventory, run_long_to_wide, run_wide_to_long
+from funnelcast.jobs.uploads import run_ingestion, run_upload_networks
 from funnelcast.operators.explain import Explanation
-from funnelcast.operators.exported_tables import LongTables, matrix_cells
+from funnelcast.operators.exported_tables import LongTables, audit
+from funnelcast.operators.graphs import funnel_edges
 from funnelcast.operators.network import count_patterns, fit_funnel
-from funnelcast.queries import exports, fitting, fitting_sql
-from funnelcast.sources.artifacts import MODEL, archived_tables
+from funnelcast.queries import exports, fitting, fitting_sql, uploads_sql
+from funnelcast.schema import SIGNALS
+from funnelcast.sources.artifacts import MODEL, archived_tables, read_export
 from funnelcast.sources.literals import literal_table
-from funnelcast.sources.networks import export_tables
-from funnelcast.sources.tables import read_table
-from funnelcast.sources.wide_tables import WideTables, wide_lines
+from funnelcast.sources.networks import export_tables, read_long_table
+from funnelcast.sources.sessions import read_sessions
+from funnelcast.sources.tables import read_table, table_path
+from funnelcast.sources.wide_tables import WideTables
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_data import read_rows
@@ -87,11 +94,26 @@ def test_both_exports_label_the_same_cells_by_their_real_parents(export):
 def test_the_saved_network_scores_sessions_as_the_job_did(spark, sessions_csv, export, tmp_path):
     run("score", "--data", sessions_csv, "--trained", export, "--output", tmp_path)
     scored = {row.session_id: row for row in spark.read.parquet(str(tmp_path / "scores")).collect()}
-    assert len(scored) == 302 and scored[301].added_to_cart == 0.5
+    assert len(scored) == 302 and [row.added_to_cart for row in scored.values() if row.intent == 7] == [0.5]
     for row in records_of(export / "val_predictions.csv"):
         assert scored[int(row["session_id"])].p_intent == pytest.approx(float(row["p_intent"]))
 
 
+def test_keyless_sessions_are_split_alike_under_any_partitioning(spark, sessions_csv):
+    setting, predictions = "spark.sql.files.maxPartitionBytes", []
+    try:
+        for size in ("1k", "1m"):
+            spark.conf.set(setting, size)
+            predictions.append(train_funnel(read_sessions(spark, str(sessions_csv))).predictions().toArrow())
+    finally:
+        spark.conf.unset(setting)
+    assert_same_rows(*predictions)
+
+
+def test_an_export_is_read_back_whole(spark, export):
+    assert tuple(inventory(read_export(spark, str(export))).first()) == (32, 6, 60, 60, 60, True)
+
+
 def test_an_export_can_be_analysed_and_explained(export, tmp_path):
     run("analyse", "--exports", export, "--output", tmp_path / "analysis")
     (summary,) = records_of(tmp_path / "analysis" / "summary.csv")
@@ -148,7 +170,7 @@ def test_the_tree_job_follows_its_settings(spark, sessions_csv, tmp_path):
     settings = ["--rounds", 9, "--depth", 2, "--rate", 0.3, "--penalty", 1, "--no-calibration"]
     run("boosted-trees", "--data", sessions_csv, "--output", tmp_path / "new", *settings)
     model = json.loads((tmp_path / "new" / "model" / "trees.json").read_text())
-    assert len(model["trees"]) <= 9 and {len(splits) for splits, _ in model["trees"]} == {2}
+    assert len(model["trees"]) <= 9 and {len(splits) for splits, *_ in model["trees"]} == {2}
     assert all(row["p_raw"] == row["p_intent"] for row in records_of(tmp_path / "new" / "val_predictions.csv"))
     assert records_of(tmp_path / "new" / "feature_importances.csv")[0]["feature"] == "reached_checkout"
 
@@ -203,7 +225,7 @@ def test_a_root_exports_a_single_column(spark, tmp_path):
 
 
 def test_a_fitted_table_survives_the_wide_form(spark, data_dir):
-    cells = WideTables(fitting.cpt_wide(spark, data_dir), ["sheet"], quoting=True).cells().collect()
+    cells = WideTables(fitting.cpt_wide(spark, data_dir), quoting=True).cells().collect()
     read_back = {("|".join(map("=".join, zip(row.parents, row.parent_states))), row.state): row.prob for row in cells}
     fitted = run_sql(f"{fitting_sql.FIT_FUNNEL_NETWORK} WHERE node = 'intent'", data_dir).to_pylist()
     assert read_back == pytest.approx({(row["parent_states"], row["state"]): row["prob"] for row in fitted})
@@ -221,12 +243,74 @@ def test_written_matrices_have_the_layout_of_wide_files(spark, data_dir, tmp_pat
     ]
 
 
-def test_a_table_too_wide_for_one_sheet_continues_on_the_next(spark):
-    cells = [("1", state, 0.25) for state in "abc"]
-    table = LongTables(literal_table(spark, cells, "intent_state STRING, device STRING, prob DOUBLE"))
-    lines = wide_lines(matrix_cells(table), "intent", sheet_columns=2)
-    sheets = [["device,a,b", "intent_state,,", "1,0.25,0.25"], ["device,c", "intent_state,", "1,0.25"]]
-    assert_same_rows(lines, [(n, *line) for n, sheet in enumerate(sheets) for line in enumerate(sheet, start=1)])
+def test_a_table_of_seventy_thousand_columns_survives_the_wide_form(spark, tmp_path):
+    device = """CASE id WHEN 0 THEN 'x"y' WHEN 1 THEN 'a,b' ELSE string(id) END AS device"""
+    rows = spark.range(70_000).selectExpr("1L AS model_id", "'1' AS intent_state", device, "id / 70000 AS prob")
+    run_long_to_wide(LongTables(rows, MODEL), str(tmp_path))
+    lines = spark.read.parquet(str(tmp_path / "wide_lines"))
+    assert_same_rows(lines.drop("line_text"), [(1, 1), (1, 2), (1, 3)])
+    read_back = run_wide_to_long(lines, MODEL, str(tmp_path), quoting=True).select("parent_states", "prob")
+    assert_same_rows(read_back, rows.selectExpr("'device=' || device AS parent_states", "prob").toArrow())
+
+
+def test_every_exported_field_is_where_a_plain_export_puts_it(spark, data_dir):
+    network = brute_force.PlainNetwork(brute_force.labelled(read_rows(data_dir, "web_sessions")), funnel_edges(), 1)
+    expected = []
+    for node, parents in network.parents.items():
+        states, *grid = (sorted(network.states[name], key=str) for name in (node, *parents))
+        columns = list(product(*grid))
+        probs = {state: [network.probability(node, given, state) for given in columns] for state in states}
+        long = [[state, *given, prob] for state in states for given, prob in zip(columns, probs[state])]
+        headings = [[parent, *line] for parent, line in zip(parents, zip(*columns))]
+        marker = [f"{node}_state", *["" if parents else "<no_parents>"] * len(columns)]
+        files = {
+            "long": [[f"{node}_state", *parents, "prob"], *long],
+            "wide": [*headings, marker, *([state, *probs[state]] for state in states)],
+        }
+        expected += [
+            (node, layout, record_no, field_no, *((None, field) if isinstance(field, float) else (str(field), None)))
+            for layout, records in files.items()
+            for record_no, record in enumerate(records, start=1)
+            for field_no, field in enumerate(record, start=1)
+        ]
+    assert_same_rows(fitting.node_export_job(spark, data_dir), expected)
+
+
+def test_chosen_nodes_are_exported_and_an_unknown_one_is_refused(sessions_csv, tmp_path):
+    run("export-nodes", "--data", sessions_csv, "--output", tmp_path, "--nodes", "device")
+    assert {path.name for path in tmp_path.iterdir()} == {"device_cpt_long.csv", "device_cpt_wide.csv"}
+    with pytest.raises(ValueError, match="no node named weather"):
+        run("export-nodes", "--data", sessions_csv, "--output", tmp_path, "--nodes", "weather")
+
+
+def test_a_stopped_promotion_leaves_the_published_version_whole(spark, data_dir, tmp_path, monkeypatch):
+    tables = dict(sessions="web_sessions", feed="session_feed", outcomes="session_outcomes", models="past_cpt_long")
+    inputs = [f"--{option}={table_path(data_dir, name)}" for option, name in tables.items()]
+    command = ["promote", "--output", tmp_path, *inputs]
+    run(*command)
+    published = promotion.published_folder(spark, str(tmp_path))
+    monkeypatch.setattr(promotion, "fit_funnel", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        run(*command)
+    assert promotion.published_folder(spark, str(tmp_path)) == published
+    assert audit(read_long_table(spark, f"{published}/intent_cpt_long.csv")).first().is_valid
+    decisions = spark.read.parquet(f"{published}/decisions").select("promoted", "serving").distinct()
+    assert_same_rows(decisions, [(True, "candidate"), (False, "own")])
+
+
+def test_every_upload_gets_a_complete_intent_table(spark, data_dir, tmp_path):
+    run_upload_networks(read_table(spark, data_dir, "session_csv_lines"), str(tmp_path))
+    tables = spark.read.parquet(str(tmp_path / "intent_tables"))
+    lines, expected = run_sql(uploads_sql.SCAN_LABELLED_CSV, data_dir).to_pylist(), []
+    for file_id, rows in brute_force.grouped(lines, lambda row: row["file_id"]).items():
+        train, _ = brute_force.split(rows, key="line_no")
+        parents = sorted(name for name in SIGNALS if any(row[name] is not None for row in train))
+        network = brute_force.PlainNetwork(train, funnel_edges(parents), 1)
+        for state, *given in product(*(network.states[name] for name in ("intent", *parents))) if train else ():
+            states = map(dict(zip(parents, map(str, given))).get, SIGNALS)
+            expected.append((file_id, str(state), *states, network.probability("intent", tuple(given), state)))
+    assert_same_rows(tables, expected)
+    assert audit(LongTables(tables, ("file_id",))).where("NOT is_valid").isEmpty()
 
 
 def test_unreadable_wide_tables_are_listed_with_the_reason(spark, data_dir, tmp_path):

@@ -3,20 +3,22 @@
 import math
 import random
 from collections import Counter
-from dataclasses import replace
 from functools import cache
-from itertools import permutations
+from itertools import pairwise, permutations
+from unittest.mock import Mock
 
 import pytest
 
 from funnelcast.functions.probability import log_gamma
-from funnelcast.operators import layout, structure
+from funnelcast.operators import elimination, layout, structure
+from funnelcast.operators.elimination import elimination_stages
 from funnelcast.operators.graphs import check_graphs, funnel_edges
-from funnelcast.operators.inference import score
-from funnelcast.operators.network import count_patterns, fit_network, readable_tables
+from funnelcast.operators.inference import missing_feature_posteriors, score
+from funnelcast.operators.network import count_patterns, fit_funnel, fit_network, readable_tables
 from funnelcast.plans import expansion
 from funnelcast.queries import evaluation, fitting, scoring, uploads, uploads_sql
 from funnelcast.schema import SIGNALS
+from funnelcast.sources import files
 from funnelcast.sources.literals import literal_table
 from funnelcast.sources.networks import load_network, save_network
 from funnelcast.sources.tables import read_table
@@ -131,10 +133,58 @@ def test_a_bad_edge_list_is_refused(triangle_counts, edges, message):
         fit_network(triangle_counts, edges)
 
 
-def test_a_node_with_too_many_states_is_refused(triangle_counts, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_STATES", 1)
-    with pytest.raises(ValueError, match="more than 1 states"):
-        fit_network(replace(triangle_counts, small=False), TRIANGLE)
+def test_a_feature_can_have_very_many_states(spark):
+    sessions = spark.range(40_000).selectExpr("concat('page ', id % 20000) AS page", "int(id % 2) AS intent")
+    network = fit_network(count_patterns(sessions, sessions.columns), [("page", "intent")], prior_weight=20_000)
+    expected = [("page 19999", 2.5 / 3), ("page 0", 0.5 / 3), ("new", 0.5), (None, 0.5)]
+    assert_same_rows(score(network, literal_table(spark, expected, "page STRING")), expected)
+
+
+def test_a_chain_of_forty_missing_causes_is_summed_out(spark):
+    draw, chain = random.Random(8), [*(f"step{number}" for number in range(40)), "intent"]
+    rows = [dict(zip(chain, [first] * 41)) | {draw.choice(chain): draw.randrange(2)} for first in [0, 0, 1] * 30]
+    columns = ", ".join(f"{name} INT" for name in chain)
+    counts = count_patterns(literal_table(spark, map(dict.values, rows), columns), chain)
+    network = fit_network(counts, list(pairwise(chain)), prior_weight=1)
+    plain, expected = PlainNetwork(rows, pairwise(chain), 1), []
+    for first in (0, 1, None):
+        shares = [plain.probability("step0", (), state) if first is None else state == first for state in (0, 1)]
+        for node in chain[1:]:
+            shares = [sum(shares[was] * plain.probability(node, (was,), now) for was in (0, 1)) for now in (0, 1)]
+        expected.append((first, shares[1]))
+    assert expected[1][1] - expected[0][1] > 0.05
+    assert_same_rows(score(network, literal_table(spark, expected, "step0 INT")), expected)
+
+
+def test_summing_out_in_many_stages_agrees_with_enumeration(spark, monkeypatch):
+    monkeypatch.setattr(elimination, "STAGE_ASSIGNMENTS", 1)
+    draw, names = random.Random(3), ["a", "b", "c", "d", "e", "intent"]
+    edges = [("a", "b"), ("a", "c"), ("b", "intent"), ("c", "intent"), ("intent", "d"), ("d", "e")]
+    rows = [{name: draw.choice([0, 1, 1, None]) for name in names} for _ in range(80)]
+    table = literal_table(spark, map(dict.values, rows), ", ".join(f"{name} INT" for name in names))
+    network = fit_network(count_patterns(table, names), edges)
+    plain = PlainNetwork(brute_force.labelled(rows), edges, 10)
+    assert len(elimination_stages(network.layout.widths, network.layout.parents)) > 2
+    expected = [(*row.values(), *posterior) for row in rows for posterior in plain.missing_posteriors(row)]
+    assert_same_rows(missing_feature_posteriors(network, table), expected)
+
+
+def test_a_value_of_a_feature_without_states_is_unknown_unless_the_feature_is_dropped(spark):
+    rows = [(a, None, intent) for a, _, intent in TRIANGLE_ROWS]
+    counts = count_patterns(literal_table(spark, rows, "a INT, b INT, intent INT"), ["a", "b", "intent"])
+    asked = evidence(spark, [(0, 1), (0, None)])
+    for network in (fit_funnel(counts, ["a", "b"]), fit_network(counts, [("a", "intent"), ("intent", "b")], 1)):
+        assert_same_rows(score(network, asked), [(0, 1, 0.5), (0, None, 5 / 18)])
+    dropped = fit_funnel(counts, ["a", "b"], drop_unobserved=True)
+    assert_same_rows(score(dropped, asked), [(0, 1, 5 / 18), (0, None, 5 / 18)])
+
+
+def test_a_stop_while_saving_leaves_the_earlier_network_whole(spark, triangle, triangle_counts, tmp_path, monkeypatch):
+    save_network(triangle, str(tmp_path))
+    monkeypatch.setattr(files, "write_document", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        save_network(fit_network(triangle_counts, [("intent", "a")]), str(tmp_path))
+    assert_same_rows(readable_tables(load_network(spark, str(tmp_path))), readable_tables(triangle).toArrow())
 
 
 def test_a_random_graph_agrees_with_enumeration(spark):

@@ -8,9 +8,11 @@ import pytest
 
 from funnelcast.operators.exported_tables import TableScorer
 from funnelcast.operators.trees import BoostingSettings, TreeModel
+from funnelcast.plans.joins import lookup
 from funnelcast.plans.storage import SMALL_TABLE_SETTING, materialize
 from funnelcast.queries import exports_sql, streams_sql
 from funnelcast.sources.artifacts import archived_tables
+from funnelcast.sources.literals import literal_table
 from funnelcast.sources.tables import read_table, stream_table, table_path
 from funnelcast.streaming.learning import LiveIntentTable, LiveQuality
 from funnelcast.streaming.monitoring import HighIntentMoments, HourlyIntent, LatestScores
@@ -117,6 +119,23 @@ def test_the_network_scores_each_message_once(spark, data_dir, output, replay):
     assert_same_rows(scores.read(), run_sql(streams_sql.STREAM_SCORE_SESSIONS, data_dir))
 
 
+def test_a_streamed_value_of_a_signal_without_states_is_unknown(spark, data_dir, output):
+    scores, sessions = NetworkScores(spark, output), read_table(spark, data_dir, "web_sessions")
+    scores.train_once(sessions.selectExpr("* EXCEPT (device)", "string(NULL) AS device"))
+    scores.start(stream_table(spark, data_dir, "session_feed")).awaitTermination()
+    scored = scores.read().join(read_table(spark, data_dir, "session_feed"), "message_id")
+    informed = scored.where("p_intent != 0.5").selectExpr("device IS NULL").distinct()
+    assert_same_rows(informed, [(True,)])
+
+
+def test_null_keys_of_a_stream_are_salted_and_still_match(spark, data_dir, nothing_is_small):
+    codes = materialize(literal_table(spark, [(None, 0), ("mobile", 1)], "device STRING, code INT"))
+    joined = lookup(stream_table(spark, data_dir, "session_feed").select("message_id", "device"), codes, ["device"])
+    joined.writeStream.format("memory").queryName("coded").trigger(availableNow=True).start().awaitTermination()
+    messages = read_table(spark, data_dir, "session_feed").select("message_id", "device").collect()
+    assert_same_rows(spark.table("coded"), [(*row, {None: 0, "mobile": 1}.get(row.device)) for row in messages])
+
+
 def test_trees_score_each_message_once_and_are_not_trained_again(spark, data_dir, output, replay):
     scores, sessions = TreeScores(spark, output), read_table(spark, data_dir, "web_sessions")
     scores.train_once(sessions, BoostingSettings(rounds=30))

@@ -2,8 +2,8 @@
 
 import math
 import random
-from contextlib import closing
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -12,12 +12,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 
+from funnelcast.jobs import boosted_trees
 from funnelcast.operators.sessions import labelled
 from funnelcast.operators.trees import BoostingSettings, TrainingSet, TreeModel, boost, cells, training_set
-from funnelcast.operators.trees.binning import Binning
+from funnelcast.operators.trees.binning import Binning, fit_binning
 from funnelcast.plans.storage import materialize
 from funnelcast.queries import streams, trees
 from funnelcast.schema import FLAGS, SIGNALS
+from funnelcast.sources import files
 from funnelcast.sources.literals import literal_table
 from funnelcast.sources.tables import read_table
 from tests import brute_force
@@ -80,12 +82,13 @@ def assert_near_purchase_rates(scored, column, sample):
     assert ((both[column] - both["mean"]).abs() <= 0.05 + 2 / np.sqrt(both["size"])).all()
 
 
-def test_a_stump_takes_one_penalized_newton_step(spark):
+def test_a_stump_takes_one_damped_and_penalized_newton_step(spark):
     rows = [(number, number // 10, int(number in (0, *range(10, 17)))) for number in range(20)]
     sessions = literal_table(spark, rows, "session_id INT, flag INT, intent INT")
     model = boost(training_set(sessions, ["flag"]), BoostingSettings(rounds=1, depth=1, l2_penalty=3)).model
     p = 8.5 / 21
-    steps = [0.08 * (positives - 10 * p) / (10 * p * (1 - p) + 3) for positives in (1, 7)]
+    newton = [(positives - 10 * p) / (10 * p * (1 - p) + 3) for positives in (1, 7)]
+    steps = [0.08 * math.copysign(math.log1p(abs(step)), step) for step in newton]
     assert model.start == pytest.approx(math.log(p / (1 - p)))
     assert model.trees[0].values.tolist() == pytest.approx(steps)
 
@@ -93,7 +96,7 @@ def test_a_stump_takes_one_penalized_newton_step(spark):
 def test_rare_purchases_in_very_many_sessions_do_not_make_boosting_diverge(spark):
     counts = [(False, 1, 10**12, 10**7), (False, 2, 10**8, 5 * 10**7)]
     table = materialize(literal_table(spark, counts, "_validation BOOLEAN, _bin0 INT, n BIGINT, positives BIGINT"))
-    binning = Binning(["flag"], 32, {"flag": [0.0]}, {}, None)
+    binning = Binning(["flag"], {"flag": [0.0]}, None)
     model = boost(TrainingSet(binning, table, 6e-5, 10**12 + 10**8, 0, 0), BoostingSettings(rounds=300)).model
     scores = model.score_raw(spark.range(2).toDF("flag")).collect()
     assert dict(scores) == pytest.approx({0: 1e-5, 1: 0.5}, rel=1e-3)
@@ -101,18 +104,43 @@ def test_rare_purchases_in_very_many_sessions_do_not_make_boosting_diverge(spark
 
 def test_column_types_decide_how_features_are_binned(data):
     assert set(data.binning.borders) == {"dwell", "idle"}
-    assert {name: set(found) for name, found in data.binning.categories.items()} == {
-        "channel": set(AWKWARD_TEXTS),
-        "known": {"0", "1"},
-    }
-    assert data.binning.rated.frame.select("_category").distinct().count() == 80
+    bins = brute_force.grouped(data.binning.categories.frame.collect(), lambda row: row.feature)
+    assert {row[1] for row in bins["channel"]} == set(AWKWARD_TEXTS) and {row[1] for row in bins["known"]} == {"0", "1"}
+    assert [len({row[2] for row in bins[name]}) for name in ("channel", "known", "campaign")] == [7, 2, 32]
+
+
+def test_a_thirty_third_category_joins_a_bin_and_changes_no_other(spark):
+    counts = [(f"c{number}", 1000 - number, 20 * number) for number in range(32)] + [("last", 900, 560)]
+    asked = literal_table(spark, [*counts, ("unseen",), (None,)], "campaign STRING")
+    fewer, more = (
+        dict(fit_binning(table, ["campaign"], 0.3).apply(asked).collect())
+        for table in (literal_table(spark, counts[:n], "campaign STRING, n INT, positives INT") for n in (32, 33))
+    )
+    assert fewer == {f"c{number}": number + 1 for number in range(32)} | {"last": 0, "unseen": 0, None: 0}
+    assert more == fewer | {"last": fewer["c30"]}
+
+
+def test_each_feature_offers_the_split_that_a_plain_search_finds(data):
+    binned = data.cells.frame.selectExpr(f"array({', '.join(data.binning.columns)}) AS bins", "n", "positives")
+    rows, draft, p = binned.toPandas(), ((2, 20), (0, 3)), 1 / (1 + math.exp(0.3))
+    bins = np.stack(rows.bins)
+    derivatives = pd.DataFrame({"gradient": rows.positives - rows.n * p, "curvature": rows.n * p * (1 - p)})
+
+    def gain(split):
+        sums = derivatives.groupby([bins[:, feature] > border for feature, border in (*draft, split)]).sum()
+        return (sums.gradient**2 / (sums.curvature + 3)).sum()
+
+    best = [max(((feature, border) for border in np.unique(bins[:, feature])), key=gain) for feature in range(5)]
+    (found,) = cells.Cells.of(data.cells.view(binned), -0.3, depth=4).best_splits([draft], penalty=3, seed=1)
+    assert sorted(found) == best
+    assert list(map(gain, found)) == sorted(map(gain, best), reverse=True)
 
 
 def test_the_curves_describe_the_model_that_scores(made_up, data):
-    run = boost(data)
+    run = boost(data, BoostingSettings(rounds=200))
     best = len(run.model.trees) - 1
     held = run.model.score_raw(made_up.where(HELD_OUT)).toPandas()
-    assert best == np.argmax(run.validation_aurocs) and best + 50 < len(run.validation_aurocs) < 1200
+    assert best == np.argmax(run.validation_aurocs) and best + 50 < len(run.validation_aurocs) == 200
     assert brute_force.auroc(held.p_raw, held.intent) == pytest.approx(run.validation_aurocs[best])
     assert run.validation_aurocs[best] > 0.78
     assert (np.diff(run.train_losses) < 0).all()
@@ -144,32 +172,27 @@ def test_a_category_of_its_own_does_not_reveal_a_label(spark):
     assert run.train_losses[-1] == pytest.approx(math.log(2))
 
 
-def test_the_cluster_grows_the_same_trees(data, nothing_is_small, monkeypatch):
-    monkeypatch.setattr(cells, "TREES_PER_REFRESH", 3)
-    monkeypatch.setattr(cells, "FETCHED_SUMS", 2)
-    monkeypatch.setattr(cells, "SCORES_PER_RUN", 40)
-    monkeypatch.setattr(cells, "FEWEST_CELLS_PER_TASK", 1)
-    settings = BoostingSettings(rounds=7, depth=3)
-    fetched = boost(data, settings)
+def test_many_tasks_grow_the_same_trees_as_one(data, nothing_is_small, monkeypatch):
+    settings = BoostingSettings(rounds=7, depth=3, trees_per_pass=3)
+    monkeypatch.setattr(cells, "CELLS_PER_TASK", (data.cells.rows, data.cells.rows))
+    single = boost(data, settings)
+    monkeypatch.setattr(cells, "CELLS_PER_TASK", (1000, 1000))
     spread = boost(replace(data, cells=replace(data.cells, small=False)), settings)
-    assert [tree.splits for tree in spread.model.trees] == [tree.splits for tree in fetched.model.trees]
-    assert spread.train_losses == pytest.approx(fetched.train_losses, rel=1e-9)
-    assert spread.validation_aurocs == pytest.approx(fetched.validation_aurocs, rel=1e-9)
-    assert spread.model.importances == pytest.approx(fetched.model.importances, rel=1e-6)
-
-
-def test_cached_cells_that_are_lost_are_rebuilt(spark, data, monkeypatch):
-    monkeypatch.setattr(cells, "TREES_PER_REFRESH", 2)
-    model = boost(data, BoostingSettings(rounds=5)).model
-    table = data.cells.view(data.cells.frame.drop("_validation"))
-    fetched = cells.FetchedCells(table, model.start)
-    with closing(cells.ClusterCells(table, model.start)) as cached:
-        for tree in model.trees * 2:
-            fetched.add([tree])
-            cached.add([tree])
-        spark.catalog.clearCache()
-        found, expected = (each.total(lambda block: block.n @ block.log_odds) for each in (cached, fetched))
-    assert found == pytest.approx(expected, rel=1e-12)
+    assert single.training.tasks == 1 < spread.training.tasks
+    assert [tree.splits for tree in spread.trees] == [tree.splits for tree in single.trees]
+    assert spread.train_losses == pytest.approx(single.train_losses, rel=1e-9)
+    assert spread.validation_aurocs == pytest.approx(single.validation_aurocs, rel=1e-9)
+    assert spread.model.importances == pytest.approx(single.model.importances, rel=1e-6)
+
+
+def test_a_stop_while_saving_leaves_the_earlier_model_whole(spark, made_up, data, tmp_path, monkeypatch):
+    plain = boost(data, BoostingSettings(rounds=5, depth=2)).model
+    earlier, later = (plain.calibrated_on(plain.score_raw(made_up.where(side))) for side in (HELD_OUT, "intent = 1"))
+    earlier.save(spark, str(tmp_path))
+    monkeypatch.setattr(files, "write_document", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        later.save(spark, str(tmp_path))
+    assert_same_rows(TreeModel.load(spark, str(tmp_path)).calibration.frame, earlier.calibration.frame.toArrow())
 
 
 def test_a_saved_model_scores_exactly_like_the_trained_one(spark, made_up, data, tmp_path):
@@ -235,8 +258,13 @@ def test_checkout_is_among_the_most_important_signals(spark, sample_dir):
     assert "reached_checkout" in ranked.feature[:3].tolist()
 
 
-def test_the_search_marks_the_best_setting(spark, sample_dir, sample):
+def test_the_search_marks_the_best_setting(spark, sample_dir, sample, monkeypatch):
+    runs = {}
+    monkeypatch.setattr(boosted_trees, "boost", lambda data, settings: runs.setdefault(settings, boost(data, settings)))
     trials = trees.trees_parameter_search(spark, sample_dir).toPandas()
+    for trial in trials.itertuples():
+        aurocs = runs[BoostingSettings(depth=trial.depth, learning_rate=trial.learning_rate)].validation_aurocs
+        assert (len(aurocs), trial.rounds, trial.auroc) == (1200, np.argmax(aurocs) + 1, max(aurocs))
     assert trials[["depth", "learning_rate"]].values.tolist() == [[4, 0.08], [4, 0.1], [6, 0.08], [6, 0.1]]
     assert trials.index[trials.is_best].tolist() == [trials.auroc.idxmax()]
     assert trials.rounds.between(1, 1200).all()
@@ -249,6 +277,21 @@ def test_a_reloaded_model_scores_all_sessions_near_their_rates(spark, sample_dir
     assert_near_purchase_rates(with_sessions(result, sample), "p_loaded", sample)
 
 
+def test_the_parts_of_a_score_add_up_and_credit_the_right_signals(spark, sample_dir, sample):
+    result = trees.trees_score_reasons(spark, sample_dir)
+    assert result.count() == len(read_rows(sample_dir, "web_sessions"))
+    scored = with_sessions(result, sample)
+    parts = scored[[f"{name}_part" for name in sorted(SIGNALS)]]
+    log_odds = np.log(scored.p_raw / (1 - scored.p_raw))
+    np.testing.assert_allclose(scored.base_log_odds + parts.sum(axis=1), log_odds, atol=1e-9)
+    np.testing.assert_allclose(scored.base_log_odds, log_odds.mean())
+    assert (parts.abs().idxmax(axis=1) == scored.top_feature + "_part").all()
+    assert_near_purchase_rates(scored, "p_raw", sample)
+    for flag in ("reached_checkout", "prior_purchaser"):
+        means = scored.groupby(flag)[f"{flag}_part"].mean()
+        assert means[1] - means[0] > 0.7
+
+
 def test_a_separate_fold_fits_the_calibration(spark, sample_dir, sample):
     scored = with_sessions(trees.trees_separate_calibration(spark, sample_dir), sample)
     calibration, test = (scored[scored.subset == name] for name in ("calibration", "test"))
