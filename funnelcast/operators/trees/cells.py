@@ -32,8 +32,8 @@ LEAF_UNIT = 2.0**-36
 # A split that sends every cell to the left. It pads shallow drafts to a common depth.
 NO_SPLIT = (0, 255)
 
-PROBABILITY = "1 / (1 + exp(-log_odds))"
-DERIVATIVES = {"gradient": "sum(positives - n * p)", "curvature": "sum(n * p * (1 - p))"}
+PROBABILITY = "(1 / (1 + exp(-log_odds)))"
+DERIVATIVES = {"gradient": f"positives - n * {PROBABILITY}", "curvature": f"n * {PROBABILITY} * (1 - {PROBABILITY})"}
 
 
 @dataclass(frozen=True)
@@ -69,11 +69,20 @@ class Cells:
             sides = ((gradient, curvature), (f"all_gradient - ({gradient})", f"all_curvature - ({curvature})"))
             return " + ".join(f"pow({g}, 2) / (abs({h}) + {double(penalty)})" for g, h in sides)
 
+        # This is the inner loop of boosting, and one integer key makes it much cheaper than four.
+        places = "posexplode(bins) AS (feature, bin)"
         histogram = (
             self._in_leaves(drafts)
-            .selectExpr("number", "leaf", "n", "positives", "p", "posexplode(bins) AS (feature, bin)")
-            .groupBy("number", "feature", "leaf", "bin")
-            .agg(*named(**DERIVATIVES))
+            .selectExpr("shiftleft(bigint(number), 48) | shiftleft(bigint(leaf), 32) AS node", *DERIVATIVES, places)
+            .groupBy(*named(slot="node | (shiftleft(feature, 8) | bin)"))
+            .agg(*named(**{name: f"sum({name})" for name in DERIVATIVES}))
+            .selectExpr(
+                "shiftright(slot, 48) AS number",
+                "shiftright(slot, 32) & 65535 AS leaf",
+                "shiftright(slot, 8) & 65535 AS feature",
+                "slot & 255 AS bin",
+                *DERIVATIVES,
+            )
         )
         frames = {"left": UP_TO_HERE, "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"}
         sums = (
@@ -105,7 +114,7 @@ class Cells:
         Damping turns a step s into ln(1 + s), which leaves small steps as they are and, unlike a full step, never
         raises the log loss, however rare purchases are (Sun and Tran-Dinh, 2019).
         """
-        newton = f"{DERIVATIVES['gradient']} / ({DERIVATIVES['curvature']} + {double(penalty)})"
+        newton = f"sum(gradient) / (sum(curvature) + {double(penalty)})"
         value = f"rint(sign({newton}) * log1p(abs({newton})) * {double(rate / LEAF_UNIT)}) * {double(LEAF_UNIT)}"
         leaves = self._in_leaves(shapes).groupBy("number", "leaf").agg(*named(value=value, sessions="sum(n)"))
         trees = [Tree(splits, np.zeros(2**self.depth), np.zeros(2**self.depth)) for splits in shapes]
@@ -115,7 +124,7 @@ class Cells:
 
     def losses(self, trees: Sequence[Tree]) -> list[float]:
         """The mean log loss that the cells would have after each of the further trees."""
-        loss = f"sum({log_loss(f'({PROBABILITY})', 'positives', 'n - positives')}) / sum(n)"
+        loss = f"sum({log_loss(PROBABILITY, 'positives', 'n - positives')}) / sum(n)"
         staged = self._staged(trees).withColumn("log_odds", F.expr("log_odds + score"))
         return [row.loss for row in sorted(staged.groupBy("number").agg(*named(loss=loss)).collect())]
 
@@ -146,10 +155,11 @@ class Cells:
         return rows.withColumn("trees", F.from_json(F.lit(json.dumps(listed)), schema))
 
     def _in_leaves(self, shapes: Sequence[Sequence[Split]]) -> DataFrame:
-        """Each cell with its probability ``p``, once for the ``number`` of every shape and its ``leaf`` there."""
+        """Each cell with its ``DERIVATIVES``, once for the ``number`` of every shape and its ``leaf`` there."""
+        derivatives = (f"{value} AS {name}" for name, value in DERIVATIVES.items())
         return (
             self._with_trees(self.table.frame, [Tree(splits, np.empty(0), np.empty(0)) for splits in shapes])
-            .selectExpr("bins", "n", "positives", f"{PROBABILITY} AS p", "posexplode(trees) AS (number, tree)")
+            .selectExpr("bins", "n", *derivatives, "posexplode(trees) AS (number, tree)")
             .selectExpr("*", f"{self._leaf} AS leaf")
         )
 

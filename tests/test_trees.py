@@ -50,6 +50,23 @@ def data(made_up):
     return training_set(made_up, FEATURES, HELD_OUT)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def runs():
+    """The fits that the queries ask for, by their settings and rows. Several ask for the same, which runs once."""
+    fits = {}
+
+    def boost_once(data, settings=BoostingSettings()):
+        key = (settings, tuple(data.binning.features), data.train_rows, data.validation_rows)
+        if key not in fits:
+            fits[key] = boost(data, settings)
+        return fits[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (boosted_trees, trees):
+            patch.setattr(module, "boost", boost_once)
+        yield fits
+
+
 @pytest.fixture(scope="module")
 def sample(sample_dir):
     """The labelled sample sessions by id, with whether the split holds them out."""
@@ -132,7 +149,8 @@ def test_each_feature_offers_the_split_that_a_plain_search_finds(data):
 
     best = [max(((feature, border) for border in np.unique(bins[:, feature])), key=gain) for feature in range(5)]
     (found,) = cells.Cells.of(data.cells.view(binned), -0.3, depth=4).best_splits([draft], penalty=3, seed=1)
-    assert sorted(found) == best
+    # Splits that divide nothing tie with each other, so a split is known by its gain.
+    assert {split[0]: gain(split) for split in found} == {split[0]: gain(split) for split in best}
     assert list(map(gain, found)) == sorted(map(gain, best), reverse=True)
 
 
@@ -258,12 +276,11 @@ def test_checkout_is_among_the_most_important_signals(spark, sample_dir):
     assert "reached_checkout" in ranked.feature[:3].tolist()
 
 
-def test_the_search_marks_the_best_setting(spark, sample_dir, sample, monkeypatch):
-    runs = {}
-    monkeypatch.setattr(boosted_trees, "boost", lambda data, settings: runs.setdefault(settings, boost(data, settings)))
+def test_the_search_marks_the_best_setting(spark, sample_dir, sample, runs):
     trials = trees.trees_parameter_search(spark, sample_dir).toPandas()
     for trial in trials.itertuples():
-        aurocs = runs[BoostingSettings(depth=trial.depth, learning_rate=trial.learning_rate)].validation_aurocs
+        settings = BoostingSettings(depth=trial.depth, learning_rate=trial.learning_rate)
+        aurocs = runs[settings, SIGNALS, len(sample) - trial.validation_rows, trial.validation_rows].validation_aurocs
         assert (len(aurocs), trial.rounds, trial.auroc) == (1200, np.argmax(aurocs) + 1, max(aurocs))
     assert trials[["depth", "learning_rate"]].values.tolist() == [[4, 0.08], [4, 0.1], [6, 0.08], [6, 0.1]]
     assert trials.index[trials.is_best].tolist() == [trials.auroc.idxmax()]
