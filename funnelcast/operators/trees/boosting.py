@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import cycle, islice
 
 import numpy as np
@@ -17,6 +17,7 @@ from funnelcast.operators.trees.binning import BINS, Binning, fit_binning
 from funnelcast.operators.trees.cells import Cells
 from funnelcast.operators.trees.model import TreeModel
 from funnelcast.operators.trees.tree import Split, Tree
+from funnelcast.plans.actions import run_together
 from funnelcast.plans.storage import Materialized, materialize
 from funnelcast.schema import LABEL, SEED
 
@@ -123,22 +124,24 @@ def _grow(cells: Cells, settings: BoostingSettings) -> Iterator[Tree]:
 
     A pass over the cells can settle only one level of a tree. So drafts of every depth are in the works at a time,
     and each pass adds a split to all of them. The deepest are then complete, and get leaves from the current model.
+    The checkpoint of one pass is written while the next one searches.
     """
     penalty = max(settings.l2_penalty, 1e-9)
     per_pass = settings.trees_per_pass or max(1, math.floor(1 / settings.learning_rate))
     per_depth = math.ceil(per_pass / TREES_PER_DRAFT)
-    drafts: list[tuple[Split, ...]] = []
+    drafts: list[Sequence[Split]] = [()]
     while True:
-        longer: dict[tuple[Split, ...], tuple[Split, ...]] = {}
-        for draft, splits in zip([(), *drafts], cells.best_splits([(), *drafts], penalty, settings.seed)):
+        search = partial(cells.best_extensions, drafts, penalty, settings.learning_rate, settings.seed)
+        offers, cells = run_together(cells.table.frame.sparkSession, search, cells.settled)
+        longer: dict[tuple[Split, ...], Tree] = {}
+        for draft, extensions in zip(drafts, offers):
             branches = (1 if draft else per_depth) * (TREES_PER_DRAFT if len(draft) == settings.depth - 1 else 1)
             # The same splits in another order would make the same tree.
-            fresh = ((*draft, split) for split in splits if tuple(sorted((*draft, split))) not in longer)
-            longer |= {tuple(sorted(shape)): shape for shape in islice(fresh, branches)}
-        drafts = [shape for shape in longer.values() if len(shape) < settings.depth]
-        if complete := [shape for shape in longer.values() if len(shape) == settings.depth]:
-            fitted = cells.fit_leaves(complete[:per_pass], penalty, settings.learning_rate)
-            trees = list(islice(cycle(fitted), per_pass))
+            fresh = (tree for tree in extensions if tuple(sorted(tree.splits)) not in longer)
+            longer |= {tuple(sorted(tree.splits)): tree for tree in islice(fresh, branches)}
+        drafts = [(), *(tree.splits for tree in longer.values() if len(tree.splits) < settings.depth)]
+        if complete := [tree for tree in longer.values() if len(tree.splits) == settings.depth]:
+            trees = list(islice(cycle(complete), per_pass))
             yield from trees
             cells = cells.after(trees)
 

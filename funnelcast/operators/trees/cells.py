@@ -9,7 +9,9 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,11 +40,12 @@ DERIVATIVES = {"gradient": f"positives - n * {PROBABILITY}", "curvature": f"n *
 
 @dataclass(frozen=True)
 class Cells:
-    """Checkpointed cells in a fixed number of ``tasks``, for trees of one ``depth``."""
+    """Cells in a fixed number of ``tasks``, for trees of one ``depth``. They are checkpointed unless just ``moved``."""
 
     table: Materialized
     tasks: int
     depth: int
+    moved: bool = False
 
     @classmethod
     def of(cls, binned: Materialized, start: float, depth: int) -> Cells:
@@ -53,74 +56,44 @@ class Cells:
         return cls(binned.view(dealt.selectExpr("*", f"{double(start)} AS log_odds").checkpoint()), tasks, depth)
 
     def after(self, trees: Sequence[Tree]) -> Cells:
-        """The cells moved by further trees and checkpointed anew, so that a lost executor never replays a tree."""
+        """The cells moved by further trees. Nothing runs until they are read."""
         moved = f"aggregate(trees, log_odds, (total, tree) -> total + tree.steps[{self._leaf}]) AS log_odds"
         rows = self._with_trees(self.table.frame, trees).selectExpr("bins", "n", "positives", moved)
-        return Cells(self.table.view(rows.checkpoint()), self.tasks, self.depth)
-
-    def best_splits(self, drafts: Sequence[Sequence[Split]], penalty: float, seed: int) -> list[list[Split]]:
-        """For each draft of a tree: every feature's best further split, by falling gain. The seed breaks ties.
-
-        A leaf's gain changes only at the bins that it has, so the changes are summed over leaves and then run up
-        along the bins. No empty bin has to be listed.
-        """
-
-        def gain(gradient: str, curvature: str) -> str:
-            sides = ((gradient, curvature), (f"all_gradient - ({gradient})", f"all_curvature - ({curvature})"))
-            return " + ".join(f"pow({g}, 2) / (abs({h}) + {double(penalty)})" for g, h in sides)
-
-        # This is the inner loop of boosting, and one integer key makes it much cheaper than four.
-        places = "posexplode(bins) AS (feature, bin)"
-        histogram = (
-            self._in_leaves(drafts)
-            .selectExpr("shiftleft(bigint(number), 48) | shiftleft(bigint(leaf), 32) AS node", *DERIVATIVES, places)
-            .groupBy(*named(slot="node | (shiftleft(feature, 8) | bin)"))
-            .agg(*named(**{name: f"sum({name})" for name in DERIVATIVES}))
-            .selectExpr(
-                "shiftright(slot, 48) AS number",
-                "shiftright(slot, 32) & 65535 AS leaf",
-                "shiftright(slot, 8) & 65535 AS feature",
-                "slot & 255 AS bin",
-                *DERIVATIVES,
-            )
-        )
-        frames = {"left": UP_TO_HERE, "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"}
-        sums = (
-            f"sum({name}) {over(['number', 'feature', 'leaf'], 'bin', frame)} AS {side}_{name}"
-            for side, frame in frames.items()
-            for name in DERIVATIVES
-        )
-        with_bin = gain("left_gradient", "left_curvature")
-        without = gain("left_gradient - gradient", "left_curvature - curvature")
-        # Rounding keeps the order of a floating-point sum from deciding between equally good splits.
-        total = f"float(round(sum(change) {over(['number', 'feature'], 'bin', UP_TO_HERE)}, 6))"
-        best = (
-            (histogram.repartition("number") if self.tasks > 1 else histogram)
-            .selectExpr("*", *sums)
-            .groupBy("number", "feature", "bin")
-            .agg(*named(change=f"sum({with_bin} - ({without}))"))
-            .selectExpr("*", f"struct({total}, xxhash64({int(seed)}L, feature, bin), feature, bin) AS candidate")
-            .groupBy("number", "feature")
-            .agg(*named(candidate="max(candidate)"))
-        )
-        chosen: list[list[Split]] = [[] for _ in drafts]
-        for number, feature, candidate in sorted(best.collect(), key=lambda row: row.candidate, reverse=True):
-            chosen[number].append((feature, candidate.bin))
-        return chosen
-
-    def fit_leaves(self, shapes: Sequence[Sequence[Split]], penalty: float, rate: float) -> list[Tree]:
-        """A tree for each list of splits. A leaf takes ``rate`` times a damped Newton step under the L2 penalty.
-
-        Damping turns a step s into ln(1 + s), which leaves small steps as they are and, unlike a full step, never
-        raises the log loss, however rare purchases are (Sun and Tran-Dinh, 2019).
+        return replace(self, table=self.table.view(rows), moved=True)
+
+    def settled(self) -> Cells:
+        """The cells checkpointed, if they were moved, so that a lost executor never replays more than one pass."""
+        if not self.moved:
+            return self
+        return replace(self, table=self.table.view(self.table.frame.checkpoint()), moved=False)
+
+    def best_extensions(
+        self, drafts: Sequence[Sequence[Split]], penalty: float, rate: float, seed: int
+    ) -> list[list[Tree]]:
+        """For each draft of a tree: the draft with every feature's best further split, by falling gain.
+
+        The seed breaks ties. Trees that reach the full depth get their leaves from the same histogram. A leaf takes
+        ``rate`` times a damped Newton step under the L2 penalty. Damping turns a step s into ln(1 + s), which leaves
+        small steps as they are and, unlike a full step, never raises the log loss, however rare purchases are (Sun
+        and Tran-Dinh, 2019).
         """
         newton = f"sum(gradient) / (sum(curvature) + {double(penalty)})"
         value = f"rint(sign({newton}) * log1p(abs({newton})) * {double(rate / LEAF_UNIT)}) * {double(LEAF_UNIT)}"
-        leaves = self._in_leaves(shapes).groupBy("number", "leaf").agg(*named(value=value, sessions="sum(n)"))
-        trees = [Tree(splits, np.zeros(2**self.depth), np.zeros(2**self.depth)) for splits in shapes]
-        for number, leaf, step, sessions in leaves.collect():
-            trees[number].values[leaf], trees[number].sessions[leaf] = step, sessions
-        return trees
+        leaf = named(leaf="IF(completes, 2 * leaf + int(bin > best.border), NULL)")
+        leaves = (
+            _with_best_split(self._histogram(drafts), penalty, seed)
+            .groupBy("number", "best.gain", "best.lot", "feature", "best.border", *leaf)
+            .agg(*named(value=value, sessions="sum(n)"))
+        )
+        extensions: list[list[Tree]] = [[] for _ in drafts]
+        candidate = itemgetter(slice(5))
+        for (number, _, _, *split), rows in groupby(sorted(leaves.collect(), key=candidate, reverse=True), candidate):
+            tree = Tree((*drafts[number], tuple(split)), np.zeros(2**self.depth), np.zeros(2**self.depth))
+            for *_, leaf, step, sessions in rows:
+                if leaf is not None:
+                    tree.values[leaf], tree.sessions[leaf] = step, sessions
+            extensions[number].append(tree)
+        return extensions
 
     def losses(self, trees: Sequence[Tree]) -> list[float]:
         """The mean log loss that the cells would have after each of the further trees."""
@@ -148,20 +121,39 @@ class Cells:
     def _with_trees(self, rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
         """Add the ``trees`` as one constant. Being data and not code, it lets every pass reuse the compiled plan."""
         listed = [
-            {"splits": [*[NO_SPLIT] * (self.depth - len(tree.splits)), *tree.splits], "steps": tree.values.tolist()}
-            for tree in trees
+            {"depth": len(splits), "splits": [*[NO_SPLIT] * (self.depth - len(splits)), *splits], "steps": list(steps)}
+            for splits, steps, _ in trees
         ]
-        schema = "ARRAY<STRUCT<splits: ARRAY<ARRAY<INT>>, steps: ARRAY<DOUBLE>>>"
+        schema = "ARRAY<STRUCT<depth: INT, splits: ARRAY<ARRAY<INT>>, steps: ARRAY<DOUBLE>>>"
         return rows.withColumn("trees", F.from_json(F.lit(json.dumps(listed)), schema))
 
-    def _in_leaves(self, shapes: Sequence[Sequence[Split]]) -> DataFrame:
-        """Each cell with its ``DERIVATIVES``, once for the ``number`` of every shape and its ``leaf`` there."""
+    def _histogram(self, drafts: Sequence[Sequence[Split]]) -> DataFrame:
+        """The sums of ``n`` and the ``DERIVATIVES`` by a draft's ``number``, its ``leaf``, ``feature`` and ``bin``.
+
+        ``completes`` tells whether one more split brings the draft to the full depth.
+        """
         derivatives = (f"{value} AS {name}" for name, value in DERIVATIVES.items())
-        return (
-            self._with_trees(self.table.frame, [Tree(splits, np.empty(0), np.empty(0)) for splits in shapes])
-            .selectExpr("bins", "n", *derivatives, "posexplode(trees) AS (number, tree)")
-            .selectExpr("*", f"{self._leaf} AS leaf")
+        amounts = ["n", *DERIVATIVES]
+        # This is the inner loop of boosting, and one integer key makes it much cheaper than five.
+        node = f"shiftleft(2L * number + int(tree.depth = {self.depth - 1}), 48) | shiftleft(bigint({self._leaf}), 32)"
+        histogram = (
+            self._with_trees(self.table.frame, [Tree(splits, np.empty(0), np.empty(0)) for splits in drafts])
+            .selectExpr("bins", "n", *derivatives, "trees")
+            .selectExpr("bins", *amounts, "posexplode(trees) AS (number, tree)")
+            .selectExpr("bins", *amounts, f"{node} AS node")
+            .selectExpr("node", *amounts, "posexplode(bins) AS (feature, bin)")
+            .groupBy(*named(slot="node | (shiftleft(feature, 8) | bin)"))
+            .agg(*named(**{name: f"sum({name})" for name in amounts}))
+            .selectExpr(
+                "shiftright(slot, 49) AS number",
+                "getbit(slot, 48) = 1 AS completes",
+                "shiftright(slot, 32) & 65535 AS leaf",
+                "shiftright(slot, 8) & 65535 AS feature",
+                "slot & 255 AS bin",
+                *amounts,
+            )
         )
+        return histogram.repartition(self.tasks, "number", "feature") if self.tasks > 1 else histogram
 
     def _staged(self, trees: Sequence[Tree]) -> DataFrame:
         """Each cell once for the ``number`` of every tree, with the ``score`` that the trees up to it add."""
@@ -172,3 +164,32 @@ class Cells:
             .selectExpr("* EXCEPT (trees)", "posexplode(trees) AS (number, tree)")
             .selectExpr("number", "n", "positives", "log_odds", f"sum(tree.steps[{self._leaf}]) {so_far} AS score")
         )
+
+
+def _with_best_split(histogram: DataFrame, penalty: float, seed: int) -> DataFrame:
+    """Add the ``best`` split of each draft and feature: its ``gain``, the ``lot`` that breaks ties and its ``border``.
+
+    A leaf's gain changes only at the bins that it has, so the changes of all leaves are run up along the bins. No
+    empty bin has to be listed.
+    """
+
+    def gain(gradient: str, curvature: str) -> str:
+        sides = ((gradient, curvature), (f"all_gradient - ({gradient})", f"all_curvature - ({curvature})"))
+        return " + ".join(f"pow({g}, 2) / (abs({h}) + {double(penalty)})" for g, h in sides)
+
+    frames = {"left": UP_TO_HERE, "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"}
+    sums = (
+        f"sum({name}) {over(['number', 'feature', 'leaf'], 'bin', frame)} AS {side}_{name}"
+        for side, frame in frames.items()
+        for name in DERIVATIVES
+    )
+    with_bin = gain("left_gradient", "left_curvature")
+    without = gain("left_gradient - gradient", "left_curvature - curvature")
+    # Rounding keeps the order of a floating-point sum from deciding between equally good splits.
+    total = f"float(round(sum({with_bin} - ({without})) OVER (PARTITION BY number, feature ORDER BY bin), 6))"
+    candidate = f"struct(gain, xxhash64({int(seed)}L, feature, bin) AS lot, bin AS border)"
+    return (
+        histogram.selectExpr("*", *sums)
+        .selectExpr("*", f"{total} AS gain")
+        .selectExpr("*", f"max({candidate}) OVER (PARTITION BY number, feature) AS best")
+    )

@@ -148,12 +148,29 @@ def test_each_feature_offers_the_split_that_a_plain_search_finds(data):
         return (sums.gradient**2 / (sums.curvature + 3)).sum()
 
     best = [max(((feature, border) for border in np.unique(bins[:, feature])), key=gain) for feature in range(5)]
-    (found,) = cells.Cells.of(data.cells.view(binned), -0.3, depth=4).best_splits([draft], penalty=3, seed=1)
+    start = cells.Cells.of(data.cells.view(binned), -0.3, depth=4)
+    (extensions,) = start.best_extensions([draft], penalty=3, rate=0.1, seed=1)
+    found = [tree.splits[-1] for tree in extensions]
     # Splits that divide nothing tie with each other, so a split is known by its gain.
     assert {split[0]: gain(split) for split in found} == {split[0]: gain(split) for split in best}
     assert list(map(gain, found)) == sorted(map(gain, best), reverse=True)
 
 
+def test_the_search_gives_complete_trees_the_leaves_of_their_own_cells(data):
+    binned = data.cells.frame.selectExpr(f"array({', '.join(data.binning.columns)}) AS bins", "n", "positives")
+    rows, p = binned.toPandas(), 1 / (1 + math.exp(0.3))
+    start = cells.Cells.of(data.cells.view(binned), -0.3, depth=3)
+    shallow, complete = start.best_extensions([(), ((2, 20), (0, 3))], penalty=3, rate=0.1, seed=1)
+    assert len(shallow) == len(complete) == len(FEATURES) and not any(tree.values.any() for tree in shallow)
+    for tree in complete:
+        features, borders = zip(*tree.splits)
+        leaves = (np.stack(rows.bins)[:, features] > borders) @ [4, 2, 1]
+        n, positives = (np.bincount(leaves, rows[name], 8) for name in ("n", "positives"))
+        newton = (positives - n * p) / (n * p * (1 - p) + 3)
+        assert tree.sessions.tolist() == n.tolist()
+        np.testing.assert_allclose(tree.values, 0.1 * np.sign(newton) * np.log1p(np.abs(newton)), atol=1e-10)
+
+
 def test_the_curves_describe_the_model_that_scores(made_up, data):
     run = boost(data, BoostingSettings(rounds=200))
     best = len(run.model.trees) - 1
