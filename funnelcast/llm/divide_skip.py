@@ -102,3 +102,25 @@ def merge_classes(
             merged[merged == gone] = kept
             wanted[:] = np.compress(merged[residents[wanted]] != kept, wanted).tolist()
     return merged
+
+
+def weigh_partners(
+    sets: Sequence[np.ndarray], ids: np.ndarray, weights: np.ndarray, indexed: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """For each set, the total ``weights`` of the sets that it is like across the border of ``indexed`` and others.
+
+    A pair counts, for both its sets, only if the indexed one comes first by size and id. So it counts once, even if
+    the two meet in another cell the other way round.
+    """
+    totals = np.zeros(len(sets), np.int64)
+    ranks = list(zip(map(len, sets), ids.tolist()))
+    residents = np.array(sorted(np.flatnonzero(indexed), key=ranks.__getitem__), dtype=np.int64)
+    if not len(residents):
+        return totals
+    index = InvertedIndex([sets[row] for row in residents])
+    for row in np.flatnonzero(~indexed):
+        earlier = list(range(bisect_left(residents, ranks[row], key=ranks.__getitem__)))
+        partners = residents[list(index.similar(sets[row], threshold, earlier))]
+        totals[row] += weights[partners].sum()
+        totals[partners] += weights[row]
+    return totals

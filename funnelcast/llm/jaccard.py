@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from funnelcast.llm.batches import MIXER, map_texts
 from funnelcast.llm.components import connected_components
-from funnelcast.llm.divide_skip import merge_classes
+from funnelcast.llm.divide_skip import merge_classes, weigh_partners
 from funnelcast.llm.frames import attach, document_key, join_side, likely_among, stored, without
 from funnelcast.llm.text import positions
 from funnelcast.plans.storage import Materialized
@@ -58,6 +59,15 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+class Candidates(NamedTuple):
+    """The distinct sets that may have a link: ``nodes``, their ``copies``, ``prefixes`` and searched ``homes``."""
+
+    nodes: DataFrame
+    copies: DataFrame
+    prefixes: DataFrame
+    homes: DataFrame
+
+
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     """The sorted, distinct 64-bit hashes of a text's shingles. With too few words, all of them are one shingle."""
     words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
@@ -70,19 +80,30 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
-def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to from it.
 
     Words are the runs between ASCII white space, with A to Z in lower case. No link is lost and no group is capped;
     the only approximation is that shingles are compared by 64-bit hashes. A pair exactly on the threshold links.
 
+    ``count_links`` adds ``n_links``, the number of other documents that it links to directly. An id with several
+    different sets counts as that many documents here, and gets the links of them all. Counting has to compare the
+    pairs inside a family of different near copies too, which takes time in the square of its size, spread over cells.
+
     A null text or one without words has no shingles and links with nothing. Rows that share an id are one document,
     which any of its texts can link. A row without an id takes no part and has no component. Texts of any length are
     read whole, an empty table gives an empty result, and other input columns are ignored.
     """
     samples = stored(_sampled_shingles(documents, join))
-    joined = attach(samples, F.col("doc_id"), _components(documents, samples, join), "group")
-    return joined.select("doc_id", "n_shingles", F.coalesce("group.root", "doc_id").alias("component_id"))
+    candidates = _candidates(documents, samples, join)
+    joined = attach(samples, F.col("doc_id"), _components(candidates, join), "group")
+    groups = joined.select("doc_id", "n_shingles", F.coalesce("group.root", "doc_id").alias("component_id"))
+    if not count_links:
+        return groups
+    counted = attach(groups, F.col("doc_id"), stored(_link_counts(candidates, join)), "links")
+    return counted.select(*groups.columns, F.coalesce("links.n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -90,7 +111,8 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 
     Of rows that are equal in id and text, one stays. Rows without an id all stay.
     """
-    later = _components(documents, stored(_sampled_shingles(documents, join)), join).frame.select("member")
+    candidates = _candidates(documents, stored(_sampled_shingles(documents, join)), join)
+    later = _components(candidates, join).frame.select("member")
     repeated = stored(documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
     single = without(documents, F.col("doc_id"), later.union(repeated))
     if repeated.isEmpty():
@@ -102,8 +124,8 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     return single.union(rows.join(join_side(staying), "doc_id").groupBy("document").agg(one_row).select("row.*"))
 
 
-def _components(documents: DataFrame, samples: DataFrame, join: JaccardJoin) -> Materialized:
-    """Each ``member`` id that is linked to a smaller one, with the ``root`` of its group."""
+def _candidates(documents: DataFrame, samples: DataFrame, join: JaccardJoin) -> Candidates:
+    """Screen the documents, merge equal sets, pick their prefixes and search their homes."""
     suspects = stored(_screen(samples, join))
     texts = likely_among(documents.select("doc_id", "text"), F.col("doc_id"), suspects)
     texts = texts.join(join_side(suspects), "doc_id")
@@ -113,17 +135,46 @@ def _components(documents: DataFrame, samples: DataFrame, join: JaccardJoin) ->
     sets = stored(sets.withColumn("digest", F.struct(F.xxhash64("shingles"), F.xxhash64(F.reverse("shingles")))))
     distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("label"), F.first("shingles").alias("shingles"))
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
-    copies = sets.select("digest", "doc_id").join(nodes.select("digest", "label").hint("merge"), "digest")
+    copies = sets.select("digest", "doc_id").join(nodes.select("digest", "node", "label").hint("merge"), "digest")
 
     prefixes = stored(_prefixes(nodes, join))
     homes = stored(_search(_home_cells(prefixes, join).join(join_side(nodes.drop("digest")), "node"), join))
-    visiting = stored(_visit_cells(prefixes, homes, join))
-    involved = likely_among(nodes.select("node", "shingles"), F.col("node"), visiting.select("node"))
-    visits = _search(visiting.join(join_side(involved), "node"), join)
+    return Candidates(nodes, copies, prefixes, homes)
+
+
+def _components(candidates: Candidates, join: JaccardJoin) -> Materialized:
+    """Each ``member`` id that is linked to a smaller one, with the ``root`` of its group."""
+    nodes, copies, prefixes, homes = candidates
+    visits = _search(_with_shingles(stored(_visit_cells(prefixes, homes, join)), nodes), join)
     links = homes.select("label", "merged").union(visits.select("label", "merged"))
     return connected_components(links.union(copies.select("doc_id", "label")))
 
 
+def _link_counts(candidates: Candidates, join: JaccardJoin) -> DataFrame:
+    """Each candidate ``doc_id`` with its ``n_links``. A node stands for all its copies, and no pair leaves a cell."""
+    nodes, copies, prefixes, homes = candidates
+    threshold = join.ratio
+
+    def count_cell(cell: pa.Table) -> pa.Table:
+        sets = [shingles.values.to_numpy() for shingles in cell["shingles"]]
+        columns = (cell[name].to_numpy() for name in ("node", "weight", "indexed"))
+        return pa.table({"node": cell["node"], "n_links": weigh_partners(sets, *columns, threshold)})
+
+    holders = stored(copies.select("node", "doc_id").distinct())
+    weights = stored(holders.groupBy("node").agg(F.count("*").alias("weight")))
+    cells = stored(_visit_cells(prefixes, homes, join, every_pair=True).join(join_side(weights), "node"))
+    near = _with_shingles(cells, nodes).groupBy("cell").applyInArrow(count_cell, "node BIGINT, n_links BIGINT")
+    total = F.sum("n_links").alias("n_links")
+    per_node = stored(near.union(weights.select("node", F.col("weight") - 1)).groupBy("node").agg(total))
+    return holders.join(join_side(per_node), "node").groupBy("doc_id").agg(total)
+
+
+def _with_shingles(cells: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to the stored rows of cells their node's ``shingles``. Those of most other nodes are not shuffled."""
+    involved = likely_among(nodes.select("node", "shingles"), F.col("node"), cells.select("node"))
+    return cells.join(join_side(involved), "node")
+
+
 def _sampled_shingles(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each row's ``n_shingles``, and as its ``sample`` those in a range of hashes that is the same for all rows."""
     share = min(1.0, max(0.05, (1 - join.threshold) / CLEARED_SHARE))
@@ -209,11 +260,12 @@ def _home_cells(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
-def _visit_cells(prefixes: DataFrame, homes: DataFrame, join: JaccardJoin) -> DataFrame:
+def _visit_cells(prefixes: DataFrame, homes: DataFrame, join: JaccardJoin, every_pair: bool = False) -> DataFrame:
     """The cells in which nodes ask the teams that may still hold a partner no larger than themselves.
 
     A team is a block whose pairs are all settled: compared in one cell, or connected through the anchor. The strays
-    of a split block, which its anchor did not take in, form a second team that also has to visit itself.
+    of a split block, which its anchor did not take in, form a second team that also has to visit itself. For
+    ``every_pair`` to meet, connected or not, all teams do.
     """
     stray = (F.col("salts") > 1) & ~F.col("led")
     team = (2 * F.col("anchor") + stray.cast("int")).alias("team")
@@ -226,7 +278,8 @@ def _visit_cells(prefixes: DataFrame, homes: DataFrame, join: JaccardJoin) -> Da
     )
     routes = stored(
         entries.join(join_side(offers), "shingle")
-        .where("(host != team OR team % 2 = 1) AND smallest <= least(size, reach) AND size <= farthest")
+        .where("true" if every_pair else "host != team OR team % 2 = 1")
+        .where("smallest <= least(size, reach) AND size <= farthest")
         .select("node", F.col("host").alias("team"))
         .distinct()
         .join(members.drop("team").hint("merge"), "node")

@@ -1,6 +1,7 @@
 """The Jaccard join, its search and its components against comparisons of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -102,6 +103,19 @@ def test_no_link_is_lost_when_families_are_dealt_to_many_cells(spark):
     assert as_tuples(near_duplicate_groups(table(spark, rows), join)) == all_pairs(rows, join)
 
 
+def test_every_link_is_counted_once_across_cells_and_copies(spark):
+    join, rows = JaccardJoin(cell_sets=9), drifting_families(3)
+    rows += [rows[0], (None, rows[0][1]), (2000, None), (2001, ""), (2002, "Two words"), (2003, "two WORDS")]
+    rows += [(2003, rows[1][1])]
+    sets = {(doc_id, frozenset(shingles(text, join.shingle_words))) for doc_id, text in rows if doc_id is not None}
+    links = Counter()
+    for (one, a), (other, b) in combinations(sets, 2):
+        if a and len(a & b) >= join.ratio * len(a | b):
+            links.update([one, other])
+    counted = near_duplicate_groups(with_clashes(table(spark, rows), "links n_links weight"), join, count_links=True)
+    assert as_tuples(counted) == as_tuples((*row, links[row[0]]) for row in all_pairs(rows, join))
+
+
 def test_one_document_of_each_group_stays(spark):
     staying = [(1, sentence(1, 100)), (3, sentence(3, 50)), (3, "other text")]
     staying += [(None, sentence(1, 100)), (5, None), (6, None)]
@@ -119,5 +133,6 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert as_tuples(found) == as_tuples(pair for pair in smallest_reachable(links).items() if pair[0] != pair[1])
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(table(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_groups(spark, count_links):
+    assert near_duplicate_groups(table(spark, []), count_links=count_links).isEmpty()
