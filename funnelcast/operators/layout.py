@@ -6,8 +6,9 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from funnelcast.functions.sql import each_quoted, named, string_array, text_array
+from funnelcast.functions.sql import each_quoted, listed, named, string_array, text_array
 from funnelcast.functions.states import state_text
 from funnelcast.plans.expansion import MAX_FAN_OUT, numbered_copies
 from funnelcast.plans.joins import lookup
@@ -53,6 +54,7 @@ class Layout:
             assignments="coalesce(sum(aggregate(_widths, 1D, (ways, width) -> ways * greatest(width, 1))), 0)",
             widths=f"array({', '.join(f'greatest(max(_widths[{i}]), 1)' for i in positions)})",
             parents=f"array({', '.join(f'array_distinct(flatten(collect_set(_parents[{i}])))' for i in positions)})",
+            sole_row="max(string(NULL))" if by else f"max(to_json(struct({listed(rows.columns)})))",
         )
         return cls(tuple(features), target, tuple(by), table, states)
 
@@ -113,8 +115,14 @@ class Layout:
         return self.variables.index(node)
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of the layout of each row's network; null for a row that has none."""
-        return lookup(rows, self.table.view(self.table.frame.select(*self.keys, *columns)), self.by)
+        """Add columns of the layout of each row's network; null for a row that has none.
+
+        The row of a single network holds only a few numbers for each variable, and travels as a constant.
+        """
+        if self.by:
+            return lookup(rows, self.table.view(self.table.frame.select(*self.keys, *columns)), self.by)
+        row = F.from_json(F.lit(self.table.measures["sole_row"]).cast("string"), self.table.frame.schema)
+        return rows.withColumns({name: row[name] for name in columns})
 
     def encode(self, patterns: DataFrame, given: Collection[str]) -> DataFrame:
         """Add to distinct rows the ``_assignment``: for each variable its state's number, or null if not ``given``."""

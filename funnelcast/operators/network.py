@@ -121,9 +121,12 @@ def estimate(layout: Layout, assignments: DataFrame, prior_weight: float) -> Net
 
 def with_probabilities(network: Network, cells: DataFrame) -> DataFrame:
     """Add the training count ``n`` and the BDeu estimate ``prob`` to rows with the columns of ``cells_hit``."""
-    stored, combination = network.cells, [*network.layout.by, *COMBINATION_KEYS]
-    totals = stored.frame.where("state_no IS NULL").selectExpr(*each_quoted(combination), "n AS _total")
-    counted = lookup(lookup(cells, stored, [*combination, "state_no"]), stored.view(totals), combination)
+    stored, keys = network.cells, [*network.layout.by, *COMBINATION_KEYS, "state_no"]
+    # Both lookups share one broadcast of a small table. A literal null would become a filter and need a second one.
+    totals = stored if stored.small else stored.where("state_no IS NULL")
+    unstated = cells.selectExpr("* EXCEPT (state_no)", "state_no AS _own", "nullif(state_no, state_no) AS state_no")
+    totalled = lookup(unstated, totals, keys).drop("state_no").withColumnsRenamed({"n": "_total", "_own": "state_no"})
+    counted = lookup(totalled, stored, keys)
     estimate = bdeu("coalesce(n, 0)", "_total", "_combinations", double(network.prior_weight), "_width")
     return counted.selectExpr(*each_quoted(cells.columns), "coalesce(n, 0) AS n", f"{estimate} AS prob")
 
