@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_BORROWING = threading.RLock()
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once, so that a small report does not leave the cluster idle; return their results.
@@ -18,3 +22,20 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def borrowed_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``defaults`` that the session does not set itself, for the short time in which a plan copies them.
+
+    Threads take turns, or one would mistake what another has borrowed for the session's own choice.
+    """
+    with _BORROWING:
+        borrowed = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in borrowed:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)

@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from funnelcast.plans.actions import borrowed_settings
+
 # If the feed never repeats a message after some time, such as "3 days", naming it here bounds the ids to remember.
 REDELIVERY_SETTING = "spark.funnelcast.redeliveryWindow"
 
@@ -28,14 +30,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval:
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream copies the session's settings as it starts, so they can be put back right away.
-    borrowed = {key: value for key, value in STATE_STORE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    for key, value in borrowed.items():
-        spark.conf.set(key, value)
-    try:
+    with borrowed_settings(spark, STATE_STORE_DEFAULTS):
         return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
 
 
 def start_batches(

@@ -1,5 +1,7 @@
 """Checkpoints, lookups, running totals and expansions give the same rows at any size, with the intended plans."""
 
+import time
+from functools import partial
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from funnelcast.plans.actions import run_together
+from funnelcast.plans.actions import borrowed_settings, run_together
 from funnelcast.plans.expansion import MAX_FAN_OUT, numbered_copies
 from funnelcast.plans.joins import KEY_RANGE_WIDTH, lookup, matching_rows
 from funnelcast.plans.ordering import running_totals
@@ -107,3 +109,16 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_threads_each_get_their_borrowed_settings_and_leave_none_behind(spark):
+    key, own = "spark.funnelcast.borrowed", "spark.sql.session.timeZone"
+
+    def borrow(value):
+        with borrowed_settings(spark, {key: value, own: "Asia/Tokyo"}):
+            time.sleep(0.05)
+            return spark.conf.get(key), spark.conf.get(own)
+
+    seen = run_together(spark, *(partial(borrow, value) for value in "abc"))
+    assert seen == [(value, "Europe/Berlin") for value in "abc"]
+    assert spark.conf.get(key, None) is None
