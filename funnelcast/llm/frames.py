@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.text import or_empty
+from funnelcast.plans.actions import borrowed_settings
 from funnelcast.plans.storage import Materialized, shared_folder
 
 # Has Spark free a query's shuffle files when it ends, and not at some later garbage collection.
@@ -26,12 +27,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """The rows checkpointed in the shared folder, where they outlive any executor and the shuffles that made them."""
     spark = rows.sparkSession
     shared_folder(spark)
-    usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with borrowed_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
         last_use = rows.select("*")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
     return last_use.checkpoint()
 
 
