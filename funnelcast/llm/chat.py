@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.frames import attach
+from funnelcast.llm.frames import attach, join_side
 from funnelcast.llm.text import matches, or_empty
+from funnelcast.plans.ordering import running_totals
 from funnelcast.plans.storage import materialize
 
 PART_TURNS = 4096
@@ -93,8 +94,8 @@ def format_conversations(
     they add up to. Of the whole conversation it tells whether the order of roles is ``valid``, the ``error_turn`` at
     which it first is not, and whether it is ``complete``. Invalid conversations are flagged and formatted all the same.
 
-    A conversation of more than ``part_turns`` rows is cut into equal ranges of turn numbers, so that no task gathers
-    it whole. Its parts, in order, add up to the same text.
+    A conversation of more than ``part_turns`` rows is cut into parts of that many, whatever its turn numbers, so that
+    no task gathers it whole. Its parts, numbered from 0, add up to the same text.
 
     A null text or role is empty, and an empty or unknown role is invalid. Null turn numbers come last, ties go by
     role and then text, and a repeated row is a repeated turn. Rows without ``conv_id`` form one conversation. Texts of
@@ -196,19 +197,27 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
 
 
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each row as a sortable ``entry`` with its ``part``, and whether its conversation is ``split``."""
+    """Each row as a sortable ``entry`` with its ``part``, and whether its conversation is ``split``.
+
+    The rows of long conversations are numbered range by range, so neither gaps in the turn numbers nor ties nor
+    copies can overfill a part.
+    """
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn.")
     turn = F.col("turn").cast("long")
-    sizes = turns.groupBy("conv_id").agg(
-        F.ceil(F.count("*") / part_turns).alias("parts"), F.min(turn).alias("first"), F.max(turn).alias("last")
-    )
-    entry = F.struct(
-        turn.isNull().alias("late"), turn.alias("turn"), or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
-    too_long = materialize(sizes.where("parts > 1"))
-    rows = attach(turns.select("conv_id", entry.alias("entry")), F.col("conv_id"), too_long, "cut")
-    first, last, parts = F.col("cut.first").cast("double"), F.col("cut.last"), F.col("cut.parts")
-    part = F.floor((F.coalesce("entry.turn", last) - first) * parts / (last - first + 1))
-    return rows.select("conv_id", F.coalesce(part, F.lit(0)).alias("part"), parts.isNotNull().alias("split"), "entry")
+    fields = {"late": turn.isNull(), "turn": turn, "role": or_empty("role"), "text": or_empty("text")}
+    rows = turns.select("conv_id", *(value.alias(name) for name, value in fields.items()))
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = join_side(materialize(sizes.where(F.col("count") > part_turns).drop("count")))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+
+    # Only rows that are equal in everything go by their copy number, so its value never shows in the result.
+    long_rows = rows.join(long_ids, is_long, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    placed = running_totals(materialize(long_rows), ["conv_id"], [*fields, "copy"], place="1")
+    cut = placed.withColumns({"part": F.expr(f"(place - 1) div {part_turns}"), "split": F.lit(True)})
+    whole = rows.join(long_ids, is_long, "left_anti").withColumns({"part": F.lit(0), "split": F.lit(False)})
+    columns = "conv_id", "part", "split", F.struct(*fields).alias("entry")
+    return whole.select(*columns).union(cut.select(*columns))
 
 
 def _run(entries: Column, state: str, template: ChatTemplate) -> Column:

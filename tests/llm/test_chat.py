@@ -70,6 +70,18 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark, part_turns):
     assert max(part.n_turns for part in parts) <= part_turns
 
 
+@pytest.mark.usefixtures("either_size")
+def test_gaps_ties_and_copies_never_overfill_a_part(spark):
+    rows = [(1, turn, "user", f"text {turn}") for turn in (*range(39), 2**62)]
+    rows += [(2, 0, "assistant", f"tie {number}") for number in range(40)]
+    rows += [(None, None, "assistant", "a copy")] * 40 + conversation(3, "ua")
+    formatted = format_conversations(table(spark, rows, TURNS), part_turns=8)
+    expected = [(conv_id, part, 5, 8) for conv_id in (1, 2, None) for part in range(5)] + [(3, 0, 1, 2)]
+    assert as_tuples(formatted.select("conv_id", "part", "n_parts", "n_turns")) == as_tuples(expected)
+    audit = read_back(formatted)
+    assert as_tuples(audit.select(audit.columns[:5])) == as_tuples(digests(rows))
+
+
 def test_another_template_can_put_the_closing_marker_under_the_loss(spark):
     template = replace(
         INSTRUCTION_TEMPLATE,
