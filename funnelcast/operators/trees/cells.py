@@ -10,8 +10,9 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ LEAF_UNIT = 2.0**-36
 
 # A split that sends every cell to the left. It pads shallow drafts to a common depth.
 NO_SPLIT = (0, 255)
+SPLIT_FIELDS = ("feature", "border")
 
 PROBABILITY = "(1 / (1 + exp(-log_odds)))"
 DERIVATIVES = {"gradient": f"positives - n * {PROBABILITY}", "curvature": f"n * {PROBABILITY} * (1 - {PROBABILITY})"}
@@ -40,11 +42,15 @@ DERIVATIVES = {"gradient": f"positives - n * {PROBABILITY}", "curvature": f"n *
 
 @dataclass(frozen=True)
 class Cells:
-    """Cells in a fixed number of ``tasks``, for trees of one ``depth``. They are checkpointed unless just ``moved``."""
+    """Cells in a fixed number of ``tasks``, for trees of one ``depth``. They are checkpointed unless just ``moved``.
+
+    ``shape`` is the number of features, and the number of bins of the feature that has most.
+    """
 
     table: Materialized
     tasks: int
     depth: int
+    shape: tuple[int, int]
     moved: bool = False
 
     @classmethod
@@ -53,12 +59,30 @@ class Cells:
         fewest, most = (math.ceil(binned.rows / size) for size in reversed(CELLS_PER_TASK))
         tasks = max(1, fewest, min(most, cores(binned.frame.sparkSession)))
         dealt = binned.frame.repartition(tasks) if tasks > 1 else binned.frame.coalesce(1)
-        return cls(binned.view(dealt.selectExpr("*", f"{double(start)} AS log_odds").checkpoint()), tasks, depth)
+        rows = dealt.selectExpr("*", f"{double(start)} AS log_odds").checkpoint()
+        (shape,) = rows.selectExpr("max(size(bins))", "max(array_max(bins)) + 1").collect()
+        return cls(binned.view(rows), tasks, depth, tuple(shape))
 
     def after(self, trees: Sequence[Tree]) -> Cells:
-        """The cells moved by further trees. Nothing runs until they are read."""
-        moved = f"aggregate(trees, log_odds, (total, tree) -> total + tree.steps[{self._leaf}]) AS log_odds"
-        rows = self._with_trees(self.table.frame, trees).selectExpr("bins", "n", "positives", moved)
+        """The cells moved by further trees. Nothing runs until they are read.
+
+        One lookup per feature gives the right turns that its bin takes in several trees, as bits of one word. All
+        features together then spell a cell's leaves (Lucchese et al., 2015).
+        """
+        words, steps = [], []
+        for number, group in enumerate(batched(trees, 63 // self.depth)):
+            turns = np.zeros(self.shape, np.int64)
+            for place, tree in enumerate(group):
+                for bit, (feature, border) in enumerate(reversed(tree.splits), place * self.depth):
+                    turns[feature, border + 1 :] |= 1 << bit
+                leaf = f"int(shiftright(leaves{number}, {place * self.depth}) & {2**self.depth - 1}L)"
+                steps.append(f"get({_constant(tree.values.tolist(), 'DOUBLE')}, {leaf})")
+            # The spare last entry keeps Spark from merging tables that happen to be equal, which would change the code.
+            tables = (_constant([*row, number], "BIGINT") for row in turns.tolist())
+            lookups = (f"get({table}, get(bins, {feature}))" for feature, table in enumerate(tables))
+            words.append(f"{' | '.join(lookups)} AS leaves{number}")
+        moved = f"log_odds + {' + '.join(steps)} AS log_odds"
+        rows = self.table.frame.selectExpr("*", *words).selectExpr("bins", "n", "positives", moved)
         return replace(self, table=self.table.view(rows), moved=True)
 
     def settled(self) -> Cells:
@@ -114,18 +138,18 @@ class Cells:
 
     @property
     def _leaf(self) -> str:
-        """The leaf of ``tree`` that a cell falls into."""
-        turns = (f"bins[tree.splits[{level}][0]] > tree.splits[{level}][1]" for level in range(self.depth))
-        return " + ".join(f"IF({right}, {2 ** (self.depth - 1 - level)}, 0)" for level, right in enumerate(turns))
-
-    def _with_trees(self, rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-        """Add the ``trees`` as one constant. Being data and not code, it lets every pass reuse the compiled plan."""
-        listed = [
-            {"depth": len(splits), "splits": [*[NO_SPLIT] * (self.depth - len(splits)), *splits], "steps": list(steps)}
-            for splits, steps, _ in trees
-        ]
-        schema = "ARRAY<STRUCT<depth: INT, splits: ARRAY<ARRAY<INT>>, steps: ARRAY<DOUBLE>>>"
-        return rows.withColumn("trees", F.from_json(F.lit(json.dumps(listed)), schema))
+        """The leaf that a cell falls into, in a row of ``_each_tree``."""
+        turns = (f"get(bins, feature{level}) > border{level}" for level in range(self.depth))
+        return " | ".join(f"IF({right}, {2 ** (self.depth - 1 - level)}, 0)" for level, right in enumerate(turns))
+
+    def _each_tree(self, splits: Sequence[Sequence[Split]]) -> str:
+        """A generator of one row per tree: its ``number``, its ``levels``, and each level's feature and border."""
+        names = ["number", "levels", *(f"{name}{level}" for level in range(self.depth) for name in SPLIT_FIELDS)]
+        rows = (
+            (number, len(own), *NO_SPLIT * (self.depth - len(own)), *chain(*own)) for number, own in enumerate(splits)
+        )
+        fields = ", ".join(f"{name}: INT" for name in names)
+        return f"inline({_constant([dict(zip(names, row)) for row in rows], f'STRUCT<{fields}>')})"
 
     def _histogram(self, drafts: Sequence[Sequence[Split]]) -> DataFrame:
         """The sums of ``n`` and the ``DERIVATIVES`` by a draft's ``number``, its ``leaf``, ``feature`` and ``bin``.
@@ -134,22 +158,23 @@ class Cells:
         """
         derivatives = (f"{value} AS {name}" for name, value in DERIVATIVES.items())
         amounts = ["n", *DERIVATIVES]
-        # This is the inner loop of boosting, and one integer key makes it much cheaper than five.
-        node = f"shiftleft(2L * number + int(tree.depth = {self.depth - 1}), 48) | shiftleft(bigint({self._leaf}), 32)"
+        # This is the inner loop of boosting. Spark's fast hash map goes by a key's low bits, so one dense number
+        # is much cheaper to group by than five columns or fields far apart.
+        (features, bins), leaves = self.shape, 2 ** (self.depth - 1)
+        node = f"((2L * number + int(levels = {self.depth - 1})) * {leaves} + ({self._leaf})) * {features}"
         histogram = (
-            self._with_trees(self.table.frame, [Tree(splits, np.empty(0), np.empty(0)) for splits in drafts])
-            .selectExpr("bins", "n", *derivatives, "trees")
-            .selectExpr("bins", *amounts, "posexplode(trees) AS (number, tree)")
+            self.table.frame.selectExpr("bins", "n", *derivatives)
+            .selectExpr("*", self._each_tree(drafts))
             .selectExpr("bins", *amounts, f"{node} AS node")
             .selectExpr("node", *amounts, "posexplode(bins) AS (feature, bin)")
-            .groupBy(*named(slot="node | (shiftleft(feature, 8) | bin)"))
+            .groupBy(*named(slot=f"(node + feature) * {bins} + bin"))
             .agg(*named(**{name: f"sum({name})" for name in amounts}))
             .selectExpr(
-                "shiftright(slot, 49) AS number",
-                "getbit(slot, 48) = 1 AS completes",
-                "shiftright(slot, 32) & 65535 AS leaf",
-                "shiftright(slot, 8) & 65535 AS feature",
-                "slot & 255 AS bin",
+                f"slot div {2 * leaves * features * bins} AS number",
+                f"slot div {leaves * features * bins} % 2 = 1 AS completes",
+                f"slot div {features * bins} % {leaves} AS leaf",
+                f"slot div {bins} % {features} AS feature",
+                f"slot % {bins} AS bin",
                 *amounts,
             )
         )
@@ -159,13 +184,19 @@ class Cells:
         """Each cell once for the ``number`` of every tree, with the ``score`` that the trees up to it add."""
         rows = self.table.frame.selectExpr("*", "monotonically_increasing_id() AS cell")
         so_far = over(["cell"], "number", UP_TO_HERE)
+        step = f"{_constant([tree.values.tolist() for tree in trees], 'ARRAY<DOUBLE>')}[number][{self._leaf}]"
         return (
-            self._with_trees(rows.repartition(max(self.tasks, cores(rows.sparkSession)), "cell"), trees)
-            .selectExpr("* EXCEPT (trees)", "posexplode(trees) AS (number, tree)")
-            .selectExpr("number", "n", "positives", "log_odds", f"sum(tree.steps[{self._leaf}]) {so_far} AS score")
+            rows.repartition(max(self.tasks, cores(rows.sparkSession)), "cell")
+            .selectExpr("*", self._each_tree([tree.splits for tree in trees]))
+            .selectExpr("number", "n", "positives", "log_odds", f"sum({step}) {so_far} AS score")
         )
 
 
+def _constant(values: list[Any], element_type: str) -> str:
+    """An array that Spark folds into one constant. Being data and not code, it lets passes share a compiled plan."""
+    return f"from_json('{json.dumps(values)}', 'ARRAY<{element_type}>')"
+
+
 def _with_best_split(histogram: DataFrame, penalty: float, seed: int) -> DataFrame:
     """Add the ``best`` split of each draft and feature: its ``gain``, the ``lot`` that breaks ties and its ``border``.
 
