@@ -2,14 +2,16 @@
 
 Each line's ratio of text to tags is smoothed with a Gaussian, and two-means clustering finds the threshold between
 content and the rest. The content region then grows to the edges of the element that holds it, so that an article
-keeps its headings and short paragraphs. What a page itself marks as furniture counts as having no text.
+keeps its headings and short paragraphs. What a page itself marks as furniture counts as having no text, and so
+does what has the shape of a thread of comments.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,6 +38,12 @@ TRAILING_HEADING = re.compile(
     r"|leave a (comment|reply)|related (articles|posts|stories)",
     re.IGNORECASE,
 )
+# The labels with which an advert opens.
+ADVERT_LABEL = re.compile(r"\W*(advertisement|sponsored( content| links?)?)\W*", re.IGNORECASE)
+
+# A reader's post is one of these elements, and opens with a name and date of at most this many words.
+POST_TAGS = ("article", "blockquote", "div", "li")
+BYLINE_WORDS = 8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -102,9 +110,44 @@ def _readable(lines: list[Line], chars: np.ndarray, headlines: list[int], landma
             readable[number] |= furniture.parent.container.tag not in PAGE_LEVEL
         elif line.block.tag in HEADINGS and line.block.tag != "h1" and TRAILING_HEADING.fullmatch(line.text):
             readable[number : line.block.container.end] = False
+        elif (label := ADVERT_LABEL.match(line.text)) and chars[number] <= label.end():
+            box = line.block.container
+            is_advert = box.first == number and before[box.end] - before[box.first] < before[-1] / 4
+            readable[box.lines if is_advert else number] = False
+    prose = [number for number, line in enumerate(lines) if readable[number] and not _is_label(line)]
+    ends = {lines[number].block.container: number for number in prose}
+    for thread in _threads(lines):
+        # Comments follow a text that has ended. Other such blocks, like the steps of a recipe, are content.
+        earlier = bisect_left(prose, thread.start)
+        if earlier and ends[lines[prose[earlier - 1]].block.container] < thread.stop:
+            readable[thread] = False
     return readable
 
 
+def _is_label(line: Line) -> bool:
+    """Whether a line is a heading, a few words or mostly links, and so no prose."""
+    return line.block.tag in HEADINGS or line.text.count(" ") < BYLINE_WORDS or 2 * line.link_chars > len(line.text)
+
+
+def _threads(lines: list[Line]) -> Iterator[slice]:
+    """The lines of each run of two or more like posts, with the heading above it."""
+    posts = filter(None, (_post(number, *pair) for number, pair in enumerate(pairwise(lines))))
+    for (parent, _), group in groupby(posts, lambda post: (post.parent, post.tag)):
+        run = list(group)
+        if len(run) > 1 and all(one.end == other.first for one, other in pairwise(run)):
+            headed = run[0].first > parent.first and lines[run[0].first - 1].block.tag in HEADINGS - {"h1"}
+            yield slice(run[0].first - headed, run[-1].end)
+
+
+def _post(number: int, byline: Line, body: Line) -> Element | None:
+    """The element that opens with these two lines, if the first is short, no sentence and marked up differently."""
+    alike = (byline.block.tag, byline.block.classes) == (body.block.tag, body.block.classes)
+    if alike or byline.block.tag in HEADINGS or not _is_label(byline) or byline.text.endswith((".", "?", "!")):
+        return None
+    holder = next((element for element in byline.block.lineage() if element.end > number + 1), None)
+    return holder if holder and holder.first == number and holder.tag in POST_TAGS else None
+
+
 def _prior(lines: list[Line], chars: np.ndarray, headlines: list[int], landmarks: list[Element]) -> np.ndarray:
     """Each line's weight: full in the element with the headline and text below it, or in a sole article or main."""
     before, prior = _running_total(chars), np.ones(len(lines))
@@ -134,30 +177,54 @@ def _prior(lines: list[Line], chars: np.ndarray, headlines: list[int], landmarks
 
 
 def _grow_region(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
-    """The lines of the element with most content, or of the article around it, or of it and its fellow parts."""
-    content: Counter[Element] = Counter()
-    for line, chars in zip(lines, content_chars.tolist()):
-        content[line.block.container] += chars
+    """The lines of the element with most content, or of the article around it, or of it and its fellow parts.
+
+    An element's content counts less by the share of links in its text. If the element is the whole page, the region
+    runs only from its own first line to its own last one, which leaves out the boxes above and below.
+    """
+    own_lines: dict[Element, list[int]] = {}
+    for number, line in enumerate(lines):
+        own_lines.setdefault(line.block.container, []).append(number)
+    sizes = np.array([(len(line.text), line.link_chars) for line in lines])
+    content: dict[Element, float] = {}
+    for element, numbers in own_lines.items():
+        size, linked = sizes[numbers].sum(axis=0)
+        content[element] = content_chars[numbers].sum() * (1 - linked / size)
+
+    def is_page(element: Element) -> bool:
+        return element.tag in PAGE_LEVEL or element.end - element.first == len(lines)
+
     best = max(content, key=content.get)
-    article = next((element for element in best.lineage() if element.tag == "article"), None)
-    parts = [article] if article else _fellow_parts(best, content)
     kept = np.zeros(len(lines), bool)
-    for part in parts:
-        kept[part.lines] = True
-    if len(parts) > 1 and best.parent.container.tag not in PAGE_LEVEL:
-        kept |= [line.block.container is best.parent.container for line in lines]
+    if article := next((element for element in best.lineage() if element.tag == "article"), None):
+        kept[article.lines] = True
+    elif is_page(best):
+        kept[own_lines[best][0] : own_lines[best][-1] + 1] = True
+    else:
+        wrapped = not is_page(best.parent.container)
+        parts = _fellow_parts(best, content, wrapped)
+        for part in parts:
+            kept[part.lines] = True
+        if len(parts) > 1 and best.parent.container.tag not in PAGE_LEVEL:
+            kept[own_lines.get(best.parent.container, [])] = True
     return kept
 
 
-def _fellow_parts(best: Element, content: Counter[Element]) -> list[Element]:
-    """The siblings over which a text is spread: those marked up alike, or all with content if none stands out."""
+def _fellow_parts(best: Element, content: dict[Element, float], wrapped: bool) -> list[Element]:
+    """The siblings over which a text is spread: those marked up alike, or all with content if none stands out.
+
+    Unlike siblings are parts of one text only if they are ``wrapped`` in something less than the page.
+    """
     if best.tag not in ("div", "section"):
         return [best]
     siblings = [element for element in content if (element.parent, element.tag) == (best.parent, best.tag)]
+    alike = [element for element in siblings if element.classes == best.classes]
+    if not wrapped and best.tag == "div":
+        siblings = alike
     if content[best] < DOMINANT_SHARE * sum(map(content.get, siblings)):
         filled = [place for place, element in enumerate(siblings) if content[element]]
-        return siblings[filled[0] : filled[-1] + 1]
-    alike = [element for element in siblings if element.classes == best.classes]
+        paragraphs = [element for element in alike if wrapped and element.end - element.first == 1]
+        return siblings[filled[0] : filled[-1] + 1] + paragraphs
     return alike if best.classes or best.tag == "section" else [best]
 
 

@@ -34,6 +34,13 @@ LAYOUTS = {
     "furniture inside": f"<article><h1>Headline</h1><script>var p='<p>{NOISE}</p>'</script><form><p>{NOISE}</p></form>"
     f"{BODY}<p hidden>{NOISE}</p>{LINKS}<h3>6 Comments</h3>{REMARKS}</article>",
     "bare": f"<h1>Headline</h1>{BODY}",
+    "bare between boxes": f"<div>{LINKS}</div><div>{NOISE}</div><h1>Headline</h1>{BODY}<div>{NOISE}</div>",
+    "unmarked comments inside": f"<div>{LINKS}</div><div><h1>Headline</h1>{BODY}<div><h3>Ici</h3>{REMARKS}</div></div>",
+    "comments outweigh the article": f"<div class=a><h2>Headline</h2>{BODY}</div><div class=b>{REMARKS * 3}</div>",
+    "a labelled advert": f"<article><h1>Headline</h1><div><small>Advertisement</small><p>Buy now</p></div>{BODY}",
+    "a long sidebar": f"<div class=a><h2>Headline</h2>{BODY}</div><div class=b>{LINKS * 3}<p>{sentence(3, 120)}</div>",
+    "a div for each paragraph": f"<div>{LINKS}</div><div><h1>Headline</h1><div>{FIRST}</div>"
+    f"<div>Part two Yes. one two</div><div>{SECOND}</div><div>End.</div></div>",
 }
 
 
@@ -46,6 +53,14 @@ def test_the_article_is_found_whole_in_any_layout(layout):
     assert main_text(page(LAYOUTS[layout]).encode()) == ARTICLE
 
 
+def test_repeated_blocks_stay_if_the_article_goes_on_or_consists_of_them():
+    steps = "".join(f"<div class=step><b>Step {number}</b><p>{sentence(number, 20)}</p></div>" for number in (1, 2))
+    spelled = " ".join(f"Step {number} {sentence(number, 20)}" for number in (1, 2))
+    assert main_text(f"<article><p>{FIRST}</p>{steps}<p>{SECOND}".encode()) == f"{FIRST} {spelled} {SECOND}"
+    assert main_text(f"<article><p>{FIRST}</p><div>{steps}</div><p>{SECOND}".encode()) == f"{FIRST} {spelled} {SECOND}"
+    assert main_text(f"<article><h1>Headline</h1>{steps}".encode()) == f"Headline {spelled}"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<p>Fish &amp;\n  chips,\tun<b>believ</b>ably <a href=x>go&#111;d</a><br>"
     html += "&lt;3 &eacute;<!-- no --></span>!<p>Next"
