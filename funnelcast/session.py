@@ -17,10 +17,19 @@ SETTINGS = {
     # Jobs run many short plans that share generated code, and record no Python call sites.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # With a class loader per session, compiling generated code asks over the network for every name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregate starts by clearing a page, by default of up to 64 MiB. A task can still use 32 GiB.
+    "spark.buffer.pageSize": "4m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` or Spark's defaults choose one."""
-    builder = SparkSession.builder.appName("funnelcast").config(map={**SETTINGS, **(settings or {})})
+    """Start a session with the ``SETTINGS``, or reuse a running one, which keeps its own. ``settings`` apply to both.
+
+    Without ``master``, ``spark-submit`` or Spark's defaults choose one.
+    """
+    defaults = {} if SparkSession.getActiveSession() else {"spark.app.name": "funnelcast", **SETTINGS}
+    builder = SparkSession.builder.config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -14,6 +14,7 @@ from funnelcast.plans.expansion import MAX_FAN_OUT, numbered_copies
 from funnelcast.plans.joins import KEY_RANGE_WIDTH, lookup, matching_rows
 from funnelcast.plans.ordering import running_totals
 from funnelcast.plans.storage import SMALL_TABLE_BYTES, materialize, new_folder, shared_folder
+from funnelcast.session import build_session
 from funnelcast.sources.files import write_table
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -122,3 +123,8 @@ def test_threads_each_get_their_borrowed_settings_and_leave_none_behind(spark):
     seen = run_together(spark, *(partial(borrow, value) for value in "abc"))
     assert seen == [(value, "Europe/Berlin") for value in "abc"]
     assert spark.conf.get(key, None) is None
+
+
+def test_a_running_session_keeps_its_own_settings(spark):
+    assert build_session() is spark
+    assert spark.conf.get("spark.sql.session.timeZone") == "Europe/Berlin"
