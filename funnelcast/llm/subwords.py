@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,9 +16,12 @@ from funnelcast.llm.batches import MIXER
 GRAM_SIZES = range(3, 8)
 BUCKET_BITS = 22
 
-# The weight of a text's ordinary subwords, per square root of its words.
+# The weight that all of a text's subwords share evenly, per square root of its words.
 ORDINARY_WEIGHT = 10.0
 
+# Distinct words are hashed this many at a time, which keeps the working arrays small.
+WORDS_AT_ONCE = 1 << 13
+
 
 class Bags(NamedTuple):
     """Sparse rows, ordered by text: how often (``counts``) each of the ``texts`` has each of its ``subwords``."""
@@ -32,76 +36,128 @@ class Bags(NamedTuple):
         """The counts, damped so that repeating one word says less than using several."""
         return 1 + np.log(self.counts)
 
-    def take(self, chosen: np.ndarray) -> Bags:
-        """The bags of the chosen texts, numbered anew."""
-        starts, ends = np.searchsorted(self.texts, chosen), np.searchsorted(self.texts, chosen, "right")
-        texts, entries = _expand(starts, ends - starts)
-        return Bags(texts, self.subwords[entries], self.counts[entries], self.n_words[chosen])
 
+class Words(NamedTuple):
+    """All subwords of some texts, with each distinct word spelled out once. That is far smaller than their bags.
+
+    Each text has the next ``n_words`` of ``tokens``, which are numbers of words. Each word has the next ``sizes`` of
+    ``subwords``.
+    """
+
+    n_words: np.ndarray
+    tokens: np.ndarray
+    sizes: np.ndarray
+    subwords: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Words:
+        """The chosen texts and their words, numbered anew."""
+        used, tokens = np.unique(self.tokens[_entries(self.n_words, chosen)], return_inverse=True)
+        return Words(self.n_words[chosen], tokens, self.sizes[used], self.subwords[_entries(self.sizes, used)])
+
+    def renumbered(self, numbers: np.ndarray) -> Words:
+        """The same words, with each subword replaced by its entry in ``numbers``."""
+        return self._replace(subwords=numbers.take(self.subwords).astype(np.intp))
+
+    def only(self, entries: np.ndarray) -> Words:
+        """The same words with just these entries of ``subwords``, given in rising order."""
+        sizes = np.diff(np.searchsorted(entries, np.cumsum(self.sizes)), prepend=0)
+        return Words(self.n_words, self.tokens, sizes, self.subwords[entries])
 
-def bags_of(run: list[bytes], vocabulary: np.ndarray | None = None) -> Bags:
-    """The subwords of UTF-8 texts as hash buckets; with a sorted ``vocabulary`` of buckets, only those, by position.
+    def bags(self) -> Bags:
+        """Each text's counts of its subwords."""
+        texts = np.repeat(_owners(self.n_words), self.sizes[self.tokens])
+        pairs, counts = np.unique(texts << 32 | self.subwords[_entries(self.sizes, self.tokens)], return_counts=True)
+        return Bags(pairs >> 32, pairs & (1 << 32) - 1, counts, self.n_words)
+
+
+def words_of(runs: Iterable[list[bytes]]) -> Words:
+    """The words of one or more runs of UTF-8 texts, with their subwords as hash buckets.
 
     A word is lower-cased, stripped of punctuation at its ends and marked there. Its subwords are the word itself
     and its n-grams of ``GRAM_SIZES`` characters.
     """
-    split = pc.utf8_split_whitespace(pc.utf8_lower(pa.array([text.decode(errors="replace") for text in run])))
-    tokens = split.flatten().dictionary_encode()
-    words, subwords = _subwords(pc.utf8_trim(tokens.dictionary, string.punctuation).to_pylist())
-    if vocabulary is not None:
-        known = np.isin(subwords, vocabulary, kind="table")
-        words, subwords = words[known], np.searchsorted(vocabulary, subwords[known])
-    per_word = np.bincount(words, minlength=len(tokens.dictionary))
-    subwords = np.sort(words << BUCKET_BITS | subwords) & (1 << BUCKET_BITS) - 1
-
-    token_words, token_texts = tokens.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()
-    uses, times = np.unique((token_texts << 32 | token_words)[per_word[token_words] > 0], return_counts=True)
-    used = uses & (1 << 32) - 1
-    use, entries = _expand((np.cumsum(per_word) - per_word)[used], per_word[used])
-    pairs, counts = np.unique(np.repeat(uses[use] >> 32 << 32 | subwords[entries], times[use]), return_counts=True)
-    return Bags(pairs >> 32, pairs & (1 << 32) - 1, counts, pc.list_value_length(split).to_numpy())
+    n_words, encoded = [], []
+    for run in runs:
+        split = pc.utf8_split_whitespace(pc.utf8_lower(pa.array([text.decode(errors="replace") for text in run])))
+        n_words.append(pc.list_value_length(split).to_numpy())
+        encoded.append(pc.ascii_trim(split.flatten(), string.punctuation).dictionary_encode())
+    tokens = pa.concat_arrays(encoded)
+    if len(encoded) > 1:
+        # Arrow would keep the memory of the merged runs to itself, and the subwords need it.
+        encoded.clear()
+        pa.default_memory_pool().release_unused()
+    marked_lengths = pc.utf8_length(tokens.dictionary).to_numpy().astype(np.int64) + 2
+    sizes = 1 + sum(np.maximum(marked_lengths - size + 1, 0) for size in GRAM_SIZES)
+    buckets, filled = np.empty(sizes.sum(), np.int32), 0
+    for start in range(0, len(sizes), WORDS_AT_ONCE):
+        words, subwords = _subwords(tokens.dictionary.slice(start, WORDS_AT_ONCE).to_pylist())
+        buckets[filled : filled + len(words)] = np.sort(words << BUCKET_BITS | subwords) & (1 << BUCKET_BITS) - 1
+        filled += len(words)
+    return Words(np.concatenate(n_words), tokens.indices.to_numpy(), sizes, buckets)
+
+
+def bags_of(run: list[bytes]) -> Bags:
+    """The counts of all subwords of UTF-8 texts."""
+    return words_of([run]).bags()
+
+
+class Averaging:
+    """Each text's weighted average over a table with a row for every subword, and a last row for the bias.
+
+    Every occurrence of a subword takes an equal part of a weight that grows as the square root of the text's words,
+    and the bias weighs as much as all of them. A subword's ``salience`` comes on top, so that a long text does not
+    drown out a few telling ones.
+    """
+
+    def __init__(self, words: Words, salience: np.ndarray) -> None:
+        self.words, self.size = words, len(salience) + 1
+        self.token_texts = _owners(words.n_words)
+        self.salient = words.only(np.flatnonzero(salience.take(words.subwords) > 0)).bags()
+        ordinary = ORDINARY_WEIGHT * np.sqrt(1.0 + words.n_words)
+        emphasis = salience[self.salient.subwords] * self.salient.strengths
+        total = ordinary + self._by_text(self.salient.texts, emphasis)
+        self.bias_shares, self.salient_shares = ordinary / total, emphasis / total[self.salient.texts]
+        self.even_shares = self.bias_shares / np.maximum(self._by_text(self.token_texts, words.sizes[words.tokens]), 1)
+
+    def of(self, table: np.ndarray) -> np.ndarray:
+        """Each text's average of the table's values."""
+        starts = np.cumsum(self.words.sizes) - self.words.sizes
+        by_word = np.add.reduceat(table.take(self.words.subwords).astype(float), starts)
+        even = self.even_shares * self._by_text(self.token_texts, by_word[self.words.tokens])
+        salient = self._by_text(self.salient.texts, self.salient_shares * table[self.salient.subwords])
+        return even + salient + self.bias_shares * table[-1]
+
+    def back(self, errors: np.ndarray) -> np.ndarray:
+        """The transpose of ``of``: each row of the table adds up its shares of the texts' errors."""
+        by_word = np.bincount(self.words.tokens, (self.even_shares * errors)[self.token_texts])
+        even = np.bincount(self.words.subwords, np.repeat(by_word, self.words.sizes), self.size - 1)
+        rows = np.append(even, self.bias_shares @ errors)
+        np.add.at(rows, self.salient.subwords, self.salient_shares * errors[self.salient.texts])
+        return rows
+
+    def _by_text(self, texts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(texts, values, len(self.words.n_words))
 
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """A text is the weighted average of its subwords' ``embeddings``, and a linear softmax (``output``) classifies it.
+    """A text is the ``Averaging`` of the embeddings of all its subwords, and a linear softmax classifies it.
 
-    The subwords of the ``vocabulary`` weigh by their ``salience``. All others share the last embedding, and weigh
-    together as the square root of the text's words, so that a long text does not drown out a few telling ones.
+    Both steps are linear up to the logits, so each embedding is kept as the ``log_odds`` that the softmax gives it.
+    That and ``salience`` are tables of all hash buckets, whose size does not depend on the training texts.
     """
 
-    vocabulary: np.ndarray
     salience: np.ndarray
-    embeddings: np.ndarray
-    output: np.ndarray
-
-    def averaging(self, bags: Bags) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The average as sparse rows of text, embedding and share. A text's shares add up to 1."""
-        each = np.arange(len(bags.n_words))
-        texts = np.concatenate([bags.texts, each])
-        rows = np.concatenate([bags.subwords, np.full(len(each), len(self.vocabulary))])
-        ordinary = ORDINARY_WEIGHT * np.sqrt(1.0 + bags.n_words)
-        weights = np.concatenate([self.salience[bags.subwords] * bags.strengths, ordinary])
-        return texts, rows, weights / np.bincount(texts, weights)[texts]
-
-    def hidden(self, texts: np.ndarray, rows: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """The averaged embedding of each text."""
-        return _sum_rows(texts, self.embeddings, rows, shares, 0)
-
-    def softmax(self, hidden: np.ndarray) -> np.ndarray:
-        """Each text's probability of class 0 and of class 1."""
-        logits = hidden @ self.output
-        return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+    log_odds: np.ndarray
 
     def scores(self, run: list[bytes]) -> np.ndarray:
         """Each text's probability of class 1."""
-        return self.softmax(self.hidden(*self.averaging(bags_of(run, self.vocabulary))))[:, 1]
+        return _probability(Averaging(words_of([run]), self.salience).of(self.log_odds))
 
 
 def fit(
-    bags: Bags,
+    words: Words,
     labels: np.ndarray,
-    vocabulary: np.ndarray,
     salience: np.ndarray,
     dimensions: int = 8,
     steps: int = 300,
@@ -109,34 +165,61 @@ def fit(
     rate: float = 0.05,
     seed: int = 42,
 ) -> SubwordModel:
-    """Train embeddings and softmax together on the cross-entropy, by Adam over random batches at a falling rate."""
+    """Train embeddings and softmax together on the cross-entropy, by Adam over random batches at a falling rate.
+
+    Embeddings start at zero. Those of buckets that no text has would stay there, so they take no room in training.
+    """
     random = np.random.default_rng(seed)
-    tables = np.zeros((len(vocabulary) + 1, dimensions)), random.normal(0, dimensions**-0.5, (dimensions, 2))
-    model = SubwordModel(vocabulary, salience, *tables)
-    moments = [(np.zeros_like(table), np.zeros_like(table)) for table in tables]
+    seen = np.zeros(len(salience) + 1, bool)
+    seen[words.subwords] = seen[-1] = True
+    row_numbers, seen_salience = np.cumsum(seen, dtype=np.int32) - 1, salience[seen[:-1]]
+    embeddings = np.zeros((dimensions, seen.sum()), np.float32)
+    output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
+    row_moments, output_moments = np.zeros((2, seen.sum()), np.float32), np.zeros((2, *output.shape))
+
+    def log_odds() -> np.ndarray:
+        return np.einsum("d,dr->r", output[:, 1] - output[:, 0], embeddings)
+
     for step in range(1, steps + 1):
         chosen = random.choice(len(labels), min(batch_size, len(labels)), replace=False)
-        texts, rows, shares = model.averaging(bags.take(chosen))
-        hidden = model.hidden(texts, rows, shares)
-        error = (model.softmax(hidden) - np.eye(2)[labels[chosen]]) / len(chosen)
-        gradients = _sum_rows(rows, error @ model.output.T, texts, shares, len(model.embeddings)), hidden.T @ error
-        for table, gradient, (mean, square) in zip(tables, gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            table -= rate * (1 - (step - 1) / steps) * direction
-    return model
-
-
-def _sum_rows(targets: np.ndarray, table: np.ndarray, rows: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray:
-    """A sparse matrix times ``table``: each target adds up its shares of the table's rows."""
-    return np.column_stack([np.bincount(targets, shares * column[rows], size) for column in table.T])
-
-
-def _expand(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ranges given by start and length: the number of the range and the position, for each of their positions."""
-    ranges = np.repeat(np.arange(len(starts)), lengths)
-    return ranges, np.arange(len(ranges)) + (starts - np.cumsum(lengths) + lengths)[ranges]
+        averaging = Averaging(words.take(chosen).renumbered(row_numbers), seen_salience)
+        error = (_probability(averaging.of(log_odds())) - labels[chosen]) / len(chosen)
+        # With two classes, a row's gradient is its pull times one common vector, so its dimensions share their moments.
+        pull = averaging.back(error).astype(np.float32)
+        of_output = np.outer(np.einsum("dr,r->d", embeddings, pull), [-1, 1])
+        pace = rate * (1 - (step - 1) / steps)
+        move = pace * _adam_direction(pull, row_moments, step)
+        for dimension, sign in zip(embeddings, np.sign(output[:, 1] - output[:, 0])):
+            dimension -= sign * move
+        output -= pace * _adam_direction(of_output, output_moments, step)
+    by_bucket = np.zeros(len(seen), np.float32)
+    by_bucket[seen] = log_odds()
+    return SubwordModel(salience, by_bucket)
+
+
+def _adam_direction(gradient: np.ndarray, moments: np.ndarray, step: int) -> np.ndarray:
+    """Take the gradient into its running mean and square, which change in place, and give Adam's direction."""
+    mean, square = moments
+    mean += 0.1 * (gradient - mean)
+    square += 0.001 * (gradient**2 - square)
+    return mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+
+
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    """The softmax of two classes, for the second."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _owners(lengths: np.ndarray) -> np.ndarray:
+    """For consecutive ranges of these lengths, the number of the range at each position."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def _entries(lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For consecutive ranges of these lengths, the positions of the chosen ranges, one range after another."""
+    entries = np.repeat(np.cumsum(lengths)[chosen] - np.cumsum(lengths[chosen]), lengths[chosen])
+    entries += np.arange(len(entries))
+    return entries
 
 
 def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

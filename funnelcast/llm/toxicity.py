@@ -7,14 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.batches import map_texts, text_function, text_runs, with_text_as_bytes
-from funnelcast.llm.frames import stored
-from funnelcast.llm.subwords import BUCKET_BITS, Bags, SubwordModel, bags_of, fit
-from funnelcast.llm.text import or_empty
+from funnelcast.llm.batches import RUN_BYTES, text_function, text_runs, with_text_as_bytes
+from funnelcast.llm.frames import join_side, keyed_texts, stored
+from funnelcast.llm.subwords import BUCKET_BITS, SubwordModel, bags_of, fit, words_of
 from funnelcast.plans.expansion import spread
 
 THRESHOLD = 0.3
@@ -29,13 +27,12 @@ MIN_TOXIC_VOTES = 2.0
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The model is fitted on at most ``max_examples`` labelled documents, drawn by a seeded hash of their ids.
+    """The model is fitted on at most ``max_examples`` distinct labelled texts, drawn by a seeded hash of their ids.
 
-    Their texts stay on the cluster. Only their counts of at most ``max_subwords`` salient subwords are fetched.
+    Their votes are counted on the cluster. The texts are then fetched whole, and all their subwords are trained.
     """
 
     max_examples: int = 20_000
-    max_subwords: int = 8192
     dimensions: int = 8
     steps: int = 300
     seed: int = 42
@@ -47,25 +44,16 @@ def train_toxicity(
     """Learn ``labels`` (doc_id, toxic) from the whole texts of ``documents``. Nothing but the text is an input.
 
     Labels without an id, or other than 0 and 1, are ignored. A repeated id is one example: toxic if any of its labels
-    says so, with the greatest of its texts. A null text is empty. Without any example the model scores everything 0.
+    says so, with the text of the greatest hash. Equal texts are one example too: toxic if at least half of their ids
+    are. A null text is empty. Without any example the model scores everything 0.
     """
     examples = stored(_examples(documents, labels, training))
-    vocabulary, salience = _salient_subwords(examples, training.max_subwords)
-
-    def known_subwords(run: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-        bags = bags_of(run, vocabulary)
-        cuts = np.searchsorted(bags.texts, np.arange(1, len(run)))
-        subwords, counts = (np.split(entries.astype(np.int32), cuts) for entries in (bags.subwords, bags.counts))
-        return subwords, counts, bags.n_words
-
-    table = map_texts(examples, known_subwords, "subwords ARRAY<INT>, counts ARRAY<INT>, n_words INT").toArrow()
-    if not table.num_rows:
-        return SubwordModel(vocabulary, salience, np.ones((1, 1)), np.array([[0.0, -np.inf]]))
-    table = table.sort_by("doc_id")
-    entries = (pc.list_parent_indices(table["subwords"]), *map(pc.list_flatten, (table["subwords"], table["counts"])))
-    bags = Bags(*(column.to_numpy() for column in (*entries, table["n_words"])))
-    toxic = table["toxic"].to_numpy()
-    return fit(bags, toxic, vocabulary, salience, training.dimensions, training.steps, seed=training.seed)
+    salience = _salience(examples)
+    toxic = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")["toxic"].to_numpy()
+    if not len(toxic):
+        return SubwordModel(salience, np.append(np.zeros_like(salience), np.float32(-np.inf)))
+    words = words_of(_fetched_runs(examples))
+    return fit(words, toxic, salience, training.dimensions, training.steps, seed=training.seed)
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -79,20 +67,40 @@ def score_toxicity(documents: DataFrame, model: SubwordModel, threshold: float =
 
 
 def _examples(documents: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
-    """The drawn examples, dealt to all cores. The limit is what makes their labels safe to broadcast."""
+    """The drawn examples, dealt to all cores. The limit is what makes their labels safe to broadcast.
+
+    Copies are merged before the draw, by the hashes of their texts, so they cannot crowd other texts out of it.
+    """
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    by_id = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = keyed_texts(documents)
     drawn = (
-        usable.groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("toxic"))
+        texts.groupBy(F.col("document.doc_id").alias("doc_id"))
+        .agg(F.max("document.text_hash").alias("text_hash"))
+        .join(join_side(by_id), "doc_id")
+        .groupBy("text_hash")
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
         .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
         .limit(training.max_examples)
     )
-    texts = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    return spread(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "doc_id")
+    found = texts.select("document.*", "text").join(F.broadcast(stored(drawn)), ["doc_id", "text_hash"])
+    return spread(found.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "doc_id")
+
+
+def _fetched_runs(examples: DataFrame) -> Iterator[list[bytes]]:
+    """The texts in the order of their ids, in runs of about ``RUN_BYTES``, so that they are never all held at once."""
+    run, size = [], 0
+    for (text,) in with_text_as_bytes(examples).orderBy("doc_id").select("text").toLocalIterator():
+        if size >= RUN_BYTES:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    yield run
 
 
-def _salient_subwords(examples: DataFrame, max_subwords: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets of the subwords that speak most clearly for toxicity, and their salience.
+def _salience(examples: DataFrame) -> np.ndarray:
+    """For every bucket, how clearly its subwords speak for toxicity; 0 if they do not.
 
     Salience is the squared log odds ratio at the lower end of the Wilson interval of a subword's toxic share. It
     keeps a few abusive words from being averaged away, also where there are only some dozens of toxic examples.
@@ -109,8 +117,10 @@ def _salient_subwords(examples: DataFrame, max_subwords: int) -> tuple[np.ndarra
     odds_ratio = F.try_divide(low * (1 - overall), (1 - low) * overall)
     supported = votes.where(F.col("toxic") >= MIN_TOXIC_VOTES)
     salient = supported.withColumn("odds_ratio", odds_ratio).where("odds_ratio > 1")
-    table = salient.orderBy(F.desc("odds_ratio"), "subword").limit(max_subwords).toArrow().sort_by("subword")
-    return table["subword"].to_numpy(), np.log(table["odds_ratio"].to_numpy()) ** 2
+    table = salient.select("subword", "odds_ratio").toArrow()
+    salience = np.zeros(1 << BUCKET_BITS, np.float32)
+    salience[table["subword"].to_numpy()] = np.log(table["odds_ratio"].to_numpy()) ** 2
+    return salience
 
 
 def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

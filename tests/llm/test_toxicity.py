@@ -4,11 +4,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from funnelcast.llm.queries import toxicity_scores
-from funnelcast.llm.subwords import GRAM_SIZES, bags_of
+from funnelcast.llm.subwords import BUCKET_BITS, GRAM_SIZES, ORDINARY_WEIGHT, Averaging, bags_of, words_of
 from funnelcast.llm.tables import read_corpus_table
-from funnelcast.llm.toxicity import ToxicityTraining, score_toxicity, train_toxicity
+from funnelcast.llm.toxicity import THRESHOLD, ToxicityTraining, score_toxicity, train_toxicity
 from tests.llm.corpora import as_tuples, sentence, table, with_clashes
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -30,6 +31,43 @@ def test_bags_count_what_a_plain_loop_counts():
         assert sorted(bags.counts[bags.texts == number]) == sorted([*grams.values(), *Counter(marked).values()])
 
 
+def test_averaging_by_words_equals_averaging_whole_bags():
+    texts, chosen = [b"a bandana, a banana", b"unused", b"banana banana band", b""], np.array([2, 0, 3])
+    random = np.random.default_rng(0)
+    salience, values = random.integers(0, 3, 1 << BUCKET_BITS), random.normal(size=(1 << BUCKET_BITS) + 1)
+    averaging = Averaging(words_of([texts[:2], texts[2:3], texts[3:]]).take(chosen), salience)
+    for number, found in zip(chosen, averaging.of(values), strict=True):
+        bag = bags_of([texts[number]])
+        ordinary, emphasis = ORDINARY_WEIGHT * np.sqrt(1 + bag.n_words[0]), salience[bag.subwords] * bag.strengths
+        weighted = (emphasis + ordinary * bag.counts / bag.counts.sum()) @ values[bag.subwords] + ordinary * values[-1]
+        assert found == pytest.approx(weighted / (ordinary + emphasis.sum()))
+    errors = random.normal(size=len(chosen))
+    assert averaging.back(errors) @ values == pytest.approx(errors @ averaging.of(values))
+
+
+def test_a_large_group_of_toxic_copies_counts_once(spark):
+    rows, labels = labelled_corpus()
+    copied, training = f"{sentence('copied', 3000)} blockhead", ToxicityTraining(max_examples=len(rows) + 1)
+    harmless = [sentence(f"unseen{number}", 30).encode() for number in range(100)]
+    texts = [f"{sentence('a', 30)} scoundrel nincompoop".encode(), *harmless]
+    scores = []
+    for copies in (range(1000, 1001), range(1000, 1300)):
+        documents = table(spark, rows + [(doc_id, copied) for doc_id in copies])
+        given = table(spark, labels + [(doc_id, int(doc_id != 1001)) for doc_id in copies], LABELS)
+        scores.append(train_toxicity(documents, given, training).scores(texts))
+    assert np.array_equal(*scores)
+    assert list(scores[1] >= THRESHOLD) == [True] + [False] * len(harmless)
+
+
+def test_every_subword_is_trained_however_many_are_salient(spark):
+    shared = sentence("shared", 3000)
+    rows = [(number, f"{shared} {number}" if number < 60 else sentence(number, 500)) for number in range(300)]
+    labels = table(spark, [(number, int(number < 60)) for number in range(300)], LABELS)
+    model = train_toxicity(table(spark, rows), labels, ToxicityTraining(steps=5))
+    assert np.count_nonzero(model.salience) > 10_000
+    assert model.log_odds[bags_of([text.encode() for _, text in rows]).subwords].all()
+
+
 def test_unseen_misspellings_are_caught_and_odd_rows_are_scored(spark):
     rows, labels = labelled_corpus()
     rows += [rows[0], (None, "blockhead"), (300, None), (301, "")]
