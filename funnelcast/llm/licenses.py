@@ -17,20 +17,38 @@ UNKNOWN = "NOASSERTION"
 # The usual names of licence files, such as LICENSE, COPYING.txt and LICENSE-MIT.
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][a-z0-9-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 
-# Words that mark a line as part of a licence notice.
+# Words that mark a line as the seed of a licence notice.
 NOTICE_CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|free software"
 
-# Cue lines belong to one notice if at most this many other lines lie between them.
+# Cue lines, or the blocks around them, belong to one notice if at most this many other lines lie between them.
 NOTICE_GAP = 3
 
+# How a comment starts in the usual languages. Directives of the C preprocessor are not comments.
+COMMENT_START = (
+    r"\A[\s\x{FEFF}]*(?:/[/*]|[*;%!']|--|<!--|\(\*|\{-|\"{3}|\.\. |(?i:rem|dnl)\b"
+    r"|#(?!(?:include|import|define|undef|pragma|if|ifn?def|else|endif)\b))"
+)
+
+# One line with its line feed, or all lines of a comment that runs to a closing mark or else to the end of the text.
+LINE_OR_COMMENT = (
+    r"(?s)(?:[ \t\x{FEFF}]*+(?:"
+    + "|".join(
+        rf"{opening}.*?(?:{closing}|(?=\n\z))"
+        for opening, closing in ((r"/\*", r"\*/"), ("<!--", "-->"), (r"\(\*\s", r"\*\)"), ("(\"{3}|'{3})", r"\1"))
+    )
+    + r"))?[^\n]*+\n"
+)
+
 
 def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Every row of ``files`` (path, text) without its text, and with its licence by the ``templates`` (license, text).
 
-    The notices of a file are found anywhere in it; a licence file is also compared as a whole. The best cosine of
-    ``min_similarity`` or more gives the file a licence of its own. A file without one inherits from the nearest
-    directory above it that has licence files; several of those are joined by AND, and one that matches no template
-    counts as ``UNKNOWN`` and still hides those further up. Paths are split at slashes and start with the repository.
+    The notices of a file are found anywhere in it by their cue lines, which are compared alone and with the whole
+    paragraphs and comment blocks around them; a licence file is also compared as a whole. The best cosine of
+    ``min_similarity`` or more gives the file a licence of its own, but a part never overrules a passage that holds it
+    and matches another licence. A file without a licence of its own inherits from the nearest directory above it that
+    has licence files; several of those are joined by AND, and one that matches no template counts as ``UNKNOWN`` and
+    still hides those further up. Paths are split at slashes and start with the repository.
 
     Added are ``license``, ``license_origin`` (own or inherited), ``license_similarity`` (the lowest, if several) and
     ``license_directory`` (where it was inherited from); all are null for a file without a licence.
@@ -41,12 +59,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     """
     passages, own, above = (spare_name(files, stem) for stem in ("passages", "own", "above"))
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    whole = F.when(is_license_file, F.array(or_empty("text"))).otherwise(F.array())
-    listing = stored(_with_notices(files, passages).withColumn(passages, F.concat(passages, whole)).drop("text"))
+    listing = stored(_with_passages(files, is_license_file, passages).drop("text"))
 
     digest = F.unhex(F.sha2(F.to_json(passages), 256))
-    contents = listing.where(F.size(passages) > 0).select(digest.alias("content"), F.explode(passages).alias("text"))
-    best = stored(best_templates(contents.distinct(), templates).where(F.col("similarity") >= min_similarity))
+    contents = listing.where(F.size(passages) > 0).select(digest.alias("content"), passages)
+    best = stored(_own_licenses(contents.select("content", F.inline(passages)).distinct(), templates, min_similarity))
     # Most files have no notice, and stay out of a join in which they would all share one key.
     silent = listing.where(F.size(passages) == 0)
     matched = attach(listing.where(F.size(passages) > 0), digest, best, own).unionByName(silent, True).drop(passages)
@@ -99,27 +116,106 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def _with_notices(files: DataFrame, name: str) -> DataFrame:
-    """Add each file's distinct notices: the stretches of lines from a first cue line to a last one."""
-    lines, cues = spare_name(files, "lines"), spare_name(files, "cues")
+def _own_licenses(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """For each ``content``, the ``license`` and ``similarity`` of its best passage that no wider one contradicts.
+
+    Part of a licence can be all of another: without its third clause, BSD-3-Clause is a very good BSD-2-Clause.
+    """
+    each = passages.select(F.struct("content", "first", "last").alias("content"), "text")
+    matching = best_templates(each, templates).where(F.col("similarity") >= min_similarity)
+    begun = Window.partitionBy("content").orderBy("first")
+    widest = F.max(F.struct("last", -F.col("first"), "license")).over(begun)
+    return (
+        matching.select("content.*", "license", "similarity")
+        .withColumn("widest", widest["license"])
+        .where("license = widest")
+        .groupBy("content")
+        .agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "license")).alias("best"))
+        .select("content", "best.license", (-F.col("best.distance")).alias("similarity"))
+    )
 
-    def outermost(step: int) -> Column:
-        """The cue lines with no other one close by, looking backwards or forwards."""
-        distances = F.transform(cues, lambda line, index: F.abs(F.get(cues, index + step) - line))
-        far = F.zip_with(cues, distances, lambda line, apart: F.when(apart <= NOTICE_GAP + 1, None).otherwise(line))
-        return F.array_compact(far)
 
-    def stretch(first: Column, last: Column) -> Column:
-        return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+def _with_passages(files: DataFrame, whole: Column, name: str) -> DataFrame:
+    """Add each file's passages as (first, last, text), by line numbers. Where ``whole`` holds, the file is one too.
 
-    notices = F.zip_with(outermost(-1), outermost(1), stretch)
-    return (
+    The seeds are the stretches from a first cue line to a last one. Each is a passage by itself, since a short notice
+    can stand in a long paragraph, and again widened to whole paragraphs, comment blocks and paragraphs of comments.
+    """
+    stems = "lines cues seeds worded commented both paragraphs blocks sections runs around".split()
+    working = [spare_name(files, stem) for stem in stems]
+    lines, cues, seeds, worded, commented, both, *widened, runs, around = working
+    n_lines, has_cue = F.size(lines), F.size(cues) > 0
+
+    cue_lines = F.filter(positions(n_lines), lambda line: F.col(lines)[line].rlike(NOTICE_CUE))
+    rows = (
         files.withColumn(lines, lines_of("text"))
-        .withColumn(cues, F.filter(positions(F.size(lines)), lambda line: F.col(lines)[line].rlike(NOTICE_CUE)))
-        .withColumn(name, F.array_distinct(notices))
-        .drop(lines, cues)
+        .withColumn(cues, F.transform(cue_lines, lambda line: _span(line, line)))
+        .withColumn(seeds, _joined(F.col(cues)))
+        .withColumn(worded, F.when(has_cue, F.transform(lines, lambda line: line.rlike(r"[\p{L}\p{N}]"))))
+        .withColumn(commented, F.when(has_cue, _in_comment("text")))
+        .withColumn(both, F.zip_with(worded, commented, lambda one, other: one & other))
     )
 
+    def widen(seed: Column) -> Column:
+        return _span(F.col(around)[seed["first"]]["first"], F.col(around)[seed["last"]]["last"])
+
+    for marks, spans in zip((worded, commented, both), widened, strict=True):
+        rows = (
+            rows.withColumn(runs, F.when(has_cue, _runs(F.col(marks))))
+            .withColumn(around, F.flatten(F.transform(runs, lambda run: F.array_repeat(run, _length(run)))))
+            .withColumn(spans, F.transform(seeds, widen))
+        )
+
+    def with_text(span: Column) -> Column:
+        return span.withField("text", F.array_join(F.slice(lines, span["first"] + 1, _length(span)), "\n"))
+
+    everything = F.when(whole, F.array(_span(F.lit(0), n_lines - 1))).otherwise(F.array())
+    found = F.concat(everything, seeds, *widened, *(_joined(F.col(spans)) for spans in widened))
+    return rows.withColumn(name, F.transform(_distinct(found), with_text)).drop(*working)
+
+
+def _in_comment(text: str) -> Column:
+    """For each line of the text, whether it belongs to a comment."""
+
+    def marks(piece: Column) -> Column:
+        return F.array_repeat(piece.rlike(COMMENT_START), F.regexp_count(piece, F.lit("\n")))
+
+    return F.flatten(F.transform(matches(F.concat(text, F.lit("\n")), LINE_OR_COMMENT), marks))
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"))
+
+
+def _length(span: Column) -> Column:
+    return span["last"] - span["first"] + 1
+
+
+def _runs(marks: Column) -> Column:
+    """All lines as spans. Marked lines that follow each other share one, and any other line has its own."""
+
+    def edges(step: int) -> Column:
+        return F.filter(positions(F.size(marks)), lambda at: ~(marks[at] & F.get(marks, at + step)).eqNullSafe(True))
+
+    return F.zip_with(edges(-1), edges(1), _span)
+
+
+def _joined(spans: Column) -> Column:
+    """Ordered spans, joined where at most ``NOTICE_GAP`` lines lie between them."""
+
+    def apart(before: Column, after: Column) -> Column:
+        return F.coalesce(after["first"] - before["last"] > NOTICE_GAP + 1, F.lit(True))
+
+    opening = F.filter(spans, lambda span, index: apart(F.get(spans, index - 1), span))
+    closing = F.filter(spans, lambda span, index: apart(span, F.get(spans, index + 1)))
+    return F.zip_with(opening, closing, lambda one, other: _span(one["first"], other["last"]))
+
+
+def _distinct(spans: Column) -> Column:
+    """Each span once. They are told apart as numbers, since Spark compares structs pair by pair."""
+    numbers = F.transform(spans, lambda span: F.shiftleft(span["first"].cast("long"), 32) + span["last"])
+    return F.transform(F.array_distinct(numbers), lambda number: _span(F.shiftright(number, 32), number % (1 << 32)))
+
 
 def _text_key(owner: str) -> Column:
     return F.struct(owner, F.xxhash64("text").alias("text_hash"))

@@ -15,6 +15,47 @@ FILES = "path STRING, text STRING"
 KNOWN = "license STRING, text STRING"
 FULL_TEXT = dict(TEMPLATES)
 
+# Published headers in their usual wrapping. The copyright holder is made up for the test.
+MPL_HEADER = """\
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+THIRD_CLAUSE = """\
+    * Neither the name of Example Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+BSD_HEADER = f"""\
+Copyright 2008, Example Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+    * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+{THIRD_CLAUSE}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def commented(text, mark):
+    return textwrap.indent(text, mark, lambda line: True)
+
 
 def terms(text):
     words = re.findall("[a-z0-9]+", text.lower())
@@ -64,6 +105,31 @@ def test_own_notices_win_and_the_nearest_licence_file_is_inherited(spark):
     assert as_tuples(found) == as_tuples((path, *expected) for path, _, *expected in files)
 
 
+def test_wrapped_headers_are_compared_whole(spark):
+    filler = textwrap.fill(sentence("filler", 400))
+    layouts = {
+        "slashes": lambda text: f"{commented(text, '// ')}\n{filler}",
+        "stars": lambda text: f"{filler}\n/*\n{commented(text, ' * ')}\n */\n{filler}",
+        "unmarked": lambda text: f"/* {text} */\n{commented(filler, '#include ')}",
+        "markup": lambda text: f"{filler}\n<!-- {text} -->\n{filler}",
+        "docstring": lambda text: f'"""{text}"""\n{filler}',
+        "long_comment": lambda text: commented(f"{filler}\n\n{text}", "# ") + f"\n{filler}",
+        "plain": lambda text: f"{filler}\n\n{text}\n\n{filler}".replace("\n", "\r\n"),
+        "spaced": lambda text: text.replace("    * ", "\n"),
+        "alone/LICENSE": lambda text: text,
+    }
+    headers = {"MPL-2.0": MPL_HEADER, "BSD-3-Clause": BSD_HEADER, "BSD-2-Clause": BSD_HEADER.replace(THIRD_CLAUSE, "")}
+    files = [(f"{name}/{kind}", lay(text), name) for name, text in headers.items() for kind, lay in layouts.items()]
+    files += [
+        ("tagged", commented(f"SPDX-License-Identifier: MIT\n{filler}\nNeeds write permission.", "// "), "MIT"),
+        ("pointer", commented("All rights reserved.\n\nThe licence is in a file at the top of this tree.", "# "), None),
+        ("many", "/* permission\n\n\n\n\n" * 20_000 + MPL_HEADER, "MPL-2.0"),
+    ]
+    found = {row.path: row for row in scan_licenses(table(spark, files, FILES), common_templates(spark)).collect()}
+    assert {path: row.license for path, row in found.items()} == {path: name for path, _, name in files}
+    assert len({found[f"MPL-2.0/{kind}"].license_similarity for kind in layouts}) == 1
+
+
 def test_tied_templates_and_empty_tables(spark):
     files = table(spark, [("LICENSE", "Do as you like"), ("a/b", "")], FILES)
     tied = table(spark, [("B", "do as you like"), ("A", "Do as you like!"), (None, "x"), ("C", None)], KNOWN)
