@@ -13,23 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.text import or_empty
-from funnelcast.plans.actions import borrowed_settings
+from funnelcast.plans.actions import last_use
 from funnelcast.plans.storage import Materialized, shared_folder
 
-# Has Spark free a query's shuffle files when it ends, and not at some later garbage collection.
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 # A key filter has at most 2^19 words of 64 bits, however many keys there are.
 FILTER_WORD_BITS = 19
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """The rows checkpointed in the shared folder, where they outlive any executor and the shuffles that made them."""
-    spark = rows.sparkSession
-    shared_folder(spark)
-    with borrowed_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
-        last_use = rows.select("*")
-    return last_use.checkpoint()
+    shared_folder(rows.sparkSession)
+    return last_use(rows).checkpoint()
 
 
 def document_key() -> Column:

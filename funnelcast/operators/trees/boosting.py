@@ -12,13 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.sql import each_quoted, listed, named
+from funnelcast.functions.states import is_continuous
 from funnelcast.operators.intent_table import label_counts
 from funnelcast.operators.trees.binning import BINS, Binning, fit_binning
 from funnelcast.operators.trees.cells import Cells
 from funnelcast.operators.trees.model import TreeModel
 from funnelcast.operators.trees.tree import Split, Tree
 from funnelcast.plans.actions import run_together
-from funnelcast.plans.storage import Materialized, materialize
+from funnelcast.plans.storage import Materialized, compacted
 from funnelcast.schema import LABEL, SEED
 
 # How many trees of a pass share all their splits but the last.
@@ -82,8 +83,11 @@ def training_set(
     if not features:
         raise ValueError("Trees need at least one feature.")
     sided = sessions.selectExpr(*each_quoted(features), LABEL, f"({validation}) IS TRUE AS _validation")
-    counts = materialize(
-        label_counts(sided, [*features, "_validation"]),
+    # Hardly any two sessions agree in a float, so merging those before they are binned would only shuffle them all.
+    has_floats = any(is_continuous(sided.schema[name]) for name in features)
+    singles = sided.selectExpr(*each_quoted(features), "_validation", "1L AS n", f"{LABEL} AS positives")
+    counts = compacted(
+        singles if has_floats else label_counts(sided, [*features, "_validation"]),
         train_n="sum(IF(_validation, 0, n))",
         train_positives="sum(IF(_validation, 0, positives))",
         validation_n="sum(IF(_validation, n, 0))",
@@ -94,7 +98,7 @@ def training_set(
         raise ValueError("There are no labelled sessions to train on.")
     rate = (totals["train_positives"] + 0.5) / (totals["train_n"] + 1)
     binning = fit_binning(counts.frame.where("NOT _validation"), features, rate, bins)
-    cells = materialize(
+    cells = compacted(
         binning.apply(counts.frame)
         .groupBy("_validation", *binning.columns)
         .agg(*named(n="sum(n)", positives="sum(positives)"))
@@ -124,7 +128,7 @@ def _grow(cells: Cells, settings: BoostingSettings) -> Iterator[Tree]:
 
     A pass over the cells can settle only one level of a tree. So drafts of every depth are in the works at a time,
     and each pass adds a split to all of them. The deepest are then complete, and get leaves from the current model.
-    The checkpoint of one pass is written while the next one searches.
+    The cells of one pass are stored while the next one searches.
     """
     penalty = max(settings.l2_penalty, 1e-9)
     per_pass = settings.trees_per_pass or max(1, math.floor(1 / settings.learning_rate))

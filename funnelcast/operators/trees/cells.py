@@ -1,7 +1,7 @@
 """Everything that boosting learns from the data, as Spark aggregates over weighted cells.
 
 A cell has its ``bins``, its ``n`` sessions, the ``positives`` among those and its current ``log_odds``. Cells never
-leave the cluster; only chosen splits, leaves and a figure per round do.
+leave the cluster; only chosen splits, leaves, a figure per round and a small sample that balances the ranking do.
 """
 
 from __future__ import annotations
@@ -10,41 +10,36 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, chain, groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelcast.functions.probability import log_loss
 from funnelcast.functions.sql import double, named, over
-from funnelcast.operators.metrics import AUROC, ranked
-from funnelcast.operators.trees.tree import Split, Tree
+from funnelcast.operators.metrics import AUROC_OF_RUNS
+from funnelcast.operators.trees.rounds import AMOUNTS, partial_histograms, score_runs, staged
+from funnelcast.operators.trees.tree import LEAF_UNIT, Split, Tree
+from funnelcast.plans.actions import last_use
 from funnelcast.plans.expansion import cores
 from funnelcast.plans.ordering import UP_TO_HERE
-from funnelcast.plans.storage import Materialized
+from funnelcast.plans.storage import Materialized, as_parquet, new_folder
 
 # A task gets at least the first number of cells, to be worth its histogram, and at most the second.
 CELLS_PER_TASK = (5_000, 2_000_000)
 
-# Leaf values are multiples of this, so their sums are exact and equal features score equally in any order of adding.
-LEAF_UNIT = 2.0**-36
-
-# A split that sends every cell to the left. It pads shallow drafts to a common depth.
-NO_SPLIT = (0, 255)
-SPLIT_FIELDS = ("feature", "border")
-
 PROBABILITY = "(1 / (1 + exp(-log_odds)))"
 DERIVATIVES = {"gradient": f"positives - n * {PROBABILITY}", "curvature": f"n * {PROBABILITY} * (1 - {PROBABILITY})"}
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Cells in a fixed number of ``tasks``, for trees of one ``depth``. They are checkpointed unless just ``moved``.
+    """Cells in a fixed number of ``tasks``, for trees of one ``depth``. They are stored unless just ``moved``.
 
-    ``shape`` is the number of features, and the number of bins of the feature that has most.
+    ``shape`` is the number of features, and the number of bins of the feature that has most. Passes take turns at
+    two ``folders``, of which the first is free.
     """
 
     table: Materialized
@@ -52,6 +47,7 @@ class Cells:
     depth: int
     shape: tuple[int, int]
     moved: bool = False
+    folders: tuple[str, str] | None = None
 
     @classmethod
     def of(cls, binned: Materialized, start: float, depth: int) -> Cells:
@@ -59,9 +55,9 @@ class Cells:
         fewest, most = (math.ceil(binned.rows / size) for size in reversed(CELLS_PER_TASK))
         tasks = max(1, fewest, min(most, cores(binned.frame.sparkSession)))
         dealt = binned.frame.repartition(tasks) if tasks > 1 else binned.frame.coalesce(1)
-        rows = dealt.selectExpr("*", f"{double(start)} AS log_odds").checkpoint()
-        (shape,) = rows.selectExpr("max(size(bins))", "max(array_max(bins)) + 1").collect()
-        return cls(binned.view(rows), tasks, depth, tuple(shape))
+        rows = as_parquet(dealt.selectExpr("*", f"{double(start)} AS log_odds"))
+        ((count, *shape),) = rows.selectExpr("count(*)", "max(size(bins))", "max(array_max(bins)) + 1").collect()
+        return cls(Materialized(_in_tasks(rows, tasks), count, binned.small), tasks, depth, tuple(shape))
 
     def after(self, trees: Sequence[Tree]) -> Cells:
         """The cells moved by further trees. Nothing runs until they are read.
@@ -86,10 +82,17 @@ class Cells:
         return replace(self, table=self.table.view(rows), moved=True)
 
     def settled(self) -> Cells:
-        """The cells checkpointed, if they were moved, so that a lost executor never replays more than one pass."""
+        """The cells stored, if they were moved, so that a lost executor never replays more than one pass.
+
+        They replace those settled two passes ago, so the disk that training takes does not grow with its rounds.
+        """
         if not self.moved:
             return self
-        return replace(self, table=self.table.view(self.table.frame.checkpoint()), moved=False)
+        rows, spark = self.table.frame, self.table.frame.sparkSession
+        free, in_use = self.folders or (new_folder(spark, "cells"), new_folder(spark, "cells"))
+        rows.write.parquet(free, "overwrite")
+        stored = _in_tasks(spark.read.schema(rows.schema).parquet(free), self.tasks)
+        return replace(self, table=self.table.view(stored), moved=False, folders=(in_use, free))
 
     def best_extensions(
         self, drafts: Sequence[Sequence[Split]], penalty: float, rate: float, seed: int
@@ -111,7 +114,8 @@ class Cells:
         )
         extensions: list[list[Tree]] = [[] for _ in drafts]
         candidate = itemgetter(slice(5))
-        for (number, _, _, *split), rows in groupby(sorted(leaves.collect(), key=candidate, reverse=True), candidate):
+        found = sorted(last_use(leaves).collect(), key=candidate, reverse=True)
+        for (number, _, _, *split), rows in groupby(found, candidate):
             tree = Tree((*drafts[number], tuple(split)), np.zeros(2**self.depth), np.zeros(2**self.depth))
             for *_, leaf, step, sessions in rows:
                 if leaf is not None:
@@ -122,34 +126,15 @@ class Cells:
     def losses(self, trees: Sequence[Tree]) -> list[float]:
         """The mean log loss that the cells would have after each of the further trees."""
         loss = f"sum({log_loss(PROBABILITY, 'positives', 'n - positives')}) / sum(n)"
-        staged = self._staged(trees).withColumn("log_odds", F.expr("log_odds + score"))
-        return [row.loss for row in sorted(staged.groupBy("number").agg(*named(loss=loss)).collect())]
+        means = staged(self.table.frame, trees).groupBy("number").agg(*named(loss=loss))
+        return [row.loss for row in sorted(means.collect())]
 
     def aurocs(self, trees: Sequence[Tree]) -> list[float]:
         """The exact AUROC that cells of equal log-odds would have after each of the further trees."""
-        histogram = (
-            self._staged(trees)
-            .groupBy("number", "score")
-            .agg(*named(positives="sum(positives)", negatives="sum(n - positives)"))
-        )
-        # Each round is ranked by itself, and has no more scores than there are cells.
-        areas = ranked(self.table.bounding(histogram), ["number"]).groupBy("number").agg(*named(auroc=AUROC))
-        return [row.auroc for row in sorted(areas.collect())]
-
-    @property
-    def _leaf(self) -> str:
-        """The leaf that a cell falls into, in a row of ``_each_tree``."""
-        turns = (f"get(bins, feature{level}) > border{level}" for level in range(self.depth))
-        return " | ".join(f"IF({right}, {2 ** (self.depth - 1 - level)}, 0)" for level, right in enumerate(turns))
-
-    def _each_tree(self, splits: Sequence[Sequence[Split]]) -> str:
-        """A generator of one row per tree: its ``number``, its ``levels``, and each level's feature and border."""
-        names = ["number", "levels", *(f"{name}{level}" for level in range(self.depth) for name in SPLIT_FIELDS)]
-        rows = (
-            (number, len(own), *NO_SPLIT * (self.depth - len(own)), *chain(*own)) for number, own in enumerate(splits)
-        )
-        fields = ", ".join(f"{name}: INT" for name in names)
-        return f"inline({_constant([dict(zip(names, row)) for row in rows], f'STRUCT<{fields}>')})"
+        through = f"sum(positives) {over(['number'], 'score DESC', UP_TO_HERE)} AS tp"
+        runs = score_runs(self.table, trees, self.tasks).selectExpr("*", through)
+        areas = runs.groupBy("number").agg(*named(auroc=AUROC_OF_RUNS))
+        return [row.auroc for row in sorted(last_use(areas).collect())]
 
     def _histogram(self, drafts: Sequence[Sequence[Split]]) -> DataFrame:
         """The sums of ``n`` and the ``DERIVATIVES`` by a draft's ``number``, its ``leaf``, ``feature`` and ``bin``.
@@ -157,41 +142,21 @@ class Cells:
         ``completes`` tells whether one more split brings the draft to the full depth.
         """
         derivatives = (f"{value} AS {name}" for name, value in DERIVATIVES.items())
-        amounts = ["n", *DERIVATIVES]
-        # This is the inner loop of boosting. Spark's fast hash map goes by a key's low bits, so one dense number
-        # is much cheaper to group by than five columns or fields far apart.
-        (features, bins), leaves = self.shape, 2 ** (self.depth - 1)
-        node = f"((2L * number + int(levels = {self.depth - 1})) * {leaves} + ({self._leaf})) * {features}"
-        histogram = (
-            self.table.frame.selectExpr("bins", "n", *derivatives)
-            .selectExpr("*", self._each_tree(drafts))
-            .selectExpr("bins", *amounts, f"{node} AS node")
-            .selectExpr("node", *amounts, "posexplode(bins) AS (feature, bin)")
-            .groupBy(*named(slot=f"(node + feature) * {bins} + bin"))
-            .agg(*named(**{name: f"sum({name})" for name in amounts}))
-            .selectExpr(
-                f"slot div {2 * leaves * features * bins} AS number",
-                f"slot div {leaves * features * bins} % 2 = 1 AS completes",
-                f"slot div {features * bins} % {leaves} AS leaf",
-                f"slot div {bins} % {features} AS feature",
-                f"slot % {bins} AS bin",
-                *amounts,
-            )
-        )
-        return histogram.repartition(self.tasks, "number", "feature") if self.tasks > 1 else histogram
-
-    def _staged(self, trees: Sequence[Tree]) -> DataFrame:
-        """Each cell once for the ``number`` of every tree, with the ``score`` that the trees up to it add."""
-        rows = self.table.frame.selectExpr("*", "monotonically_increasing_id() AS cell")
-        so_far = over(["cell"], "number", UP_TO_HERE)
-        step = f"{_constant([tree.values.tolist() for tree in trees], 'ARRAY<DOUBLE>')}[number][{self._leaf}]"
+        completes = [len(draft) == self.depth - 1 for draft in drafts]
+        parts = partial_histograms(self.table.frame.selectExpr("bins", "n", *derivatives), drafts, self.shape[1])
+        dealt = parts.repartition(self.tasks, "number", "feature") if self.tasks > 1 else parts
         return (
-            rows.repartition(max(self.tasks, cores(rows.sparkSession)), "cell")
-            .selectExpr("*", self._each_tree([tree.splits for tree in trees]))
-            .selectExpr("number", "n", "positives", "log_odds", f"sum({step}) {so_far} AS score")
+            dealt.groupBy("number", "leaf", "feature", "bin")
+            .agg(*named(**{name: f"sum({name})" for name in AMOUNTS}))
+            .selectExpr("*", f"get({_constant(completes, 'BOOLEAN')}, int(number)) AS completes")
         )
 
 
+def _in_tasks(stored: DataFrame, tasks: int) -> DataFrame:
+    """A single task needs no shuffle, once Spark is told that it is one. Several each read the file that one wrote."""
+    return stored if tasks > 1 else stored.coalesce(1)
+
+
 def _constant(values: list[Any], element_type: str) -> str:
     """An array that Spark folds into one constant. Being data and not code, it lets passes share a compiled plan."""
     return f"from_json('{json.dumps(values)}', 'ARRAY<{element_type}>')"

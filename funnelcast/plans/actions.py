@@ -9,7 +9,10 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Has Spark free a query's shuffle files when it ends, and not at some later garbage collection.
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _BORROWING = threading.RLock()
 
@@ -39,3 +42,9 @@ def borrowed_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
         finally:
             for key in borrowed:
                 spark.conf.unset(key)
+
+
+def last_use(rows: DataFrame) -> DataFrame:
+    """The rows for a single action, at whose end the shuffle files that it wrote are freed."""
+    with borrowed_settings(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return rows.select("*")

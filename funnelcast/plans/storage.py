@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -78,11 +78,27 @@ class Materialized:
 
 def materialize(rows: DataFrame, **measures: str) -> Materialized:
     """Checkpoint ``rows``, measuring their number, their size and any further aggregates in the same job."""
+    return _measured(rows, lambda observed: observed.checkpoint(), measures)
+
+
+def compacted(rows: DataFrame, **measures: str) -> Materialized:
+    """Like ``materialize``, but as Parquet. Many rows of small values take a fraction of a checkpoint's disk there."""
+    return _measured(rows, as_parquet, measures)
+
+
+def as_parquet(rows: DataFrame) -> DataFrame:
+    """The rows as read back from a new table in the shared folder."""
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame], measures: Mapping[str, str]) -> Materialized:
     spark = rows.sparkSession
     shared_folder(spark)
     observation = Observation()
     size = f"coalesce(sum({row_bytes(rows.schema)}), 0)"
-    frame = rows.observe(observation, *named(rows="count(*)", bytes=size, **measures)).checkpoint()
+    frame = store(rows.observe(observation, *named(rows="count(*)", bytes=size, **measures)))
     measured = observation.get
     small = measured["bytes"] <= small_table_bytes(spark)
     if small and measured["rows"] <= ONE_PARTITION_ROWS:

@@ -3,7 +3,9 @@
 import math
 import random
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,7 @@ from funnelcast.jobs import boosted_trees
 from funnelcast.operators.sessions import labelled
 from funnelcast.operators.trees import BoostingSettings, TrainingSet, TreeModel, boost, cells, training_set
 from funnelcast.operators.trees.binning import Binning, fit_binning
+from funnelcast.operators.trees.tree import Tree, contribution
 from funnelcast.plans.storage import materialize
 from funnelcast.queries import streams, trees
 from funnelcast.schema import FLAGS, SIGNALS
@@ -220,6 +223,41 @@ def test_many_tasks_grow_the_same_trees_as_one(data, nothing_is_small, monkeypat
     assert spread.model.importances == pytest.approx(single.model.importances, rel=1e-6)
 
 
+def test_more_rounds_leave_no_more_on_disk(spark, data, tmp_path, monkeypatch):
+    # Other applications may write to the shared folder, so only this session's own files are counted.
+    monkeypatch.setattr("funnelcast.plans.storage.shared_folder", lambda _: str(tmp_path))
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def parts():
+        return {*checkpoints.rglob("part-*"), *tmp_path.rglob("part-*")}
+
+    def bytes_left_by(rounds):
+        earlier = parts()
+        run = boost(replace(data, cells=replace(data.cells, small=False)), BoostingSettings(rounds=rounds, depth=2))
+        assert len(run.validation_aurocs) == rounds
+        return sum(part.stat().st_size for part in parts() - earlier)
+
+    assert bytes_left_by(180) < 1.5 * bytes_left_by(60)
+
+
+@pytest.mark.parametrize("cells_per_range", [40, 1000])
+def test_every_round_is_ranked_exactly_however_ties_fall_on_ranges(spark, monkeypatch, cells_per_range):
+    monkeypatch.setattr("funnelcast.operators.trees.rounds.CELLS_PER_RANGE", cells_per_range)
+    monkeypatch.setattr("funnelcast.operators.trees.rounds.ROUNDS_PER_STRETCH", 4)
+    draw = np.random.default_rng(5)
+    bins, n = draw.integers(0, 256, (3, 500)), draw.integers(1, 4, 500)
+    positives = draw.binomial(n, bins[0] / 255)
+    rows = spark.createDataFrame(
+        zip(bins.T.tolist(), n.tolist(), positives.tolist()), "bins ARRAY<INT>, n BIGINT, positives BIGINT"
+    )
+    # The first tree adds nothing, so that all cells tie.
+    values = [np.zeros(8), *draw.integers(-99, 100, (13, 8)) / 64]
+    grown = [Tree(list(enumerate(draw.integers(0, 255, 3).tolist())), own, np.ones(8)) for own in values]
+    labels = np.concatenate([np.arange(size) < bought for size, bought in zip(n, positives)])
+    expected = [brute_force.auroc(contribution(bins, grown[:end]).repeat(n), labels) for end in range(1, 15)]
+    assert cells.Cells.of(materialize(rows), 0.0, depth=3).aurocs(grown) == pytest.approx(expected, abs=1e-12)
+
+
 def test_a_stop_while_saving_leaves_the_earlier_model_whole(spark, made_up, data, tmp_path, monkeypatch):
     plain = boost(data, BoostingSettings(rounds=5, depth=2)).model
     earlier, later = (plain.calibrated_on(plain.score_raw(made_up.where(side))) for side in (HELD_OUT, "intent = 1"))
