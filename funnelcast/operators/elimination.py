@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from funnelcast.operators.layout import grid_size
 from funnelcast.operators.network import Network, with_probabilities
 from funnelcast.plans.expansion import spread
 from funnelcast.plans.joins import shuffle_join
-from funnelcast.plans.storage import materialize
+from funnelcast.plans.storage import compacted, materialize
 
 # Steps share a stage while their variables have at most this many assignments, which is cheaper than another job.
 STAGE_ASSIGNMENTS = 1024
@@ -97,7 +98,15 @@ def products(network: Network, assignments: DataFrame, nodes: str | None = None)
     """Add to distinct rows the ``_product`` of the cells that their ``_assignment`` hits in the tables of ``nodes``."""
     layout = network.layout
     dealt = spread(assignments, *assignments.columns) if layout.is_large else assignments
-    factors = with_probabilities(network, layout.cells_hit(dealt, nodes))
+    if not network.cells.small:
+        # Lookups in large tables sketch their keys first, and each sketch would repeat all shuffles up to here.
+        dealt = compacted(dealt).frame
+
+    def hits(positions: set[int]) -> DataFrame:
+        own = _positions(positions)
+        return layout.cells_hit(dealt, f"array_intersect({nodes}, {own})" if nodes else own)
+
+    factors = reduce(DataFrame.union, (with_probabilities(part, hits(own)) for own, part in network.by_size))
     return factors.groupBy(*each_quoted(assignments.columns)).agg(F.product("prob").alias("_product"))
 
 

@@ -136,9 +136,9 @@ class Layout:
             .select("_row.*", "_assignment")
         )
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Add the ``state`` that a row's ``node_no`` and ``state_no`` stand for."""
-        return lookup(rows, self.states, [*self.by, "node_no", "state_no"])
+    def decode(self, rows: DataFrame, same_keys: DataFrame | None = None) -> DataFrame:
+        """Add the ``state`` that a row's ``node_no`` and ``state_no`` stand for; ``same_keys`` is as in ``lookup``."""
+        return lookup(rows, self.states, [*self.by, "node_no", "state_no"], same_keys=same_keys)
 
     def fill_in(self, rows: DataFrame, positions: str) -> DataFrame:
         """Repeat each row for every combination of states of the variables at ``positions``, an expression.

@@ -7,22 +7,27 @@ network or for any number of them at once, told apart by key columns such as a f
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.probability import bdeu
-from funnelcast.functions.sql import double, each_quoted, named, quoted, text, text_array
+from funnelcast.functions.sql import double, each_quoted, named, quoted, string_array, text, text_array
 from funnelcast.functions.states import combination_label
 from funnelcast.operators.graphs import Edge, funnel_edges, has_cycle, nodes_of, usable
 from funnelcast.operators.layout import Layout, grid_size, network_states, network_widths
 from funnelcast.operators.sessions import labelled
-from funnelcast.plans.joins import lookup
-from funnelcast.plans.storage import Materialized, materialize
+from funnelcast.plans.joins import lookup, salted_join
+from funnelcast.plans.storage import Materialized, compacted, materialize, row_bytes, small_table_bytes
 from funnelcast.schema import DRAWN_PRIOR_WEIGHT, FUNNEL_PRIOR_WEIGHT, LABEL, SIGNALS
 
 COMBINATION_KEYS = ("node_no", "parent_numbers")
 
+# Up to so many states, all counts of a parent combination may travel in one row.
+STATES_PER_ROW = 256
+
 
 @dataclass(frozen=True)
 class Network:
@@ -35,6 +40,27 @@ class Network:
     prior_weight: float
     cells: Materialized
 
+    @cached_property
+    def by_size(self) -> list[tuple[set[int], Network]]:
+        """The nodes' positions in one or two sets, each with the network cut down to their tables.
+
+        Most cells belong to a few nodes with many parents. Set apart from those, the others can still be broadcast.
+        """
+        nodes, rows = set(range(len(self.layout.variables))), self.cells.frame
+        if self.cells.small:
+            return [(nodes, self)]
+        measured = rows.groupBy("node_no").agg(*named(bytes=f"sum({row_bytes(rows.schema)})")).collect()
+        sizes = sorted((row.bytes, row.node_no) for row in measured)
+        totals, limit = accumulate(size for size, _ in sizes), small_table_bytes(rows.sparkSession)
+        light = {node for (_, node), total in zip(sizes, totals) if total <= limit}
+        if not light or light == nodes:
+            return [(nodes, self)]
+        is_light = f"node_no IN ({', '.join(map(str, sorted(light)))})"
+        return [
+            (light, replace(self, cells=replace(self.cells.where(is_light), small=True))),
+            (nodes - light, replace(self, cells=self.cells.where(f"NOT {is_light}"))),
+        ]
+
 
 def count_patterns(sessions: DataFrame, columns: Sequence[str] = (*SIGNALS, LABEL)) -> Materialized:
     """The distinct combinations of values in ``columns``, nulls included, each with its number of rows ``n``."""
@@ -121,14 +147,26 @@ def estimate(layout: Layout, assignments: DataFrame, prior_weight: float) -> Net
 
 def with_probabilities(network: Network, cells: DataFrame) -> DataFrame:
     """Add the training count ``n`` and the BDeu estimate ``prob`` to rows with the columns of ``cells_hit``."""
-    stored, keys = network.cells, [*network.layout.by, *COMBINATION_KEYS, "state_no"]
+    estimate = bdeu("coalesce(n, 0)", "_total", "_combinations", double(network.prior_weight), "_width")
+    counted = _with_counts(network, cells)
+    return counted.selectExpr(*each_quoted(cells.columns), "coalesce(n, 0) AS n", f"{estimate} AS prob")
+
+
+def _with_counts(network: Network, cells: DataFrame) -> DataFrame:
+    """Add a cell's count ``n`` and the ``_total`` of its parent combination, each null if training never saw it."""
+    stored, combination = network.cells, [*network.layout.by, *COMBINATION_KEYS]
+    if not stored.small and max(network.layout.widths) <= STATES_PER_ROW:
+        # One shuffle of the cells then finds both.
+        counts = "map_from_entries(collect_list(struct(state_no, n)) FILTER (WHERE state_no IS NOT NULL))"
+        both = named(_total="max(n) FILTER (WHERE state_no IS NULL)", _counts=counts)
+        found = salted_join(cells, stored.frame.groupBy(*each_quoted(combination)).agg(*both), combination, "left")
+        return found.selectExpr("*", "try_element_at(_counts, state_no) AS n")
+    keys = [*combination, "state_no"]
     # Both lookups share one broadcast of a small table. A literal null would become a filter and need a second one.
     totals = stored if stored.small else stored.where("state_no IS NULL")
     unstated = cells.selectExpr("* EXCEPT (state_no)", "state_no AS _own", "nullif(state_no, state_no) AS state_no")
     totalled = lookup(unstated, totals, keys).drop("state_no").withColumnsRenamed({"n": "_total", "_own": "state_no"})
-    counted = lookup(totalled, stored, keys)
-    estimate = bdeu("coalesce(n, 0)", "_total", "_combinations", double(network.prior_weight), "_width")
-    return counted.selectExpr(*each_quoted(cells.columns), "coalesce(n, 0) AS n", f"{estimate} AS prob")
+    return lookup(totalled, stored, keys, same_keys=cells)
 
 
 def dense_tables(network: Network, *nodes: str) -> DataFrame:
@@ -138,10 +176,10 @@ def dense_tables(network: Network, *nodes: str) -> DataFrame:
     the last parent varying fastest; ``state_no`` counts the node's own states.
     """
     layout = network.layout
-    wanted = ", ".join(str(layout.position(node)) for node in nodes or layout.variables)
+    wanted = [layout.position(node) for node in nodes or layout.variables]
     tables = (
         layout.table.frame.selectExpr(*layout.keys, "_widths", "posexplode(_parents) AS (node_no, positions)")
-        .where(f"_widths[node_no] > 0 AND node_no IN ({wanted})")
+        .where(f"_widths[node_no] > 0 AND node_no IN ({', '.join(map(str, wanted))})")
         .selectExpr("*", "array_repeat(CAST(NULL AS INT), size(_widths)) AS _assignment")
     )
     combinations = layout.fill_in(tables, "positions").selectExpr(
@@ -153,15 +191,7 @@ def dense_tables(network: Network, *nodes: str) -> DataFrame:
         "_widths[node_no] AS _width",
         f"{grid_size('positions')} AS _combinations",
     )
-    parents = """transform(positions, (i, place) -> struct(
-        place AS place, i AS node_no, parent_numbers[place] AS state_no
-    ))"""
-    spelled = (
-        layout.decode(combinations.selectExpr("struct(*) AS _row", *layout.keys, f"inline_outer({parents})"))
-        .groupBy("_row")
-        .agg(*named(parent_states="array_compact(sort_array(collect_list(struct(place, state))).state)"))
-        .select("_row.*", "parent_states")
-    )
+    spelled = _with_parent_states(layout, combinations, max(len(layout.parents[position]) for position in wanted))
     names = text_array(layout.variables)
     return with_probabilities(network, lookup(spelled, layout.states, [*layout.by, "node_no"], "inner")).selectExpr(
         *layout.keys,
@@ -176,6 +206,21 @@ def dense_tables(network: Network, *nodes: str) -> DataFrame:
     )
 
 
+def _with_parent_states(layout: Layout, combinations: DataFrame, most_parents: int) -> DataFrame:
+    """Spell out ``parent_numbers`` by one lookup per parent, so that no combination is split up and gathered again."""
+    spelled = combinations
+    states = [f"_state{place}" for place in range(most_parents)]
+    for place, name in enumerate(states):
+        parent = (f"get(positions, {place}) AS node_no", f"get(parent_numbers, {place}) AS state_no")
+        asked = spelled.selectExpr("* EXCEPT (node_no)", "node_no AS _child", *parent)
+        decoded = layout.decode(asked, same_keys=combinations.selectExpr(*layout.keys, *parent))
+        spelled = decoded.drop("node_no", "state_no").withColumnsRenamed({"_child": "node_no", "state": name})
+    gathered = f"array_compact({string_array(states)}) AS parent_states"
+    spelled = spelled.selectExpr(*each_quoted(combinations.columns), gathered)
+    # Lookups in many states shuffle, and every later sketch of hot keys would repeat them.
+    return spelled if layout.states.small else compacted(spelled).frame
+
+
 def readable_tables(network: Network) -> DataFrame:
     """All nodes' cells in flat columns, each combination labelled ``parent=state|parent=state``."""
     label = combination_label("parents", "parent_states")

@@ -20,7 +20,12 @@ KEY_RANGE_WIDTH = 1 << 24
 
 
 def lookup(
-    rows: DataFrame, table: Materialized, keys: Sequence[str], how: str = "left", where: str = "true"
+    rows: DataFrame,
+    table: Materialized,
+    keys: Sequence[str],
+    how: str = "left",
+    where: str = "true",
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows`` if ``keys`` agree and ``where`` holds.
 
@@ -31,22 +36,29 @@ def lookup(
         return with_single_row(rows, table.frame)
     if table.small:
         return _join(rows, F.broadcast(table.frame), keys, how, where)
-    return salted_join(rows, table.frame, keys, how, where)
+    return salted_join(rows, table.frame, keys, how, where, same_keys)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: str = "true",
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that scatters the ``rows`` of hot keys over many salts, repeating only those keys of ``table``.
 
     One pass of a frequent-items sketch finds every hot key; it may name a few others, which is harmless. A stream
     cannot be examined ahead, so there the keys with a null, which stands for all that is missing, count as hot.
+    The sketch reads ``same_keys`` if given: rows with the same keys that are cheaper to compute a second time.
     """
     if rows.isStreaming:
         is_hot = f"NOT ({all_present(keys)})"
     else:
         digest = f"xxhash64({listed(keys)})"
-        hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
+        sketched = rows if same_keys is None else same_keys
+        hot = sketched.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_KEY_SHARE).first()[0]
         is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
     salts = f"IF({is_hot}, {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))}, 1)"
     # A row's partition number scatters exact copies too, and unlike a random number it is the same in a retry.

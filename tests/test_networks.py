@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 from itertools import pairwise, permutations
 from unittest.mock import Mock
@@ -14,8 +15,9 @@ from funnelcast.operators import elimination, layout, structure
 from funnelcast.operators.elimination import elimination_stages
 from funnelcast.operators.graphs import check_graphs, funnel_edges
 from funnelcast.operators.inference import missing_feature_posteriors, score
-from funnelcast.operators.network import count_patterns, fit_funnel, fit_network, readable_tables
+from funnelcast.operators.network import count_patterns, encoded_counts, fit_funnel, fit_network, readable_tables
 from funnelcast.plans import expansion
+from funnelcast.plans.storage import SMALL_TABLE_SETTING
 from funnelcast.queries import evaluation, fitting, scoring, uploads, uploads_sql
 from funnelcast.schema import SIGNALS
 from funnelcast.sources import files
@@ -232,6 +234,30 @@ def test_every_upload_gets_its_own_network(spark, data_dir):
     assert_same_rows(uploads.uploaded_files_network_job(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(("states_per_row", "shuffle_joins"), [(256, 1), (1, 2)])
+def test_networks_too_large_to_broadcast_shuffle_only_for_their_large_tables(
+    spark, monkeypatch, request, states_per_row, shuffle_joins
+):
+    columns = ("id % 3 AS file_id", "int(id % 5) AS a", "int(id % 7) AS b", "int(id % 11 < 4) AS intent")
+    sessions = spark.range(150).selectExpr(*columns)
+    counts = count_patterns(sessions, sessions.columns)
+    small = fit_network(counts, [("a", "intent"), ("b", "intent")], by=["file_id"])
+    assignments = encoded_counts(small.layout, counts.frame).drop("n")
+    flat = ("file_id", "string(_assignment) AS assignment", "_product")
+    expected = [elimination.products(small, assignments).selectExpr(*flat).toArrow(), readable_tables(small).toArrow()]
+
+    monkeypatch.setattr("funnelcast.operators.network.STATES_PER_ROW", states_per_row, raising=False)
+    request.addfinalizer(lambda: spark.conf.unset(SMALL_TABLE_SETTING))
+    spark.conf.set(SMALL_TABLE_SETTING, small.cells.measures["bytes"] // 2)
+    large = replace(small, cells=replace(small.cells, small=False))
+    products, tables = elimination.products(large, assignments).selectExpr(*flat), readable_tables(large)
+    assert [physical_plan(rows).count("SortMergeJoin") for rows in (products, tables)] == [shuffle_joins] * 2
+    assert "hashpartitioning(_row" not in physical_plan(products) + physical_plan(tables)
+    assert [(nodes, part.cells.small) for nodes, part in large.by_size] == [({0, 1}, True), ({2}, False)]
+    for rows, unshuffled in zip((products, tables), expected):
+        assert_same_rows(rows, unshuffled)
+
+
 def test_each_refused_graph_has_its_reason(spark, data_dir, usable_graphs):
     graphs = check_graphs(read_table(spark, data_dir, "network_edges")).frame.collect()
     problems = {graph.graph_id: graph.problem for graph in graphs}
