decision_time_replay: move each message once, not once per moment

Symptom: Replaying 23 MB of feed, outcomes and model tables wrote and read 359 MB of shuffle.
Evidence: Messages were repeated for six moments before an 86 MB shuffle that picked the latest, and the hot-key sketch of the score lookup then ran that whole 138 MB plan a second time.
Fix: A window on the label join's own shuffle finds how long each message stays the latest; those messages are stored, scored once and only then repeated. Hot sessions are first thinned by a salted join and an aggregate. No table is newly broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 838 -> 562 s, shuffle 3.79 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 596 -> 277 MB; at 6 GB of input CPU 4150 -> 1829 s, shuffle 35.31 -> 8.01 GB, spill 10.01 -> 0.49 GB, read 5.01 -> 2.57 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 1292 -> 1243 MB; with hot keys, at 1 GB of input CPU 783 -> 531 s, shuffle 3.77 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.40 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 596 -> 277 MB.

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelcast.functions.probability import comparable
-from funnelcast.functions.sql import all_present, each_quoted, named
+from funnelcast.functions.sql import all_present, each_quoted, listed, named
 from funnelcast.operators.exported_tables import LongTables, TableScorer
 from funnelcast.operators.metrics import AUROC, ROWS, summarize
 from funnelcast.operators.sessions import labelled
-from funnelcast.plans.joins import salted_join, shuffle_join
+from funnelcast.plans.joins import HOT_KEY_SHARE, salted_join, shuffle_join
 from funnelcast.plans.ordering import latest_rows
+from funnelcast.plans.storage import compacted, materialize
 from funnelcast.schema import KEY, LABEL
 
 ELAPSED_SECONDS = (0, 30, 60, 120, 300, 600)
@@ -21,20 +23,29 @@ MESSAGE_ORDER = ("sent_at", "message_id")
 
 
 def with_final_labels(sessions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Of rows that are one per session, those whose latest outcome is 0 or 1, with that label."""
+    """Of rows without a hot session, those whose session's latest outcome is 0 or 1, with that label."""
     final = labelled(latest_rows(outcomes, [KEY], ["reported_at", "outcome_id"]))
     return shuffle_join(sessions, final.select(KEY, LABEL), [KEY])
 
 
-def snapshots(messages: DataFrame, outcomes: DataFrame, seconds: Sequence[int] = ELAPSED_SECONDS) -> DataFrame:
-    """For each labelled session and ``elapsed_seconds``: its latest message at most that long after its first."""
-    landings = with_final_labels(messages.groupBy(KEY).agg(*named(_landed_at="min(sent_at)")), outcomes)
-    sent_by_then = (
-        salted_join(messages, landings, [KEY])
-        .selectExpr("*", f"explode(array({', '.join(str(int(elapsed)) for elapsed in seconds)})) AS elapsed_seconds")
-        .where("sent_at <= _landed_at + INTERVAL 1 SECOND * elapsed_seconds")
+def snapshots(
+    messages: DataFrame, outcomes: DataFrame, seconds: Sequence[int] = ELAPSED_SECONDS, models: LongTables | None = None
+) -> DataFrame:
+    """For each labelled session and ``elapsed_seconds``: its latest message at most that long after its first.
+
+    Given ``models``, only the snapshots that name a model are kept, with their ``p_intent``. A message is scored once,
+    however long it stays the latest.
+    """
+    moments = sorted({int(elapsed) for elapsed in seconds})
+    standing = _standing_messages(with_final_labels(_thin_hot_sessions(messages, moments), outcomes), moments)
+    if models is not None:
+        # A lookup in large tables sketches its keys first, which would repeat every shuffle behind unstored rows.
+        standing = TableScorer(models).score(compacted(standing.where(all_present(models.by))).frame)
+    return (
+        standing.selectExpr("*", f"explode(array({', '.join(map(str, moments))})) AS elapsed_seconds")
+        .where("elapsed_seconds >= _from AND (_until IS NULL OR elapsed_seconds < _until)")
+        .drop("_from", "_until")
     )
-    return latest_rows(sent_by_then.drop("_landed_at"), [KEY, "elapsed_seconds"], MESSAGE_ORDER)
 
 
 def quality_over_time(
@@ -42,7 +53,8 @@ def quality_over_time(
 ) -> DataFrame:
     """Per model and ``elapsed_seconds``: its ``snapshots``, how many its table can score, and how well it does."""
     groups = [*models.by, "elapsed_seconds"]
-    scored = TableScorer(models).score(snapshots(messages, outcomes, seconds).where(all_present(models.by)))
+    needed = messages.select(*each_quoted([KEY, *MESSAGE_ORDER, *models.by, *models.features]))
+    scored = snapshots(needed, outcomes, seconds, models)
     histogram = scored.groupBy(*each_quoted(groups), *named(score=comparable("p_intent"))).agg(
         *named(
             sessions="count(*)",
@@ -53,3 +65,34 @@ def quality_over_time(
     )
     brier = f"try_divide(sum(squared_error), {ROWS})"
     return summarize(histogram, groups, sessions="sum(sessions)", scored=ROWS, brier=brier, auroc=AUROC)
+
+
+def _standing_messages(messages: DataFrame, moments: Sequence[int]) -> DataFrame:
+    """The messages that are their session's latest ``_from`` one of the moments ``_until`` a later one, if any."""
+    # Spark deals a null-safe join by these two keys, so the window reuses the shuffle that found the labels.
+    session = f"coalesce({KEY}, CAST(0 AS {messages.schema[KEY].dataType.simpleString()})), isnull({KEY})"
+    in_order = f"OVER (PARTITION BY {session} ORDER BY {listed(MESSAGE_ORDER)})"
+    return (
+        messages.selectExpr("*", f"min(sent_at) {in_order} AS _landed_at", f"lead(sent_at) {in_order} AS _next_at")
+        .select("*", *named(_from=_first_moment("sent_at", moments), _until=_first_moment("_next_at", moments)))
+        .where(f"_from < coalesce(_until, {moments[-1] + 1})")
+        .drop("_landed_at", "_next_at")
+    )
+
+
+def _thin_hot_sessions(messages: DataFrame, moments: Sequence[int]) -> DataFrame:
+    """Cut sessions that are too large for one task down to their first message and the last before each moment."""
+    digest = F.xxhash64(KEY)
+    is_hot = digest.isin(messages.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()[0])
+    hot = messages.where(is_hot)
+    landings = materialize(hot.groupBy(KEY).agg(*named(_landed_at="min(sent_at)"))).frame
+    due = named(_from=_first_moment("sent_at", sorted({0, *moments})))
+    timed = salted_join(hot, landings, [KEY], same_keys=landings).select("*", *due)
+    latest = latest_rows(timed, [KEY, "_from"], MESSAGE_ORDER)
+    return messages.where(~is_hot).union(latest.select(*each_quoted(messages.columns)))
+
+
+def _first_moment(time: str, moments: Sequence[int]) -> str:
+    """The first of the rising ``moments``, in seconds after ``_landed_at``, that is not before ``time``; else null."""
+    steps = (f"WHEN {time} <= _landed_at + INTERVAL {elapsed} SECOND THEN {elapsed}" for elapsed in moments)
+    return f"CASE {' '.join(steps)} END"
