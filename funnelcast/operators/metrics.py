metrics_by_segment: count and rank predictions after a single shuffle

Symptom: Segment metrics over 75 MB of predictions and sessions wrote and read 331 MB of shuffle.
Evidence: The join took only 68 MB. Predictions were then tripled, once per dimension, and shuffled to be counted (80 MB), cut into ranges (55 MB) and ranked (69 MB), with 60 MB more for group sizes, offsets and sums.
Fix: Predictions are dealt by model before they are tripled, and are counted and ranked in that task. Large models are cut at score quantiles and very frequent scores are scattered, so only those bands' sums move again. Tasks follow the shuffle partitions, and no table is newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 432 s, shuffle 3.37 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.52 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 1812 -> 1251 s, shuffle 21.10 -> 8.08 GB, spill 0.55 -> 0.00 GB, read 2.45 -> 3.14 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 776 -> 453 MB; with hot keys, at 1 GB of input CPU 381 -> 406 s, shuffle 3.11 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.53 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 805 -> 604 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from funnelcast.functions.probability import comparable, log_loss, predicted_class, squared_error
 from funnelcast.functions.sql import double, each_quoted, named, over, quoted
 from funnelcast.functions.states import stacked, state_text
+from funnelcast.plans.bands import BAND_COLUMNS, UNCUT, deal_in_bands
 from funnelcast.plans.joins import lookup, salted_join
 from funnelcast.plans.ordering import UP_TO_HERE, running_totals
 from funnelcast.plans.storage import Materialized, materialize
@@ -189,16 +190,61 @@ def threshold_points(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def segment_quality(
     predictions: DataFrame, sessions: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Ranking quality and calibration per group, ``dimension`` (a column of the sessions) and ``segment`` of it."""
+    """Ranking quality and calibration per group, ``dimension`` (a column of the sessions) and ``segment`` of it.
+
+    Predictions are dealt to tasks before they are repeated for each dimension, and are counted and ranked there.
+    Only the sums of those groups that had to be cut into bands of scores move again.
+    """
     segments = {name: state_text(sessions.schema[name]) for name in dimensions}
+    usable = usable_predictions(predictions)
+    joined = salted_join(usable, sessions.select(KEY, *each_quoted(dimensions)), [KEY])
     segmented = (
-        salted_join(usable_predictions(predictions), sessions.select(KEY, *each_quoted(dimensions)), [KEY])
-        .selectExpr(*each_quoted(by), "p_intent", "y", stacked(segments, "dimension", "segment"))
+        deal_in_bands(joined, by, "p_intent", same_keys=usable, fan_out=len(segments))
+        .selectExpr(*each_quoted(by), *BAND_COLUMNS, "p_intent", "y", stacked(segments, "dimension", "segment"))
         .where("segment IS NOT NULL")
     )
     groups = [*by, "dimension", "segment"]
-    histogram = score_histogram(segmented, groups)
-    return summarize(histogram, groups, n=ROWS, mean_pred=MEAN_SCORE, emp_rate=POSITIVE_RATE, brier=BRIER, auroc=AUROC)
+    pieces = [*groups, *BAND_COLUMNS]
+    runs = materialize(_runs(score_histogram(segmented, pieces), pieces)).frame
+    totals = _joined_runs(runs.where(f"_band != {UNCUT}"), groups)
+    return totals.unionByName(runs.where(f"_band = {UNCUT}").drop(*BAND_COLUMNS)).selectExpr(
+        *each_quoted(groups),
+        "positives + negatives AS n",
+        "score_sum / (positives + negatives) AS mean_pred",
+        "positives / (positives + negatives) AS emp_rate",
+        "error_sum / (positives + negatives) AS brier",
+        "try_divide(ordered_pairs, 1D * positives * negatives) AS auroc",
+    )
+
+
+def _runs(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum up groups that each fit a task. In ``ordered_pairs`` a positive outscores a negative, a tie counting half.
+
+    A group's sums are the running totals at its last score. An aggregate would hold a hash table beside the sort.
+    """
+    terms = {
+        "positives": "positives",
+        "negatives": "negatives",
+        "score_sum": "(positives + negatives) * score",
+        "error_sum": squared_error("score", "positives", "negatives"),
+        "ordered_pairs": "negatives * (tp - positives / 2)",
+    }
+    so_far, is_last = over(by, "score DESC", UP_TO_HERE), f"lead(score) {over(by, 'score DESC')} IS NULL"
+    return (
+        histogram.selectExpr("*", f"sum(positives) {so_far} AS tp", f"{is_last} AS _is_last")
+        .selectExpr(*each_quoted(by), "_is_last", *(f"sum({term}) {so_far} AS {name}" for name, term in terms.items()))
+        .where("_is_last")
+        .drop("_is_last")
+    )
+
+
+def _joined_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``_runs`` of all bands of a group as one. A tied band has a single score, so each pair counts half."""
+    sums = {name: f"sum({name})" for name in ("positives", "negatives", "score_sum", "error_sum")}
+    of_one_score = named(**sums, ordered_pairs="sum(positives) / 2 * sum(negatives)")
+    tied = runs.where("_tied").groupBy(*each_quoted(by), "_band").agg(*of_one_score)
+    bands = tied.union(runs.where("NOT _tied").select(*each_quoted(tied.columns))).withColumnRenamed("_band", "score")
+    return summarize(bands, by, **sums, ordered_pairs="sum(ordered_pairs + 1D * negatives * (tp - positives))")
 
 
 def estimate_ranking_quality(predictions: DataFrame, by: Sequence[str], bins: int = ESTIMATE_BINS) -> DataFrame:
