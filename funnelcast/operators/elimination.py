uploaded_files_network_job: solve each file's network where its rows are

Symptom: Fitting and scoring 3 MB of uploads wrote 82 MB of shuffle and read 84 MB.
Evidence: 29,000 patterns of evidence became 409,000 completions, which five shuffles (51 MB) then deduplicated, multiplied out and joined back. Encoding reshuffled patterns that were already grouped (7 MB).
Fix: Rows stay in their task once grouped. Patterns are encoded in place and dealt by file before they are completed; counts too large to broadcast go to the same tasks, also for the exported tables. Measured work sets the number of tasks and a busy file takes several. If any network has over 50,000 assignments or 256 states of one signal, completions are shuffled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 947 s, shuffle 1.67 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 320 -> 320 MB; at 6 GB of input CPU 4147 -> 3305 s, shuffle 11.64 -> 2.20 GB, spill 0.82 -> 0.88 GB, read 1.81 -> 1.58 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 742 -> 742 MB; with hot keys, at 1 GB of input CPU 825 -> 900 s, shuffle 1.27 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.21 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.sql import each_quoted, named, text
 from funnelcast.operators.layout import grid_size
 from funnelcast.operators.network import Network, with_probabilities
+from funnelcast.plans.colocation import local_join
 from funnelcast.plans.expansion import spread
 from funnelcast.plans.joins import shuffle_join
 from funnelcast.plans.storage import compacted, materialize
@@ -67,10 +68,13 @@ def sum_out(network: Network, questions: DataFrame) -> DataFrame:
 
     A question brings ``_widths``, its evidence as an ``_assignment``, the positions that it ``_needs`` filled in if
     unobserved, and the ``_forced`` ones whose own tables do not count.
+
+    Among many small networks, the questions are dealt by network first. Their completions then never leave the task.
     """
     layout = network.layout
     carried = each_quoted(questions.drop("_assignment").columns)
     paths = questions.selectExpr("*", "1D AS _weight")
+    join = local_join if network.is_many_small else shuffle_join
     for number, stage in enumerate(elimination_stages(layout.widths, layout.parents)):
         if number:
             paths = materialize(paths).frame
@@ -78,15 +82,16 @@ def sum_out(network: Network, questions: DataFrame) -> DataFrame:
         unobserved = f"filter(array_intersect(_needs, {scope}), i -> _assignment[i] IS NULL)"
         refusal = text(f"A session lacks so much that it has over {MAX_COMPLETIONS} completions; use fewer parents.")
         checked = f"IF({grid_size(unobserved)} > {MAX_COMPLETIONS}, raise_error({refusal}), {unobserved})"
-        filled = layout.fill_in(paths, checked).selectExpr("*", f"{_only(scope)} AS _in_scope")
+        tables, paths = network.dealt_with(paths, grid_size(unobserved)) if network.is_many_small else (network, paths)
+        filled = layout.fill_in(paths, checked, tables.is_dealt).selectExpr("*", f"{_only(scope)} AS _in_scope")
 
         # Many questions meet in one assignment, which is multiplied out once.
-        distinct = filled.selectExpr(*layout.keys, "_forced", "_in_scope AS _assignment").distinct()
-        factors = products(network, distinct, f"array_except({_positions(stage.nodes)}, _forced)")
+        distinct = filled.selectExpr(*tables.local_keys, "_forced", "_in_scope AS _assignment").distinct()
+        factors = products(tables, distinct, f"array_except({_positions(stage.nodes)}, _forced)")
         factors = factors.withColumnRenamed("_assignment", "_in_scope")
         kept = f"array_append({_positions({*stage.need, len(layout.features)})}, _asked)"
         paths = (
-            shuffle_join(filled, factors, [*layout.by, "_forced", "_in_scope"], "left")
+            join(filled, factors, [*layout.by, "_forced", "_in_scope"], "left")
             .selectExpr(*carried, f"{_only(kept)} AS _assignment", "_weight * coalesce(_product, 1D) AS _weight")
             .groupBy(*carried, "_assignment")
             .agg(*named(_weight="sum(_weight)"))
@@ -97,8 +102,8 @@ def sum_out(network: Network, questions: DataFrame) -> DataFrame:
 def products(network: Network, assignments: DataFrame, nodes: str | None = None) -> DataFrame:
     """Add to distinct rows the ``_product`` of the cells that their ``_assignment`` hits in the tables of ``nodes``."""
     layout = network.layout
-    dealt = spread(assignments, *assignments.columns) if layout.is_large else assignments
-    if not network.cells.small:
+    dealt = spread(assignments, *assignments.columns) if layout.is_large and not network.is_dealt else assignments
+    if not network.cells.small and not network.is_dealt:
         # Lookups in large tables sketch their keys first, and each sketch would repeat all shuffles up to here.
         dealt = compacted(dealt).frame
 

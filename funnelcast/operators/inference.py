@@ -39,7 +39,7 @@ def score(
 def pattern_scores(network: Network, evidence: DataFrame, on_unknown: str = "uniform") -> Materialized:
     """``p_intent`` for each distinct pattern of evidence that the network can explain."""
     columns = each_quoted(evidence_columns(network.layout, evidence))
-    questions = evidence.selectExpr(*columns, "CAST(NULL AS INT) AS node_no").distinct()
+    questions = evidence.select(*columns).distinct().selectExpr(*columns, "CAST(NULL AS INT) AS node_no")
     return materialize(marginals(network, questions, on_unknown).selectExpr(*columns, "_p1 / (_p0 + _p1) AS p_intent"))
 
 

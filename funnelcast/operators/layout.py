@@ -49,9 +49,11 @@ class Layout:
     ) -> Layout:
         """From the rows of its table."""
         positions = range(len(features) + 1)
+        assignments = "aggregate(_widths, 1D, (ways, width) -> ways * greatest(width, 1))"
         table = materialize(
             rows,
-            assignments="coalesce(sum(aggregate(_widths, 1D, (ways, width) -> ways * greatest(width, 1))), 0)",
+            assignments=f"coalesce(sum({assignments}), 0)",
+            most_assignments=f"coalesce(max({assignments}), 0)",
             widths=f"array({', '.join(f'greatest(max(_widths[{i}]), 1)' for i in positions)})",
             parents=f"array({', '.join(f'array_distinct(flatten(collect_set(_parents[{i}])))' for i in positions)})",
             sole_row="max(string(NULL))" if by else f"max(to_json(struct({listed(rows.columns)})))",
@@ -108,6 +110,11 @@ class Layout:
         """Whether the networks have so many assignments of states that work on them must be spread over tasks."""
         return self.table.measures["assignments"] > MAX_FAN_OUT
 
+    @property
+    def most_assignments(self) -> float:
+        """How many assignments of states the largest of the networks has."""
+        return self.table.measures["most_assignments"]
+
     def position(self, node: str) -> int:
         """The ``node_no`` of a variable."""
         if node not in self.variables:
@@ -127,24 +134,26 @@ class Layout:
     def encode(self, patterns: DataFrame, given: Collection[str]) -> DataFrame:
         """Add to distinct rows the ``_assignment``: for each variable its state's number, or null if not ``given``."""
         values = string_array(state_text(patterns.schema[name]) if name in given else "NULL" for name in self.variables)
-        pairs = patterns.selectExpr("struct(*) AS _row", *self.keys, f"posexplode({values}) AS (node_no, state)")
-        entry = f"struct(node_no, IF(state IS NULL, NULL, coalesce(state_no, {UNKNOWN_STATE})) AS number)"
+        pairs = patterns.selectExpr("*", f"posexplode({values}) AS (_node_no, _state)")
+        states = self.states.frame.withColumnsRenamed({name: f"_{name}" for name in ("node_no", "state", "state_no")})
+        entry = f"struct(_node_no, IF(_state IS NULL, NULL, coalesce(_state_no, {UNKNOWN_STATE})) AS number)"
+        # Grouping by the rows' own columns reuses the shuffle that made them distinct.
         return (
-            lookup(pairs, self.states, [*self.by, "node_no", "state"])
-            .groupBy("_row")
+            lookup(pairs, self.states.view(states), [*self.by, "_node_no", "_state"])
+            .groupBy(*each_quoted(patterns.columns))
             .agg(*named(_assignment=f"sort_array(collect_list({entry})).number"))
-            .select("_row.*", "_assignment")
         )
 
     def decode(self, rows: DataFrame, same_keys: DataFrame | None = None) -> DataFrame:
         """Add the ``state`` that a row's ``node_no`` and ``state_no`` stand for; ``same_keys`` is as in ``lookup``."""
         return lookup(rows, self.states, [*self.by, "node_no", "state_no"], same_keys=same_keys)
 
-    def fill_in(self, rows: DataFrame, positions: str) -> DataFrame:
+    def fill_in(self, rows: DataFrame, positions: str, dealt: bool = False) -> DataFrame:
         """Repeat each row for every combination of states of the variables at ``positions``, an expression.
 
         The rows bring ``_widths`` and an ``_assignment``, which gets those states. Combinations are the digits of a
-        running ``_number`` from 0, in which the last position varies fastest, so they can be dealt out evenly.
+        running ``_number`` from 0, in which the last position varies fastest, so they can be dealt out evenly. Those of
+        rows that are ``dealt`` already stay where they are.
         """
         later = "slice(_open, int(array_position(_open, i)) + 1, size(_open))"
         strides = f"transform(_widths, (unused, i) -> IF(array_contains(_open, i), {grid_size(later, '1L')}, NULL))"
@@ -154,7 +163,7 @@ class Layout:
             f"coalesce(int((_number div _strides[{i}]) % greatest(_widths[{i}], 1)), _assignment[{i}])"
             for i in range(len(self.variables))
         )
-        return numbered_copies(sized, "_count", "_number", few=not self.is_large).selectExpr(
+        return numbered_copies(sized, "_count", "_number", few=dealt or not self.is_large).selectExpr(
             "* EXCEPT (_open, _strides, _count, _assignment)", f"array({digits}) AS _assignment"
         )
 

@@ -19,6 +19,7 @@ from funnelcast.functions.states import combination_label
 from funnelcast.operators.graphs import Edge, funnel_edges, has_cycle, nodes_of, usable
 from funnelcast.operators.layout import Layout, grid_size, network_states, network_widths
 from funnelcast.operators.sessions import labelled
+from funnelcast.plans.colocation import TASK, deal_together, local_join
 from funnelcast.plans.joins import lookup, salted_join
 from funnelcast.plans.storage import Materialized, compacted, materialize, row_bytes, small_table_bytes
 from funnelcast.schema import DRAWN_PRIOR_WEIGHT, FUNNEL_PRIOR_WEIGHT, LABEL, SIGNALS
@@ -28,17 +29,39 @@ COMBINATION_KEYS = ("node_no", "parent_numbers")
 # Up to so many states, all counts of a parent combination may travel in one row.
 STATES_PER_ROW = 256
 
+# Up to so many assignments of its states, all tables of a network may travel to one task.
+ASSIGNMENTS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Network:
     """Fitted networks. ``cells`` has the layout's keys, the ``COMBINATION_KEYS``, ``state_no`` and a count ``n``.
 
     Only cells seen in training are stored, and under a null ``state_no`` the total of each seen parent combination.
+    A network that ``is_dealt`` serves only the rows that it was ``dealt_with``, and those made from them.
     """
 
     layout: Layout
     prior_weight: float
     cells: Materialized
+    is_dealt: bool = False
+
+    @property
+    def is_many_small(self) -> bool:
+        """Whether the networks are large together, but any one of them fits a task, so that they can be dealt whole."""
+        layout = self.layout
+        each_fits = layout.most_assignments <= ASSIGNMENTS_PER_TASK and max(layout.widths) <= STATES_PER_ROW
+        return bool(layout.by) and layout.is_large and each_fits
+
+    @property
+    def local_keys(self) -> list[str]:
+        """The networks' keys, with the task that keeps a grouping of dealt rows from shuffling them."""
+        return [TASK, *self.layout.keys] if self.is_dealt else self.layout.keys
+
+    def dealt_with(self, rows: DataFrame, fan_out: str) -> tuple[Network, DataFrame]:
+        """The networks and their rows, each about to become ``fan_out`` rows, in the same tasks."""
+        dealt, cells = deal_together(rows, self.cells, self.layout.by, fan_out)
+        return replace(self, cells=cells, is_dealt=True), dealt
 
     @cached_property
     def by_size(self) -> list[tuple[set[int], Network]]:
@@ -47,7 +70,7 @@ class Network:
         Most cells belong to a few nodes with many parents. Set apart from those, the others can still be broadcast.
         """
         nodes, rows = set(range(len(self.layout.variables))), self.cells.frame
-        if self.cells.small:
+        if self.cells.small or self.is_dealt:
             return [(nodes, self)]
         measured = rows.groupBy("node_no").agg(*named(bytes=f"sum({row_bytes(rows.schema)})")).collect()
         sizes = sorted((row.bytes, row.node_no) for row in measured)
@@ -159,7 +182,9 @@ def _with_counts(network: Network, cells: DataFrame) -> DataFrame:
         # One shuffle of the cells then finds both.
         counts = "map_from_entries(collect_list(struct(state_no, n)) FILTER (WHERE state_no IS NOT NULL))"
         both = named(_total="max(n) FILTER (WHERE state_no IS NULL)", _counts=counts)
-        found = salted_join(cells, stored.frame.groupBy(*each_quoted(combination)).agg(*both), combination, "left")
+        join = local_join if network.is_dealt else salted_join
+        combinations = stored.frame.groupBy(*network.local_keys, *COMBINATION_KEYS).agg(*both)
+        found = join(cells, combinations, combination, "left")
         return found.selectExpr("*", "try_element_at(_counts, state_no) AS n")
     keys = [*combination, "state_no"]
     # Both lookups share one broadcast of a small table. A literal null would become a filter and need a second one.
@@ -182,8 +207,10 @@ def dense_tables(network: Network, *nodes: str) -> DataFrame:
         .where(f"_widths[node_no] > 0 AND node_no IN ({', '.join(map(str, wanted))})")
         .selectExpr("*", "array_repeat(CAST(NULL AS INT), size(_widths)) AS _assignment")
     )
-    combinations = layout.fill_in(tables, "positions").selectExpr(
-        *layout.keys,
+    if network.is_many_small and not network.cells.small:
+        network, tables = network.dealt_with(tables, f"{grid_size('positions')} * _widths[node_no]")
+    combinations = layout.fill_in(tables, "positions", network.is_dealt).selectExpr(
+        *network.local_keys,
         "node_no",
         "positions",
         "_number AS combination_no",

@@ -68,10 +68,10 @@ def salted_join(
 
 
 def shuffle_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true", hint: str = "merge"
 ) -> DataFrame:
-    """A sort-merge join for keys that cannot be hot. Spark underestimates generated rows and might broadcast them."""
-    return _join(rows, table.hint("merge"), keys, how, where)
+    """A join for keys that cannot be hot. Without a ``hint`` Spark might underestimate and broadcast generated rows."""
+    return _join(rows, table.hint(hint), keys, how, where)
 
 
 def matching_rows(rows: DataFrame, table: Materialized, keys: Sequence[str]) -> DataFrame:
